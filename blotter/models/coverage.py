@@ -1,0 +1,24 @@
+"""Telling the period that an export really covers from stray and mistyped dates."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from blotter.operators.counting import COUNT
+
+# A period is covered if it has at least this share of the incidents of a typical period.
+COVERED_SHARE = 0.25
+
+
+def covered_periods(counts: DataFrame, period: Column | str) -> range:
+    """From the first to the last numbered day, month or year that is covered; empty without any counts.
+
+    Typical is the period of the average incident, which any number of near-empty periods hardly moves.
+    """
+    totals = dict(counts.groupBy(period).agg(F.sum(COUNT)).collect())
+    if not totals:
+        return range(0)
+    typical = sum(total * total for total in totals.values()) / sum(totals.values())
+    covered = [number for number, total in totals.items() if total >= COVERED_SHARE * typical]
+    return range(min(covered), max(covered) + 1)
