@@ -19,6 +19,10 @@ class IncidentTable:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.versions = KeyedTable(spark, location, ["incident_id"])
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self.versions.latest_version() is not None
+
     def load_export(self, incidents: DataFrame, version: int | None = None) -> None:
         """Make the export the table's whole content, repeated rows included."""
         self.versions.overwrite(as_versions(incidents), self._next_version() if version is None else version)
