@@ -30,5 +30,8 @@ def write_csv(rows: DataFrame, folder: str, single_file: bool = True) -> DataFra
     are computed in parallel and only written by one task. Turn it off for anything larger.
     """
     arranged = rows.repartition(1) if single_file else rows
+    if len(rows.columns) == 1:
+        # A lone null would be written as a blank line, which readers skip; empty text is written in quotes.
+        arranged = arranged.select(arranged[0].cast("string")).fillna("")
     arranged.write.mode("overwrite").options(**CSV_DIALECT).csv(folder, lineSep=CSV_LINE_END)
     return read_csv(rows.sparkSession, folder, rows.schema, CSV_LINE_END)

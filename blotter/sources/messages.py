@@ -60,7 +60,7 @@ def announced_columns(decoded: DataFrame) -> DataFrame:
     """One row per manifest, table and column. Names and types pair by position, padded with null."""
     message = ["message_id", "deployment_id", "status"]
     tables = decoded.select(*message, F.posexplode("tables").alias("table_index", "entry"))
-    pairs = F.arrays_zip("entry.columns.names", "entry.columns.types")
+    pairs = F.arrays_zip(*(F.coalesce(f"entry.columns.{part}", F.array()).alias(part) for part in ("names", "types")))
     return tables.select("*", F.posexplode(pairs).alias("column_index", "column")).select(
         *message,
         (F.col("table_index") + 1).alias("table_position"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 import io
+import lzma
 import posixpath
 import re
 import uuid
@@ -32,15 +33,27 @@ OUTPUT_BATCH_BYTES = 4 << 20
 # Matches CSV text that does not end inside a quoted field. Only a quote that begins a field opens one.
 _QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<![^,\n])(?:"[^"]*+")++(?!")|(?<=[^,\n])")*+')
 
-# What the standard library raises on a broken or encrypted archive. Storage errors are not among
-# them: they fail the task, which Spark retries.
-_ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OverflowError, RuntimeError, ValueError)
+# What the standard library raises on a broken or encrypted archive.
+_ARCHIVE_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 class UnusableArchiveError(Exception):
     """An archive does not yield its dataset; the argument is ``no_member`` or ``damaged``."""
 
 
+class StorageError(Exception):
+    """A file could not be read. That says nothing about its content, so the task fails and Spark retries it."""
+
+
 def for_each_row(
     step: Callable[[dict], Iterable[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -154,12 +167,13 @@ def _open_csv(upload: dict) -> Iterator[BinaryIO]:
 
 
 class _StoredFile(io.BufferedReader):
-    """Refuses an impossible offset as bytes in memory do, so that it is not taken for a storage error."""
+    """Keeps a failure of the storage from being taken for damage to the archive that is being read."""
 
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        if offset < 0 and whence == io.SEEK_SET:
-            raise ValueError(f"negative offset {offset}")
-        return super().seek(offset, whence)
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
 
 def _read_header(stream: BinaryIO) -> bytes:

@@ -58,8 +58,10 @@ def uploads_in_folder(spark: SparkSession, folder: str, as_stream: bool = False)
     """
     uri = qualified(spark, folder)
     reader = (spark.readStream if as_stream else spark.read).format("binaryFile").schema(_LISTED_FILE)
-    files = reader.option("recursiveFileLookup", True).load(literal_pattern(folder))
-    relative_path = F.substr("path", F.lit(len(unquote(uri).rstrip("/")) + 2))
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.zip}").load(literal_pattern(folder))
+    # The listing spells a URI without escapes, and without the slashes of an empty authority.
+    listed_folder = unquote(uri).replace(":///", ":/", 1).rstrip("/")
+    relative_path = F.substr("path", F.lit(len(listed_folder) + 2))
     return files.select(relative_path.alias("path"), F.col("length").alias("stored_bytes"), F.lit(uri).alias("folder"))
 
 
@@ -133,7 +135,7 @@ def csv_blocks(
     cut = partial(upload_bytes.cut_into_blocks, block_bytes=block_bytes)
     large = F.col("stored_bytes") > large_upload_bytes
     seekable = F.col("source") == "plain" if "folder" in datasets.columns else F.lit(False)
-    spread = _in_tasks(datasets.where(large & ~seekable), cut, _BLOCK).repartition("dataset", "block_number")
+    spread = _spread(_in_tasks(datasets.where(large & ~seekable), cut, _BLOCK))
     blocks = _in_tasks(datasets.where(~large), cut, _BLOCK).union(spread)
     if "folder" in datasets.columns:
         blocks = blocks.union(_blocks_by_range(datasets.where(large & seekable), block_bytes))
@@ -149,9 +151,8 @@ def _blocks_by_range(files: DataFrame, block_bytes: int) -> DataFrame:
     """
     last_range = F.floor(F.col("stored_bytes") / block_bytes)
     ranges = files.withColumn("block_number", F.explode(F.sequence(F.lit(0), last_range)))
-    tasks = shuffle_partitions(files.sparkSession)
     probe = partial(upload_bytes.probe_range, block_bytes=block_bytes)
-    probed = _in_tasks(ranges.repartition(tasks, "dataset", "block_number"), probe, _RANGE)
+    probed = _in_tasks(_spread(ranges), probe, _RANGE)
 
     from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
     before = Window.partitionBy("dataset").orderBy("block_number").rowsBetween(Window.unboundedPreceding, -1)
@@ -160,7 +161,11 @@ def _blocks_by_range(files: DataFrame, block_bytes: int) -> DataFrame:
     located = probed.withColumn("flips", F.count_if(from_outside & ~from_inside).over(before))
     located = located.withColumn("begins_in_quotes", state % 2 == 1)
     read = partial(upload_bytes.read_range_as_block, block_bytes=block_bytes)
-    return _in_tasks(located.repartition(tasks, "dataset", "block_number"), read, _BLOCK)
+    return _in_tasks(_spread(located), read, _BLOCK)
+
+
+def _spread(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), "dataset", "block_number")
 
 
 def _in_tasks(rows: DataFrame, step: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:

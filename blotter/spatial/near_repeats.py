@@ -98,7 +98,9 @@ def _count_by_running_sums(later: DataFrame, earlier: DataFrame, feet: int, days
         counted = sites.select(_SITE).append_column("at_point", _sum_in_discs(sites, points, 0))
         return counted.append_column("in_reach", _sum_in_discs(sites, points, feet))
 
-    groups = later.select(*CELL, *_SITE).groupBy(*CELL, "day").cogroup(weights.groupBy(*CELL, "day"))
+    # Both sides stem from the same rows; new names for one keep Spark from taking its columns for the other's.
+    centres = later.select(*CELL, *_SITE).toDF(*CELL, *_SITE)
+    groups = centres.groupBy(*CELL, "day").cogroup(weights.groupBy(*CELL, "day"))
     return groups.applyInArrow(count, "day int, x int, y int, at_point bigint, in_reach bigint")
 
 
