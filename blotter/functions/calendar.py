@@ -7,23 +7,36 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How the export writes a time, how far the reports move it, and the hours that count as night.
-DATE_TEXT_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+# How far the reports move a time, and the hours that count as night.
 REPORT_SHIFT_DAYS = 3 * 365
 NIGHT_FIRST_HOUR = 22
 NIGHT_LAST_HOUR = 4
 
-DATE_TEXT_LENGTH = len("01/31/2020 12:00:00 AM")
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
 
+# How the export writes a time, and the pattern of exactly that form.
+DATE_TEXT_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+_DATE_TEXT = r"\A\d\d/\d\d/(?!0000)\d{4} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]\z"
+
 
 def parse_timestamp(text: Column | str) -> Column:
-    """Read the export's date text strictly; anything unpadded, padded or impossible is null."""
-    # The explicit offset keeps the session's zone, and its daylight-saving gaps, out of the result.
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(DATE_TEXT_FORMAT + "X"))
-    return F.when((F.octet_length(text) == DATE_TEXT_LENGTH) & (F.substring(text, 7, 4) != "0000"), parsed)
+    """Read the export's date text strictly; anything unpadded, padded or impossible is null.
+
+    Nearly every job starts here. Taking the fields from their fixed places is much cheaper than
+    ``try_to_timestamp``, which runs a general formatter and throws an exception for every bad row.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    encoded = text.cast("binary")
+
+    def field(letters: str) -> Column:
+        return F.substring(encoded, DATE_TEXT_FORMAT.index(letters) + 1, len(letters)).cast("string")
+
+    day = F.unix_date(F.concat_ws("-", field("yyyy"), field("MM"), field("dd")).try_cast("date")).cast("long")
+    hour = field("hh").cast("int") % 12 + F.when(field("a").isin("P", "p"), 12).otherwise(0)
+    second = day * SECONDS_PER_DAY + hour * SECONDS_PER_HOUR + field("mm").cast("int") * 60 + field("ss").cast("int")
+    return F.when(text.rlike(_DATE_TEXT), F.timestamp_seconds(second))
 
 
 def shift_by(time: Column | str, duration: timedelta) -> Column:

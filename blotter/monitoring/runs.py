@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import seconds_between
-from blotter.operators.columns import with_column_once
+from blotter.operators.columns import with_columns_once
 from blotter.operators.timeline import BUSY_KEY_ROWS, Timeline, busy_keys
 from blotter.sources.messages import COMPLETION_TOPIC, START_TOPIC, SUCCESS, completions, is_readable
 
@@ -68,8 +68,8 @@ def schema_drift(messages: DataFrame, busy_rows: int = BUSY_KEY_ROWS) -> DataFra
 
     # Nearly all schemas equal their predecessor, so only the others are taken apart into columns.
     changed = compared.where(F.col("previous").isNotNull() & ~F.col("columns").eqNullSafe(F.col("previous.columns")))
-    changed = with_column_once(changed, "old", _types_by_name(F.col("previous.columns")))
-    changed = with_column_once(changed, "new", _types_by_name(F.col("columns")))
+    changed = with_columns_once(changed, old=_types_by_name(F.col("previous.columns")))
+    changed = with_columns_once(changed, new=_types_by_name(F.col("columns")))
     name, old, new = F.col("column_name"), F.col("old"), F.col("new")
     change = (
         F.when(~F.map_contains_key(old, name), "added")

@@ -15,11 +15,12 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"required columns are absent: {', '.join(absent)}")
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row, however often it is filtered on.
+def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add or replace costly columns, which are computed once per row however often they are used.
 
     Spark copies a projected expression into every predicate that uses it, so a year range would parse
     each date four times. It never does so with the output of a generator, while predicates on other
     columns still pass through to the scan.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    computed = F.inline(F.array(F.struct(*(value.alias(f"_once_{name}") for name, value in values.items()))))
+    return rows.select("*", computed).drop(*values).withColumnsRenamed({f"_once_{name}": name for name in values})

@@ -29,8 +29,9 @@ def spelling_groups(incidents: DataFrame) -> DataFrame:
     """
     counts = _raw_labels(incidents).groupBy("clean_label").agg(F.sum("row_count").alias("row_count"))
     # Numbered in this order, the better of two parents is simply the one with the lower id.
-    in_order = counts.dropna(subset="clean_label").orderBy(F.desc("row_count"), "clean_label")
-    labels = materialize(in_order.withColumn("id", F.monotonically_increasing_id()), "labels")
+    in_order = counts.orderBy(F.desc("row_count"), "clean_label").withColumn("id", F.monotonically_increasing_id())
+    # Dropped any earlier, the null label would be filtered at the scan, by cleaning every single row.
+    labels = materialize(in_order, "labels").dropna(subset="clean_label")
 
     roots = _follow_parents(_parents(labels))
     names = labels.select(F.col("id").alias("parent"), F.col("clean_label").alias("root_label"))

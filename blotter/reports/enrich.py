@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import calendar
 from blotter.functions.text import parse_flag
-from blotter.operators.columns import with_column_once
+from blotter.operators.columns import with_columns_once
 
 # The raw columns that the standard reports are computed from.
 REPORT_COLUMNS = ("date_text", "primary_type", "location_description", "arrest_text")
@@ -23,7 +23,7 @@ def enrich(incidents: DataFrame, shift_days: int = calendar.REPORT_SHIFT_DAYS, d
     time = calendar.shift_days(calendar.parse_timestamp("date_text"), shift_days)
     if date_only:
         time = calendar.start_of_day(time)
-    return with_column_once(incidents, "occurred_at", time).withColumns(
+    return with_columns_once(incidents, occurred_at=time).withColumns(
         {
             "year": calendar.extract_year("occurred_at"),
             "month": calendar.extract_month("occurred_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import DECIMAL_NUMBER, parse_flag, parse_whole_number
-from blotter.operators.columns import with_column_once
+from blotter.operators.columns import with_columns_once
 
 # The headers that the reports need, and the columns they become.
 REPORT_HEADERS = {
@@ -39,17 +39,15 @@ def csv_records(blocks: DataFrame, headers: Mapping[str, str] | None = None, kee
     """
     headers = headers or {}
     names = F.transform(_split_fields(F.get(_split_records("header"), 0)), _unquote)
-    blocks = with_column_once(blocks, "header", F.coalesce(names, F.array()))
+    blocks = with_columns_once(blocks, header=F.coalesce(names, F.array()))
     places = F.array(*((F.array_position("header", header) - 1).cast("int") for header in headers))
     explode = F.explode_outer if keep_empty else F.explode
-    records = with_column_once(blocks, "places", places).withColumn("record", explode(_split_records("text")))
-    return with_column_once(records, "fields", _split_fields(F.col("record"))).select(
-        "dataset",
-        "source",
-        "header",
-        "fields",
-        *(_field_at(F.col("places")[number]).alias(name) for number, name in enumerate(headers.values())),
-    )
+    records = with_columns_once(blocks, places=places).withColumn("record", explode(_split_records("text")))
+    records = with_columns_once(records, fields=_split_fields(F.col("record")))
+    if headers:
+        raw = {name: F.get("fields", F.col("places")[number]) for number, name in enumerate(headers.values())}
+        records = with_columns_once(records, **raw).withColumns({name: _value_of(F.col(name)) for name in raw})
+    return records.select("dataset", "source", "header", "fields", *headers.values())
 
 
 def incident_records(blocks: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
         "dataset", "fields", F.posexplode("header").alias("place", "column_name")
     )
     columns = (
-        with_column_once(cells, "value", _field_at(F.col("place")))
+        with_columns_once(cells, value=_value_of(F.get("fields", "place")))
         .groupBy("dataset", "place", "column_name", _type_bit(F.col("value")).alias("bit"))
         .agg(F.count("value").alias("values"))
         .groupBy("dataset", "place", "column_name")
@@ -96,9 +94,8 @@ def _split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), respecting_quotes).otherwise(F.split(record, ","))
 
 
-def _field_at(place: Column) -> Column:
-    raw = F.get("fields", place)
-    return F.when(~raw.isin("", '""'), _unquote(raw))
+def _value_of(field: Column) -> Column:
+    return F.when(~field.isin("", '""'), _unquote(field))
 
 
 def _unquote(field: Column) -> Column:

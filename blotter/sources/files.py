@@ -57,16 +57,13 @@ def summarize_incident_folders(spark: SparkSession, root: str, names: Sequence[s
     committed = [child(root, name) for name, state in states.items() if state == "committed"]
     contents = local_rows(spark, [], "folder string, row_count bigint, min_id bigint, max_id bigint")
     if committed:
-        parent = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        files = read_committed(spark, *committed, schema="incident_id bigint").groupBy("_metadata.file_path")
+        ids = F.min("incident_id").alias("min_id"), F.max("incident_id").alias("max_id")
+        parent = F.replace(F.split_part("file_path", F.lit("/"), F.lit(-2)), F.lit("+"), F.lit("%2B"))
         contents = (
-            read_committed(spark, *committed, schema="incident_id bigint")
-            .groupBy(parent.alias("folder"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min("incident_id").alias("min_id"),
-                F.max("incident_id").alias("max_id"),
-            )
-            .withColumn("folder", F.url_decode(F.replace("folder", F.lit("+"), F.lit("%2B"))))
+            files.agg(F.count("*").alias("rows"), *ids)
+            .groupBy(F.url_decode(parent).alias("folder"))
+            .agg(F.sum("rows").alias("row_count"), F.min("min_id").alias("min_id"), F.max("max_id").alias("max_id"))
         )
     folders = local_rows(spark, list(states.items()), "folder string, state string")
     row_count = F.when(F.col("state") == "committed", F.coalesce("row_count", F.lit(0)))

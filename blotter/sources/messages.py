@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.columns import with_column_once
+from blotter.operators.columns import with_columns_once
 
 # The two topics, and the statuses that a completion message can announce.
 START_TOPIC = "extract_transform"
@@ -22,19 +22,19 @@ def with_manifest(messages: DataFrame) -> DataFrame:
     A manifest is base64 of a UTF-8 JSON object, with strings in single or double quotes, that has a
     text status and a list of tables. Entries are decoded one by one, so a bad one only gives nulls.
     """
-    decoded = with_column_once(messages, "_bytes", F.try_to_binary("data", F.lit("base64")))
+    decoded = with_columns_once(messages, _bytes=F.try_to_binary("data", F.lit("base64")))
     is_whole = F.octet_length("data") == F.ceil(F.octet_length("_bytes") / 3) * 4
     text = F.when(is_whole, F.try_validate_utf8(F.col("_bytes").cast("string")))
 
     # from_json stops at the first value's end. Inside a list, any text after it becomes an error.
-    listed = with_column_once(decoded, "_listed", F.concat(F.lit("["), text, F.lit(', {"status": 0}]')))
-    parsed = with_column_once(
-        listed, "_parsed", F.from_json("_listed", "array<struct<status: string, tables: array<string>>>")
+    listed = with_columns_once(decoded, _listed=F.concat(F.lit("["), text, F.lit(', {"status": 0}]')))
+    parsed = with_columns_once(
+        listed, _parsed=F.from_json("_listed", "array<struct<status: string, tables: array<string>>>")
     )
     manifest = F.get("_parsed", 0)
     readable = (F.size("_parsed") == 2) & manifest["tables"].isNotNull() & _is_text(manifest["status"])
     return (
-        with_column_once(parsed, "status", F.when(readable, manifest["status"]))
+        with_columns_once(parsed, status=F.when(readable, manifest["status"]))
         .withColumn("tables", F.when(is_readable(), F.transform(manifest["tables"], _decode_entry)))
         .drop("_bytes", "_listed", "_parsed")
     )
