@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.changes.versions import as_versions, effective_changes, winning_changes
 from blotter.sinks.keyed_table import KeyedTable
+from blotter.storage import materialize
 
 
 class IncidentTable:
@@ -37,8 +38,10 @@ class IncidentTable:
         if version == 0:
             added = self.versions.patch(winning_changes(changes.drop("published_at")), version)
             return _standing(added).withColumn("weight", F.lit(1))
-        before = self.versions.read(version - 1)
-        added = self.versions.patch(effective_changes(before, changes), version)
+        columns = self.versions.read(version - 1).columns
+        winners = materialize(winning_changes(changes.select(*columns)), "winning-changes")
+        before = self.versions.lookup(winners, version - 1)
+        added = self.versions.patch(effective_changes(winners, before), version)
         removed = before.join(added, "incident_id", "left_semi")
         return _standing(added.withColumn("weight", F.lit(1)).unionByName(removed.withColumn("weight", F.lit(-1))))
 

@@ -1,14 +1,15 @@
 """Choosing among the versions of an incident.
 
-Winners are picked by aggregation rather than by a window, so an id with very many versions is reduced
-in every task before the shuffle.
+Winners are picked by an aggregation or a first-row limit. Spark applies both in every task before the
+shuffle, so an id with very many versions never travels whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_on_labels
 from blotter.operators.timeline import BUSY_KEY_ROWS, Timeline, busy_keys
 from blotter.reports.enrich import REPORT_COLUMNS, enrich
 from blotter.storage import materialize
@@ -37,14 +38,12 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return winners.select("incident_id", "row.*")
 
 
-def effective_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
+def effective_changes(winners: DataFrame, versions: DataFrame) -> DataFrame:
     """The winning changes that are more recent than all stored ``versions`` of their id.
 
     An export row has no ``change_id``, so a change wins a tie with it, but not with its own copy.
     """
-    winners = materialize(winning_changes(changes.select(*versions.columns)), "winning-changes")
-    touched = versions.join(winners, "incident_id", "left_semi")
-    stored = touched.groupBy("incident_id").agg(F.max(_recency()).alias("stored"))
+    stored = versions.groupBy("incident_id").agg(F.max(_recency()).alias("stored"))
     is_newer = F.col("stored").isNull() | (_recency() > F.col("stored"))
     return winners.join(stored, "incident_id", "left").where(is_newer).select(*versions.columns)
 
@@ -52,7 +51,9 @@ def effective_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
 def restatement(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     """The years and categories whose incident or arrest count differs once the changes are applied."""
     export = as_versions(incidents.select("incident_id", "updated_at", "date_text", "primary_type", "arrest_text"))
-    effective = materialize(effective_changes(export, changes), "effective-changes")
+    winners = materialize(winning_changes(changes.select(*export.columns)), "winning-changes")
+    touched = join_on_labels(export, winners.select("incident_id"), ["incident_id"], "left_semi")
+    effective = materialize(effective_changes(winners, touched), "effective-changes")
     replaced = effective.select("incident_id", F.lit(True).alias("replaced"))
     old_rows = export.join(replaced, "incident_id", "left").select(
         *export.columns, F.lit(True).alias("before"), F.col("replaced").isNull().alias("after")
@@ -78,10 +79,11 @@ def history(incidents: DataFrame, changes: DataFrame, busy_rows: int = BUSY_KEY_
     versions = as_versions(incidents).select(*columns).union(changes.select(*columns)).dropna(subset="updated_at")
     timeline = Timeline(["incident_id"], ["updated_at"], busy_keys(versions, ["incident_id"], busy_rows))
 
-    preference = F.struct(*_largest_first(F.col("change_id")), *_nulls_last(*tracked), "deleted")
-    chosen = timeline.arrange(versions).groupBy("incident_id", "updated_at").agg(F.min(preference).alias("row"))
-    kept = ~F.col("row.deleted")
-    state = F.struct(kept.alias("kept"), *(F.when(kept, F.col("row")[name]).alias(name) for name in tracked))
+    preference = [F.desc_nulls_last("change_id"), *map(F.asc_nulls_last, tracked)]
+    place = F.row_number().over(Window.partitionBy("incident_id", "updated_at").orderBy(*preference))
+    chosen = timeline.arrange(versions).withColumn("place", place).where(F.col("place") == 1)
+    kept = ~F.col("deleted")
+    state = F.struct(kept.alias("kept"), *(F.when(kept, F.col(name)).alias(name) for name in tracked))
     states = chosen.select("incident_id", "updated_at", state.alias("state"))
 
     starts = timeline.previous(states, F.col("state"), "earlier").where(~F.col("state").eqNullSafe(F.col("earlier")))

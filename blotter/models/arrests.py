@@ -39,7 +39,7 @@ def fit_arrest_model(enriched: DataFrame) -> PipelineModel | None:
     regression = LogisticRegression(
         family="binomial", weightCol=COUNT, regParam=1 / (EFFECT_VARIANCE * row_count), standardization=False, tol=1e-4
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
+    return PipelineModel([hasher, regression.fit(hasher.transform(examples)).setRawPredictionCol("")])
 
 
 def predict_arrests(enriched: DataFrame, first_scored_year: int) -> DataFrame:

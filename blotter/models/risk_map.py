@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import SECONDS_PER_DAY, period_number
@@ -41,6 +41,7 @@ PRIOR_INCIDENTS = 0.1
 MAX_NEWTON_STEPS = 25
 
 _REACH = np.array([cells * len(days) for _, cells, days in TRIGGERS])
+_HISTORY = "cell_x int, cell_y int, own array<bigint>, pace array<double>, exposed array<bigint>"
 _SPLIT = "cell_x int, cell_y int, incident_count bigint, background_count double, triggered_per_day double"
 
 
@@ -70,37 +71,54 @@ def risk_map(enriched: DataFrame, cell_feet: int = 500) -> DataFrame:
 
 
 def _cell_histories(counts: DataFrame, days: range) -> DataFrame:
-    """One row per cell, with its days that have incidents and the day after the end; the calendar bounds it.
+    """One row per cell, with arrays over its days that have incidents and the day after the end.
 
-    Each day has its count, its ``pace`` (a day's share of all incidents in that month) and, per trigger,
-    the number of earlier incidents that it is ``exposed`` to.
+    Each day has its ``own`` count, its ``pace`` and, per trigger, the number of earlier incidents that it
+    is ``exposed`` to. A cell's series, which the calendar bounds, travels to its neighbours as one row.
     """
     covered = counts.where(F.col("day").between(days.start, days.stop - 1))
-    outlook = covered.select(*CELL, F.lit(days.stop).alias("day"), F.lit(0).alias(COUNT), F.lit(True).alias("is_own"))
-    is_own = F.col("is_own")
-    nearby = (
-        spread_to_neighbours(covered)
-        .unionByName(outlook)
-        .repartition(*CELL)
-        .groupBy(*CELL, "day")
-        .agg(sum_where(is_own, COUNT).alias("own"), sum_where(~is_own, COUNT).alias("beside"))
-    )
-    in_order = Window.partitionBy(*CELL).orderBy("day")
-    exposures = (F.sum(place).over(in_order.rangeBetween(-lags[-1], -lags[0])) for place, _, lags in TRIGGERS)
-    exposed = nearby.withColumn("exposed", F.array(*(F.coalesce(exposure, F.lit(0)) for exposure in exposures)))
-
-    month = F.trunc(F.date_from_unix_date("day"), "month")
-    per_day = F.sum(COUNT) / (F.max("day") - F.min("day") + 1)
-    paces = covered.groupBy(month.alias("month")).agg(per_day.alias("pace"))
-    paces = paces.withColumn("pace", F.col("pace") / covered.agg(F.sum(COUNT)).scalar())
-    return (
-        exposed.where((F.col("own") > 0) | (F.col("day") == days.stop))
-        .withColumn("month", month)
-        .join(F.broadcast(paces), "month", "left")
-        .fillna(1.0, "pace")
-        .groupBy(*CELL)
-        .agg(F.collect_list(F.struct("own", "pace", "exposed")).alias("days"))
+    point = F.struct((F.col("day") - days.start).alias("day"), COUNT)
+    points = covered.groupBy(*CELL).agg(F.collect_list(point).alias("points"))
+    series = points.select(*CELL, "points.day", f"points.{COUNT}")
+    places = {"own": F.col("is_own"), "beside": ~F.col("is_own")}
+    gathered = (
+        F.flatten(F.collect_list(F.when(is_there, F.col(part)))).alias(f"{place}_{part}")
+        for place, is_there in places.items()
+        for part in ("day", COUNT)
     )
+    nearby = spread_to_neighbours(series).groupBy(*CELL).agg(*gathered).where(F.size("own_day") > 0)
+    return nearby.mapInArrow(partial(_expose, _paces(covered, days)), _HISTORY)
+
+
+def _paces(covered: DataFrame, days: range) -> np.ndarray:
+    """Each covered day's share of all incidents, averaged over its month; the day after the end gets 1."""
+    totals = dict(covered.groupBy("day").agg(F.sum(COUNT)).collect())
+    daily = np.array([totals.get(day, 0) for day in days])
+    _, month = np.unique(np.array(days, "datetime64[D]").astype("datetime64[M]"), return_inverse=True)
+    per_day = np.bincount(month, daily) / np.bincount(month)
+    return np.append(per_day[month] / daily.sum(), 1.0)
+
+
+def _expose(paces: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the series in and beside each cell into its history, by differences of running sums."""
+
+    def running_sum(batch: pa.RecordBatch, row: int, place: str) -> np.ndarray:
+        days, counts = (batch[f"{place}_{part}"][row].values.to_numpy() for part in ("day", COUNT))
+        return np.bincount(days + 1, counts, len(paces) + 1).cumsum().astype(np.int64)
+
+    for batch in batches:
+        histories = {"own": [], "pace": [], "exposed": []}
+        for row in range(len(batch)):
+            before = {place: running_sum(batch, row, place) for place in ("own", "beside")}
+            own = np.diff(before["own"])
+            days = np.append(own.nonzero()[0], len(paces) - 1)
+            exposed = [
+                before[place].take(days - lags[0] + 1, mode="clip") - before[place].take(days - lags[-1], mode="clip")
+                for place, _, lags in TRIGGERS
+            ]
+            for values, history in zip((own[days], paces[days], np.ravel(exposed, "F")), histories.values()):
+                history.append(values)
+        yield pa.record_batch({**{axis: batch[axis] for axis in CELL}, **histories})
 
 
 def _fit_strengths(histories: DataFrame) -> np.ndarray:
@@ -125,10 +143,9 @@ class _CellBatch:
     """A batch of cell histories as flat arrays, with each cell's best background for the given strengths."""
 
     def __init__(self, batch: pa.RecordBatch, strengths: np.ndarray) -> None:
-        days = batch["days"].flatten()
-        self.cell = np.repeat(np.arange(len(batch)), batch["days"].value_lengths().to_numpy())
-        self.counts, self.pace = days.field("own").to_numpy(), days.field("pace").to_numpy()
-        self.exposed = days.field("exposed").flatten().to_numpy().reshape(-1, len(strengths))
+        self.cell = batch["own"].value_parent_indices().to_numpy()
+        self.counts, self.pace, exposed = (batch[name].flatten().to_numpy() for name in ("own", "pace", "exposed"))
+        self.exposed = exposed.reshape(-1, len(strengths)).astype(float)
         self.triggered = self.exposed @ strengths
         self.background_counts = self.per_cell(self.counts)
         for _ in range(30):

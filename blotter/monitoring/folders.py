@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.columns import with_columns_once
 from blotter.operators.counting import sum_where
 from blotter.sources.messages import SUCCESS, is_readable
 from blotter.storage import SUCCESS_MARKER
@@ -71,8 +72,8 @@ def _by_parent_folder(listings: DataFrame) -> DataFrame:
 def _split_names(listings: DataFrame, folder: Column) -> DataFrame:
     """Each listed object in a folder once, with its name split into ``folder`` and the part ``inside`` it."""
     objects = listings.where(F.col("object_name").contains("/")).select("message_id", "object_name", "size_bytes")
-    inside = F.substr("object_name", F.length("folder") + 2)
-    return objects.distinct().withColumn("folder", folder).withColumn("inside", inside)
+    in_folders = with_columns_once(objects.distinct(), folder=folder)
+    return with_columns_once(in_folders, inside=F.substr("object_name", F.length("folder") + 2))
 
 
 def _is_data_file() -> Column:

@@ -13,7 +13,7 @@ from blotter.storage import materialize, scratch_folder
 
 def manifest_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and columns that each run announced; unreadable messages are stored on the side."""
-    decoded = messages.completions(read_table(spark, data_dir, "run_messages"))
+    decoded = materialize(messages.completions(read_table(spark, data_dir, "run_messages")), "manifests")
     write_parquet(messages.unreadable(decoded), scratch_folder(spark, "unreadable-messages"))
     return messages.announced_columns(decoded)
 
@@ -21,7 +21,7 @@ def manifest_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_plan_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each completion message may be loaded; the files to load are stored on the side."""
     listings = read_table(spark, data_dir, "bucket_listings")
-    decoded = messages.completions(read_table(spark, data_dir, "run_messages"))
+    decoded = messages.completions(read_table(spark, data_dir, "run_messages"), names_only=True)
     plan = materialize(folders.plan_loads(decoded, listings), "load-plan")
     write_parquet(folders.files_to_load(plan, listings), scratch_folder(spark, "files-to-load"))
     return plan.select("message_id", "deployment_id", "decision", "table_count", "file_count", "total_bytes")

@@ -11,7 +11,11 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 
 def join_on_labels(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, treating null as a label like any other; keeps the left keys."""
+    """Join on columns of the same name, treating null as a label like any other; keeps the left keys.
+
+    No later step can rely on how such a join partitions its rows, so adaptive execution is always free
+    to split a hot key of the left side over many tasks.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

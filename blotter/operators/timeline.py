@@ -52,6 +52,8 @@ class Timeline:
 
     def following(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the value of the key's next row; null on its last."""
+        if self.busy is None:
+            return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*self.key).orderBy(*self.order)))
         return self._neighbour(rows, value, name, F.desc, F.min_by)
 
     def total_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,17 +44,28 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
-        folders = self._folders_of(version)
-        if not folders:
-            raise FileNotFoundError(f"no table is stored at {self.location}")
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            # Only the patches' keys are aggregated; the large, oldest folder is merely filtered by them.
-            keys = [F.col(key).alias(f"_patched_{key}") for key in self.key]
-            patched = self._scan(folders[:-1]).groupBy(*keys).agg(F.max("_version").alias("_newest"))
-            same_key = [F.col(key).eqNullSafe(F.col(f"_patched_{key}")) for key in self.key]
-            rows = rows.join(patched, [*same_key, F.col("_version") < F.col("_newest")], "left_anti")
-        return rows.where(~F.col("_removed")).drop("_version", "_removed")
+        return self._resolve(version, lambda rows: rows)
+
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of just the given keys, which should be a stored copy since they are read several times.
+
+        The range of the first key column skips files and row groups, and versions are only told apart
+        among the matches. With keys of broadcast size, the table is not shuffled.
+        """
+        first = F.col(self.key[0])
+        in_range = first.between(keys.agg(F.min(first)).scalar(), keys.agg(F.max(first)).scalar()) | first.isNull()
+        keys = keys.select(*self.key)
+        return self._resolve(version, lambda rows: join_on_labels(rows.where(in_range), keys, self.key, "left_semi"))
+
+    def unseen(self, rows: DataFrame, version: int) -> DataFrame:
+        """The distinct ``rows`` whose key is in no version before ``version``.
+
+        Unlike a stream's ``dropDuplicates``, this merges copies in every task before they are shuffled.
+        """
+        if not self._folders_of(version - 1):
+            return rows.distinct()
+        rows = materialize(rows.distinct(), "arrivals")
+        return join_on_labels(rows, self.lookup(rows, version - 1).select(*self.key), self.key, "left_anti")
 
     def overwrite(self, rows: DataFrame, version: int) -> DataFrame:
         """Make ``rows`` the whole table as of ``version``, and return them as stored."""
@@ -77,8 +88,7 @@ class KeyedTable:
         totals = rows.groupBy(*self.key).agg(*aggregates)
         if self._folders_of(version - 1):
             totals = materialize(totals, "totals")
-            stored = join_on_labels(self.read(version - 1), totals.select(*self.key), self.key, "left_semi")
-            totals = stored.unionByName(totals).groupBy(*self.key).agg(*aggregates)
+            totals = self.lookup(totals, version - 1).unionByName(totals).groupBy(*self.key).agg(*aggregates)
         return self.patch(totals, version)
 
     def superseded_folders(self) -> list[str]:
@@ -86,6 +96,20 @@ class KeyedTable:
         needed = self._folders_of((self.latest_version() or 0) - 1)
         return [self._path(folder) for folder in self._all_folders() if needed and folder < needed[-1]]
 
+    def _resolve(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Of the stored rows that ``narrow`` keeps, those that no later patch replaced or removed."""
+        folders = self._folders_of(version)
+        if not folders:
+            raise FileNotFoundError(f"no table is stored at {self.location}")
+        rows = narrow(self._scan(folders))
+        if len(folders) > 1:
+            # Only the patches' keys are aggregated; the large, oldest folder is merely filtered by them.
+            keys = [F.col(key).alias(f"_patched_{key}") for key in self.key]
+            patched = narrow(self._scan(folders[:-1])).groupBy(*keys).agg(F.max("_version").alias("_newest"))
+            same_key = [F.col(key).eqNullSafe(F.col(f"_patched_{key}")) for key in self.key]
+            rows = rows.join(patched, [*same_key, F.col("_version") < F.col("_newest")], "left_anti")
+        return rows.where(~F.col("_removed")).drop("_version", "_removed")
+
     def _write(self, rows: DataFrame, folder: _Folder, removed: Column) -> DataFrame:
         marked = rows.withColumns({"_version": F.lit(folder.version).cast("long"), "_removed": removed})
         marked.write.mode("overwrite").parquet(self._path(folder))

@@ -13,14 +13,16 @@ COMPLETION_TOPIC = "load"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
-_ENTRY = "table_name string, columns struct<names: array<string>, types: array<string>>"
+_ENTRY_NAME = "table_name string"
+_ENTRY = f"{_ENTRY_NAME}, columns struct<names: array<string>, types: array<string>>"
 
 
-def with_manifest(messages: DataFrame) -> DataFrame:
-    """Decode ``data`` into ``status`` and ``tables``; both are null if it is not a manifest.
+def with_manifest(messages: DataFrame, names_only: bool = False) -> DataFrame:
+    """Decode ``data`` into ``status`` and ``tables``. If it is no manifest, both are null and it is kept.
 
     A manifest is base64 of a UTF-8 JSON object, with strings in single or double quotes, that has a
     text status and a list of tables. Entries are decoded one by one, so a bad one only gives nulls.
+    ``names_only`` leaves out their columns, which are most of the work.
     """
     decoded = with_columns_once(messages, _bytes=F.try_to_binary("data", F.lit("base64")))
     is_whole = F.octet_length("data") == F.ceil(F.octet_length("_bytes") / 3) * 4
@@ -33,17 +35,18 @@ def with_manifest(messages: DataFrame) -> DataFrame:
     )
     manifest = F.get("_parsed", 0)
     readable = (F.size("_parsed") == 2) & manifest["tables"].isNotNull() & _is_text(manifest["status"])
+    tables = F.transform(manifest["tables"], lambda entry: F.from_json(entry, _ENTRY_NAME if names_only else _ENTRY))
     return (
         with_columns_once(parsed, status=F.when(readable, manifest["status"]))
-        .withColumn("tables", F.when(is_readable(), F.transform(manifest["tables"], _decode_entry)))
+        .withColumns({"tables": F.when(is_readable(), tables), "data": F.when(~is_readable(), F.col("data"))})
         .drop("_bytes", "_listed", "_parsed")
     )
 
 
-def completions(messages: DataFrame) -> DataFrame:
+def completions(messages: DataFrame, names_only: bool = False) -> DataFrame:
     """Each completion message once, however often it was delivered, with its manifest decoded."""
     delivered = messages.where(F.col("topic") == COMPLETION_TOPIC)
-    return with_manifest(delivered.select("message_id", "deployment_id", "published_at", "data").distinct())
+    return with_manifest(delivered.select("message_id", "deployment_id", "published_at", "data").distinct(), names_only)
 
 
 def is_readable() -> Column:
@@ -71,10 +74,6 @@ def announced_columns(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _decode_entry(entry: Column) -> Column:
-    return F.from_json(entry, _ENTRY)
-
-
 def _is_text(status: Column) -> Column:
     """from_json turns any JSON value into text, so an unusual status is looked up again with its quotes."""
     return status.isin(SUCCESS, FAILED) | F.get_json_object("_listed", "$[*].status").startswith('["')

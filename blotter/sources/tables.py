@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.storage import child, literal_pattern
+from blotter.storage import child, exists, literal_pattern
 
 _INCIDENT_COLUMNS = (
     "incident_id bigint, case_number string, date_text string, block string, offense_code string, "
@@ -38,6 +38,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, micro_batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """Follow a table as a stream of the files that arrive in it, oldest first."""
+    if not exists(spark, table_location(data_dir, name)):
+        raise FileNotFoundError(f"there is no table at {table_location(data_dir, name)}")
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = child(literal_pattern(data_dir), f"{{{name}.parquet}}")
     reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", micro_batch_bytes)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.plane import is_placed
+from blotter.operators.columns import with_columns_once
 from blotter.operators.counting import COUNT, count_by
 from blotter.operators.grid import CELL, spread_over_cells, with_cell
 from blotter.operators.joins import broadcast_if_small
@@ -13,15 +14,15 @@ from blotter.reports.enrich import dated
 from blotter.storage import materialize
 
 # The lookup grid has this many cells across the widest beat, which bounds the cells of every beat.
-CELLS_ACROSS_BEAT = 8
+CELLS_ACROSS_BEAT = 24
 
 
 def assign_beats(incidents: DataFrame, beats: DataFrame) -> DataFrame:
     """Add the ``located_beat_id`` whose boundary holds each row's position, and the ``outcome``.
 
     A boundary holds the points on its edges and those inside by the even-odd rule; the smallest id
-    wins. Each row looks up its grid cell and tests the few edges listed there, so with a grid of
-    broadcast size the incidents are not shuffled.
+    wins. Each row looks up its grid cell, and only near a boundary tests the few edges listed there.
+    With a grid of broadcast size the incidents are not shuffled.
     """
     outlines = _outlines(beats)
     width = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
@@ -29,7 +30,8 @@ def assign_beats(incidents: DataFrame, beats: DataFrame) -> DataFrame:
     cell_feet = widest // CELLS_ACROSS_BEAT + 1
     exact_type = "bigint" if widest < 2**30 else "decimal(12,0)"
 
-    holding = F.filter("candidates", lambda beat: _holds_position(beat["edges"], exact_type))
+    grid = materialize(_lookup_grid(outlines, cell_feet, exact_type), "beat-grid")
+    holding = F.filter("candidates", lambda beat: beat["edges"].isNull() | _holds_position(beat["edges"], exact_type))
     located, recorded = F.col("located_beat_id"), F.col("beat_id")
     outcome = (
         F.when(~is_placed(), "unplaced")
@@ -40,7 +42,7 @@ def assign_beats(incidents: DataFrame, beats: DataFrame) -> DataFrame:
     )
     return (
         with_cell(incidents, cell_feet)
-        .join(broadcast_if_small(_lookup_grid(outlines, cell_feet)), [*CELL], "left")
+        .join(broadcast_if_small(grid), [*CELL], "left")
         .select(*incidents.columns, F.when(is_placed(), F.array_min(holding["beat_id"])).alias("located_beat_id"))
         .withColumn("outcome", outcome)
     )
@@ -92,17 +94,27 @@ def _outlines(beats: DataFrame) -> DataFrame:
     )
 
 
-def _lookup_grid(outlines: DataFrame, cell_feet: int) -> DataFrame:
-    """Per cell, the beats that may hold its points, with the edges that a ray to the right can meet."""
-    left, bottom = F.col("cell_x") * cell_feet, F.col("cell_y") * cell_feet
+def _lookup_grid(outlines: DataFrame, cell_feet: int, exact_type: str) -> DataFrame:
+    """Per cell, the beats that may hold its points, with the edges that a ray to the right can meet.
+
+    A cell that no edge of a beat comes near lies wholly inside or outside it, as its corner does. Such
+    a beat is listed without edges, or not at all.
+    """
+    left, bottom = F.col("x"), F.col("y")
 
     def in_reach(edge: Column) -> Column:
         in_row = (edge["high_y"] >= bottom) & (edge["low_y"] < bottom + cell_feet)
         return in_row & (F.greatest(edge["low_x"], edge["high_x"]) >= left)
 
-    cells = spread_over_cells(outlines, ("min_x", "max_x"), ("min_y", "max_y"), cell_feet)
-    reachable = cells.withColumn("edges", F.filter("edges", in_reach)).where(F.size("edges") > 0)
-    return reachable.groupBy(*CELL).agg(F.collect_list(F.struct("beat_id", "edges")).alias("candidates"))
+    cells = (
+        spread_over_cells(outlines, ("min_x", "max_x"), ("min_y", "max_y"), cell_feet)
+        .withColumns({axis: F.col(f"cell_{axis}") * cell_feet for axis in "xy"})
+        .transform(with_columns_once, edges=F.filter("edges", in_reach))
+    )
+    on_boundary = F.exists("edges", lambda edge: F.least(edge["low_x"], edge["high_x"]) < left + cell_feet)
+    candidate = F.struct("beat_id", F.when(on_boundary, F.col("edges")).alias("edges"))
+    possible = cells.where(on_boundary | _holds_position(F.col("edges"), exact_type))
+    return possible.groupBy(*CELL).agg(F.collect_list(candidate).alias("candidates"))
 
 
 def _holds_position(edges: Column, exact_type: str) -> Column:

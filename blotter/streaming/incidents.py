@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import SECONDS_PER_HOUR, period_number, seconds_between
+from blotter.functions.calendar import SECONDS_PER_HOUR, period_number, seconds_between, start_of_day
 from blotter.operators.counting import COUNT, count_by
 from blotter.reports.enrich import dated, enrich
 from blotter.reports.standard import Report
@@ -40,23 +40,26 @@ class LiveReports(StreamJob):
 
 
 class SlidingDistrictCounts(StreamJob):
-    """Counts each district's distinct events in windows of ``days`` days that start at every midnight."""
+    """Counts each district's distinct events in windows of ``days`` days that start at every midnight.
 
-    output_mode = "update"
+    A batch's new events are counted per day first, so only those counts are copied into the windows.
+    """
 
     def __init__(self, spark: SparkSession, location: str, days: int = 7) -> None:
         super().__init__(spark, location)
         self.days = days
-        self.windows = self.table("windows", ["district_id", "window_start"])
+        self.events = self.table("events", ["incident_id", "district_id", "occurred_at"])
+        self.windows = self.table("windows", ["district_id", "window_start", "window_end"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = dated(enrich(stream, shift_days=0)).select("incident_id", "district_id", "occurred_at")
-        counts = count_by(events.dropDuplicates(), "district_id", F.window("occurred_at", f"{self.days} days", "1 day"))
-        bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-        return counts.select("district_id", *bounds, COUNT)
+        return dated(enrich(stream, shift_days=0)).select(*self.events.key)
 
     def take_in(self, batch: DataFrame, version: int) -> None:
-        self.windows.patch(batch, version)
+        new_events = self.events.patch(self.events.unseen(batch, version), version)
+        daily = count_by(new_events, "district_id", start_of_day("occurred_at").alias("day"))
+        windowed = daily.select("district_id", F.window("day", f"{self.days} days", "1 day"), COUNT)
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        self.windows.accumulate(windowed.withColumns(bounds), version, [F.sum(COUNT).alias(COUNT)])
 
     def result(self) -> DataFrame:
         return self.windows.read()

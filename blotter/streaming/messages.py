@@ -26,19 +26,20 @@ class PublishState(StreamJob):
         super().__init__(spark, location)
         self.listings_location = listings_location
         self.state = self.table("state", ["deployment_id", "table_name"])
+        self.messages = self.table("messages", ["message_id"])
         self.unreadable = self.table("unreadable", ["message_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic") == COMPLETION_TOPIC).dropDuplicates(["message_id"])
+        return stream.where(F.col("topic") == COMPLETION_TOPIC)
 
     def take_in(self, batch: DataFrame, version: int) -> None:
-        decoded = materialize(with_manifest(batch), "manifests")
+        decoded = self.messages.patch(with_manifest(self.messages.unseen(batch, version), names_only=True), version)
         self.unreadable.patch(unreadable(decoded), version)
 
         # Message ids rise with time, so their range skips most of the listings at the scan.
         first_id, last_id = decoded.agg(F.min("message_id"), F.max("message_id")).first()
-        listings = read_parquet(self.spark, self.listings_location).where(F.col("message_id").between(first_id, last_id))
-        loads = plan_loads(decoded, listings).select(
+        listings = read_parquet(self.spark, self.listings_location)
+        loads = plan_loads(decoded, listings.where(F.col("message_id").between(first_id, last_id))).select(
             "deployment_id",
             F.explode("table_names").alias("table_name"),
             "message_id",
