@@ -12,7 +12,7 @@ from blotter.reports.enrich import REPORT_COLUMNS
 from blotter.reports.standard import standard_reports
 from blotter.reports.tally import stack_reports
 from blotter.sinks.warehouse import Warehouse
-from blotter.storage import scratch_folder
+from blotter.storage import materialize, scratch_folder
 
 
 def latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,9 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly figures per category that change once all changes are applied."""
     return versions.restatement(incidents(spark, data_dir), changes(spark, data_dir))
+
+
+def reclassification_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records were moved between categories, gained or lost an arrest, or were withdrawn."""
+    periods = materialize(versions.history(incidents(spark, data_dir), changes(spark, data_dir)), "history")
+    return versions.reclassifications(periods)

@@ -27,6 +27,7 @@ class ReportRefresher:
     """
 
     def __init__(self, warehouse: Warehouse, location: str, reports: Sequence[Report]) -> None:
+        storage.claim_folder(warehouse.spark, location, {report.name: report.scope for report in reports})
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.location = location

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.calendar import SECONDS_PER_DAY, seconds_between
+from blotter.functions.text import parse_flag
 from blotter.operators.joins import join_on_labels
 from blotter.operators.timeline import BUSY_KEY_ROWS, Timeline, busy_keys
 from blotter.reports.enrich import REPORT_COLUMNS, enrich
@@ -48,6 +50,16 @@ def effective_changes(winners: DataFrame, versions: DataFrame) -> DataFrame:
     return winners.join(stored, "incident_id", "left").where(is_newer).select(*versions.columns)
 
 
+def current_versions(incidents: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per id that stands once all changes are applied. Export rows tie as in ``latest_versions``."""
+    export = as_versions(incidents)
+    others = [column for column in incidents.columns if column not in ("incident_id", *REPORT_COLUMNS)]
+    preference = [*map(F.desc_nulls_last, ("updated_at", "change_id")), *map(F.asc_nulls_last, REPORT_COLUMNS), *others]
+    place = F.row_number().over(Window.partitionBy("incident_id").orderBy(*preference))
+    versions = export.union(changes.select(*export.columns)).withColumn("place", place)
+    return versions.where((F.col("place") == 1) & ~F.col("deleted")).select(*incidents.columns)
+
+
 def restatement(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     """The years and categories whose incident or arrest count differs once the changes are applied."""
     export = as_versions(incidents.select("incident_id", "updated_at", "date_text", "primary_type", "arrest_text"))
@@ -93,6 +105,34 @@ def history(incidents: DataFrame, changes: DataFrame, busy_rows: int = BUSY_KEY_
     )
 
 
+def reclassifications(periods: DataFrame) -> DataFrame:
+    """How records moved between categories, from a stored ``history``.
+
+    One row per category that a period ended in and what followed: the same category with another
+    arrest value, another category, or a withdrawal. ``mean_days`` is how long those periods had stood.
+    """
+    was_arrest, is_arrest = (parse_flag(text).eqNullSafe(True) for text in ("arrest_text", "next_arrest_text"))
+    following = periods.select(
+        "incident_id",
+        F.col("valid_from").alias("valid_to"),
+        F.col("primary_type").alias("to_type"),
+        F.col("arrest_text").alias("next_arrest_text"),
+        F.lit(False).alias("withdrawn"),
+    )
+    return (
+        periods.dropna(subset="valid_to")
+        .join(following, ["incident_id", "valid_to"], "left")
+        .fillna(True, "withdrawn")
+        .groupBy(F.col("primary_type").alias("from_type"), "to_type", "withdrawn")
+        .agg(
+            F.count("*").alias("change_count"),
+            F.count_if(is_arrest & ~was_arrest).alias("arrests_added"),
+            F.count_if(was_arrest & ~is_arrest).alias("arrests_removed"),
+            (F.avg(seconds_between("valid_from", "valid_to")) / SECONDS_PER_DAY).alias("mean_days"),
+        )
+    )
+
+
 def _recency() -> Column:
     """Orders versions by ``updated_at`` and then ``change_id``; in both, null is oldest."""
     return F.struct("updated_at", "change_id")

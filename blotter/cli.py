@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.catalog import QUERIES
 from blotter.changes.incident_table import IncidentTable
@@ -22,6 +22,7 @@ from blotter.sinks.warehouse import Warehouse
 from blotter.sources import uploads
 from blotter.sources.tables import read_parquet
 from blotter.storage import short_lived_copies
+from blotter.streaming.wiring import STREAMS, StreamSettings
 
 _OPTIONS = {
     "incidents": "Parquet location of the raw export",
@@ -35,7 +36,10 @@ _OPTIONS = {
     "per": "column whose values each get reports of their own, such as district_id",
     "dataset": "the one dataset to use, such as export.csv (default: all)",
     "message": "base64 completion message (default: the manifest in the output folder)",
+    "classic": "use the classic table and column names, and dates without a time of day",
+    "interval": "keep running, with a micro-batch this often, such as '1 minute' (default: stop when caught up)",
 }
+_OPTION_KINDS = {"as-of-year": {"type": int}, "classic": {"action": "store_true"}}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> Manifest:
     """Run the whole chain, from uploads to warehouse tables."""
     return run_archives_to_warehouse(
-        spark, options.uploads, options.output, options.database, options.as_of_year, options.dataset
+        spark, options.uploads, options.output, options.database, options.as_of_year, options.dataset, options.classic
     )
 
 
@@ -67,8 +71,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> Manifest:
     """Write the five reports and their manifest."""
-    per = [options.per] if options.per else []
-    return run_report_batch(read_parquet(spark, options.incidents), options.output, options.as_of_year, per)
+    incidents, per = read_parquet(spark, options.incidents), [options.per] if options.per else []
+    return run_report_batch(incidents, options.output, options.as_of_year, per, options.classic)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,11 +96,22 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresher.take_in_by_month(read_parquet(spark, options.changes))
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a streaming job, or resume it from its state folder."""
+    settings = StreamSettings(options.data_dir, options.state, options.database, options.as_of_year, options.uploads)
+    job, stream = STREAMS[options.name](spark, settings)
+    job.start(stream, options.interval).awaitTermination()
+    _deliver(job.result(), options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or store them all."""
-    result = QUERIES[options.name](spark, options.data_dir)
-    if options.output:
-        write_parquet(result, options.output)
+    _deliver(QUERIES[options.name](spark, options.data_dir), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_parquet(result, output)
     else:
         result.show(truncate=False)
 
@@ -110,18 +125,22 @@ def _parser() -> argparse.ArgumentParser:
             name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         for option in (*required, *optional):
-            kind = int if option == "as-of-year" else str
-            command.add_argument(f"--{option}", type=kind, required=option in required, help=_OPTIONS[option])
+            kind = _OPTION_KINDS.get(option, {})
+            command.add_argument(f"--{option}", required=option in required, help=_OPTIONS[option], **kind)
         command.set_defaults(run=run)
         return command
 
-    add("run", _run, ["uploads", "output", "database"], ["as-of-year", "dataset"])
+    def offer(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+        command.add_argument("name", choices=choices, metavar="NAME", help="one of the names below")
+        command.epilog = "names:\n" + "\n".join(f"  {name:<32}{run.__doc__}" for name, run in choices.items())
+
+    add("run", _run, ["uploads", "output", "database"], ["as-of-year", "dataset", "classic"])
     add("extract", _extract, ["uploads", "output"])
-    add("report", _report, ["incidents", "output"], ["as-of-year", "per"])
+    add("report", _report, ["incidents", "output"], ["as-of-year", "per", "classic"])
     add("publish", _publish, ["output", "database"], ["message"])
     add("merge", _merge, ["state", "changes"], ["incidents"])
     add("refresh", _refresh, ["incidents", "changes", "state", "database", "as-of-year"])
-    query = add("query", _query, ["data-dir"], ["output"])
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
-    query.epilog = "queries:\n" + "\n".join(f"  {name:<32}{run.__doc__}" for name, run in QUERIES.items())
+    stream_options = ["interval", "output", "database", "as-of-year", "uploads"]
+    offer(add("stream", _stream, ["data-dir", "state"], stream_options), STREAMS)
+    offer(add("query", _query, ["data-dir"], ["output"]), QUERIES)
     return parser

@@ -6,14 +6,17 @@ A ready-made query takes ``(spark, data_dir)`` and returns a DataFrame. It reads
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.reports.enrich import enrich
 from blotter.sources.tables import read_table
 from blotter.sources.uploads import uploads_from_objects
 
-# The ready-made queries pin the as-of year, so that their results do not move with the clock.
+# The ready-made queries pin the as-of year and the export's end, so that results do not move with the clock.
 AS_OF_YEAR = 2020
+LAST_EXPORTED_DAY = date(2018, 12, 31)
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:

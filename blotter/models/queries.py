@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.inputs import unshifted_incidents
-from blotter.models import arrests, change_points, forecasts, locations, risk_map
+from blotter.inputs import LAST_EXPORTED_DAY, changes, incidents, unshifted_incidents
+from blotter.models import arrests, change_points, forecasts, locations, nowcast, risk_map
+
+LAST_YEAR = LAST_EXPORTED_DAY.year
 
-# The last year that the export covers.
-LAST_YEAR = 2018
+# A month before the changes end, so that what was still to come on that day is known by now.
+NOWCAST_DAY = date(2019, 5, 31)
 
 
 def arrest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +30,11 @@ def block_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_blocks(unshifted_incidents(spark, data_dir), LAST_YEAR)
 
 
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily counts in the four weeks to 31 May 2019, made up for records not yet reported."""
+    return nowcast.nowcast(nowcast.first_reports(incidents(spark, data_dir), changes(spark, data_dir)), NOWCAST_DAY)
+
+
 def location_time_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kinds of place in four clusters, by the hours at which their incidents happen."""
     return locations.cluster_by_hours(unshifted_incidents(spark, data_dir))

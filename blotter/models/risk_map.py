@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import SECONDS_PER_DAY, period_number
-from blotter.functions.plane import is_placed
 from blotter.models.coverage import covered_periods
-from blotter.operators.counting import COUNT, count_by, sum_where
-from blotter.operators.grid import CELL, spread_to_neighbours, with_cell
+from blotter.operators.counting import COUNT
+from blotter.operators.grid import CELL, spread_to_neighbours
 from blotter.reports.enrich import dated
 from blotter.session import ship_with_tasks
+from blotter.spatial.hotspots import CELL_FEET, cell_counts
 from blotter.storage import materialize
 
 ship_with_tasks(__name__)
@@ -45,15 +45,14 @@ _HISTORY = "cell_x int, cell_y int, own array<bigint>, pace array<double>, expos
 _SPLIT = "cell_x int, cell_y int, incident_count bigint, background_count double, triggered_per_day double"
 
 
-def risk_map(enriched: DataFrame, cell_feet: int = 500) -> DataFrame:
+def risk_map(enriched: DataFrame, cell_feet: int = CELL_FEET) -> DataFrame:
     """Split every cell's incidents into background and triggered ones, and give both rates per day.
 
     ``background_per_day`` is the cell's steady rate. ``triggered_per_day`` is the extra risk on the day
     after the export ends. Stray dates outside the covered period are left out.
     """
-    placed = with_cell(dated(enriched).where(is_placed()), cell_feet)
     day = period_number("occurred_at", SECONDS_PER_DAY).cast("int").alias("day")
-    counts = materialize(count_by(placed, *(F.col(axis).cast("int") for axis in CELL), day), "cell-days")
+    counts = materialize(cell_counts(dated(enriched), cell_feet, per=[day]), "cell-days")
     days = covered_periods(counts, "day")
     histories = materialize(_cell_histories(counts, days), "cell-histories")
 

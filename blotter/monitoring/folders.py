@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.calendar import seconds_between
 from blotter.operators.columns import with_columns_once
 from blotter.operators.counting import sum_where
 from blotter.sources.messages import SUCCESS, is_readable
@@ -20,6 +21,22 @@ def audit_folders(listings: DataFrame) -> DataFrame:
     return folders.select("message_id", "folder", state.alias("state"), "file_count", "data_bytes", "leftover_bytes")
 
 
+def stale_folders(runs: DataFrame, listings: DataFrame) -> DataFrame:
+    """The folders that looked complete when a run ended, but were marked before it had started.
+
+    ``runs`` are the rows of ``run_durations``. A run that stops halfway leaves such folders beside
+    fresh ones, so whoever reads the bucket without the manifest mixes two runs' figures.
+    """
+    markers = listings.where(F.col("object_name").rlike(rf"\A[^/]*/{SUCCESS_MARKER}\z")).select(
+        F.col("message_id").alias("completion_id"),
+        F.substring_index("object_name", "/", 1).alias("folder"),
+        F.col("written_at").alias("marked_at"),
+    )
+    stale = markers.distinct().join(runs, "completion_id").where(F.col("marked_at") < F.col("started_at"))
+    age = seconds_between("marked_at", "started_at").alias("age_seconds")
+    return stale.select("completion_id", "deployment_id", "folder", "started_at", "marked_at", age)
+
+
 def plan_loads(completions: DataFrame, listings: DataFrame) -> DataFrame:
     """Decide for each decoded completion message: ``unreadable``, ``skip``, ``blocked`` or ``load``.
 

@@ -32,6 +32,11 @@ def output_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.audit_folders(read_table(spark, data_dir, "bucket_listings"))
 
 
+def stale_output_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result folders that looked complete at the end of a run, but stem from an earlier one."""
+    return folders.stale_folders(run_durations(spark, data_dir), read_table(spark, data_dir, "bucket_listings"))
+
+
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably each deployment's runs end."""
     return runs.run_outcomes(read_table(spark, data_dir, "run_messages"))

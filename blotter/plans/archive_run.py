@@ -22,12 +22,13 @@ def run_archives_to_warehouse(
     database: str,
     as_of_year: int | None = None,
     dataset: str | None = None,
+    classic: bool = False,
 ) -> Manifest:
     """Report on the uploads at ``input_location``, or one named ``dataset``, and publish to ``database``.
 
     Archives are unzipped in flight, so the inflated text is never stored. ``output`` gets the list of
     unusable archives, one folder per report, and the manifest, which is also returned. The tables are
-    replaced only if it says SUCCESS.
+    replaced only if it says SUCCESS. ``classic`` is as for ``run_report_batch``.
     """
     if not (input_location and output):
         raise ValueError("an input and an output location are required")
@@ -35,6 +36,6 @@ def run_archives_to_warehouse(
     found = uploads.read_uploads(spark, input_location)
     datasets = uploads.choose_datasets(found) if dataset is None else uploads.require_dataset(found, dataset)
     uploads.list_unusable_archives(datasets, child(output, UNUSABLE_ARCHIVES_FOLDER))
-    manifest = run_report_batch(incident_records(uploads.csv_blocks(datasets)), output, as_of_year)
+    manifest = run_report_batch(incident_records(uploads.csv_blocks(datasets)), output, as_of_year, classic=classic)
     publish(manifest.to_message(), output, warehouse)
     return manifest

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.inputs import AS_OF_YEAR, incidents
+from blotter.operators.counting import COUNT
 from blotter.plans.archive_run import run_archives_to_warehouse
+from blotter.plans.publish import publish
 from blotter.plans.report_batch import read_reports, run_report_batch
+from blotter.reports.classic import CLASSIC_COLUMNS
 from blotter.reports.tally import stack_reports
 from blotter.sinks.warehouse import Warehouse
 from blotter.sources.tables import table_location
@@ -33,6 +36,14 @@ def archive_to_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_reports(warehouse.tables(manifest.table_names))
 
 
+def classic_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five reports with their classic names and date-only figures, and return them."""
+    warehouse, output = Warehouse.scratch(spark), scratch_folder(spark, "reports")
+    manifest = run_report_batch(incidents(spark, data_dir), output, AS_OF_YEAR, classic=True)
+    tables = warehouse.tables(publish(manifest.to_message(), output, warehouse))
+    return stack_reports({name: rows.withColumnRenamed(CLASSIC_COLUMNS[COUNT], COUNT) for name, rows in tables.items()})
+
+
 def _run_and_read_back(spark: SparkSession, data_dir: str, per: Sequence[str]) -> DataFrame:
     output = scratch_folder(spark, "reports")
     manifest = run_report_batch(incidents(spark, data_dir), output, AS_OF_YEAR, per)

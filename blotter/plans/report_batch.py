@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.columns import require_columns
 from blotter.plans.manifest import Manifest, TableEntry, withdraw_manifest
+from blotter.reports.classic import classic_reports
 from blotter.reports.enrich import REPORT_COLUMNS, enrich
 from blotter.reports.standard import Report, standard_reports
 from blotter.reports.tally import finish_report, tally
@@ -26,14 +27,16 @@ ReportBuilders = Mapping[str, Callable[[], DataFrame]]
 
 
 def run_report_batch(
-    incidents: DataFrame, output: str, as_of_year: int | None = None, per: Sequence[str] = ()
+    incidents: DataFrame, output: str, as_of_year: int | None = None, per: Sequence[str] = (), classic: bool = False
 ) -> Manifest:
     """Write the five standard reports of raw ``incidents`` under ``output``, and return the manifest.
 
     With ``per``, each value of those columns gets reports of its own, in a subfolder of each report.
+    ``classic`` gives the names and date-only figures that ``reports.classic`` describes.
     """
     require_columns(incidents, [*REPORT_COLUMNS, *per])
-    builders = from_one_pass(enrich(incidents), standard_reports(as_of_year), per)
+    reports = classic_reports(as_of_year) if classic else standard_reports(as_of_year)
+    builders = from_one_pass(enrich(incidents, date_only=classic), reports, per)
     return write_reports(incidents.sparkSession, builders, output, per)
 
 

@@ -42,6 +42,30 @@ def audit_uploads(datasets: DataFrame) -> DataFrame:
     )
 
 
+def upload_overlaps(records: DataFrame) -> DataFrame:
+    """Split each dataset's records into those without an id, repeats, ids owned elsewhere, and its own.
+
+    An id belongs to the first dataset by name that has it, so ``own_count`` adds up to the number of
+    distinct ids. ``first_overlap`` is the first other dataset that owns any of this one's ids.
+    """
+    copies = materialize(count_by(records, "dataset", "incident_id", name="copies"), "dataset-ids")
+    spans = copies.dropna().groupBy("incident_id").agg(F.min("dataset").alias("owner"), F.count("*").alias("datasets"))
+    shared = spans.where(F.col("datasets") > 1).drop("datasets")
+    has_id, owner = F.col("incident_id").isNotNull(), F.nullif("owner", "dataset")
+    return (
+        join_on_labels(copies, shared, ["incident_id"], "left")
+        .groupBy("dataset")
+        .agg(
+            F.sum("copies").alias("record_count"),
+            sum_where(~has_id, "copies").alias("no_id_count"),
+            (sum_where(has_id, "copies") - F.count("incident_id")).alias("repeat_count"),
+            F.count(owner).alias("overlap_count"),
+            F.count_if(has_id & owner.isNull()).alias("own_count"),
+            F.min(owner).alias("first_overlap"),
+        )
+    )
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Gaps, variety, greatest length and commonest value of text columns, by default all, in one scan."""
     columns = columns or [name for name, kind in rows.dtypes if kind == "string"]

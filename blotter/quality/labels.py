@@ -27,7 +27,17 @@ def spelling_groups(incidents: DataFrame) -> DataFrame:
     A label's parent is the commonest label one edit away, if that is at least twice as common; ties go
     to the smallest label. The proper label is where following parents ends.
     """
-    counts = _raw_labels(incidents).groupBy("clean_label").agg(F.sum("row_count").alias("row_count"))
+    return _trace_spellings(_raw_labels(incidents))
+
+
+def proper_labels(incidents: DataFrame) -> DataFrame:
+    """Each raw location label that is not blank, with the ``proper_label`` of its clean form."""
+    raw = materialize(_raw_labels(incidents), "raw-labels")
+    return raw.join(_trace_spellings(raw), "clean_label").select("location_description", "proper_label")
+
+
+def _trace_spellings(raw: DataFrame) -> DataFrame:
+    counts = raw.groupBy("clean_label").agg(F.sum("row_count").alias("row_count"))
     # Numbered in this order, the better of two parents is simply the one with the lower id.
     in_order = counts.orderBy(F.desc("row_count"), "clean_label").withColumn("id", F.monotonically_increasing_id())
     # Dropped any earlier, the null label would be filtered at the scan, by cleaning every single row.

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.inputs import incidents, landing_files
-from blotter.quality import audits, duplicates, labels, validation
+from blotter.inputs import changes, incidents, landing_files
+from blotter.quality import audits, curation, duplicates, labels, validation
+from blotter.sinks.warehouse import Warehouse
+from blotter.sources.csv_records import incident_records
 from blotter.sources.tables import read_table
-from blotter.sources.uploads import choose_datasets
+from blotter.sources.uploads import choose_datasets, csv_blocks
 from blotter.storage import scratch_folder
 
 
@@ -16,6 +18,11 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_uploads(choose_datasets(landing_files(spark, data_dir)))
 
 
+def upload_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each upload's records the reports count more than once, and where else they are."""
+    return audits.upload_overlaps(incident_records(csv_blocks(choose_datasets(landing_files(spark, data_dir)))))
+
+
 def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the export into accepted and quarantined rows, and count both per year and outcome."""
     return validation.ingest(incidents(spark, data_dir), scratch_folder(spark, "validated"))
@@ -54,3 +61,12 @@ def location_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id with the group of records that describe the same event."""
     return duplicates.duplicate_groups(incidents(spark, data_dir))
+
+
+def curated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one current row per incident, with its category, kind of place and beat repaired."""
+    lists = read_table(spark, data_dir, "offense_codes"), read_table(spark, data_dir, "beats")
+    curated = curation.curate(incidents(spark, data_dir), changes(spark, data_dir), *lists)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace("curated_incidents", curated)
+    return warehouse.table("curated_incidents")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.inputs import AS_OF_YEAR, shifted_incidents, unshifted_incidents
+from blotter.inputs import AS_OF_YEAR, LAST_EXPORTED_DAY, shifted_incidents, unshifted_incidents
 from blotter.reports import breakdowns, standard, trends
 from blotter.sinks.files import write_parquet
 from blotter.sinks.warehouse import Warehouse
@@ -103,3 +103,8 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a district had far more incidents than in the four weeks before."""
     return trends.daily_spikes(unshifted_incidents(spark, data_dir))
+
+
+def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's last week, four weeks and year per district and category, against a year before."""
+    return trends.period_comparison(unshifted_incidents(spark, data_dir), LAST_EXPORTED_DAY)

@@ -7,8 +7,8 @@ counts rather than recompute them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,15 @@ class Report:
     """A report that counts the rows meeting ``condition`` per ``label``; use it with ``DataFrame.transform``.
 
     ``finish`` turns the counts into the report's rows. It also gets the columns, if any, whose values
-    each have a report of their own.
+    each have a report of their own. ``scope`` holds the parameters of ``condition``, by which stored
+    counts are told apart.
     """
 
     name: str
     label: str
     condition: Column
     finish: Callable[[DataFrame, Sequence[str]], DataFrame]
+    scope: Mapping[str, int | str] = field(default_factory=dict)
 
     def __call__(self, enriched: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         return self.finish(count_by(enriched.where(self.condition), *per, self.label), per)
@@ -46,11 +48,13 @@ class Report:
 
 def monthly_incident_counts(as_of_year: int | None = None, years_back: int = MONTHLY_YEARS_BACK) -> Report:
     """Incidents per month of the year, pooled over the as-of year and those before it, in month order."""
+    as_of_year = calendar.resolve_year(as_of_year)
     return Report(
         name="monthly_incident_counts",
         label="month",
         condition=calendar.in_trailing_years(F.col("year"), years_back, as_of_year),
         finish=lambda counts, per: counts.orderBy(*per, "month"),
+        scope={"as_of_year": as_of_year, "years_back": years_back},
     )
 
 
@@ -61,12 +65,14 @@ def top_locations_for_category(
     k: int = TOP_LOCATIONS,
 ) -> Report:
     """The kinds of place with most recent incidents of one category, ranked, with ties kept."""
+    as_of_year = calendar.resolve_year(as_of_year)
     recent = calendar.in_trailing_years(F.col("year"), years_back, as_of_year)
     return Report(
         name="top_locations_for_category",
         label="location_description",
         condition=(F.col("primary_type") == category) & recent,
         finish=lambda counts, per: top_k_with_ties(counts, k, per),
+        scope={"as_of_year": as_of_year, "years_back": years_back, "category": category},
     )
 
 
@@ -89,6 +95,7 @@ def quiet_night_locations(
         label="location_description",
         condition=calendar.in_hour_window(F.col("hour"), first_hour, last_hour),
         finish=lambda counts, per: having_count(counts, occurrences).drop(COUNT),
+        scope={"first_hour": first_hour, "last_hour": last_hour},
     )
 
 
@@ -101,6 +108,7 @@ def top_arrest_categories(
         label="primary_type",
         condition=F.col("arrest") & F.col("year").between(first_year, last_year),
         finish=lambda counts, per: top_k_limit(counts, k, "primary_type", per),
+        scope={"first_year": first_year, "last_year": last_year},
     )
 
 

@@ -5,6 +5,8 @@ Rows are always counted per day, month or year first, so the calendar bounds eve
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from blotter.operators.ranking import rank_by
 from blotter.reports.enrich import dated
 from blotter.reports.standard import MONTHLY_YEARS_BACK
 
+# The periods of the commanders' comparison and their lengths in days; the last runs from 1 January.
+COMPARED_PERIODS = {"week": 7, "four_weeks": 28, "year_to_date": None}
+
 
 def monthly_counts_backfill(enriched: DataFrame, years_back: int = MONTHLY_YEARS_BACK) -> DataFrame:
     """The monthly report as of every year that has an incident, from one pass over the rows."""
@@ -85,6 +90,36 @@ def daily_spikes(enriched: DataFrame, baseline_days: int = 28, deviations: int =
     )
 
 
+def period_comparison(enriched: DataFrame, last_day: date) -> DataFrame:
+    """Each district's categories in the week, four weeks and year up to ``last_day``, against a year before.
+
+    Weeks are compared with those 52 weeks earlier, so that weekdays match. Small counts swing by large
+    percentages, so ``z_score`` measures the change against Poisson noise; beyond 3 it is worth a look.
+    """
+    end, day = F.lit(last_day), extract_date("occurred_at")
+
+    def in_period(days: int | None, last: Column) -> Column:
+        return day.between(F.date_sub(last, days - 1) if days else F.trunc(last, "year"), last)
+
+    def counted(period: str, days: int | None) -> Column:
+        earlier_end = F.date_sub(end, 52 * 7) if days else F.add_months(end, -12)
+        return F.struct(
+            F.lit(period).alias("period"),
+            F.count_if(in_period(days, end)).alias(COUNT),
+            F.count_if(in_period(days, earlier_end)).alias("year_earlier"),
+        )
+
+    recent = enriched.where(F.col("year").between(last_day.year - 2, last_day.year))
+    periods = F.array(*(counted(period, days) for period, days in COMPARED_PERIODS.items()))
+    counts = recent.groupBy("district_id", "primary_type").agg(periods.alias("periods"))
+    now, before = F.col(COUNT), F.col("year_earlier")
+    return (
+        counts.select("district_id", "primary_type", F.inline("periods"))
+        .where(now + before > 0)
+        .withColumns({"change": F.try_divide(now - before, before), "z_score": (now - before) / F.sqrt(now + before)})
+    )
+
+
 def month_number() -> Column:
     """An enriched row's month, counted from January of year 0, so that months can be subtracted."""
     return F.col("year") * 12 + F.col("month") - 1

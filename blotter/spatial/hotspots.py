@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.calendar import in_trailing_years
 from blotter.functions.plane import is_placed
 from blotter.operators.components import connected_components
 from blotter.operators.counting import COUNT, count_by, sum_where
 from blotter.operators.grid import CELL, spread_to_neighbours, with_cell
-from blotter.operators.joins import join_on_labels
+from blotter.operators.joins import broadcast_if_small, join_on_labels
 from blotter.storage import materialize
 
 CELL_FEET = 500
 
 
-def cell_counts(incidents: DataFrame, cell_feet: int = CELL_FEET) -> DataFrame:
-    """The number of placed rows in every cell that has any."""
+def cell_counts(incidents: DataFrame, cell_feet: int = CELL_FEET, per: Sequence[Column | str] = ()) -> DataFrame:
+    """The number of placed rows in every cell that has any, optionally ``per`` further keys."""
     cells = with_cell(incidents.where(is_placed()), cell_feet)
-    return count_by(cells, *(F.col(axis).cast("int").alias(axis) for axis in CELL))
+    return count_by(cells, *(F.col(axis).cast("int").alias(axis) for axis in CELL), *per)
 
 
 def hotspot_scores(incidents: DataFrame, cell_feet: int = CELL_FEET) -> DataFrame:
@@ -51,7 +54,7 @@ def hotspot_regions(incidents: DataFrame, cell_feet: int = CELL_FEET, times_mean
     A cell is dense if it has at least ``times_mean`` times the mean count of the cells with rows.
     """
     cells = cell_counts(incidents, cell_feet)
-    threshold = cells.agg(F.ceil(F.try_divide(F.sum(COUNT) * times_mean, F.count("*")))).scalar()
+    threshold = cells.agg(_dense_threshold(times_mean)).scalar()
     dense = materialize(cells.where(F.col(COUNT) >= threshold).withColumn("node", _cell_number()), "dense-cells")
 
     touching = spread_to_neighbours(dense).select(F.col("node").alias("source"), _cell_number().alias("target"))
@@ -68,6 +71,46 @@ def hotspot_regions(incidents: DataFrame, cell_feet: int = CELL_FEET, times_mean
     return join_on_labels(members, regions, ["component"]).drop("node", "component")
 
 
+def hotspot_trends(
+    enriched: DataFrame, last_year: int, years: int = 5, cell_feet: int = CELL_FEET, times_mean: int = 2
+) -> DataFrame:
+    """Tell lasting hot spots from passing ones: one row per cell that was dense in any of the last ``years``.
+
+    Each year has its own threshold, so a citywide rise makes no hot spots. ``pattern`` is ``persistent``
+    for a cell that was dense throughout, ``former`` if it no longer is, ``new`` if only in the last year,
+    ``emerging`` after an unbroken run up to the last year, and otherwise ``recurring``.
+    """
+    recent = enriched.where(in_trailing_years(F.col("year"), years - 1, last_year))
+    cells = materialize(cell_counts(recent, cell_feet, per=["year"]), "cell-years")
+    thresholds = cells.groupBy("year").agg(_dense_threshold(times_mean).alias("threshold"))
+    dense_year = F.when(F.col(COUNT) >= F.col("threshold"), F.col("year"))
+    histories = (
+        cells.join(broadcast_if_small(thresholds), "year")
+        .groupBy(*CELL)
+        .agg(
+            F.sum(COUNT).alias(COUNT),
+            sum_where(F.col("year") == last_year, COUNT).alias("last_year_count"),
+            F.count(dense_year).alias("dense_years"),
+            F.min(dense_year).alias("first_dense_year"),
+            F.max(dense_year).alias("last_dense_year"),
+        )
+    )
+    dense_years = F.col("dense_years")
+    pattern = (
+        F.when(dense_years == years, "persistent")
+        .when(F.col("last_dense_year") < last_year, "former")
+        .when(dense_years == 1, "new")
+        .when(dense_years == last_year + 1 - F.col("first_dense_year"), "emerging")
+        .otherwise("recurring")
+    )
+    return histories.where(dense_years > 0).withColumn("pattern", pattern)
+
+
+def _dense_threshold(times_mean: int) -> Column:
+    """Aggregate: the least count of a dense cell."""
+    return F.ceil(F.try_divide(F.sum(COUNT) * times_mean, F.count("*")))
+
+
 def _study_area(cells: DataFrame) -> Column:
     """The bounds of the area, its number of cells, and the mean and standard deviation of their counts."""
     width, height = ((F.max(axis).cast("long") - F.min(axis) + 1) for axis in CELL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.inputs import incidents, shifted_incidents, unshifted_incidents
+from blotter.inputs import LAST_EXPORTED_DAY, incidents, shifted_incidents, unshifted_incidents
 from blotter.sources.tables import read_table
 from blotter.spatial import beats, blocks, hotspots, near_repeats, series
 
@@ -41,6 +41,11 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.hotspot_regions(incidents(spark, data_dir))
 
 
+def hotspot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hot spots of the export's last five years are persistent, emerging, new, recurring or gone."""
+    return hotspots.hotspot_trends(unshifted_incidents(spark, data_dir), LAST_EXPORTED_DAY.year)
+
+
 def near_repeat_burglaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each burglary, the burglaries at its point and nearby in the week before."""
     return near_repeats.near_repeats(unshifted_incidents(spark, data_dir))

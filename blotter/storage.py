@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import functools
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -73,6 +74,20 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def claim_folder(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
+    """Note the settings that a state folder is built with, and raise ``ValueError`` if it has other ones.
+
+    Stored counts only hold for the job and parameters that made them, so going on with others would
+    give wrong figures without any error.
+    """
+    note, text = child(folder, "_settings.json"), json.dumps(settings, sort_keys=True)
+    noted = read_text(spark, note) if exists(spark, note) else ""
+    if not noted:
+        write_text(spark, note, text)
+    elif noted != text:
+        raise ValueError(f"{folder} was built with other settings, so use a new folder: {noted}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()

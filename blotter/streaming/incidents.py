@@ -23,7 +23,7 @@ class LiveReports(StreamJob):
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, location: str, reports: Sequence[Report]) -> None:
-        super().__init__(warehouse.spark, location)
+        super().__init__(warehouse.spark, location, **{report.name: report.scope for report in reports})
         self.warehouse = warehouse
         self.reports = reports
         self.counts = self.table("tally", tally_key(reports))
@@ -46,7 +46,7 @@ class SlidingDistrictCounts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, days: int = 7) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, location, days=days)
         self.days = days
         self.events = self.table("events", ["incident_id", "district_id", "occurred_at"])
         self.windows = self.table("windows", ["district_id", "window_start", "window_end"])
@@ -74,7 +74,7 @@ class BlockBursts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, gap_hours: int = 24, min_rows: int = 3) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, location, gap_hours=gap_hours)
         self.gap_seconds = gap_hours * SECONDS_PER_HOUR
         self.min_rows = min_rows
         self.stretches = self.table("stretches", ["block", "first_at"])

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.session import temporary_settings
 from blotter.sinks.keyed_table import KeyedTable
-from blotter.storage import child, short_lived_copies
+from blotter.storage import child, claim_folder, short_lived_copies
 
 # State that never expires has to live on disk rather than on the executors' heap.
 STATE_SETTINGS = {
@@ -32,7 +32,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, **settings: object) -> None:
+        """``settings`` are the parameters that the stored tables depend on, which a restart must repeat."""
+        claim_folder(spark, location, {"job": type(self).__name__, **settings})
         self.spark = spark
         self.location = location
 

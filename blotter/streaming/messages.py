@@ -12,7 +12,6 @@ from blotter.monitoring.folders import plan_loads
 from blotter.operators.joins import join_on_labels
 from blotter.sources.messages import COMPLETION_TOPIC, START_TOPIC, unreadable, with_manifest
 from blotter.sources.tables import read_parquet
-from blotter.storage import materialize
 from blotter.streaming.job import StreamJob
 
 
@@ -63,7 +62,7 @@ class SilentRuns(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=1)) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, location, patience_seconds=patience.total_seconds())
         self.patience = patience
         self.periods = self.table("periods", ["deployment_id", "period"])
         self.unanswered = self.table("unanswered", ["message_id"])

@@ -2,62 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.inputs import AS_OF_YEAR
 from blotter.reports.enrich import REPORT_COLUMNS
-from blotter.reports.standard import standard_reports
 from blotter.sinks.warehouse import Warehouse
-from blotter.sources.tables import stream_table, table_location
-from blotter.sources.uploads import uploads_from_objects
 from blotter.storage import scratch_folder
-from blotter.streaming import changes, incidents, messages, uploads
+from blotter.streaming import wiring
 
 
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reports, kept current while incidents stream in."""
-    job = incidents.LiveReports(Warehouse.scratch(spark), scratch_folder(spark, "stream"), standard_reports(AS_OF_YEAR))
-    return job.catch_up(stream_table(spark, data_dir, "incidents"))
+    return _catch_up(wiring.reports, spark, data_dir, Warehouse.scratch(spark).database)
 
 
 def stream_sliding_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seven-day count per district that moves daily, with repeated deliveries counted once."""
-    job = incidents.SlidingDistrictCounts(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "incidents"))
+    return _catch_up(wiring.sliding_counts, spark, data_dir)
 
 
 def stream_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of three or more incidents on one street block."""
-    job = incidents.BlockBursts(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "incidents"))
+    return _catch_up(wiring.bursts, spark, data_dir)
 
 
 def stream_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current incident records, maintained from the stream of changes alone."""
-    job = changes.CurrentRecords(spark, scratch_folder(spark, "stream"))
-    records = job.catch_up(stream_table(spark, data_dir, "incident_changes"))
-    return records.select("incident_id", *REPORT_COLUMNS, "updated_at", "change_id")
+    return _catch_up(wiring.records, spark, data_dir).select("incident_id", *REPORT_COLUMNS, "updated_at", "change_id")
 
 
 def stream_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per year and category that fall as well as rise with the stream of changes."""
-    job = changes.CorrectedCounts(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "incident_changes"))
+    return _catch_up(wiring.corrected_counts, spark, data_dir)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the incident table holds of each dataset, once all uploads have been taken in."""
-    job = uploads.UploadIngest(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(uploads_from_objects(stream_table(spark, data_dir, "landing_files")))
+    return _catch_up(wiring.uploads, spark, data_dir)
 
 
 def stream_publish_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which run each deployment's warehouse tables should show."""
-    job = messages.PublishState(spark, scratch_folder(spark, "stream"), table_location(data_dir, "bucket_listings"))
-    return job.catch_up(stream_table(spark, data_dir, "run_messages"))
+    return _catch_up(wiring.publish_state, spark, data_dir)
 
 
 def stream_silent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that were started but sent no completion within an hour."""
-    job = messages.SilentRuns(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "run_messages"))
+    return _catch_up(wiring.silent_runs, spark, data_dir)
+
+
+def _catch_up(wire: Callable, spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    job, stream = wire(spark, wiring.StreamSettings(data_dir, scratch_folder(spark, "stream"), database, AS_OF_YEAR))
+    return job.catch_up(stream)

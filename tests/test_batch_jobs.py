@@ -148,6 +148,20 @@ def test_the_chain_runs_twice_from_the_command_line_on_a_folder(spark, tmp_path,
     assert_reports_of_uploads(stack_reports(warehouse.tables(REPORT_COLUMNS)), uploads, tmp_path)
 
 
+def test_a_classic_run_publishes_the_tables_that_dashboards_know(spark, awkward_dir, tmp_path, warehouse):
+    uploads = [f"--uploads={table_location(awkward_dir, 'landing_files')}", "--dataset=plain.csv"]
+    targets = [f"--output={tmp_path}", f"--database={warehouse.database}"]
+    assert cli.main(["run", *uploads, *targets, "--as-of-year=2020", "--classic"]) == 0
+    expected = {
+        "total_crimes_during_the_past_5_years_per_month": [{"Month": 12, "count": 1}],
+        "top_10_theft_crimes_location_past_3y": [{"Location Description": "STREET", "count": 1, "rank": 1}],
+        "total_crimes_per_year": [{"Year": None, "count": 1}, {"Year": 2017, "count": 1}],
+        "safest_locations_4pm_to_10pm": [{"Location Description": "STREET"}],
+        "types_of_crimes_most_arrested_from_2016_to_2019": [{"Primary Type": "THEFT", "count": 1}],
+    }
+    assert {name: rows.toArrow().to_pylist() for name, rows in warehouse.tables(expected).items()} == expected
+
+
 def test_report_and_publish_from_the_command_line(spark, awkward_dir, tmp_path, warehouse, capsys):
     export = table_location(awkward_dir, "incidents")
     assert cli.main(["report", f"--incidents={export}", f"--output={tmp_path}", "--as-of-year=2020"]) == 0

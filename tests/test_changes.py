@@ -86,3 +86,9 @@ def test_a_refresh_resumes_after_a_stop(spark, awkward_dir, tmp_path, warehouse,
 
     refresher.take_in(changes(spark, awkward_dir))
     assert_matches_sql(published(), awkward_dir, statement("changes", "incremental_report_refresh"))
+
+
+def test_stored_counts_are_not_continued_for_another_as_of_year(tmp_path, warehouse):
+    ReportRefresher(warehouse, str(tmp_path), standard_reports(2020))
+    with pytest.raises(ValueError, match="other settings"):
+        ReportRefresher(warehouse, str(tmp_path), standard_reports(2021))

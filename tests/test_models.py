@@ -3,15 +3,17 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.inputs import unshifted_incidents
-from blotter.models import arrests, change_points, forecasts, locations, queries, risk_map
+from blotter.inputs import changes, incidents, unshifted_incidents
+from blotter.models import arrests, change_points, forecasts, locations, nowcast, queries, risk_map
 from blotter.reports.enrich import enrich
+from blotter.session import local_rows
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import incident
@@ -102,6 +104,35 @@ def test_a_single_year_of_history_is_carried_forward(spark):
     assert_same_rows(forecasts.forecast_blocks(enriched(spark, rows), 2018), [("A", 40.0, 0, 40), ("B", 0.0, 0, 0)])
 
 
+def test_only_the_first_report_of_a_new_record_counts(spark, awkward_dir):
+    exported, first = {row["incident_id"] for row in made_up.read_rows(awkward_dir, "incidents")}, {}
+    for row in sorted(made_up.read_rows(awkward_dir, "incident_changes"), key=itemgetter("published_at", "change_id")):
+        if not row["deleted"] and row["incident_id"] not in exported:
+            time = brute_force.strict_time(row["date_text"])
+            days = time and time.date(), row["published_at"].date()
+            first.setdefault(row["incident_id"], (row["primary_type"], *days))
+    assert_same_rows(nowcast.first_reports(incidents(spark, awkward_dir), changes(spark, awkward_dir)), first.values())
+
+
+@pytest.mark.parametrize("sees_the_future", [False, True])
+def test_a_nowcast_restores_a_steady_level_from_steady_delays(spark, sees_the_future):
+    today, delays = date(2019, 3, 1), [0, 1, 1, 3, 9]
+    sent = [(today - timedelta(age), today + timedelta(delay - age)) for age in range(-2, 20) for delay in delays]
+    rows = [(category, *days) for category in ("A", "A", None) for days in sent if sees_the_future or days[1] <= today]
+    reports = local_rows(spark, rows, "primary_type string, day date, reported_on date")
+    expected = [
+        (category, today - timedelta(age), size * arrived, arrived / 4, size * 4.0)
+        for category, size in {"A": 2, None: 1}.items()
+        for age, arrived in enumerate([1, 3, 3, 4])
+    ]
+    assert_same_rows(nowcast.nowcast(reports, today, days=4).drop("actual_count"), expected)
+
+
+def test_the_nowcast_is_closer_to_the_final_counts_than_the_reported_ones(spark, sample_dir):
+    days = queries.late_report_nowcast(spark, sample_dir).toPandas().groupby("day").sum(numeric_only=True)
+    assert (days.nowcast_count - days.actual_count).abs().sum() < (days.reported_count - days.actual_count).abs().sum()
+
+
 def test_clusters_are_stable_and_explain_the_profiles(spark, data_dir):
     hours = defaultdict(list)
     for row in dated_rows(data_dir):

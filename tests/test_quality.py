@@ -9,8 +9,10 @@ from datetime import datetime
 import pytest
 
 from blotter.quality import labels, queries, validation
+from blotter.reports.enrich import REPORT_COLUMNS
+from blotter.statements import statement
 from tests import brute_force, made_up
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import incident
 
 
@@ -78,6 +80,37 @@ def test_duplicates_are_grouped_through_chains(spark, data_dir):
     assert_same_rows(queries.duplicate_incident_groups(spark, data_dir), expected)
 
 
+def current_records(data_dir):
+    def tie_break(row):
+        others = [(row[name] is not None, row[name]) for name in row if name not in REPORT_COLUMNS]
+        return [(row[name] is None, row[name]) for name in REPORT_COLUMNS] + others
+
+    export = sorted(made_up.read_rows(data_dir, "incidents"), key=tie_break, reverse=True)
+    changes = sorted(made_up.read_rows(data_dir, "incident_changes"), key=lambda row: row["change_id"])
+    versions = sorted(export + changes, key=lambda row: (row["updated_at"] is not None, row["updated_at"]))
+    return [row for row in {row["incident_id"]: row for row in versions}.values() if not row.get("deleted")]
+
+
+def test_curation_keeps_current_records_and_names_its_repairs(spark, data_dir, tmp_path):
+    current = current_records(data_dir)
+    listed = {row["offense_code"]: row["primary_type"] for row in made_up.read_rows(data_dir, "offense_codes")}
+    label_counts = Counter(filter(None, (clean(row["location_description"]) for row in current)))
+    proper = {label: proper for label, _, proper, _ in traced_spellings(label_counts)}
+    as_export = made_up.write_tables(tmp_path, incidents=current, beats=made_up.read_rows(data_dir, "beats"))
+    located = {row[0]: row[4] for row in rows_of(run_sql(as_export, statement("spatial", "beat_assignment")))}
+    expected = []
+    for row in current:
+        repaired = {
+            "primary_type": listed.get(row["offense_code"], row["primary_type"]),
+            "location_description": proper.get(clean(row["location_description"])),
+            "beat_id": located[row["incident_id"]] or row["beat_id"],
+        }
+        typed = brute_force.strict_time(row["date_text"]), brute_force.flag(row["arrest_text"])
+        repairs = ",".join(name for name, value in repaired.items() if value != row[name])
+        expected.append((*map((row | repaired).get, made_up.COLUMNS["incidents"]), *typed, repairs))
+    assert_same_rows(queries.curated_incidents(spark, data_dir), expected)
+
+
 def test_ingest_types_good_rows_keeps_bad_ones_raw_and_replaces_both(spark, tmp_path):
     time = datetime(2015, 3, 8, 2, 30)
     good = incident(1, time, primary_type="THEFT", location_description="PARK", arrest_text="TRUE")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blotter import cli
 from blotter.reports.enrich import REPORT_COLUMNS
 from blotter.reports.standard import standard_reports
 from blotter.sources.tables import stream_table, table_location
@@ -167,3 +168,20 @@ def test_an_alert_rises_after_the_deadline_and_a_late_answer_withdraws_it(spark,
     assert alerts_after(2, "other", 70) == 0
     assert alerts_after(3, "load", 71) == 1
     assert alerts_after(4, "load", 70) == 0
+
+
+def test_a_stream_resumes_from_the_command_line(spark, awkward_dir, tmp_path, location, warehouse):
+    rows, feed = made_up.read_rows(awkward_dir, "incidents"), Feed(spark, tmp_path, "incidents")
+    output = tmp_path / "reports"
+    command = ["stream", "reports", f"--data-dir={tmp_path}", f"--state={location}", f"--database={warehouse.database}"]
+    for half in (rows[::2], rows[1::2]):
+        feed.deliver(half)
+        assert cli.main([*command, "--as-of-year=2020", f"--output={output}"]) == 0
+    assert_matches_sql(spark.read.parquet(str(output)), awkward_dir, statement("streaming", "stream_reports"))
+    with pytest.raises(ValueError, match="other settings"):
+        cli.main([*command, "--as-of-year=2021"])
+
+
+def test_following_an_absent_table_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="incidents.parquet"):
+        stream_table(spark, str(tmp_path), "incidents")

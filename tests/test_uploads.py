@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.quality.queries import landing_file_audit
+from blotter.quality.queries import landing_file_audit, upload_overlap_audit
 from blotter.sources import upload_bytes, uploads
 from blotter.sources.csv_records import REPORT_HEADERS, incident_records
 from blotter.sources.queries import archive_extract, csv_scan, zip_csv_scan
@@ -88,6 +88,20 @@ def test_audit_finds_gaps_ragged_records_and_copies(spark, data_dir):
     assert_same_rows(landing_file_audit(spark, data_dir), expected)
 
 
+def test_overlaps_account_for_every_record(spark, data_dir):
+    records, ids, owners = brute_force.upload_records(made_up.read_rows(data_dir, "landing_files")), {}, {}
+    for row in sorted(records, key=lambda row: row["dataset"]):
+        ids.setdefault(row["dataset"], []).append(row["incident_id"])
+        owners.setdefault(row["incident_id"], row["dataset"])
+    expected = []
+    for name, found in ids.items():
+        owned_by = [owners[incident_id] for incident_id in set(found) - {None}]
+        others = [owner for owner in owned_by if owner != name]
+        split = found.count(None), len(found) - found.count(None) - len(owned_by), len(others), owned_by.count(name)
+        expected.append((name, len(found), *split, min(others, default=None)))
+    assert_same_rows(upload_overlap_audit(spark, data_dir), expected)
+
+
 def test_unusable_archives_are_listed_with_the_reason(spark, tmp_path):
     datasets = uploads.choose_datasets(from_rows(spark, made_up.awkward_uploads()))
     expected = [("cut.csv", "damaged"), ("flipped.csv", "damaged"), ("misnamed.csv", "no_member")]
