@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,22 +21,30 @@ ship_with_tasks(__name__)
 _SHIFT = "primary_type string, month_number int, level_before double, level_after double, z_score double"
 
 
-def level_shifts(enriched: DataFrame, min_months: int = 12, min_z_score: float = 4.0) -> DataFrame:
+def level_shifts(
+    enriched: DataFrame, min_months: int = 12, min_z_score: float = 4.0, min_change: float = 0.1
+) -> DataFrame:
     """One row per category and shift: its first month, the monthly level before and after, and its z-score.
 
     Each category's monthly counts get a Poisson regression with a steady trend and seasons, so neither
     is taken for a shift. Steps are added while one stands out from the series' own scatter; each must
-    hold for ``min_months``. The levels are free of seasons. Spark counts the rows and fits the
-    categories in parallel, each from one number per month.
+    hold for ``min_months`` and move the level by the share ``min_change``. The levels are free of
+    seasons. Spark counts the rows and fits the categories in parallel, each from one number per month.
     """
-    counts = materialize(count_by(dated(enriched), "primary_type", month_number().alias("month_number")), "months")
+    counts = count_by(dated(enriched), "primary_type", month_number().alias("month_number"))
+    return shifts_in_counts(materialize(counts, "months"), min_months, min_z_score, min_change)
+
+
+def shifts_in_counts(counts: DataFrame, min_months: int, min_z_score: float, min_change: float) -> DataFrame:
+    """``level_shifts`` of rows that are already counted per ``primary_type`` and ``month_number``."""
     months = covered_periods(counts, "month_number")
     schema = to_arrow_schema(StructType.fromDDL(_SHIFT))
 
     def fit_category(rows: pa.Table) -> pa.Table:
         series = np.bincount(rows["month_number"].to_numpy() - months.start, rows[COUNT].to_numpy(), len(months))
         category = rows["primary_type"][0].as_py()
-        shifts = [(category, months[at], *figures) for at, *figures in _find_steps(series, min_months, min_z_score)]
+        steps = _find_steps(series, min_months, min_z_score, min_change)
+        shifts = [(category, months[at], *figures) for at, *figures in steps]
         return pa.Table.from_pylist([dict(zip(schema.names, shift)) for shift in shifts], schema)
 
     covered = counts.where(F.col("month_number").between(months.start, months.stop - 1))
@@ -56,35 +62,58 @@ def level_shifts(enriched: DataFrame, min_months: int = 12, min_z_score: float =
     )
 
 
-def _find_steps(series: np.ndarray, min_months: int, min_z_score: float) -> Iterator[tuple[int, float, float, float]]:
-    """Add the step with the best score test until none is significant; give each one's place and size."""
-    length = len(series)
-    if length < 2 * min_months or series.mean() < 1:
-        return
+def _find_steps(
+    series: np.ndarray, min_months: int, min_z_score: float, min_change: float
+) -> list[tuple[int, float, float, float]]:
+    """Each step's place, the level before and after it, and its z-score.
+
+    Of the proposed steps, the weakest is dropped until all that remain are significant and large enough.
+    """
+    if len(series) < 2 * min_months or series.mean() < 1:
+        return []
+    steps = _propose_steps(series, min_months, min_z_score)
+    while steps:
+        design = _design(len(series), steps)
+        weights, expected, _ = _fit_poisson(design, series)
+        alone = [_step_scores(series, [other for other in steps if other != step], [step]) for step in steps]
+        scores = np.concatenate(alone) / np.sqrt(_long_run_dispersion((series - expected) / np.sqrt(expected)))
+        factors = np.exp(weights[: len(steps)])
+        is_weak = (np.abs(scores) < min_z_score) | (np.abs(factors - 1) < min_change)
+        if not is_weak.any():
+            level_terms = slice(len(steps) + 2)
+            levels = np.exp(design[steps, level_terms] @ weights[level_terms])
+            return list(zip(steps, levels / factors, levels, scores))
+        del steps[np.where(is_weak, np.abs(scores), np.inf).argmin()]
+    return []
+
+
+def _propose_steps(series: np.ndarray, min_months: int, min_z_score: float) -> list[int]:
+    """Add the best step while it stands out from the month-to-month scatter, which other steps hardly widen."""
+    length, steps = len(series), []
+    while places := [at for at in range(length) if all(abs(at - end) >= min_months for end in (0, length, *steps))]:
+        _, expected, _ = _fit_poisson(_design(length, steps), series)
+        dispersion = max(1.0, np.mean(np.diff((series - expected) / np.sqrt(expected)) ** 2) / 2)
+        scores = np.abs(_step_scores(series, steps, places)) / np.sqrt(dispersion)
+        if scores.max() < min_z_score:
+            break
+        steps.append(places[scores.argmax()])
+    return steps
+
+
+def _design(length: int, steps: list[int]) -> np.ndarray:
+    """The regression's columns: the steps, a constant, a trend, and yearly and half-yearly waves."""
     time = np.arange(length)
     seasons = [wave(time * cycles * np.pi / 6) for cycles in (1, 2) for wave in (np.sin, np.cos)]
-    steps: list[int] = []
-    scores: list[float] = []
-    while True:
-        level_terms = [np.ones(length), time / length, *(time >= step for step in steps)]
-        design = np.column_stack([*level_terms, *seasons])
-        weights, expected, covariance = _fit_poisson(design, series)
-        places = [at for at in range(length) if all(abs(at - other) >= min_months for other in (0, length, *steps))]
-        if not places:
-            break
-        after = time[:, None] >= places
-        overlap = design.T @ (after * expected[:, None])
-        variance = expected @ after - (overlap * (covariance @ overlap)).sum(axis=0)
-        z_scores = (series - expected) @ after / np.sqrt(np.maximum(variance, 1e-9) * _dispersion(series, expected))
-        best = np.abs(z_scores).argmax()
-        if abs(z_scores[best]) < min_z_score:
-            break
-        steps.append(places[best])
-        scores.append(z_scores[best])
+    return np.column_stack([*(time >= step for step in steps), np.ones(length), time / length, *seasons])
 
-    level = np.exp(design[:, : len(level_terms)] @ weights[: len(level_terms)])
-    for step, jump, score in zip(steps, weights[2:], scores):
-        yield step, level[step] / np.exp(jump), level[step], score
+
+def _step_scores(series: np.ndarray, steps: list[int], places: list[int]) -> np.ndarray:
+    """The score test, under Poisson noise, for one more step at each of ``places``."""
+    design, after = _design(len(series), steps), np.arange(len(series))[:, None] >= places
+    _, expected, covariance = _fit_poisson(design, series)
+    overlap = design.T @ (after * expected[:, None])
+    variance = expected @ after - (overlap * (covariance @ overlap)).sum(axis=0)
+    return (series - expected) @ after / np.sqrt(np.maximum(variance, 1e-9))
 
 
 def _fit_poisson(design: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,7 +126,12 @@ def _fit_poisson(design: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, np
     return weights, expected, covariance
 
 
-def _dispersion(series: np.ndarray, expected: np.ndarray) -> float:
-    """How much wider than Poisson the series scatters. Month-to-month differences are blind to a step."""
-    residuals = (series - expected) / np.sqrt(expected)
-    return max(1.0, np.mean(np.diff(residuals) ** 2) / 2)
+def _long_run_dispersion(residuals: np.ndarray) -> float:
+    """How much wider than Poisson long sums of the standardized residuals scatter.
+
+    A level that wanders makes neighbouring months err alike. In a large series this dwarfs the Poisson
+    noise, so without allowing for it every slow swing would pass for a step.
+    """
+    spread = max(residuals @ residuals, len(residuals))
+    persistence = max(residuals[1:] @ residuals[:-1] / spread, 0)
+    return spread / len(residuals) * (1 + persistence) / (1 - persistence)

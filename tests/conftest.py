@@ -33,6 +33,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def largest_dir():
+    """Realistic tables with about 200,000 incidents, for effects that chance would hide in fewer."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Small tables that consist mostly of ties, nulls, repeats and boundary values."""

@@ -128,8 +128,10 @@ def test_a_nowcast_restores_a_steady_level_from_steady_delays(spark, sees_the_fu
     assert_same_rows(nowcast.nowcast(reports, today, days=4).drop("actual_count"), expected)
 
 
-def test_the_nowcast_is_closer_to_the_final_counts_than_the_reported_ones(spark, sample_dir):
-    days = queries.late_report_nowcast(spark, sample_dir).toPandas().groupby("day").sum(numeric_only=True)
+@pytest.mark.parametrize("tables", ["sample_dir", "largest_dir"])
+def test_the_nowcast_is_closer_to_the_final_counts_than_the_reported_ones(spark, request, tables):
+    result = queries.late_report_nowcast(spark, request.getfixturevalue(tables))
+    days = result.toPandas().groupby("day").sum(numeric_only=True)
     assert (days.nowcast_count - days.actual_count).abs().sum() < (days.reported_count - days.actual_count).abs().sum()
 
 
@@ -202,6 +204,20 @@ def test_a_lasting_step_is_found_but_not_a_trend_a_season_or_a_spike(spark):
     ]
 
 
+def test_huge_series_show_all_their_steps_but_none_for_a_wandering_level(spark):
+    rng, month = np.random.default_rng(3), np.arange(120)
+    shapes = {"STAIRS": 1.35 ** (month // 40), **{f"WANDERING {number}": 1 for number in range(10)}}
+    rows = []
+    for category, shape in shapes.items():
+        wander = np.convolve(rng.normal(0, 0.01, 160), 0.85 ** np.arange(41), "valid")
+        counts = rng.poisson(10_000_000 * shape * np.exp(wander)).tolist()
+        rows += [(category, 2010 * 12 + at, count) for at, count in enumerate(counts)]
+    counts = local_rows(spark, rows, "primary_type string, month_number int, incident_count bigint")
+    shifts = change_points.shifts_in_counts(counts, min_months=12, min_z_score=4, min_change=0.1)
+    expected = [("STAIRS", date(2013, 5, 1)), ("STAIRS", date(2016, 9, 1))]
+    assert_same_rows(shifts.select("primary_type", "month_start"), expected)
+
+
 @pytest.mark.parametrize("offspring", [0.0, 0.4])
 def test_the_risk_map_recovers_a_planted_share_of_triggered_incidents(spark, offspring):
     rng, days = np.random.default_rng(2), 1_000
