@@ -1,6 +1,8 @@
 """Every ready-made query that SQL can state returns what its DuckDB statement does."""
 
+import re
 from importlib import resources
+from pathlib import Path
 
 import pytest
 
@@ -27,3 +29,9 @@ def test_rows_come_in_the_stated_order(spark, awkward_dir, name):
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     one_row_per_text_column = 8
     assert len(rows_of(QUERIES[name](spark, empty_dir))) == (one_row_per_text_column if name == "column_profile" else 0)
+
+
+def test_the_list_of_queries_is_current():
+    listing = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", listing, re.MULTILINE))
+    assert listed == {name: query.__doc__ for name, query in QUERIES.items()}
