@@ -46,6 +46,7 @@ def _number_copies(distinct_rows: DataFrame, chunk: int) -> DataFrame:
     """One row per copy, numbered in ``_copy``. A row with very many copies is spread over tasks first."""
     copies, first = F.col("_copies"), F.col("_first")
     few = distinct_rows.where(copies <= chunk).withColumn("_first", F.lit(1))
-    many = distinct_rows.where(copies > chunk).withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
+    chunk_starts = F.sequence(F.lit(1), copies, F.lit(chunk))
+    many = distinct_rows.where(copies > chunk).withColumn("_first", F.explode(chunk_starts))
     chunks = few.union(many.repartition(shuffle_partitions(many.sparkSession), first))
     return chunks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + chunk - 1, copies))))

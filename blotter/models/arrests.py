@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import in_hour_window
 from blotter.operators.counting import COUNT, count_by
+from blotter.operators.joins import join_on_labels
 from blotter.storage import materialize
 
 TRAITS = ("primary_type", "offense_code", "location_description", "district_id", "domestic", "night")
@@ -39,16 +40,24 @@ def fit_arrest_model(enriched: DataFrame) -> PipelineModel | None:
     regression = LogisticRegression(
         family="binomial", weightCol=COUNT, regParam=1 / (EFFECT_VARIANCE * row_count), standardization=False, tol=1e-4
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples)).setRawPredictionCol("")])
+    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
 
 
 def predict_arrests(enriched: DataFrame, first_scored_year: int) -> DataFrame:
-    """Learn from the years before ``first_scored_year``, and give every later row its ``arrest_probability``."""
+    """Learn from the years before ``first_scored_year``, and give every later row its ``arrest_probability``.
+
+    The model is applied once per combination of traits, and the rows look their combination up.
+    """
+    kept = ("incident_id", "occurred_at", "arrest")
     model = fit_arrest_model(enriched.where(F.col("year") < first_scored_year))
-    scored, probability = enriched.where(F.col("year") >= first_scored_year), F.lit(0.5)
-    if model is not None:
-        scored, probability = model.transform(_with_night(scored)), vector_to_array(F.col("probability"))[1]
-    return scored.select("incident_id", "occurred_at", "arrest", probability.alias("arrest_probability"))
+    recent = _with_night(enriched).where(F.col("year") >= first_scored_year)
+    if model is None:
+        return recent.select(*kept, F.lit(0.5).alias("arrest_probability"))
+
+    recent = materialize(recent.select(*kept, *TRAITS), "scored-rows")
+    probability = vector_to_array(F.col("probability"))[1].alias("arrest_probability")
+    chances = materialize(model.transform(recent.select(*TRAITS).distinct()).select(*TRAITS, probability), "chances")
+    return join_on_labels(recent, chances, TRAITS, "left").drop(*TRAITS)
 
 
 def _with_night(enriched: DataFrame) -> DataFrame:

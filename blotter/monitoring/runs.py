@@ -68,8 +68,9 @@ def schema_drift(messages: DataFrame, busy_rows: int = BUSY_KEY_ROWS) -> DataFra
 
     # Nearly all schemas equal their predecessor, so only the others are taken apart into columns.
     changed = compared.where(F.col("previous").isNotNull() & ~F.col("columns").eqNullSafe(F.col("previous.columns")))
-    changed = with_columns_once(changed, old=_types_by_name(F.col("previous.columns")))
-    changed = with_columns_once(changed, new=_types_by_name(F.col("columns")))
+    changed = with_columns_once(
+        changed, old=_types_by_name(F.col("previous.columns")), new=_types_by_name(F.col("columns"))
+    )
     name, old, new = F.col("column_name"), F.col("old"), F.col("new")
     change = (
         F.when(~F.map_contains_key(old, name), "added")

@@ -22,5 +22,6 @@ def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
     each date four times. It never does so with the output of a generator, while predicates on other
     columns still pass through to the scan.
     """
-    computed = F.inline(F.array(F.struct(*(value.alias(f"_once_{name}") for name, value in values.items()))))
-    return rows.select("*", computed).drop(*values).withColumnsRenamed({f"_once_{name}": name for name in values})
+    for name, value in values.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows

@@ -23,17 +23,22 @@ def run_archives_to_warehouse(
     as_of_year: int | None = None,
     dataset: str | None = None,
     classic: bool = False,
+    allow_empty: bool = False,
 ) -> Manifest:
     """Report on the uploads at ``input_location``, or one named ``dataset``, and publish to ``database``.
 
     Archives are unzipped in flight, so the inflated text is never stored. ``output`` gets the list of
     unusable archives, one folder per report, and the manifest, which is also returned. The tables are
     replaced only if it says SUCCESS. ``classic`` is as for ``run_report_batch``.
+
+    A location without any dataset is refused unless ``allow_empty``, since it would empty every table.
     """
     if not (input_location and output):
         raise ValueError("an input and an output location are required")
     warehouse = Warehouse(spark, database)
     found = uploads.read_uploads(spark, input_location)
+    if not allow_empty and uploads.name_datasets(found).isEmpty():
+        raise FileNotFoundError(f"there is no zipped or plain CSV file at {input_location}")
     datasets = uploads.choose_datasets(found) if dataset is None else uploads.require_dataset(found, dataset)
     uploads.list_unusable_archives(datasets, child(output, UNUSABLE_ARCHIVES_FOLDER))
     manifest = run_report_batch(incident_records(uploads.csv_blocks(datasets)), output, as_of_year, classic=classic)

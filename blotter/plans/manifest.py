@@ -84,6 +84,12 @@ def stored_message(spark: SparkSession, output: str) -> str:
     return _encode(storage.read_text(spark, storage.child(output, MANIFEST_FILE)))
 
 
+def stored_status(spark: SparkSession, output: str) -> str | None:
+    """The status of the latest run in the ``output`` folder, or None if it has no manifest."""
+    location = storage.child(output, MANIFEST_FILE)
+    return json.loads(storage.read_text(spark, location))["status"] if storage.exists(spark, location) else None
+
+
 def withdraw_manifest(spark: SparkSession, output: str) -> None:
     """Stop an earlier run's manifest from vouching for folders that are about to be overwritten."""
     if storage.exists(spark, storage.child(output, MANIFEST_FILE)):

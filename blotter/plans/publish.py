@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from blotter.plans.manifest import Manifest
+from blotter.plans.manifest import Manifest, stored_status
 from blotter.session import run_concurrently
 from blotter.sinks.warehouse import Warehouse, checked_name
-from blotter.sources.files import read_committed
+from blotter.sources.files import UncommittedFolderError, read_committed
+from blotter.sources.messages import SUCCESS
 from blotter.storage import child
 
 log = logging.getLogger(__name__)
@@ -17,14 +18,17 @@ def publish(message: str, output: str, warehouse: Warehouse) -> dict[str, int]:
     """Replace one table per folder of ``output`` that the base64 ``message`` lists; return their row counts.
 
     Nothing is loaded unless the status is exactly SUCCESS. Every folder is checked and opened before
-    the first table is touched, so an unfinished one leaves the whole warehouse as it was. Tables that
-    are not listed are left alone, and loading the same message again changes nothing.
+    the first table is touched, so an unfinished one leaves the whole warehouse as it was. So does a late
+    message whose folders a newer, unsuccessful run has partly replaced. Tables that are not listed are
+    left alone, and loading the same message again changes nothing.
     """
     spark = warehouse.spark
     manifest = Manifest.from_message(spark, message)
     if not manifest.succeeded:
         log.warning("the run has status %r, so the warehouse keeps its tables", manifest.status)
         return {}
+    if (latest := stored_status(spark, output)) not in (None, SUCCESS):
+        raise UncommittedFolderError(f"{output} has since been written by a run with status {latest}")
     folders = [child(output, checked_name(name)) for name in manifest.table_names]
     reports = run_concurrently(spark, lambda folder: read_committed(spark, folder), folders)
     return warehouse.replace_all(dict(zip(manifest.table_names, reports)))

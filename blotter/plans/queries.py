@@ -32,7 +32,7 @@ def archive_to_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the uploads, and return all five reports from the published tables."""
     warehouse = Warehouse.scratch(spark)
     uploads, output = table_location(data_dir, "landing_files"), scratch_folder(spark, "reports")
-    manifest = run_archives_to_warehouse(spark, uploads, output, warehouse.database, AS_OF_YEAR)
+    manifest = run_archives_to_warehouse(spark, uploads, output, warehouse.database, AS_OF_YEAR, allow_empty=True)
     return stack_reports(warehouse.tables(manifest.table_names))
 
 

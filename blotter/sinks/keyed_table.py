@@ -53,7 +53,7 @@ class KeyedTable:
         among the matches. With keys of broadcast size, the table is not shuffled.
         """
         first = F.col(self.key[0])
-        in_range = first.between(keys.agg(F.min(first)).scalar(), keys.agg(F.max(first)).scalar()) | first.isNull()
+        in_range = first.between(*keys.agg(F.min(first), F.max(first)).first()) | first.isNull()
         keys = keys.select(*self.key)
         return self._resolve(version, lambda rows: join_on_labels(rows.where(in_range), keys, self.key, "left_semi"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,21 +51,20 @@ def read_committed(spark: SparkSession, *folders: str, schema: StructType | str
 def summarize_incident_folders(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
     """Say of each named folder under ``root`` whether it can be read, and which incidents it holds.
 
-    One row per name: ``state`` is ``committed`` or ``refused``; committed folders, read in one scan,
+    One row per name: ``state`` is ``committed`` or ``refused``; committed folders, read in one job,
     also get their row count and their lowest and highest ``incident_id``.
     """
     states = {name: "committed" if is_committed(spark, child(root, name)) else "refused" for name in names}
-    committed = [child(root, name) for name, state in states.items() if state == "committed"]
-    contents = local_rows(spark, [], "folder string, row_count bigint, min_id bigint, max_id bigint")
-    if committed:
-        files = read_committed(spark, *committed, schema="incident_id bigint").groupBy("_metadata.file_path")
-        ids = F.min("incident_id").alias("min_id"), F.max("incident_id").alias("max_id")
-        parent = F.replace(F.split_part("file_path", F.lit("/"), F.lit(-2)), F.lit("+"), F.lit("%2B"))
-        contents = (
-            files.agg(F.count("*").alias("rows"), *ids)
-            .groupBy(F.url_decode(parent).alias("folder"))
-            .agg(F.sum("rows").alias("row_count"), F.min("min_id").alias("min_id"), F.max("max_id").alias("max_id"))
-        )
-    folders = local_rows(spark, list(states.items()), "folder string, state string")
-    row_count = F.when(F.col("state") == "committed", F.coalesce("row_count", F.lit(0)))
-    return folders.join(contents, "folder", "left").withColumn("row_count", row_count)
+    numbered = [(number, *folder) for number, folder in enumerate(states.items())]
+    scans = (
+        read_committed(spark, child(root, name), schema="incident_id bigint").withColumn("number", F.lit(number))
+        for number, name, state in numbered
+        if state == "committed"
+    )
+    ids = functools.reduce(DataFrame.union, scans, local_rows(spark, [], "incident_id bigint, number int"))
+    contents = ids.groupBy("number").agg(
+        F.count("*").alias("rows"), F.min("incident_id").alias("min_id"), F.max("incident_id").alias("max_id")
+    )
+    folders = local_rows(spark, numbered, "number int, folder string, state string")
+    row_count = F.when(F.col("state") == "committed", F.coalesce("rows", F.lit(0))).alias("row_count")
+    return folders.join(contents, "number", "left").select("folder", "state", row_count, "min_id", "max_id")

@@ -219,7 +219,8 @@ def _storable_name(dataset: str) -> str:
 
 
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    file_system, root = fs.FileSystem.from_uri(folder)
+    # Hadoop and Arrow have different schemes for the same object store.
+    file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", folder))
     return file_system, posixpath.join(root, name)
 
 

@@ -207,7 +207,9 @@ def _awkward_incident(rng: random.Random) -> dict:
         case_number=rng.choice([None, "", f"K{rng.randrange(900)}", f"K{rng.randrange(900)}"]),
         block="HOT" if is_hot else rng.choice([None, "", "hot", *(f"B{rng.randrange(40)}" for _ in range(5))]),
         offense_code=rng.choice([None, "", "0200", "200", "021K", "021k"]),
-        primary_type=rng.choice([None, "", "theft", f"TYPE {rng.randrange(20)}", *["THEFT", "BURGLARY", "ROBBERY"] * 2]),
+        primary_type=rng.choice(
+            [None, "", "theft", f"TYPE {rng.randrange(20)}", *["THEFT", "BURGLARY", "ROBBERY"] * 2]
+        ),
         description=rng.choice([None, "", "😀" * 3, 'long "note"\n' * 500]),
         location_description=rng.choice([*AWKWARD_LABELS, *["STREET"] * 9, *[f"SITE {rng.randrange(90)}"] * 4]),
         arrest_text=rng.choice([None, "", "true", "TRUE", "tRuE", "false", "False", "Y", "1", " true", "falſe"]),
@@ -217,7 +219,9 @@ def _awkward_incident(rng: random.Random) -> dict:
         x=rng.choice([None, 0, 0, 500, *range(-1_600, 3_000, 160), 801, -1]),
         y=rng.choice([None, 0, 0, 499, *range(-1_600, 3_000, 160), 1]),
         source_year=rng.choice([None, time.year, time.year, 2015]),
-        updated_at=rng.choice([None, time, *(NEW_YEAR + timedelta(minutes=20 * rng.randrange(-9, 9)) for _ in range(5))]),
+        updated_at=rng.choice(
+            [None, time, *(NEW_YEAR + timedelta(minutes=20 * rng.randrange(-9, 9)) for _ in range(5))]
+        ),
     )
     row["date_text"] = rng.choice([rng.choice(UNREADABLE_DATES), row["date_text"].lower(), *[row["date_text"]] * 8])
     return row
@@ -273,9 +277,15 @@ def _awkward_messages(rng: random.Random) -> list[dict]:
 
 def _awkward_listings(rng: random.Random, messages: list[dict]) -> list[dict]:
     inside = ["_SUCCESS", "a.parquet", "b.parquet", "", ".parquet", "_c.parquet", "d.crc", "_temporary/0/e.parquet"]
-    names = ["t", "loose.parquet", *(f"{folder}/{name}" for folder in ("t", "t_old", "u", "u/v", "") for name in inside)]
+    folders = ["t", "t_old", "u", "u/v", ""]
+    names = ["t", "loose.parquet", *(f"{folder}/{name}" for folder in folders for name in inside)]
     return [
-        {"message_id": message["message_id"], "object_name": name, "size_bytes": rng.randrange(9), "written_at": NEW_YEAR}
+        {
+            "message_id": message["message_id"],
+            "object_name": name,
+            "size_bytes": rng.randrange(9),
+            "written_at": NEW_YEAR,
+        }
         for message in messages
         if message["topic"] == "load" and rng.random() < 0.9
         for name in names

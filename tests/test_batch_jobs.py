@@ -71,6 +71,8 @@ def test_a_failed_run_stops_says_so_and_leaves_the_warehouse_alone(spark, tmp_pa
     failed = write_reports(spark, {"a": lambda: spark.range(9), "b": lambda: failing, "c": pytest.fail}, output)
     assert (manifest_in(tmp_path)["status"], failed.table_names) == ("FAILED", ["a", "b"])
     assert publish(stored_message(spark, output), output, warehouse) == {}
+    with pytest.raises(UncommittedFolderError, match="FAILED"):
+        publish(message("SUCCESS", "a", "c"), output, warehouse)
     assert [warehouse.table(name).count() for name in "abc"] == [3, 3, 3]
     with pytest.raises(RuntimeError, match="FAILED"):
         read_reports(spark, output, failed)
@@ -134,20 +136,28 @@ def test_the_chain_publishes_the_reports_of_all_uploads(spark, data_dir, tmp_pat
 
 
 def test_the_chain_runs_twice_from_the_command_line_on_a_folder(spark, tmp_path, warehouse):
-    uploads = [row for row in made_up.awkward_uploads() if row["path"] in ("zipped.csv.zip", "plain.csv", "cut.csv.zip")]
+    paths = ("zipped.csv.zip", "plain.csv", "cut.csv.zip")
+    uploads = [row for row in made_up.awkward_uploads() if row["path"] in paths]
     bucket = tmp_path / "bucket"
     bucket.mkdir()
     for row in uploads:
         (bucket / row["path"]).write_bytes(row["content"])
 
-    chain = ["run", f"--uploads={bucket}", f"--output={bucket}", f"--database={warehouse.database}", "--as-of-year=2020"]
-    for arguments in (chain, ["extract", f"--uploads={bucket}", f"--output={bucket}"], chain):
+    in_place = [f"--uploads={bucket}", f"--output={bucket}"]
+    chain = ["run", *in_place, f"--database={warehouse.database}", "--as-of-year=2020"]
+    for arguments in (chain, ["extract", *in_place], chain):
         assert cli.main(arguments) == 0
     assert (bucket / "zipped.csv").exists()
     assert rows_of(spark.read.parquet(str(bucket / "unusable_archives"))) == [("cut.csv", "damaged")]
     assert_reports_of_uploads(stack_reports(warehouse.tables(REPORT_COLUMNS)), uploads, tmp_path)
 
 
+def test_a_folder_without_uploads_does_not_empty_the_warehouse(tmp_path, warehouse):
+    with pytest.raises(FileNotFoundError, match="no zipped or plain CSV"):
+        cli.main(["run", f"--uploads={tmp_path}", f"--output={tmp_path}", f"--database={warehouse.database}"])
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_classic_run_publishes_the_tables_that_dashboards_know(spark, awkward_dir, tmp_path, warehouse):
     uploads = [f"--uploads={table_location(awkward_dir, 'landing_files')}", "--dataset=plain.csv"]
     targets = [f"--output={tmp_path}", f"--database={warehouse.database}"]
@@ -175,7 +185,9 @@ def test_a_query_from_the_command_line(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path)), awkward_dir, statement("reports", "count_by"))
 
 
-@pytest.mark.parametrize("arguments", [[], ["report"], ["report", "--incidents=a"], ["run", "--uploads=a", "--output=b"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["report"], ["report", "--incidents=a"], ["run", "--uploads=a", "--output=b"]]
+)
 def test_missing_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(arguments)

@@ -69,7 +69,8 @@ def test_block_forecast_covers_every_known_block(spark, data_dir):
     counts = Counter((row["block"], row["time"].year) for row in dated_rows(data_dir))
     known = {block for block, year in counts if block is not None and year < 2018}
     result = queries.block_risk_forecast(spark, data_dir)
-    assert_same_rows(result.drop("forecast_count"), [(block, counts[block, 2018], counts[block, 2017]) for block in known])
+    expected = [(block, counts[block, 2018], counts[block, 2017]) for block in known]
+    assert_same_rows(result.drop("forecast_count"), expected)
     assert all(0 <= forecast < math.inf for (forecast,) in rows_of(result.select("forecast_count")))
 
 
@@ -192,7 +193,10 @@ def test_a_lasting_step_is_found_but_not_a_trend_a_season_or_a_spike(spark):
         "SPIKE": np.where(month == 30, 200, 50),
         None: np.full(96, 50),
     }
-    rows = [incident(1, datetime(2001, 1, 1), primary_type="TREND"), incident(1, datetime(2028, 1, 1), primary_type="UP")]
+    rows = [
+        incident(1, datetime(2001, 1, 1), primary_type="TREND"),
+        incident(1, datetime(2028, 1, 1), primary_type="UP"),
+    ]
     for category, rate in rates.items():
         for at, count in enumerate(rng.poisson(rate * seasons)):
             rows += [incident(1, datetime(2010 + at // 12, at % 12 + 1, 15), primary_type=category)] * count

@@ -71,8 +71,8 @@ def test_components_of_chains_stars_and_random_links(spark, max_task_edges):
 def test_a_timeline_equals_a_plain_window(spark, busy_rows):
     rng = random.Random(6)
     events = [
-        (rng.choice([None, -1, number // 2]), NEW_YEAR + timedelta(minutes=20 * rng.randrange(-200, 200)), number, value)
-        for number, value in enumerate(rng.choices([None, 1, 2, 5], k=4_000))
+        (rng.choice([None, -1, at // 2]), NEW_YEAR + timedelta(minutes=20 * rng.randrange(-200, 200)), at, value)
+        for at, value in enumerate(rng.choices([None, 1, 2, 5], k=4_000))
     ]
     rows = local_rows(spark, events, "key int, at timestamp, number int, value bigint")
     line = timeline.Timeline(["key"], ["at", "number"], timeline.busy_keys(rows, ["key"], busy_rows))

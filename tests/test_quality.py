@@ -51,7 +51,8 @@ def test_labels_are_cleaned_and_counted(spark, data_dir):
 
 
 def test_misspellings_are_traced_to_the_common_spelling(spark, data_dir):
-    counts = Counter(filter(None, (clean(row["location_description"]) for row in made_up.read_rows(data_dir, "incidents"))))
+    rows = made_up.read_rows(data_dir, "incidents")
+    counts = Counter(filter(None, (clean(row["location_description"]) for row in rows)))
     assert_same_rows(queries.location_spelling_groups(spark, data_dir), traced_spellings(counts))
 
 

@@ -12,7 +12,13 @@ from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 PACKAGES = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
 STATED = [name for name in QUERIES if resources.files("blotter").joinpath(PACKAGES[name], f"sql/{name}.sql").is_file()]
-ORDERED = ["monthly_incident_counts", "yearly_incident_counts", "top_arrest_categories", "sort_ascending", "top_k_limit"]
+ORDERED = [
+    "monthly_incident_counts",
+    "yearly_incident_counts",
+    "top_arrest_categories",
+    "sort_ascending",
+    "top_k_limit",
+]
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -89,7 +89,12 @@ def test_the_as_of_year_defaults_to_the_current_one(spark):
 def test_only_the_exact_date_form_is_read(spark):
     times = [datetime(1899, 12, 1) + timedelta(days=step * 17, seconds=step * 3_671) for step in range(4_500)]
     texts = [*made_up.UNREADABLE_DATES, *(made_up.incident(1, time)["date_text"] for time in times)]
-    texts += [f"{month:02d}/{day:02d}/{year} 12:00:00 pm" for year in (1900, 2000, 2015) for month in range(14) for day in range(33)]
+    texts += [
+        f"{month:02d}/{day:02d}/{year} 12:00:00 pm"
+        for year in (1900, 2000, 2015)
+        for month in range(14)
+        for day in range(33)
+    ]
     # Made up for the test: a good text with every single character replaced in turn.
     good = "10/21/2015 10:29:00 PM"
     texts += [good[:at] + other + good[at + 1 :] for at in range(len(good)) for other in "01369 +-./:aAmpPx\té"]

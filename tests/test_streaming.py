@@ -127,7 +127,8 @@ def test_upload_ingest_survives_a_rough_run(spark, sample_dir, tmp_path, locatio
 
 @pytest.mark.parametrize("endings", [(".zip", ".csv"), (".csv", ".zip")])
 def test_a_plain_file_wins_whether_it_comes_before_or_after_its_archive(spark, tmp_path, location, endings):
-    uploads, feed, job = made_up.awkward_uploads(), Feed(spark, tmp_path, "landing_files"), UploadIngest(spark, location)
+    uploads, feed = made_up.awkward_uploads(), Feed(spark, tmp_path, "landing_files")
+    job = UploadIngest(spark, location)
     for ending in endings:
         feed.deliver([row for row in uploads if row["path"].endswith(ending)])
         job.catch_up(uploads_from_objects(feed.stream))
