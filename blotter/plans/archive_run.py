@@ -40,7 +40,7 @@ def run_archives_to_warehouse(
     if not allow_empty and uploads.name_datasets(found).isEmpty():
         raise FileNotFoundError(f"there is no zipped or plain CSV file at {input_location}")
     datasets = uploads.choose_datasets(found) if dataset is None else uploads.require_dataset(found, dataset)
-    uploads.list_unusable_archives(datasets, child(output, UNUSABLE_ARCHIVES_FOLDER))
-    manifest = run_report_batch(incident_records(uploads.csv_blocks(datasets)), output, as_of_year, classic=classic)
+    usable = uploads.without_unusable_archives(datasets, child(output, UNUSABLE_ARCHIVES_FOLDER))
+    manifest = run_report_batch(incident_records(uploads.csv_blocks(usable)), output, as_of_year, classic=classic)
     publish(manifest.to_message(), output, warehouse)
     return manifest

@@ -13,21 +13,23 @@ from blotter.operators.counting import count_by, sum_where
 from blotter.operators.joins import join_on_labels
 from blotter.reports.enrich import dated, enrich
 from blotter.session import local_rows
-from blotter.sources.csv_records import REPORT_HEADERS, csv_records
+from blotter.sources.csv_records import REPORT_HEADERS
 from blotter.sources.uploads import csv_blocks, inspect_datasets
 from blotter.storage import materialize
 
 
 def audit_uploads(datasets: DataFrame) -> DataFrame:
     """Each usable dataset's missing headers, ragged and undated records, and the dataset it is a copy of."""
-    is_record = F.col("fields").isNotNull()
+    dates = F.col("columns")[0]
+    undated = F.filter(dates, lambda text: parse_timestamp(text).isNull())
     counts = (
-        csv_records(csv_blocks(datasets), {"Date": "date_text"}, keep_empty=True)
+        csv_blocks(datasets, ["Date"])
+        .withColumns({"records": F.size(dates), "undated": F.size(undated)})
         .groupBy("dataset", "header")
         .agg(
-            F.count_if(is_record).alias("record_count"),
-            F.count_if(is_record & (F.size("fields") != F.size("header"))).alias("ragged_count"),
-            F.count_if(is_record & parse_timestamp("date_text").isNull()).alias("undated_count"),
+            F.sum("records").alias("record_count"),
+            F.sum("ragged_count").alias("ragged_count"),
+            F.sum("undated").alias("undated_count"),
         )
     )
     digests = materialize(inspect_datasets(datasets).select("dataset", "sha256"), "digests")

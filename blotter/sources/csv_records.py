@@ -1,18 +1,11 @@
-"""Parsing blocks of CSV text whose columns differ from file to file.
-
-Spark's CSV reader applies one header to all files, and hides how many fields a record had. Here every
-record becomes an array of fields beside its own file's header, using built-in string functions only.
-"""
+"""Records and column types from the blocks that ``sources.uploads.csv_blocks`` gives."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import DECIMAL_NUMBER, parse_flag, parse_whole_number
-from blotter.operators.columns import with_columns_once
+from blotter.functions.text import DECIMAL_NUMBER, empty_to_null, parse_flag, parse_whole_number
 
 # The headers that the reports need, and the columns they become.
 REPORT_HEADERS = {
@@ -23,95 +16,55 @@ REPORT_HEADERS = {
 }
 INCIDENT_HEADERS = {"ID": "incident_id", **REPORT_HEADERS}
 
-# A doubled quote reads as two quoted runs back to back. Only a quote that begins a field opens one.
-_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
-
 # One bit per narrowest type of a value, in the order in which types are tried.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8, "string": 16}
 
 
-def csv_records(blocks: DataFrame, headers: Mapping[str, str] | None = None, keep_empty: bool = False) -> DataFrame:
-    """One row per record: ``dataset``, ``source``, the ``header`` names and the raw ``fields``.
+def incident_records(blocks: DataFrame) -> DataFrame:
+    """Raw incident rows, ready for ``enrich``, with their ``dataset`` and ``source``.
 
-    Each of ``headers`` also becomes a text column, null where the file or the record lacks it or it is
-    empty. With ``keep_empty``, a block without records still gives a row, with null ``fields``.
+    Empty fields are null. The blocks must hold the columns of ``INCIDENT_HEADERS``, as they do by default.
     """
-    headers = headers or {}
-    names = F.transform(_split_fields(F.get(_split_records("header"), 0)), _unquote)
-    blocks = with_columns_once(blocks, header=F.coalesce(names, F.array()))
-    places = F.array(*((F.array_position("header", header) - 1).cast("int") for header in headers))
-    explode = F.explode_outer if keep_empty else F.explode
-    records = with_columns_once(blocks, places=places).withColumn("record", explode(_split_records("text")))
-    records = with_columns_once(records, fields=_split_fields(F.col("record")))
-    if headers:
-        raw = {name: F.get("fields", F.col("places")[number]) for number, name in enumerate(headers.values())}
-        records = with_columns_once(records, **raw).withColumns({name: _value_of(F.col(name)) for name in raw})
-    return records.select("dataset", "source", "header", "fields", *headers.values())
-
-
-def incident_records(blocks: DataFrame) -> DataFrame:
-    """The uploads' records as raw incident rows, ready for ``enrich``, with their ``dataset`` and ``source``."""
-    records = csv_records(blocks, INCIDENT_HEADERS).drop("header", "fields")
-    return records.withColumn("incident_id", parse_whole_number(F.col("incident_id")))
+    columns = (F.col("columns")[place].alias(name) for place, name in enumerate(INCIDENT_HEADERS.values()))
+    records = blocks.select("dataset", "source", F.inline(F.arrays_zip(*columns)))
+    texts = {name: empty_to_null(name) for name in REPORT_HEADERS.values()}
+    return records.withColumns({"incident_id": parse_whole_number(F.col("incident_id")), **texts})
 
 
 def infer_column_types(blocks: DataFrame) -> DataFrame:
-    """The narrowest type that fits each column of each file, and how many records fill the column."""
-    cells = csv_records(blocks, keep_empty=True).select(
-        "dataset", "fields", F.posexplode("header").alias("place", "column_name")
-    )
-    columns = (
-        with_columns_once(cells, value=_value_of(F.get("fields", "place")))
-        .groupBy("dataset", "place", "column_name", _type_bit(F.col("value")).alias("bit"))
-        .agg(F.count("value").alias("values"))
-        .groupBy("dataset", "place", "column_name")
-        .agg(F.bit_or("bit").alias("bits"), F.sum("values").alias("filled_count"))
-    )
-    bits = F.col("bits")
+    """The narrowest type that fits each column of each file, and how many records fill the column.
+
+    The blocks must hold all their columns.
+    """
+    pieces = blocks.select("dataset", F.posexplode(F.arrays_zip("header", "columns")).alias("place", "piece"))
+    values = F.filter("piece.columns", lambda value: value != "")
+    seen = F.aggregate(F.array_distinct(values), F.lit(0), lambda bits, value: bits.bitwiseOR(_type_bit(value)))
+    bits = F.bit_or("bits")
     inferred = (
-        F.when(bits < _TYPE_BITS["bigint"], "int")
-        .when(bits < _TYPE_BITS["double"], "bigint")
-        .when(bits < _TYPE_BITS["boolean"], "double")
+        F.when(bits == _TYPE_BITS["int"], "int")
+        .when(bits.between(1, _TYPE_BITS["double"] - 1), "bigint")
+        .when(bits.between(1, _TYPE_BITS["boolean"] - 1), "double")
         .when(bits == _TYPE_BITS["boolean"], "boolean")
         .otherwise("string")
     )
-    return columns.select(
-        F.col("dataset").alias("path"),
-        (F.col("place") + 1).alias("column_position"),
-        "column_name",
-        inferred.alias("inferred_type"),
-        "filled_count",
+    return (
+        pieces.select(
+            F.col("dataset").alias("path"),
+            (F.col("place") + 1).alias("column_position"),
+            F.col("piece.header").alias("column_name"),
+            seen.alias("bits"),
+            F.size(values).alias("filled"),
+        )
+        .groupBy("path", "column_position", "column_name")
+        .agg(inferred.alias("inferred_type"), F.sum("filled").alias("filled_count"))
     )
 
 
-def _split_records(encoded: str) -> Column:
-    return F.regexp_extract_all(F.col(encoded).cast("string"), F.lit(_RECORD), 0)
-
-
-def _split_fields(record: Column) -> Column:
-    respecting_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), respecting_quotes).otherwise(F.split(record, ","))
-
-
-def _value_of(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), _unquote(field))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inner).otherwise(field)
-
-
 def _type_bit(value: Column) -> Column:
-    whole = parse_whole_number(value)
-    number = (
-        F.when(whole.isNull(), _TYPE_BITS["double"])
-        .when(whole.between(-(2**31), 2**31 - 1), _TYPE_BITS["int"])
-        .otherwise(_TYPE_BITS["bigint"])
-    )
+    fits_int = parse_whole_number(value).between(-(2**31), 2**31 - 1)
+    number = F.when(fits_int, _TYPE_BITS["int"]).when(~fits_int, _TYPE_BITS["bigint"]).otherwise(_TYPE_BITS["double"])
     return (
         F.when(value.rlike(DECIMAL_NUMBER), number)
         .when(parse_flag(value).isNotNull(), _TYPE_BITS["boolean"])
-        .when(value.isNotNull(), _TYPE_BITS["string"])
+        .otherwise(_TYPE_BITS["string"])
     )

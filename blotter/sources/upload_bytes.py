@@ -57,18 +57,28 @@ class StorageError(Exception):
 def for_each_row(
     step: Callable[[dict], Iterable[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Apply ``step`` to every row, and emit the row's columns with each result, in batches of bounded size."""
+    """Apply ``step`` to every row, and emit the row's columns with each result, in batches of bounded size.
+
+    A result's large ``columns`` value comes as an Arrow array of one row.
+    """
+
+    def as_batch(results: list[dict]) -> pa.RecordBatch:
+        values = {name: [result.get(name) for result in results] for name in schema.names}
+        if "columns" in values:
+            values["columns"] = pa.concat_arrays(values["columns"])
+        return pa.RecordBatch.from_pydict(values, schema)
+
     for batch in batches:
         results, size = [], 0
         for upload in batch.to_pylist():
             for result in step(upload):
                 results.append(upload | result)
-                size += len(result.get("text", b""))
+                size += result["columns"].nbytes if "columns" in result else len(result.get("text", ""))
                 if size >= OUTPUT_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(results, schema)
+                    yield as_batch(results)
                     results, size = [], 0
         if results:
-            yield pa.RecordBatch.from_pylist(results, schema)
+            yield as_batch(results)
 
 
 def inspect(upload: dict, copy_to: BinaryIO | None = None) -> Iterator[dict]:
@@ -117,7 +127,8 @@ def cut_into_blocks(upload: dict, block_bytes: int) -> Iterator[dict]:
             header = _read_header(stream)
             text = _read_records(stream, block_bytes)
             # A checksum comes at the member's end, and no block may leave before it has been checked.
-            if upload["source"] == "archive" and stream.peek(1) and "sha256" not in next(inspect(upload)):
+            unchecked = upload["source"] == "archive" and not upload.get("checked")
+            if unchecked and stream.peek(1) and "sha256" not in next(inspect(upload)):
                 return
             number = 0
             while text or number == 0:
@@ -131,7 +142,7 @@ def probe_range(upload: dict, block_bytes: int) -> Iterator[dict]:
     """Tell whether a byte range of a plain file ends inside a quoted field, for both ways it can begin."""
     with _open_csv(upload) as stream:
         _, text = _read_range(stream, upload["block_number"], block_bytes)
-    yield {"open_from_outside": _ends_in_quotes(text), "open_from_inside": _ends_in_quotes(b'"' + text)}
+    yield {"open_from_outside": ends_in_quotes(text), "open_from_inside": ends_in_quotes(b'"' + text)}
 
 
 def read_range_as_block(upload: dict, block_bytes: int) -> Iterator[dict]:
@@ -140,11 +151,16 @@ def read_range_as_block(upload: dict, block_bytes: int) -> Iterator[dict]:
         header, text = _read_range(stream, upload["block_number"], block_bytes)
         if upload["begins_in_quotes"]:
             text = text.removeprefix(_rest_of_record(io.BytesIO(text)))
-        if _ends_in_quotes(text):
+        if ends_in_quotes(text):
             text += _rest_of_record(stream)
     yield {"header": header, "text": text}
 
 
+def ends_in_quotes(text: bytes) -> bool:
+    """Whether CSV text that begins between records ends inside a quoted field."""
+    return _QUOTES_CLOSED.fullmatch(text) is None
+
+
 @contextmanager
 def _open_csv(upload: dict) -> Iterator[BinaryIO]:
     if "content" in upload:
@@ -180,12 +196,12 @@ def _read_header(stream: BinaryIO) -> bytes:
     line = stream.readline().removeprefix(codecs.BOM_UTF8)
     while line in (b"\n", b"\r\n"):
         line = stream.readline()
-    return line + _rest_of_record(stream) if _ends_in_quotes(line) else line
+    return line + _rest_of_record(stream) if ends_in_quotes(line) else line
 
 
 def _read_records(stream: BinaryIO, at_least: int) -> bytes:
     text = stream.read(at_least) + stream.readline()
-    return text + _rest_of_record(stream) if _ends_in_quotes(text) else text
+    return text + _rest_of_record(stream) if ends_in_quotes(text) else text
 
 
 def _read_range(stream: BinaryIO, number: int, size: int) -> tuple[bytes, bytes]:
@@ -204,15 +220,11 @@ def _rest_of_record(stream: BinaryIO) -> bytes:
     lines = []
     while line := stream.readline():
         lines.append(line)
-        if not _ends_in_quotes(b'"' + line):
+        if not ends_in_quotes(b'"' + line):
             break
     return b"".join(lines)
 
 
-def _ends_in_quotes(text: bytes) -> bool:
-    return _QUOTES_CLOSED.fullmatch(text) is None
-
-
 def _storable_name(dataset: str) -> str:
     """The dataset's name, percent-encoded if it would otherwise lead out of the target folder."""
     return quote(dataset, safe="") if {"", ".", ".."} & set(dataset.split("/")) else dataset

@@ -8,7 +8,7 @@ name in the archive ``NAME.csv.zip``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -21,18 +21,24 @@ from blotter.operators.joins import broadcast_if_small
 from blotter.session import shuffle_partitions
 from blotter.sinks.files import write_parquet
 from blotter.sources import upload_bytes
+from blotter.sources.csv_columns import parse_block
+from blotter.sources.csv_records import INCIDENT_HEADERS
 from blotter.sources.tables import read_parquet
 from blotter.storage import literal_pattern, materialize, qualified
 
 log = logging.getLogger(__name__)
 
+# What a task does with one upload: any number of result rows.
+Step = Callable[[dict], Iterable[dict]]
+
 # A dataset is parsed in blocks of this size; those of an upload above the second size go to many tasks.
 BLOCK_BYTES = 4 << 20
 LARGE_UPLOAD_BYTES = 8 << 20
 
 _LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _INSPECTION = "dataset string, outcome string, size_bytes bigint, sha256 string"
-_BLOCK = "dataset string, source string, block_number bigint, header binary, text binary"
+_TEXT_BLOCK = "dataset string, source string, block_number bigint, header binary, text binary"
+_BLOCK = "dataset string, source string, header array<string>, ragged_count bigint, columns array<array<string>>"
 _RANGE = (
     "dataset string, source string, path string, folder string, block_number bigint, "
     "open_from_outside boolean, open_from_inside boolean"
@@ -113,6 +119,12 @@ def list_unusable_archives(datasets: DataFrame, folder: str) -> DataFrame:
     return write_parquet(unusable_archives(inspect_datasets(datasets.where(F.col("source") == "archive"))), folder)
 
 
+def without_unusable_archives(datasets: DataFrame, folder: str) -> DataFrame:
+    """List the unusable archives in ``folder``, and mark the other datasets so that they are not checked again."""
+    unusable = list_unusable_archives(datasets, folder)
+    return datasets.join(unusable, "dataset", "left_anti").withColumn("checked", F.lit(True))
+
+
 def extract_archives(datasets: DataFrame, target: str) -> DataFrame:
     """Store each archive's CSV in ``target`` under its dataset name, and report as ``inspect_datasets``.
 
@@ -124,26 +136,40 @@ def extract_archives(datasets: DataFrame, target: str) -> DataFrame:
 
 
 def csv_blocks(
-    datasets: DataFrame, block_bytes: int = BLOCK_BYTES, large_upload_bytes: int = LARGE_UPLOAD_BYTES
+    datasets: DataFrame,
+    headers: Sequence[str] | None = (*INCIDENT_HEADERS,),
+    block_bytes: int = BLOCK_BYTES,
+    large_upload_bytes: int = LARGE_UPLOAD_BYTES,
 ) -> DataFrame:
-    """Turn usable datasets into rows that can be parsed anywhere: a ``header`` and a ``text`` of whole records.
+    """Read every usable dataset as one or more rows, each a block of whole records.
+
+    A block has its file's ``header`` names, and in ``columns`` one array of values for each of ``headers``,
+    or for every column if that is None. ``ragged_count`` of its records had too few or too many fields.
 
     Small uploads stay in the task that read them. A large plain file in a folder is read by byte
     ranges. Any other large upload can only be read from its start, so one task inflates and cuts it,
-    and a shuffle spreads the far costlier parsing.
+    and a shuffle spreads the parsing.
     """
     cut = partial(upload_bytes.cut_into_blocks, block_bytes=block_bytes)
+    parse = partial(parse_block, headers=headers)
     large = F.col("stored_bytes") > large_upload_bytes
     seekable = F.col("source") == "plain" if "folder" in datasets.columns else F.lit(False)
-    spread = _spread(_in_tasks(datasets.where(large & ~seekable), cut, _BLOCK))
-    blocks = _in_tasks(datasets.where(~large), cut, _BLOCK).union(spread)
+    spread = _spread(_in_tasks(datasets.where(large & ~seekable), cut, _TEXT_BLOCK))
+    blocks = _in_tasks(datasets.where(~large), _chain(cut, parse), _BLOCK).union(_in_tasks(spread, parse, _BLOCK))
     if "folder" in datasets.columns:
-        blocks = blocks.union(_blocks_by_range(datasets.where(large & seekable), block_bytes))
+        read = partial(upload_bytes.read_range_as_block, block_bytes=block_bytes)
+        ranges = _located_ranges(datasets.where(large & seekable), block_bytes)
+        blocks = blocks.union(_in_tasks(_spread(ranges), _chain(read, parse), _BLOCK))
     return blocks
 
 
-def _blocks_by_range(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Split plain files at record boundaries without any task reading one from end to end.
+def _chain(first: Step, second: Step) -> Step:
+    """Both steps in one, so that what lies between them never leaves the Python worker."""
+    return lambda upload: (result for between in first(upload) for result in second(between))
+
+
+def _located_ranges(files: DataFrame, block_bytes: int) -> DataFrame:
+    """The byte ranges of plain files and whether each begins in quotes, without any task reading a whole file.
 
     A line break only ends a record outside quotes, which depends on all the bytes before it. So a first
     pass finds how each range changes that state: it keeps it, flips it, or settles it either way. The
@@ -159,15 +185,13 @@ def _blocks_by_range(files: DataFrame, block_bytes: int) -> DataFrame:
     settled = F.when(from_outside == from_inside, from_outside.cast("long") + F.col("flips"))
     state = F.coalesce(F.last(settled, ignorenulls=True).over(before), F.lit(0)) + F.col("flips")
     located = probed.withColumn("flips", F.count_if(from_outside & ~from_inside).over(before))
-    located = located.withColumn("begins_in_quotes", state % 2 == 1)
-    read = partial(upload_bytes.read_range_as_block, block_bytes=block_bytes)
-    return _in_tasks(_spread(located), read, _BLOCK)
+    return located.withColumn("begins_in_quotes", state % 2 == 1)
 
 
 def _spread(blocks: DataFrame) -> DataFrame:
     return blocks.repartition(shuffle_partitions(blocks.sparkSession), "dataset", "block_number")
 
 
-def _in_tasks(rows: DataFrame, step: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+def _in_tasks(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     return rows.mapInArrow(partial(upload_bytes.for_each_row, step, to_arrow_schema(fields)), fields)

@@ -6,6 +6,7 @@ import io
 import random
 import re
 import zipfile
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 
 from blotter.quality.queries import landing_file_audit, upload_overlap_audit
 from blotter.sources import upload_bytes, uploads
+from blotter.sources.csv_columns import parse_block
 from blotter.sources.csv_records import REPORT_HEADERS, incident_records
 from blotter.sources.queries import archive_extract, csv_scan, zip_csv_scan
 from tests import brute_force, made_up
@@ -173,6 +175,25 @@ def test_blocks_end_between_records_whatever_the_quoting(text, block_bytes):
     assert [record for piece in pieces for record in records(piece)] == records(text.encode())
 
 
+@pytest.mark.parametrize("arrow_from", [0, 1 << 20])
+@settings(deadline=None, database=None, max_examples=1_000)
+@given(st.lists(st.sampled_from([*',"\n é\\\0', "\r\n", "a field of some length " * 9]), max_size=40).map("".join))
+def test_a_block_reads_as_the_standard_library_reads_it(arrow_from, text):
+    records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+    expected = [((*record, None)[1], None, record[0]) for record in records]
+    parts = list(parse_block({"header": b"a,b\n", "text": text.encode()}, ["b", "absent", "a"], arrow_from))
+    assert Counter(fields for part in parts for fields in zip(*part["columns"][0].as_py())) == Counter(expected)
+    assert sum(part["ragged_count"] for part in parts) == sum(len(record) != 2 for record in records)
+
+
+def test_stray_bytes_do_not_break_the_records_of_a_long_block():
+    # Made up for the test: null characters, and a byte that is no UTF-8, at every distance from a comma.
+    notes = [b"n" * (40 + number % 17) + b"\0\xff" + b"n" * (number % 7) for number in range(50_000)]
+    text = b"".join(b'%s,"%s"\n' % (note, note) for note in notes)
+    part, _ = parse_block({"header": b"a,b\n", "text": text}, None)
+    assert part["columns"][0].as_py() == [[note.decode(errors="replace") for note in notes]] * 2
+
+
 @pytest.mark.parametrize("as_file", [False, True])
 def test_no_damage_to_an_archive_stops_the_job_or_passes_unnoticed(tmp_path, as_file):
     text = HEADER * 20
