@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.changes.versions import as_versions, effective_changes, winning_changes
+from blotter.operators.joins import join_on_labels
 from blotter.sinks.keyed_table import KeyedTable
 from blotter.storage import materialize
 
@@ -28,21 +29,24 @@ class IncidentTable:
         """Make the export the table's whole content, repeated rows included."""
         self.versions.overwrite(as_versions(incidents), self._next_version() if version is None else version)
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
+    def merge(self, changes: DataFrame, version: int | None = None, for_counting: bool = False) -> DataFrame:
         """Insert, replace and withdraw records, as the next version or in place of the given one.
 
         Order and repeats of changes make no difference, and a stopped merge can simply be run again.
         Returns what the merge did: the rows it took out with ``weight`` -1, those it put in with 1.
+        Reading those scans the table a second time, unless ``for_counting`` has the first scan keep them.
         """
         version = self._next_version() if version is None else version
         if version == 0:
             added = self.versions.patch(winning_changes(changes.drop("published_at")), version)
             return _standing(added).withColumn("weight", F.lit(1))
-        columns = self.versions.read(version - 1).columns
-        winners = materialize(winning_changes(changes.select(*columns)), "winning-changes")
+        winners = materialize(winning_changes(changes.select(*self.versions.columns())), "winning-changes")
         before = self.versions.lookup(winners, version - 1)
+        if for_counting:
+            before = materialize(before, "touched-rows")
         added = self.versions.patch(effective_changes(winners, before), version)
-        removed = before.join(added, "incident_id", "left_semi")
+        key, hot = self.versions.key, self.versions.hot_keys(version - 1)
+        removed = join_on_labels(before, added.select(*key), key, "left_semi", hot)
         return _standing(added.withColumn("weight", F.lit(1)).unionByName(removed.withColumn("weight", F.lit(-1))))
 
     def read(self) -> DataFrame:

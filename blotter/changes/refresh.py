@@ -47,8 +47,10 @@ class ReportRefresher:
         latest = self.counts.latest_version()
         if latest is None:
             raise RuntimeError(f"no export has been taken in at {self.location}")
-        moved = tally(enrich(self.records.merge(changes, latest + 1)), self.reports, weight=F.col("weight"))
-        self._publish(self.counts.overwrite(add_tallies(self.counts.read(latest), moved), latest + 1))
+        with storage.short_lived_copies(self.spark):
+            moved = enrich(self.records.merge(changes, latest + 1, for_counting=True))
+            counts = add_tallies(self.counts.read(latest), tally(moved, self.reports, weight=F.col("weight")))
+            self._publish(self.counts.overwrite(counts, latest + 1))
 
     def take_in_by_month(self, changes: DataFrame) -> None:
         """Take in one calendar month of ``published_at`` at a time, skipping months that have not grown."""

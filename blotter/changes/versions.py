@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import SECONDS_PER_DAY, seconds_between
 from blotter.functions.text import parse_flag
-from blotter.operators.joins import join_on_labels
+from blotter.operators.joins import hot_keys, join_on_labels
 from blotter.operators.timeline import BUSY_KEY_ROWS, Timeline, busy_keys
 from blotter.reports.enrich import REPORT_COLUMNS, enrich
 from blotter.storage import materialize
@@ -64,10 +64,11 @@ def restatement(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     """The years and categories whose incident or arrest count differs once the changes are applied."""
     export = as_versions(incidents.select("incident_id", "updated_at", "date_text", "primary_type", "arrest_text"))
     winners = materialize(winning_changes(changes.select(*export.columns)), "winning-changes")
-    touched = join_on_labels(export, winners.select("incident_id"), ["incident_id"], "left_semi")
+    hot = hot_keys(export, ["incident_id"])
+    touched = join_on_labels(export, winners.select("incident_id"), ["incident_id"], "left_semi", hot)
     effective = materialize(effective_changes(winners, touched), "effective-changes")
     replaced = effective.select("incident_id", F.lit(True).alias("replaced"))
-    old_rows = export.join(replaced, "incident_id", "left").select(
+    old_rows = join_on_labels(export, replaced, ["incident_id"], "left", hot).select(
         *export.columns, F.lit(True).alias("before"), F.col("replaced").isNull().alias("after")
     )
     new_rows = effective.where(~F.col("deleted")).withColumns({"before": F.lit(False), "after": F.lit(True)})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import empty_to_null
 from blotter.operators.counting import COUNT, count_by, sum_where
-from blotter.operators.joins import join_on_labels
+from blotter.operators.joins import hot_keys, join_on_labels
 from blotter.reports.enrich import dated
 from blotter.session import run_concurrently
 from blotter.storage import materialize
@@ -66,7 +66,8 @@ def impute_locations(enriched: DataFrame, first_scored_year: int) -> DataFrame:
     for context in CONTEXTS:
         confidence = F.max("rows") / (F.sum("rows") + DOUBT_ROWS)
         guess = F.struct(confidence.alias("confidence"), _commonest().alias("label")).alias(f"by_{context}")
-        scored = join_on_labels(scored, counts.dropna(subset=context).groupBy(context).agg(guess), [context], "left")
+        guesses = counts.dropna(subset=context).groupBy(context).agg(guess)
+        scored = join_on_labels(scored, guesses, [context], "left", hot_keys(counts, [context], "rows"))
     overall = counts.groupBy(LABEL).agg(F.sum("rows").alias("rows")).agg(_commonest()).scalar()
     predicted = F.coalesce(F.greatest(*(f"by_{context}" for context in CONTEXTS))["label"], overall)
     return scored.select("incident_id", "date_text", LABEL, predicted.alias("predicted_location"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import HOT_KEY_ROWS, hot_keys, join_on_labels
 from blotter.session import ship_with_tasks
 from blotter.storage import materialize
 
@@ -30,23 +31,27 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     merges = []
     while edges.count() > max_task_edges:
         merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
-        contracted = _rename(_rename(edges, "source", merges[-1]), "target", merges[-1])
+        contracted = _rename(edges, ["source", "target"], merges[-1])
         edges = materialize(_simple_graph(contracted), "edges")
 
     labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
     if merges:
         for merge in reversed(merges):
-            labels = materialize(_rename(merge, "component", labels), "labels")
+            labels = materialize(_rename(merge, ["component"], labels), "labels")
         smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-        labels = _rename(labels, "component", materialize(smallest.toDF("node", "component"), "names"))
+        labels = _rename(labels, ["component"], materialize(smallest.toDF("node", "component"), "names"))
     return materialize(labels, "components")
 
 
 def link_within_groups(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
-    """Edges that connect all nodes with equal, non-null ``keys``: one to the group's smallest, not all pairs."""
-    groups = rows.groupBy(*keys).agg(F.min(node).alias("target"), F.max(node).alias("largest"))
-    shared = materialize(groups.where(F.col("target") < F.col("largest")).drop("largest"), "shared-keys")
-    return rows.join(shared, list(keys)).select(F.col(node).alias("source"), "target")
+    """Edges that connect all nodes with equal ``keys``: one to the group's smallest, not all pairs."""
+    ends = F.min(node).alias("target"), F.max(node).alias("largest")
+    groups = rows.groupBy(*keys).agg(*ends, F.count("*").alias("rows"))
+    # A hot key of a single node links nothing, but must be known for its rows to be salted.
+    matters = (F.col("target") < F.col("largest")) | (F.col("rows") > HOT_KEY_ROWS)
+    shared = materialize(groups.where(matters).drop("largest"), "shared-keys")
+    linked = join_on_labels(rows, shared, keys, hot=hot_keys(shared, keys, "rows"))
+    return linked.select(F.col(node).alias("source"), "target")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -66,11 +71,13 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("lower", lot("lower")).alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` that ``labels`` lists as nodes by their component."""
-    labels = labels.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
-    joined = rows.join(labels, F.col(column) == F.col("_old"), "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+def _rename(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the ids in ``columns`` of stored rows by their component, where ``labels`` lists them as nodes."""
+    renamed = rows
+    for column in columns:
+        joined = join_on_labels(renamed, labels.toDF(column, "_new"), [column], "left", hot_keys(rows, [column]))
+        renamed = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return renamed
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

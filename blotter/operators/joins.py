@@ -1,26 +1,55 @@
-"""Joins on nullable labels, and broadcasts behind a size check."""
+"""Joins on nullable labels, with salting for hot keys, and broadcasts behind a size check."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import shuffle_partitions
+
 MAX_BROADCAST_BYTES = 64 << 20
 
+# A key with more rows than this is hot. Such keys show clearly in a sample of one row in a hundred.
+HOT_KEY_ROWS = 100_000
+SAMPLE_ONE_IN = 100
+MAX_HOT_KEYS = 1_000
+
 
-def join_on_labels(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on_labels(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hot: Column | None = None
+) -> DataFrame:
     """Join on columns of the same name, treating null as a label like any other; keeps the left keys.
 
-    No later step can rely on how such a join partitions its rows, so adaptive execution is always free
-    to split a hot key of the left side over many tasks.
+    Left rows that ``hot`` holds for are salted with the number of the task that read them, and their
+    partners are repeated for every salt; so ``how`` must not keep unmatched right rows. No later step
+    can rely on how this join partitions, so adaptive execution is also free to split any other key.
     """
+    if hot is not None:
+        salts = shuffle_partitions(left.sparkSession)
+        left = left.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+        return join_on_labels(left, right, [*keys, "_salt"], how).drop("_salt")
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> Column | None:
+    """A predicate for the hottest keys, or None if none is hot. It only steers salting, never a result.
+
+    Rows are sampled, unless they are already ``counted_in`` a column. Adaptive execution alone goes by
+    compressed sizes, and so overlooks a key whose rows are all copies of one another.
+    """
+    if counted_in is None:
+        rows, counted_in = rows.sample(1 / SAMPLE_ONE_IN, seed=0).withColumn("_rows", F.lit(SAMPLE_ONE_IN)), "_rows"
+    key_hash = F.xxhash64(*keys)
+    totals = rows.groupBy(key_hash.alias("key_hash")).agg(F.sum(counted_in).alias("total"))
+    hottest = totals.where(F.col("total") > HOT_KEY_ROWS).orderBy(F.desc("total")).take(MAX_HOT_KEYS)
+    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast if they fit; if not, the join shuffles as usual.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components, link_within_groups
 from blotter.operators.counting import count_by
-from blotter.operators.joins import join_on_labels
+from blotter.operators.joins import hot_keys, join_on_labels
 from blotter.reports.enrich import dated, enrich
 
 
@@ -23,7 +23,8 @@ def duplicate_groups(incidents: DataFrame) -> DataFrame:
         link_within_groups(with_scene, "incident_id", ["occurred_at", "block", "primary_type"])
     )
     linked = connected_components(edges).toDF("incident_id", "group_id")
-    sized = join_on_labels(linked, count_by(linked, "group_id", name="group_size"), ["group_id"])
+    sizes = count_by(linked, "group_id", name="group_size")
+    sized = join_on_labels(linked, sizes, ["group_id"], hot=hot_keys(linked, ["group_id"]))
     ids = incidents.select("incident_id").distinct()
     return ids.join(sized, "incident_id", "left").select(
         "incident_id",

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_on_labels
+from blotter.operators.joins import hot_keys, join_on_labels
 from blotter.storage import child, is_committed, list_names, literal_pattern, materialize
 
 MAX_PATCHES = 16
@@ -36,12 +36,24 @@ class KeyedTable:
         self.key = list(key)
         self.max_patches = max_patches
         self._schema = None
+        self._hot: dict[_Folder, Column | None] = {}
 
     def latest_version(self) -> int | None:
         """The number of the newest version, or None if nothing was written yet."""
         folders = self._folders_of(None)
         return folders[0].version if folders else None
 
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return self._scan(self._stored_folders(None)[-1:]).drop("_version", "_removed").columns
+
+    def hot_keys(self, version: int | None = None) -> Column | None:
+        """The keys with very many rows in a version's oldest folder, which holds most of the table."""
+        oldest = self._stored_folders(version)[-1]
+        if oldest not in self._hot:
+            self._hot[oldest] = hot_keys(self._scan([oldest]), self.key)
+        return self._hot[oldest]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
         return self._resolve(version, lambda rows: rows)
@@ -54,8 +66,12 @@ class KeyedTable:
         """
         first = F.col(self.key[0])
         in_range = first.between(*keys.agg(F.min(first), F.max(first)).first()) | first.isNull()
-        keys = keys.select(*self.key)
-        return self._resolve(version, lambda rows: join_on_labels(rows.where(in_range), keys, self.key, "left_semi"))
+        wanted, hot = keys.select(*self.key), self.hot_keys(version)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return join_on_labels(rows.where(in_range), wanted, self.key, "left_semi", hot)
+
+        return self._resolve(version, narrow)
 
     def unseen(self, rows: DataFrame, version: int) -> DataFrame:
         """The distinct ``rows`` whose key is in no version before ``version``.
@@ -98,17 +114,14 @@ class KeyedTable:
 
     def _resolve(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Of the stored rows that ``narrow`` keeps, those that no later patch replaced or removed."""
-        folders = self._folders_of(version)
-        if not folders:
-            raise FileNotFoundError(f"no table is stored at {self.location}")
+        folders = self._stored_folders(version)
         rows = narrow(self._scan(folders))
         if len(folders) > 1:
             # Only the patches' keys are aggregated; the large, oldest folder is merely filtered by them.
-            keys = [F.col(key).alias(f"_patched_{key}") for key in self.key]
-            patched = narrow(self._scan(folders[:-1])).groupBy(*keys).agg(F.max("_version").alias("_newest"))
-            same_key = [F.col(key).eqNullSafe(F.col(f"_patched_{key}")) for key in self.key]
-            rows = rows.join(patched, [*same_key, F.col("_version") < F.col("_newest")], "left_anti")
-        return rows.where(~F.col("_removed")).drop("_version", "_removed")
+            patched = narrow(self._scan(folders[:-1])).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            compared = join_on_labels(rows, patched, self.key, "left", self.hot_keys(version))
+            rows = compared.where(F.col("_version") == F.coalesce("_newest", "_version"))
+        return rows.where(~F.col("_removed")).drop("_version", "_removed", "_newest")
 
     def _write(self, rows: DataFrame, folder: _Folder, removed: Column) -> DataFrame:
         marked = rows.withColumns({"_version": F.lit(folder.version).cast("long"), "_removed": removed})
@@ -127,6 +140,12 @@ class KeyedTable:
         names = (re.fullmatch(r"(\d+)-(patch|snapshot)", name) for name in list_names(self.spark, self.location))
         return sorted(_Folder(int(name[1]), name[2]) for name in names if name)
 
+    def _stored_folders(self, version: int | None) -> list[_Folder]:
+        folders = self._folders_of(version)
+        if not folders:
+            raise FileNotFoundError(f"no table is stored at {self.location}")
+        return folders
+
     def _folders_of(self, version: int | None) -> list[_Folder]:
         """The committed folders that make up a version, newest first, back to the last snapshot."""
         folders = []

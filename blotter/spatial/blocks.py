@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import SECONDS_PER_HOUR
 from blotter.operators.counting import COUNT, count_by
+from blotter.operators.joins import hot_keys, join_on_labels
 from blotter.operators.timeline import BUSY_KEY_ROWS, busy_keys
 from blotter.reports.enrich import dated, enrich
 from blotter.storage import materialize
@@ -100,4 +101,4 @@ def _look_back_by_hour(rows: DataFrame, hours: int) -> DataFrame:
         F.greatest("last_second", "last_second_between").alias("last_second"),
         (F.col("recent") + F.col("recent_between")).alias("recent"),
     )
-    return rows.join(per_second, ["block", "second"])
+    return join_on_labels(rows, per_second, ["block", "second"], hot=hot_keys(rows, ["block", "second"]))

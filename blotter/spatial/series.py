@@ -11,7 +11,7 @@ from blotter.functions.calendar import SECONDS_PER_HOUR, period_number
 from blotter.functions.plane import cell_index, is_placed, within_distance
 from blotter.operators.components import connected_components
 from blotter.operators.grid import CELL, spread_over_cells, with_cell
-from blotter.operators.joins import join_on_labels
+from blotter.operators.joins import hot_keys, join_on_labels
 from blotter.reports.enrich import dated
 from blotter.storage import materialize
 
@@ -34,7 +34,7 @@ def incident_series(enriched: DataFrame, category: str = "ROBBERY", feet: int =
             *(F.col(axis).cast("long").alias(axis) for axis in "xy"),
             *(cell_index(F.col(axis), box_feet).alias(f"box_{axis}") for axis in "xy"),
             period_number("occurred_at", seconds).alias("period"),
-        ),
+        ).distinct(),
         "series-rows",
     )
     boxes = rows.groupBy(*_BOX).agg(
@@ -43,10 +43,12 @@ def incident_series(enriched: DataFrame, category: str = "ROBBERY", feet: int =
         *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
         *(F.max(axis).alias(f"max_{axis}") for axis in "xy"),
     )
-    within_boxes = join_on_labels(rows, boxes, _BOX).select(F.col("incident_id").alias("source"), "target")
-    series = connected_components(within_boxes.union(_link_to_nearby_boxes(rows, boxes, feet, seconds)))
+    in_boxes = join_on_labels(rows, boxes, _BOX, hot=hot_keys(rows, _BOX))
+    within_boxes = in_boxes.select(F.col("incident_id").alias("source"), "target")
+    edges = within_boxes.union(_link_to_nearby_boxes(rows, boxes, feet, seconds))
+    series = connected_components(edges).toDF("incident_id", "series_id")
     return (
-        rows.join(series.toDF("incident_id", "series_id"), "incident_id")
+        join_on_labels(rows, series, ["incident_id"], hot=hot_keys(rows, ["incident_id"]))
         .groupBy("series_id")
         .agg(
             F.count_distinct("incident_id").alias("incident_count"),

@@ -46,7 +46,7 @@ class CorrectedCounts(StreamJob):
 
     def take_in(self, batch: DataFrame, version: int) -> None:
         weight = F.col("weight")
-        counts = enrich(self.records.merge(batch, version)).select(
+        counts = enrich(self.records.merge(batch, version, for_counting=True)).select(
             *self.counts.key, weight.alias(COUNT), F.when(F.col("arrest"), weight).otherwise(0).alias("arrest_count")
         )
         if version:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from blotter.catalog import QUERIES
 from blotter.inputs import incidents, landing_files
-from blotter.operators.joins import join_on_labels
+from blotter.operators import joins
 from blotter.plans.report_batch import read_reports, run_report_batch
 from blotter.reports.tally import stack_reports
-from blotter.session import temporary_settings
+from blotter.session import local_rows, temporary_settings
 from blotter.sources import uploads
 from blotter.statements import statement
 from tests import brute_force, made_up
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -103,12 +103,41 @@ def test_a_hot_label_is_split_even_if_the_join_is_followed_by_an_aggregation(spa
     key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
     rows = spark.range(60_000, numPartitions=6).select(key, F.xxhash64("id").alias("value"))
     with temporary_settings(spark, NO_BROADCASTS | in_miniature):
-        joined = join_on_labels(rows, spark.range(100).toDF("key"), ["key"], "left_anti")
+        joined = joins.join_on_labels(rows, spark.range(100).toDF("key"), ["key"], "left_anti")
         largest = joined.groupBy("key").agg(F.max("value").alias("value")).agg(F.count("value"))
         largest.collect()
         assert "skew=true" in plan_of(largest)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_copies_of_one_row_are_spread_over_tasks(spark, how):
+    rows = spark.range(600_000, numPartitions=12).select(F.when(F.col("id") % 3 != 0, F.col("id")).alias("key"))
+    partners = local_rows(spark, [(None,), (1,), (-1,)], "key bigint")
+    with temporary_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_on_labels(rows, partners, ["key"], how, joins.hot_keys(rows, ["key"]))
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key IS NULL").groupBy("task").count()
+        copies = [count for _, count in rows_of(tasks)]
+    assert sum(copies) == 200_000 and max(copies) <= 100_000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incident_upsert",
+        "incremental_report_refresh",
+        "report_restatement",
+        "duplicate_incident_groups",
+        "robbery_series",
+        "missing_location_imputation",
+    ],
+)
+def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    unsalted = rows_of(QUERIES[name](spark, awkward_dir))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 1)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), unsalted)
+
+
 def test_reports_count_the_rows_of_a_retried_task_once(spark, awkward_dir, tmp_path):
     manifest = run_report_batch(failing_once(incidents(spark, awkward_dir)), str(tmp_path), 2020)
     reports = stack_reports(read_reports(spark, str(tmp_path), manifest))
