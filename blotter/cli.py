@@ -15,6 +15,8 @@ from blotter.plans.archive_run import run_archives_to_warehouse
 from blotter.plans.manifest import Manifest, stored_message
 from blotter.plans.publish import publish
 from blotter.plans.report_batch import run_report_batch
+from blotter.plans.verify import report_differences
+from blotter.reports.enrich import enrich
 from blotter.reports.standard import standard_reports
 from blotter.session import build_session
 from blotter.sinks.files import write_parquet
@@ -43,24 +45,21 @@ _OPTION_KINDS = {"as-of-year": {"type": int}, "classic": {"action": "store_true"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a report run failed."""
+    """Run one command and return the exit status: 1 if a report run failed or a check found differences."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"blotter {options.command}")
     with short_lived_copies(spark):
-        manifest = options.run(spark, options)
-    if manifest is None:
-        return 0
-    print(manifest.to_json())
-    return 0 if manifest.succeeded else 1
+        return options.run(spark, options) or 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> Manifest:
+def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the whole chain, from uploads to warehouse tables."""
-    return run_archives_to_warehouse(
+    manifest = run_archives_to_warehouse(
         spark, options.uploads, options.output, options.database, options.as_of_year, options.dataset, options.classic
     )
+    return _announce(manifest)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,10 +68,10 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     uploads.extract_archives(datasets, options.output).groupBy("outcome").count().show()
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> Manifest:
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write the five reports and their manifest."""
     incidents, per = read_parquet(spark, options.incidents), [options.per] if options.per else []
-    return run_report_batch(incidents, options.output, options.as_of_year, per, options.classic)
+    return _announce(run_report_batch(incidents, options.output, options.as_of_year, per, options.classic))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,6 +80,14 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish(message, options.output, Warehouse(spark, options.database))
 
 
+def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Recount the five reports, and list where the published tables differ."""
+    enriched, reports = enrich(read_parquet(spark, options.incidents)), standard_reports(options.as_of_year)
+    differences = report_differences(Warehouse(spark, options.database), enriched, reports)
+    _deliver(differences, options.output)
+    return 0 if differences.isEmpty() else 1
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge changes into the stored incident table, which starts from the export."""
     table = IncidentTable(spark, options.state)
@@ -109,6 +116,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(QUERIES[options.name](spark, options.data_dir), options.output)
 
 
+def _announce(manifest: Manifest) -> int:
+    print(manifest.to_json())
+    return 0 if manifest.succeeded else 1
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         write_parquet(result, output)
@@ -138,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     add("extract", _extract, ["uploads", "output"])
     add("report", _report, ["incidents", "output"], ["as-of-year", "per", "classic"])
     add("publish", _publish, ["output", "database"], ["message"])
+    add("verify", _verify, ["incidents", "database"], ["as-of-year", "output"])
     add("merge", _merge, ["state", "changes"], ["incidents"])
     add("refresh", _refresh, ["incidents", "changes", "state", "database", "as-of-year"])
     stream_options = ["interval", "output", "database", "as-of-year", "uploads"]

@@ -11,11 +11,13 @@ from blotter.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-# A key with more rows than this is hot. Such keys show clearly in a sample of one row in a hundred.
+# A key with more rows than this is hot, and so many of the hottest are listed.
 HOT_KEY_ROWS = 100_000
-SAMPLE_ONE_IN = 100
 MAX_HOT_KEYS = 1_000
 
+# Hot keys are found in a sample that holds about this many rows of a key at the threshold.
+SAMPLED_ROWS_PER_KEY = 1_000
+
 
 def join_on_labels(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hot: Column | None = None
@@ -39,15 +41,20 @@ def join_on_labels(
 def hot_keys(rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> Column | None:
     """A predicate for the hottest keys, or None if none is hot. It only steers salting, never a result.
 
-    Rows are sampled, unless they are already ``counted_in`` a column. Adaptive execution alone goes by
-    compressed sizes, and so overlooks a key whose rows are all copies of one another.
+    Adaptive execution alone goes by compressed sizes, and so overlooks a key whose rows are all copies.
     """
+    hashes = hot_key_hashes(rows, keys, HOT_KEY_ROWS, counted_in)
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], more_than: int, counted_in: str | None = None) -> list[int]:
+    """The hashes of the hottest keys with ``more_than`` rows, by a sample unless they are ``counted_in`` a column."""
     if counted_in is None:
-        rows, counted_in = rows.sample(1 / SAMPLE_ONE_IN, seed=0).withColumn("_rows", F.lit(SAMPLE_ONE_IN)), "_rows"
-    key_hash = F.xxhash64(*keys)
-    totals = rows.groupBy(key_hash.alias("key_hash")).agg(F.sum(counted_in).alias("total"))
-    hottest = totals.where(F.col("total") > HOT_KEY_ROWS).orderBy(F.desc("total")).take(MAX_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+        one_in = max(1, more_than // SAMPLED_ROWS_PER_KEY)
+        rows, counted_in = rows.sample(1 / one_in, seed=0).withColumn("_rows", F.lit(one_in)), "_rows"
+    totals = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.sum(counted_in).alias("total"))
+    hottest = totals.where(F.col("total") > more_than).orderBy(F.desc("total")).take(MAX_HOT_KEYS)
+    return [row.key_hash for row in hottest]
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

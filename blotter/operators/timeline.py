@@ -9,24 +9,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import SECONDS_PER_HOUR, period_number
-from blotter.operators.counting import count_by
+from blotter.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_key_hashes
 
 # A key with more rows than this is split over many tasks.
-BUSY_KEY_ROWS = 100_000
-MAX_LISTED_KEYS = 1_000
+BUSY_KEY_ROWS = HOT_KEY_ROWS
 
 
 def busy_keys(rows: DataFrame, key: Sequence[str], busy_rows: int = BUSY_KEY_ROWS) -> Column | None:
-    """A predicate that holds for every key with more than ``busy_rows`` rows, or None if there is none.
+    """A predicate for the keys with more than about ``busy_rows`` rows, or None if there is none.
 
-    It may hold for other keys too, and does for all of them if the busy ones are too many to list.
+    It holds for all keys if the busy ones are too many to list. It only steers the work, never a result.
     """
-    key_hash = F.xxhash64(*key)
-    busy = count_by(rows, key_hash.alias("key_hash"), name="rows").where(F.col("rows") > busy_rows)
-    listed = [row.key_hash for row in busy.orderBy(F.desc("rows")).take(MAX_LISTED_KEYS + 1)]
+    listed = hot_key_hashes(rows, key, busy_rows)
     if not listed:
         return None
-    return key_hash.isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
+    return F.xxhash64(*key).isin(listed) if len(listed) < MAX_HOT_KEYS else F.lit(True)
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.inputs import AS_OF_YEAR, incidents
+from blotter.changes.versions import current_versions
+from blotter.inputs import AS_OF_YEAR, changes, incidents
 from blotter.operators.counting import COUNT
 from blotter.plans.archive_run import run_archives_to_warehouse
 from blotter.plans.publish import publish
 from blotter.plans.report_batch import read_reports, run_report_batch
+from blotter.plans.verify import report_differences
 from blotter.reports.classic import CLASSIC_COLUMNS
+from blotter.reports.enrich import REPORT_COLUMNS, enrich
+from blotter.reports.standard import standard_reports
 from blotter.reports.tally import stack_reports
 from blotter.sinks.warehouse import Warehouse
 from blotter.sources.tables import table_location
@@ -44,6 +48,15 @@ def classic_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_reports({name: rows.withColumnRenamed(CLASSIC_COLUMNS[COUNT], COUNT) for name, rows in tables.items()})
 
 
+def published_report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the export's reports, and list where they differ from a recount of the current records."""
+    warehouse, output = Warehouse.scratch(spark), scratch_folder(spark, "reports")
+    export = incidents(spark, data_dir).select("incident_id", "updated_at", *REPORT_COLUMNS)
+    publish(run_report_batch(export, output, AS_OF_YEAR).to_message(), output, warehouse)
+    current = current_versions(export, changes(spark, data_dir))
+    return report_differences(warehouse, enrich(current), standard_reports(AS_OF_YEAR))
+
+
 def _run_and_read_back(spark: SparkSession, data_dir: str, per: Sequence[str]) -> DataFrame:
     output = scratch_folder(spark, "reports")
     manifest = run_report_batch(incidents(spark, data_dir), output, AS_OF_YEAR, per)

@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import hot_keys, join_on_labels
-from blotter.storage import child, is_committed, list_names, literal_pattern, materialize
+from blotter.storage import child, folder_bytes, is_committed, list_names, literal_pattern, materialize
 
 MAX_PATCHES = 16
 
 
 class _Folder(NamedTuple):
-    version: int
-    kind: str
+    """Holds what the versions ``first`` through ``last`` did. One that starts at 0 is a whole table."""
+
+    first: int
+    last: int
 
 
 class KeyedTable:
@@ -25,7 +27,7 @@ class KeyedTable:
 
     Of each key, the rows in the newest folder count. A version exists once its folder has the
     ``_SUCCESS`` marker, so a stopped write is never seen, and writing the same version again is safe.
-    After ``max_patches`` patches a new snapshot is written, which keeps reads cheap.
+    After ``max_patches`` patches the newest folders are merged into one, which keeps reads cheap.
     """
 
     def __init__(
@@ -41,7 +43,7 @@ class KeyedTable:
     def latest_version(self) -> int | None:
         """The number of the newest version, or None if nothing was written yet."""
         folders = self._folders_of(None)
-        return folders[0].version if folders else None
+        return folders[0].last if folders else None
 
     def columns(self) -> list[str]:
         """The names of the table's columns."""
@@ -56,7 +58,7 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
-        return self._resolve(version, lambda rows: rows)
+        return _standing(self._newest_rows(self._stored_folders(version)))
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of just the given keys, which should be a stored copy since they are read several times.
@@ -71,7 +73,7 @@ class KeyedTable:
         def narrow(rows: DataFrame) -> DataFrame:
             return join_on_labels(rows.where(in_range), wanted, self.key, "left_semi", hot)
 
-        return self._resolve(version, narrow)
+        return _standing(self._newest_rows(self._stored_folders(version), narrow))
 
     def unseen(self, rows: DataFrame, version: int) -> DataFrame:
         """The distinct ``rows`` whose key is in no version before ``version``.
@@ -85,16 +87,16 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame, version: int) -> DataFrame:
         """Make ``rows`` the whole table as of ``version``, and return them as stored."""
-        return self._write(rows, _Folder(version, "snapshot"), F.lit(False))
+        return self._write(rows, _Folder(0, version), F.lit(False))
 
     def patch(self, rows: DataFrame, version: int, removed: Column | None = None) -> DataFrame:
         """Replace all rows of the keys in ``rows`` as of ``version``, and return the patch as stored.
 
         A row that ``removed`` holds for is not kept itself; it only makes its key's older rows go.
         """
-        if len(self._folders_of(version - 1)) > self.max_patches:
-            self.overwrite(self.read(version - 1), version - 1)
-        return self._write(rows, _Folder(version, "patch"), F.lit(False) if removed is None else removed)
+        if len(earlier := self._folders_of(version - 1)) > self.max_patches:
+            self._merge_newest(earlier)
+        return self._write(rows, _Folder(version, version), F.lit(False) if removed is None else removed)
 
     def accumulate(self, rows: DataFrame, version: int, aggregates: Sequence[Column]) -> DataFrame:
         """Patch the keys in ``rows`` with ``aggregates`` over those rows and the stored ones.
@@ -109,22 +111,33 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a replay of the newest version needs, for a retention job."""
-        needed = self._folders_of((self.latest_version() or 0) - 1)
-        return [self._path(folder) for folder in self._all_folders() if needed and folder < needed[-1]]
-
-    def _resolve(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Of the stored rows that ``narrow`` keeps, those that no later patch replaced or removed."""
-        folders = self._stored_folders(version)
+        latest = self.latest_version() or 0
+        needed = {*self._folders_of(latest), *self._folders_of(latest - 1)}
+        return [self._path(folder) for folder in self._all_folders() if folder.last < latest and folder not in needed]
+
+    def _merge_newest(self, folders: Sequence[_Folder]) -> None:
+        """Merge back to the oldest folder that all newer ones outweigh, so a large one is seldom rewritten."""
+        sizes = [folder_bytes(self.spark, self._path(folder)) for folder in folders]
+        oldest = max((place for place in range(1, len(sizes)) if sizes[place] <= sum(sizes[:place])), default=1)
+        merged = _Folder(folders[oldest].first, folders[0].last)
+        rows = self._newest_rows(folders[: oldest + 1])
+        # A removal must be kept for as long as an older folder may hold its key.
+        self._write(rows if merged.first else rows.where(~F.col("_removed")), merged, F.col("_removed"))
+
+    def _newest_rows(
+        self, folders: Sequence[_Folder], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Of the folders' rows that ``narrow`` keeps, those that no later patch replaced."""
         rows = narrow(self._scan(folders))
-        if len(folders) > 1:
-            # Only the patches' keys are aggregated; the large, oldest folder is merely filtered by them.
-            patched = narrow(self._scan(folders[:-1])).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            compared = join_on_labels(rows, patched, self.key, "left", self.hot_keys(version))
-            rows = compared.where(F.col("_version") == F.coalesce("_newest", "_version"))
-        return rows.where(~F.col("_removed")).drop("_version", "_removed", "_newest")
+        if len(folders) == 1:
+            return rows
+        # Only the patches' keys are aggregated; the large, oldest folder is merely filtered by them.
+        patched = narrow(self._scan(folders[:-1])).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        compared = join_on_labels(rows, patched, self.key, "left", self.hot_keys(folders[0].last))
+        return compared.where(F.col("_version") == F.coalesce("_newest", "_version")).drop("_newest")
 
     def _write(self, rows: DataFrame, folder: _Folder, removed: Column) -> DataFrame:
-        marked = rows.withColumns({"_version": F.lit(folder.version).cast("long"), "_removed": removed})
+        marked = rows.withColumns({"_version": F.lit(folder.last).cast("long"), "_removed": removed})
         marked.write.mode("overwrite").parquet(self._path(folder))
         self._schema = marked.schema
         return self._scan([folder]).drop("_version", "_removed")
@@ -134,11 +147,13 @@ class KeyedTable:
         return reader.parquet(*(literal_pattern(self._path(folder)) for folder in folders))
 
     def _path(self, folder: _Folder) -> str:
-        return child(self.location, f"{folder.version:09d}-{folder.kind}")
+        return child(self.location, f"{folder.first:09d}-{folder.last:09d}")
 
     def _all_folders(self) -> list[_Folder]:
-        names = (re.fullmatch(r"(\d+)-(patch|snapshot)", name) for name in list_names(self.spark, self.location))
-        return sorted(_Folder(int(name[1]), name[2]) for name in names if name)
+        """Newest first, and a merged folder before those that it stands for."""
+        names = (re.fullmatch(r"(\d+)-(\d+)", name) for name in list_names(self.spark, self.location))
+        folders = (_Folder(int(name[1]), int(name[2])) for name in names if name)
+        return sorted(folders, key=lambda folder: (-folder.last, folder.first))
 
     def _stored_folders(self, version: int | None) -> list[_Folder]:
         folders = self._folders_of(version)
@@ -149,9 +164,12 @@ class KeyedTable:
     def _folders_of(self, version: int | None) -> list[_Folder]:
         """The committed folders that make up a version, newest first, back to the last snapshot."""
         folders = []
-        for folder in reversed(self._all_folders()):
-            if (version is None or folder.version <= version) and is_committed(self.spark, self._path(folder)):
+        for folder in self._all_folders():
+            if (version is None or folder.last <= version) and is_committed(self.spark, self._path(folder)):
                 folders.append(folder)
-                if folder.kind == "snapshot":
-                    break
+                version = folder.first - 1
         return folders
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_removed")).drop("_version", "_removed")

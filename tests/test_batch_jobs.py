@@ -179,6 +179,9 @@ def test_report_and_publish_from_the_command_line(spark, awkward_dir, tmp_path,
     assert cli.main(["publish", f"--output={tmp_path}", f"--database={warehouse.database}"]) == 0
     assert_matches_sql(stack_reports(warehouse.tables(REPORT_COLUMNS)), awkward_dir, statement("plans", "report_batch"))
 
+    verify = ["verify", f"--incidents={export}", f"--database={warehouse.database}"]
+    assert [cli.main([*verify, f"--as-of-year={year}"]) for year in (2020, 2018)] == [0, 1]
+
 
 def test_a_query_from_the_command_line(spark, awkward_dir, tmp_path):
     assert cli.main(["query", "count_by", f"--data-dir={awkward_dir}", f"--output={tmp_path}"]) == 0

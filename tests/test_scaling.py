@@ -134,7 +134,6 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, how):
 def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, name):
     unsalted = rows_of(QUERIES[name](spark, awkward_dir))
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 1)
     assert_same_rows(QUERIES[name](spark, awkward_dir), unsalted)
 
 

@@ -131,6 +131,16 @@ def test_a_keyed_table_replaces_and_removes_by_key_across_snapshots(spark, tmp_p
     assert superseded == {path.name for path in tmp_path.iterdir()} - needed != set()
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_patches=2)
+    original_files = set(table.overwrite(spark.range(50_000), 0).inputFiles())
+    for version in range(1, 6):
+        table.patch(local_rows(spark, [(version,)], "id bigint"), version, removed=F.lit(True))
+    files = set(table.read().inputFiles())
+    assert original_files < files and len({Path(file).parent for file in files}) == 3
+    assert_same_rows(table.lookup(spark.range(8)), [(0,), (6,), (7,)])
+
+
 def test_a_keyed_table_ignores_a_stopped_write_and_can_repeat_it(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
