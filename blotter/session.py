@@ -29,7 +29,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike Spark's default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # CSV blocks pass to Python in batches; at the default of 64 MB, eight tasks exhaust a JVM of 1 GB.
+    # Uploads in a table pass to Python in batches; at the default of 64 MB, eight tasks exhaust a JVM of 1 GB.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,6 +8,7 @@ name in the archive ``NAME.csv.zip``.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -34,11 +35,15 @@ Step = Callable[[dict], Iterable[dict]]
 # A dataset is parsed in blocks of this size; those of an upload above the second size go to many tasks.
 BLOCK_BYTES = 4 << 20
 LARGE_UPLOAD_BYTES = 8 << 20
+TASK_BYTES = 128 << 20
 
+_BLOCK_KEY = ("dataset", "block_number")
 _LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _INSPECTION = "dataset string, outcome string, size_bytes bigint, sha256 string"
-_TEXT_BLOCK = "dataset string, source string, block_number bigint, header binary, text binary"
-_BLOCK = "dataset string, source string, header array<string>, ragged_count bigint, columns array<array<string>>"
+_BLOCK = (
+    "dataset string, source string, block_number bigint, "
+    "header array<string>, ragged_count bigint, columns array<array<string>>"
+)
 _RANGE = (
     "dataset string, source string, path string, folder string, block_number bigint, "
     "open_from_outside boolean, open_from_inside boolean"
@@ -147,28 +152,34 @@ def csv_blocks(
     or for every column if that is None. ``ragged_count`` of its records had too few or too many fields.
 
     Small uploads stay in the task that read them. A large plain file in a folder is read by byte
-    ranges. Any other large upload can only be read from its start, so one task inflates and cuts it,
-    and a shuffle spreads the parsing.
+    ranges. Any other large upload can only be read from its start, so one task streams it, and a
+    shuffle spreads the wanted columns for all further work.
     """
-    cut = partial(upload_bytes.cut_into_blocks, block_bytes=block_bytes)
-    parse = partial(parse_block, headers=headers)
+    cut = _parsing(partial(upload_bytes.cut_into_blocks, block_bytes=block_bytes), headers)
     large = F.col("stored_bytes") > large_upload_bytes
     seekable = F.col("source") == "plain" if "folder" in datasets.columns else F.lit(False)
-    spread = _spread(_in_tasks(datasets.where(large & ~seekable), cut, _TEXT_BLOCK))
-    blocks = _in_tasks(datasets.where(~large), _chain(cut, parse), _BLOCK).union(_in_tasks(spread, parse, _BLOCK))
-    if "folder" in datasets.columns:
-        read = partial(upload_bytes.read_range_as_block, block_bytes=block_bytes)
-        ranges = _located_ranges(datasets.where(large & seekable), block_bytes)
-        blocks = blocks.union(_in_tasks(_spread(ranges), _chain(read, parse), _BLOCK))
+    spread = _in_tasks(datasets.where(large & ~seekable), cut, _BLOCK).hint("rebalance", *_BLOCK_KEY)
+    blocks = _in_tasks(datasets.where(~large), cut, _BLOCK).union(spread)
+    files = datasets.where(large & seekable)
+    if "folder" in datasets.columns and (tasks := _tasks_for(files)):
+        read = _parsing(partial(upload_bytes.read_range_as_block, block_bytes=block_bytes), headers)
+        blocks = blocks.union(_in_tasks(_located_ranges(files, block_bytes, tasks), read, _BLOCK))
     return blocks
 
 
-def _chain(first: Step, second: Step) -> Step:
-    """Both steps in one, so that what lies between them never leaves the Python worker."""
-    return lambda upload: (result for between in first(upload) for result in second(between))
+def _tasks_for(files: DataFrame) -> int:
+    """How many tasks should read these files: whole waves that fill the cluster, and none for no file."""
+    spark, size = files.sparkSession, files.agg(F.sum("stored_bytes")).first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(min(size / TASK_BYTES, shuffle_partitions(spark)) / cores)
+
+
+def _parsing(cut: Step, headers: Sequence[str] | None) -> Step:
+    """A step that parses the blocks that ``cut`` gives, which costs less than passing their text to Spark."""
+    return lambda upload: (block | part for block in cut(upload) for part in parse_block(block, headers))
 
 
-def _located_ranges(files: DataFrame, block_bytes: int) -> DataFrame:
+def _located_ranges(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
     """The byte ranges of plain files and whether each begins in quotes, without any task reading a whole file.
 
     A line break only ends a record outside quotes, which depends on all the bytes before it. So a first
@@ -178,18 +189,14 @@ def _located_ranges(files: DataFrame, block_bytes: int) -> DataFrame:
     last_range = F.floor(F.col("stored_bytes") / block_bytes)
     ranges = files.withColumn("block_number", F.explode(F.sequence(F.lit(0), last_range)))
     probe = partial(upload_bytes.probe_range, block_bytes=block_bytes)
-    probed = _in_tasks(_spread(ranges), probe, _RANGE)
+    probed = _in_tasks(ranges.repartition(tasks, *_BLOCK_KEY), probe, _RANGE)
 
     from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
     before = Window.partitionBy("dataset").orderBy("block_number").rowsBetween(Window.unboundedPreceding, -1)
     settled = F.when(from_outside == from_inside, from_outside.cast("long") + F.col("flips"))
     state = F.coalesce(F.last(settled, ignorenulls=True).over(before), F.lit(0)) + F.col("flips")
     located = probed.withColumn("flips", F.count_if(from_outside & ~from_inside).over(before))
-    return located.withColumn("begins_in_quotes", state % 2 == 1)
-
-
-def _spread(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition(shuffle_partitions(blocks.sparkSession), "dataset", "block_number")
+    return located.withColumn("begins_in_quotes", state % 2 == 1).repartition(tasks, *_BLOCK_KEY)
 
 
 def _in_tasks(rows: DataFrame, step: Step, schema: str) -> DataFrame:

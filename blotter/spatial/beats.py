@@ -11,7 +11,6 @@ from blotter.operators.counting import COUNT, count_by
 from blotter.operators.grid import CELL, spread_over_cells, with_cell
 from blotter.operators.joins import broadcast_if_small
 from blotter.reports.enrich import dated
-from blotter.session import shuffle_partitions
 from blotter.storage import materialize
 
 # The lookup grid has this many cells across the widest beat, which bounds the cells of every beat.
@@ -31,7 +30,7 @@ def assign_beats(incidents: DataFrame, beats: DataFrame) -> DataFrame:
     cell_feet = widest // CELLS_ACROSS_BEAT + 1
     exact_type = "bigint" if widest < 2**30 else "decimal(12,0)"
 
-    spread_out = outlines.repartition(shuffle_partitions(beats.sparkSession), "beat_id")
+    spread_out = outlines.repartition(beats.sparkSession.sparkContext.defaultParallelism, "beat_id")
     grid = materialize(_lookup_grid(spread_out, cell_feet, exact_type), "beat-grid")
     holding = F.filter("candidates", lambda beat: beat["edges"].isNull() | _holds_position(beat["edges"], exact_type))
     located, recorded = F.col("located_beat_id"), F.col("beat_id")

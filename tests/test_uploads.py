@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.quality.queries import landing_file_audit, upload_overlap_audit
+from blotter.session import temporary_settings
 from blotter.sources import upload_bytes, uploads
 from blotter.sources.csv_columns import parse_block
 from blotter.sources.csv_records import REPORT_HEADERS, incident_records
@@ -161,7 +162,9 @@ def test_large_uploads_are_split_without_losing_or_breaking_a_record(spark, tmp_
     blocks = uploads.csv_blocks(uploads.choose_datasets(found), block_bytes=64, large_upload_bytes=100)
     assert_same_rows(incident_records(blocks), [tuple(row.values()) for row in brute_force.upload_records(rows)])
     tasks = blocks.where("dataset IN ('a.csv', 'b.csv')").selectExpr("dataset", "spark_partition_id()").distinct()
-    assert tasks.count() > 2
+    # The least size of a task is scaled down like that of the blocks.
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64b"}):
+        assert tasks.count() > 2
 
 
 @settings(deadline=None, database=None)
