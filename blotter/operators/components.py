@@ -54,6 +54,17 @@ def link_within_groups(rows: DataFrame, node: str, keys: Sequence[str]) -> DataF
     return linked.select(F.col(node).alias("source"), "target")
 
 
+def smallest_linked(nodes: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """For a graph on the numbers below ``nodes`` that a task holds, the smallest one that each is connected to."""
+    root = np.arange(nodes)
+    while (apart := root[source] != root[target]).any():
+        source, target = root[source[apart]], root[target[apart]]
+        np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+    return root
+
+
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     linked = edges.where(F.col("source") != F.col("target"))
@@ -85,11 +96,4 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     if not pairs:
         return
     nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-    source, target = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (apart := root[source] != root[target]).any():
-        source, target = root[source[apart]], root[target[apart]]
-        np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
-        while not np.array_equal(root, further := root[root]):
-            root = further
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[smallest_linked(len(nodes), *ends.reshape(2, -1))]})

@@ -104,16 +104,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return child(root, f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into the scratch folder and return the stored copy.
 
     This cuts the lineage, outlives any executor, and shows the planner the true size, so that it
-    broadcasts the copy only if it really is small.
+    broadcasts the copy only if it really is small. A ``lasting`` copy outlives ``short_lived_copies``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    _short_lived.get([]).append(folder)
+    if not lasting:
+        _short_lived.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(literal_pattern(folder))
 
 
