@@ -19,7 +19,7 @@ ship_with_tasks(__name__)
 MAX_TASK_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, max_task_edges: int | None = None) -> DataFrame:
     """Label the graph ``(source, target)`` of 64-bit ids: one row of ``(node, component)`` per linked node.
 
     ``component`` is the smallest id in the component. The graph is shrunk by randomised contraction
@@ -27,6 +27,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     removes a constant share of the nodes per pass, on long chains too. Each pass is an aggregation and
     two joins, and is written to shared storage.
     """
+    max_task_edges = MAX_TASK_EDGES if max_task_edges is None else max_task_edges
     edges = materialize(_simple_graph(edges), "edges")
     merges = []
     while edges.count() > max_task_edges:

@@ -11,9 +11,11 @@ from blotter.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-# A key with more rows than this is hot, and so many of the hottest are listed.
+# A key with more rows than this is hot.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+
+# Hot keys are listed by this many bits of their hash. That bounds the list without leaving any key out.
+KEY_HASH_BITS = 24
 
 # Hot keys are found in a sample that holds about this many rows of a key at the threshold.
 SAMPLED_ROWS_PER_KEY = 1_000
@@ -38,29 +40,41 @@ def join_on_labels(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> Column | None:
-    """A predicate for the hottest keys, or None if none is hot. It only steers salting, never a result.
+def join_small_or_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_on_labels`` with ``right`` broadcast if it fits, and else with the hot keys of ``left`` salted."""
+    marked = broadcast_if_small(right)
+    return join_on_labels(left, marked, keys, how, hot_keys(left, keys) if marked is right else None)
 
-    Adaptive execution alone goes by compressed sizes, and so overlooks a key whose rows are all copies.
-    """
-    hashes = hot_key_hashes(rows, keys, HOT_KEY_ROWS, counted_in)
-    return F.xxhash64(*keys).isin(hashes) if hashes else None
 
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], counted_in: str | None = None, more_than: int | None = None
+) -> Column | None:
+    """A predicate that holds for every hot key, or None if none is hot. It only steers work, never a result.
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], more_than: int, counted_in: str | None = None) -> list[int]:
-    """The hashes of the hottest keys with ``more_than`` rows, by a sample unless they are ``counted_in`` a column."""
+    Rows are counted in a sample, unless they already are ``counted_in`` a column. Adaptive execution alone goes by
+    compressed sizes, and so overlooks a key whose rows are all copies.
+    """
+    more_than = HOT_KEY_ROWS if more_than is None else more_than
     if counted_in is None:
         one_in = max(1, more_than // SAMPLED_ROWS_PER_KEY)
-        rows, counted_in = rows.sample(1 / one_in, seed=0).withColumn("_rows", F.lit(one_in)), "_rows"
+        rows, counted_in = rows.select(*keys).sample(1 / one_in, seed=0).withColumn("_rows", F.lit(one_in)), "_rows"
     totals = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.sum(counted_in).alias("total"))
-    hottest = totals.where(F.col("total") > more_than).orderBy(F.desc("total")).take(MAX_HOT_KEYS)
-    return [row.key_hash for row in hottest]
+    mask = (1 << KEY_HASH_BITS) - 1
+    (listed,) = totals.where(F.col("total") > more_than).agg(F.collect_set(F.col("key_hash").bitwiseAND(mask))).first()
+    # As text, a long list reaches Spark in one call rather than in one per value.
+    columns, values = ", ".join(f"`{key}`" for key in keys), ", ".join(map(str, listed))
+    return F.expr(f"(xxhash64({columns}) & {mask}) IN ({values})") if listed else None
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast if they fit; if not, the join shuffles as usual.
 
     Adaptive execution also finds small sides, but only after the large side has been shuffled.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if rows.agg(is_broadcast_size(["*"], max_bytes)).first()[0] else rows
+
+
+def is_broadcast_size(columns: Sequence[str], max_bytes: int | None = None) -> Column:
+    """An aggregate that tells whether the columns are small enough for every executor to hold a copy."""
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+    return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)

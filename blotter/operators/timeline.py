@@ -9,21 +9,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import SECONDS_PER_HOUR, period_number
-from blotter.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_key_hashes
+from blotter.operators.joins import HOT_KEY_ROWS, hot_keys
 
 # A key with more rows than this is split over many tasks.
 BUSY_KEY_ROWS = HOT_KEY_ROWS
 
 
 def busy_keys(rows: DataFrame, key: Sequence[str], busy_rows: int = BUSY_KEY_ROWS) -> Column | None:
-    """A predicate for the keys with more than about ``busy_rows`` rows, or None if there is none.
-
-    It holds for all keys if the busy ones are too many to list. It only steers the work, never a result.
-    """
-    listed = hot_key_hashes(rows, key, busy_rows)
-    if not listed:
-        return None
-    return F.xxhash64(*key).isin(listed) if len(listed) < MAX_HOT_KEYS else F.lit(True)
+    """A predicate for the keys with more than about ``busy_rows`` rows, or None if there is none."""
+    return hot_keys(rows, key, more_than=busy_rows)
 
 
 @dataclass(frozen=True)

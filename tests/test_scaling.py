@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.catalog import QUERIES
 from blotter.inputs import incidents, landing_files
-from blotter.operators import joins
+from blotter.operators import components, joins
 from blotter.plans.report_batch import read_reports, run_report_batch
 from blotter.reports.tally import stack_reports
 from blotter.session import local_rows, temporary_settings
@@ -128,15 +128,32 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, how):
         "report_restatement",
         "duplicate_incident_groups",
         "robbery_series",
+        "near_repeat_burglaries",
+        "curated_incidents",
         "missing_location_imputation",
     ],
 )
 def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, name):
     unsalted = rows_of(QUERIES[name](spark, awkward_dir))
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_same_rows(QUERIES[name](spark, awkward_dir), unsalted)
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    rows = spark.range(40_000).selectExpr("IF(id < 30000, id % 3000, id) AS key")
+    salted = rows.where(joins.hot_keys(rows, ["key"], more_than=5)).distinct()
+    assert salted.where("key < 3000").count() == 3_000 and salted.count() < 3_020
+
+
+@pytest.mark.parametrize("name", ["duplicate_incident_groups", "hotspot_regions", "robbery_series"])
+def test_contracting_the_graph_first_changes_no_result(spark, sample_dir, monkeypatch, name):
+    in_one_task = rows_of(QUERIES[name](spark, sample_dir))
+    monkeypatch.setattr(components, "MAX_TASK_EDGES", 0)
+    assert in_one_task
+    assert_same_rows(QUERIES[name](spark, sample_dir), in_one_task)
+
+
 def test_reports_count_the_rows_of_a_retried_task_once(spark, awkward_dir, tmp_path):
     manifest = run_report_batch(failing_once(incidents(spark, awkward_dir)), str(tmp_path), 2020)
     reports = stack_reports(read_reports(spark, str(tmp_path), manifest))
