@@ -40,6 +40,17 @@ def summarize_months(enriched: DataFrame) -> DataFrame:
     )
 
 
+def summarize_categories(table: DataFrame) -> DataFrame:
+    """Control totals per category, with the table's column names, for checking what a load has left."""
+    return table.groupBy("primary_type").agg(
+        F.count("*").alias("row_count"),
+        F.min("incident_id").alias("min_id"),
+        F.max("incident_id").alias("max_id"),
+        F.coalesce(F.sum(F.length("description")), F.lit(0)).alias("description_chars"),
+        F.lit(",".join(table.columns)).alias("column_names"),
+    )
+
+
 def load_table(warehouse: Warehouse, name: str, location: str) -> int:
     """Create or fully replace a table from the Parquet at ``location``, with the files' own schema."""
     return warehouse.replace(name, read_parquet(warehouse.spark, location))

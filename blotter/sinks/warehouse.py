@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blotter.session import run_concurrently
-from blotter.storage import child, scratch_folder
+from blotter.sources.files import read_committed
+from blotter.storage import child, list_names, remove_own_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +40,7 @@ class Warehouse:
         else:
             spark.sql(f"{create} LOCATION :location", {"location": location})
         self._location = unquote(spark.catalog.getDatabase(database).locationUri)
+        self._own_loads: dict[str, list[str]] = defaultdict(list)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -50,12 +56,27 @@ class Warehouse:
         return {name: self.table(name) for name in names}
 
     def replace(self, name: str, rows: DataFrame) -> int:
-        """Create the table, or replace its rows and schema. Logs and returns its new row count."""
-        # With its path named, a table can also replace files that a forgetful catalog left behind.
-        writer = rows.write.format("parquet").mode("overwrite").option("path", child(self._location, name))
-        writer.saveAsTable(self._full_name(name))
-        row_count = self.table(name).count()
+        """Create the table, or replace its rows and schema, all or nothing. Logs and returns its new row count.
+
+        Every load gets a new folder, and the table's name is pointed at it only once it is complete. So readers
+        keep the last good table during a load, and after one that fails.
+        """
+        folder = child(self._loads_of(name), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}")
+        try:
+            rows.write.parquet(folder)
+            stored = read_committed(self.spark, folder, schema=rows.schema)
+            row_count = stored.count()
+        except Exception:
+            log.error("loading %s.%s failed, so it keeps what it held", self.database, name)
+            remove_own_folder(self.spark, folder)
+            raise
+        self._point(name, folder, stored.schema)
         log.info("%s.%s now holds %d rows", self.database, name, row_count)
+
+        # The load before this one stays, for the readers that are still on it.
+        self._own_loads[name].append(folder)
+        if len(self._own_loads[name]) > 2:
+            remove_own_folder(self.spark, self._own_loads[name].pop(0))
         return row_count
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -63,5 +84,39 @@ class Warehouse:
         counts = run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
         return dict(zip(tables, counts))
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders of the loads before the one that a table shows, for a retention job."""
+        loads, current = self._loads_of(name), self._current_load(name) or ""
+        return [child(loads, load) for load in list_names(self.spark, loads) if load < current]
+
+    def _point(self, name: str, folder: str, schema: StructType) -> None:
+        """The same columns take one change of the catalog. Others take two renames, which are undone on failure."""
+        table, catalog = self._full_name(name), self.spark.catalog
+        if not catalog.tableExists(table):
+            catalog.createTable(table, folder, "parquet", schema)
+        elif self._current_load(name) and self.table(name).schema == schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
+        else:
+            coming, going = (self._full_name(f"{name}_{uuid.uuid4().hex}") for _ in range(2))
+            catalog.createTable(coming, folder, "parquet", schema)
+            try:
+                self.spark.sql(f"ALTER TABLE {table} RENAME TO {going}")
+                self.spark.sql(f"ALTER TABLE {coming} RENAME TO {table}")
+            finally:
+                if not catalog.tableExists(table):
+                    self.spark.sql(f"ALTER TABLE {going} RENAME TO {table}")
+                for leftover in (coming, going):
+                    self.spark.sql(f"DROP TABLE IF EXISTS {leftover}")
+        catalog.refreshTable(table)
+
+    def _current_load(self, name: str) -> str | None:
+        """The name of the load's folder that a table shows; None for a table that something else has made."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._full_name(name)} AS JSON").first()[0]
+        loads, _, load = json.loads(described).get("location", "").rpartition("/")
+        return load if loads.endswith(f"/{name}.loads") else None
+
+    def _loads_of(self, name: str) -> str:
+        return child(self._location, f"{checked_name(name)}.loads")
+
     def _full_name(self, name: str) -> str:
         return f"`{self.database}`.`{checked_name(name)}`"

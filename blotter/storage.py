@@ -104,7 +104,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return child(root, f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, label: str, lasting: bool = False, **write_options: object) -> DataFrame:
     """Compute ``rows`` once into the scratch folder and return the stored copy.
 
     This cuts the lineage, outlives any executor, and shows the planner the true size, so that it
@@ -112,7 +112,7 @@ def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.options(**write_options).parquet(folder)
     if not lasting:
         _short_lived.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(literal_pattern(folder))
@@ -127,8 +127,13 @@ def short_lived_copies(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for folder in made:
-            file_system, path = _resolve(spark, folder)
-            file_system.delete(path, True)
+            remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this very run created under a new, random name."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 @functools.cache
