@@ -12,8 +12,6 @@ from blotter.sources import uploads
 from blotter.sources.csv_records import incident_records
 from blotter.storage import child
 
-UNUSABLE_ARCHIVES_FOLDER = "unusable_archives"
-
 
 def run_archives_to_warehouse(
     spark: SparkSession,
@@ -27,7 +25,7 @@ def run_archives_to_warehouse(
 ) -> Manifest:
     """Report on the uploads at ``input_location``, or one named ``dataset``, and publish to ``database``.
 
-    Archives are unzipped in flight, so the inflated text is never stored. ``output`` gets the list of
+    Each archive is inflated once, and no extracted file is left behind. ``output`` gets the list of
     unusable archives, one folder per report, and the manifest, which is also returned. The tables are
     replaced only if it says SUCCESS. ``classic`` is as for ``run_report_batch``.
 
@@ -40,7 +38,8 @@ def run_archives_to_warehouse(
     if not allow_empty and uploads.name_datasets(found).isEmpty():
         raise FileNotFoundError(f"there is no zipped or plain CSV file at {input_location}")
     datasets = uploads.choose_datasets(found) if dataset is None else uploads.require_dataset(found, dataset)
-    usable = uploads.without_unusable_archives(datasets, child(output, UNUSABLE_ARCHIVES_FOLDER))
-    manifest = run_report_batch(incident_records(uploads.csv_blocks(usable)), output, as_of_year, classic=classic)
+    scan = uploads.scan_datasets(datasets)
+    scan.list_unusable_archives(child(output, uploads.UNUSABLE_ARCHIVES_FOLDER))
+    manifest = run_report_batch(incident_records(scan.blocks), output, as_of_year, classic=classic)
     publish(manifest.to_message(), output, warehouse)
     return manifest

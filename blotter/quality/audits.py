@@ -14,17 +14,16 @@ from blotter.operators.joins import join_on_labels
 from blotter.reports.enrich import dated, enrich
 from blotter.session import local_rows
 from blotter.sources.csv_records import REPORT_HEADERS
-from blotter.sources.uploads import csv_blocks, inspect_datasets
+from blotter.sources.uploads import scan_datasets
 from blotter.storage import materialize
 
 
 def audit_uploads(datasets: DataFrame) -> DataFrame:
     """Each usable dataset's missing headers, ragged and undated records, and the dataset it is a copy of."""
-    dates = F.col("columns")[0]
+    scan, dates = scan_datasets(datasets, ["Date"]), F.col("columns")[0]
     undated = F.filter(dates, lambda text: parse_timestamp(text).isNull())
     counts = (
-        csv_blocks(datasets, ["Date"])
-        .withColumns({"records": F.size(dates), "undated": F.size(undated)})
+        scan.blocks.withColumns({"records": F.size(dates), "undated": F.size(undated)})
         .groupBy("dataset", "header")
         .agg(
             F.sum("records").alias("record_count"),
@@ -32,7 +31,7 @@ def audit_uploads(datasets: DataFrame) -> DataFrame:
             F.sum("undated").alias("undated_count"),
         )
     )
-    digests = materialize(inspect_datasets(datasets).select("dataset", "sha256"), "digests")
+    digests = materialize(scan.inspected.select("dataset", "sha256"), "digests")
     originals = digests.groupBy("sha256").agg(F.min("dataset").alias("original"))
     return counts.join(join_on_labels(digests, originals, ["sha256"]), "dataset").select(
         "dataset",

@@ -9,7 +9,7 @@ from blotter.quality import audits, curation, duplicates, labels, validation
 from blotter.sinks.warehouse import Warehouse
 from blotter.sources.csv_records import incident_records
 from blotter.sources.tables import read_table
-from blotter.sources.uploads import choose_datasets, csv_blocks
+from blotter.sources.uploads import choose_datasets, scan_datasets
 from blotter.storage import scratch_folder
 
 
@@ -20,7 +20,8 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each upload's records the reports count more than once, and where else they are."""
-    return audits.upload_overlaps(incident_records(csv_blocks(choose_datasets(landing_files(spark, data_dir)))))
+    scan = scan_datasets(choose_datasets(landing_files(spark, data_dir)))
+    return audits.upload_overlaps(incident_records(scan.blocks))
 
 
 def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import itertools
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 
 from blotter.session import ship_with_tasks
@@ -19,14 +20,14 @@ from blotter.sources.upload_bytes import ends_in_quotes
 
 ship_with_tasks(__name__)
 
-# Arrow's reader is ten times as fast per record as Python's, but takes longer to set up than a small file to read.
-ARROW_FROM_BYTES = 32 << 10
+# Arrow's reader can miss a quote behind a null character. So that is escaped, after the escape character itself.
+_ESCAPES = (("\x01", "\x01\x03"), ("\x00", "\x01\x02"))
 
 _COLUMNS = pa.list_(pa.list_(pa.string()))
 
 
-def parse_block(block: dict, headers: Sequence[str] | None, arrow_from: int = ARROW_FROM_BYTES) -> Iterator[dict]:
-    """Give a block's columns with the given ``headers``, or all, in one or two parts.
+def parse_block(block: dict, headers: Sequence[str] | None) -> Iterator[dict]:
+    """Give a block's columns with the given ``headers``, or all: first of its regular, then of its ragged records.
 
     A value is null where the file lacks the column or the record is too short.
     """
@@ -35,10 +36,8 @@ def parse_block(block: dict, headers: Sequence[str] | None, arrow_from: int = AR
     if headers is not None:
         places = [names.index(wanted) if wanted in names else None for wanted in headers]
 
-    text = block["text"].decode(errors="replace")
-    if len(text) > arrow_from:
-        columns, text = _read_regular_records(text.encode(), len(names), places)
-        yield {"header": names, "ragged_count": 0, "columns": columns}
+    columns, text = _read_regular_records(block["text"].decode(errors="replace"), len(names), places)
+    yield {"header": names, "ragged_count": 0, "columns": columns}
 
     records = list(_records(text))
     found = dict(zip(range(len(names)), itertools.zip_longest(*records)))
@@ -55,9 +54,15 @@ def _records(text: str) -> Iterator[list[str]]:
     return filter(None, csv.reader(io.StringIO(text, newline="")))
 
 
-def _read_regular_records(text: bytes, width: int, places: Sequence[int | None]) -> tuple[pa.Array, str]:
+def _read_regular_records(text: str, width: int, places: Sequence[int | None]) -> tuple[pa.Array, str]:
     """The columns of the records with ``width`` fields, and the text of all others, which Arrow cannot read."""
-    ragged = []
+    if not (width and places):
+        return pa.array([[[] for _ in places]], _COLUMNS), text
+    escapes = _ESCAPES if "\x00" in text else ()
+    for character, escaped in escapes:
+        text = text.replace(character, escaped)
+    # Behind a blank line, a first value that begins with U+FEFF is not taken for a byte order mark.
+    content, ragged = f"\n{text}".encode(), []
 
     def set_aside(record: arrow_csv.InvalidRow) -> str:
         ragged.append(record.text)
@@ -65,13 +70,15 @@ def _read_regular_records(text: bytes, width: int, places: Sequence[int | None])
 
     wanted = [str(place) for place in places]
     table = arrow_csv.read_csv(
-        pa.py_buffer(text + b'"' if ends_in_quotes(text) else text),
-        arrow_csv.ReadOptions(column_names=[*map(str, range(width))], block_size=len(text) + 2, use_threads=False),
+        pa.py_buffer(content + b'"' if ends_in_quotes(content) else content),
+        arrow_csv.ReadOptions(column_names=[*map(str, range(width))], block_size=len(content) + 2, use_threads=False),
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
         arrow_csv.ConvertOptions(
             include_columns=wanted, include_missing_columns=True, column_types=dict.fromkeys(wanted, pa.string())
         ),
     )
-    values = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    values, rest = pa.concat_arrays([column.combine_chunks() for column in table.columns]), "\n".join(ragged)
+    for character, escaped in reversed(escapes):
+        values, rest = pc.replace_substring(values, escaped, character), rest.replace(escaped, character)
     columns = pa.ListArray.from_arrays([place * len(table) for place in range(len(places) + 1)], values)
-    return pa.ListArray.from_arrays([0, len(places)], columns), "\n".join(ragged)
+    return pa.ListArray.from_arrays([0, len(places)], columns), rest

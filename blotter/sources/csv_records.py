@@ -1,4 +1,4 @@
-"""Records and column types from the blocks that ``sources.uploads.csv_blocks`` gives."""
+"""Records and column types from the blocks that ``sources.uploads.scan_datasets`` gives."""
 
 from __future__ import annotations
 

@@ -20,13 +20,13 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident records of all zipped or plain uploads; unusable archives are listed on the side."""
-    datasets = uploads.choose_datasets(landing_files(spark, data_dir))
-    usable = uploads.without_unusable_archives(datasets, scratch_folder(spark, "unusable-archives"))
-    records = incident_records(uploads.csv_blocks(usable))
+    scan = uploads.scan_datasets(uploads.choose_datasets(landing_files(spark, data_dir)))
+    scan.list_unusable_archives(scratch_folder(spark, "unusable-archives"))
+    records = incident_records(scan.blocks)
     return records.withColumn("arrest", parse_flag("arrest_text")).drop("source", "arrest_text")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type inferred for every column of every plain CSV upload."""
     plain = uploads.name_datasets(landing_files(spark, data_dir)).where(F.col("source") == "plain")
-    return infer_column_types(uploads.csv_blocks(plain, headers=None))
+    return infer_column_types(uploads.scan_datasets(plain, headers=None).blocks)

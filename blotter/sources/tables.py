@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.storage import child, exists, literal_pattern
 
-_INCIDENT_COLUMNS = (
+INCIDENT_COLUMNS = (
     "incident_id bigint, case_number string, date_text string, block string, offense_code string, "
     "primary_type string, description string, location_description string, arrest_text string, "
     "domestic boolean, beat_id bigint, district_id bigint, x int, y int, source_year int, updated_at timestamp"
@@ -14,8 +14,8 @@ _INCIDENT_COLUMNS = (
 
 # The tables that can be followed as streams, with the schema that their files must have.
 STREAM_SCHEMAS = {
-    "incidents": _INCIDENT_COLUMNS,
-    "incident_changes": f"change_id bigint, published_at timestamp, deleted boolean, {_INCIDENT_COLUMNS}",
+    "incidents": INCIDENT_COLUMNS,
+    "incident_changes": f"change_id bigint, published_at timestamp, deleted boolean, {INCIDENT_COLUMNS}",
     "landing_files": "path string, uploaded_at timestamp, content binary",
     "run_messages": "message_id bigint, deployment_id bigint, topic string, published_at timestamp, data string",
 }

@@ -30,8 +30,11 @@ ship_with_tasks(__name__)
 COPY_BYTES = 1 << 20
 OUTPUT_BATCH_BYTES = 4 << 20
 
+# A record longer than this comes from a quote that is never closed, which would swallow the rest of its file.
+MAX_RECORD_BYTES = 16 << 20
+
 # Matches CSV text that does not end inside a quoted field. Only a quote that begins a field opens one.
-_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<![^,\n])(?:"[^"]*+")++(?!")|(?<=[^,\n])")*+')
+_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<![^,\r\n])(?:"[^"]*+")++(?!")|(?<=[^,\r\n])")*+')
 
 # What the standard library raises on a broken or encrypted archive.
 _ARCHIVE_ERRORS = (
@@ -54,6 +57,10 @@ class StorageError(Exception):
     """A file could not be read. That says nothing about its content, so the task fails and Spark retries it."""
 
 
+class EndlessRecordError(Exception):
+    """A record does not end within ``MAX_RECORD_BYTES``. Going on would lose records, so the job stops."""
+
+
 def for_each_row(
     step: Callable[[dict], Iterable[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -81,21 +88,24 @@ def for_each_row(
             yield as_batch(results)
 
 
+def list_entries(entry: dict, recursive: bool) -> Iterator[dict]:
+    """Give what lies under a ``path`` of an upload ``folder``. Subfolders have no ``stored_bytes``."""
+    file_system, root = _locate(entry["folder"], "")
+    for found in file_system.get_file_info(fs.FileSelector(root + entry["path"], recursive=recursive)):
+        if found.type != fs.FileType.NotFound:
+            yield {"path": found.path.removeprefix(root), "stored_bytes": found.size if found.is_file else None}
+
+
 def inspect(upload: dict, copy_to: BinaryIO | None = None) -> Iterator[dict]:
     """Read a dataset to its end, and give its outcome and, if it is usable, its size and digest."""
-    digest, size = hashlib.sha256(), 0
-    try:
-        with _open_csv(upload) as stream:
-            while chunk := stream.read(COPY_BYTES):
-                digest.update(chunk)
-                size += len(chunk)
-                if copy_to is not None:
-                    copy_to.write(chunk)
-    except UnusableArchiveError as problem:
-        yield {"outcome": str(problem)}
-    else:
-        outcome = "plain" if upload["source"] == "plain" else "extracted"
-        yield {"outcome": outcome, "size_bytes": size, "sha256": digest.hexdigest()}
+
+    def copy(stream: BinaryIO) -> Iterable[dict]:
+        while chunk := stream.read(COPY_BYTES):
+            if copy_to is not None:
+                copy_to.write(chunk)
+        return ()
+
+    return _with_outcome(upload, copy)
 
 
 def extract(upload: dict, target: str) -> Iterator[dict]:
@@ -121,21 +131,20 @@ def extract(upload: dict, target: str) -> Iterator[dict]:
 
 
 def cut_into_blocks(upload: dict, block_bytes: int) -> Iterator[dict]:
-    """Give a usable dataset as one or more blocks of whole records, each with the header record."""
-    try:
-        with _open_csv(upload) as stream:
-            header = _read_header(stream)
-            text = _read_records(stream, block_bytes)
-            # A checksum comes at the member's end, and no block may leave before it has been checked.
-            unchecked = upload["source"] == "archive" and not upload.get("checked")
-            if unchecked and stream.peek(1) and "sha256" not in next(inspect(upload)):
-                return
-            number = 0
-            while text or number == 0:
-                yield {"block_number": number, "header": header, "text": text}
-                number, text = number + 1, _read_records(stream, block_bytes)
-    except UnusableArchiveError:
-        return
+    """Give a dataset as blocks of whole records, each with the header record, and last what ``inspect`` gives.
+
+    An archive's checksum comes at its end, so the blocks only count if that last row has a digest.
+    """
+
+    def cut(stream: BinaryIO) -> Iterator[dict]:
+        header, number = _read_header(stream), 0
+        while (text := stream.read(block_bytes) + _read_line(stream)) or number == 0:
+            rest = _rest_of_record(stream) if (is_open := ends_in_quotes(text)) else b""
+            stays_open = is_open and ends_in_quotes(b'"' + rest)
+            yield {"block_number": number, "header": header, "text": text + rest, "unclosed_quote": stays_open}
+            number += 1
+
+    return _with_outcome(upload, cut)
 
 
 def probe_range(upload: dict, block_bytes: int) -> Iterator[dict]:
@@ -161,8 +170,29 @@ def ends_in_quotes(text: bytes) -> bool:
     return _QUOTES_CLOSED.fullmatch(text) is None
 
 
+def _with_outcome(upload: dict, read: Callable[[BinaryIO], Iterable[dict]]) -> Iterator[dict]:
+    try:
+        with _open_csv(upload) as stream:
+            measured = _Measured(stream)
+            yield from read(io.BufferedReader(measured))
+    except UnusableArchiveError as problem:
+        yield {"outcome": str(problem)}
+    else:
+        outcome = "plain" if upload["source"] == "plain" else "extracted"
+        yield {"outcome": outcome, "size_bytes": measured.size, "sha256": measured.digest.hexdigest()}
+
+
 @contextmanager
 def _open_csv(upload: dict) -> Iterator[BinaryIO]:
+    try:
+        with _open_bytes(upload) as stream:
+            yield stream
+    except EndlessRecordError:
+        raise EndlessRecordError(f"{upload['dataset']} has a record without an end; is a quote not closed?") from None
+
+
+@contextmanager
+def _open_bytes(upload: dict) -> Iterator[BinaryIO]:
     if "content" in upload:
         stored = io.BytesIO(upload["content"])
     else:
@@ -192,16 +222,34 @@ class _StoredFile(io.BufferedReader):
             raise StorageError(str(error)) from error
 
 
+class _Measured(io.RawIOBase):
+    """Notes the size and digest of all that is read through it."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.stream, self.size, self.digest = stream, 0, hashlib.sha256()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = self.stream.readinto(buffer)
+        self.size += count
+        self.digest.update(buffer[:count])
+        return count
+
+
 def _read_header(stream: BinaryIO) -> bytes:
-    line = stream.readline().removeprefix(codecs.BOM_UTF8)
+    line = _read_line(stream).removeprefix(codecs.BOM_UTF8)
     while line in (b"\n", b"\r\n"):
-        line = stream.readline()
+        line = _read_line(stream)
     return line + _rest_of_record(stream) if ends_in_quotes(line) else line
 
 
-def _read_records(stream: BinaryIO, at_least: int) -> bytes:
-    text = stream.read(at_least) + stream.readline()
-    return text + _rest_of_record(stream) if ends_in_quotes(text) else text
+def _read_line(stream: BinaryIO, bytes_before: int = 0) -> bytes:
+    line = stream.readline(MAX_RECORD_BYTES + 1)
+    if bytes_before + len(line) > MAX_RECORD_BYTES:
+        raise EndlessRecordError
+    return line
 
 
 def _read_range(stream: BinaryIO, number: int, size: int) -> tuple[bytes, bytes]:
@@ -210,19 +258,19 @@ def _read_range(stream: BinaryIO, number: int, size: int) -> tuple[bytes, bytes]
     end = stream.tell() + (number + 1) * size
     if number:
         stream.seek(min(end - size - 1, stream.seek(0, io.SEEK_END)))
-        stream.readline()
+        _read_line(stream)
     remaining = end - stream.tell()
-    return header, stream.read(remaining - 1) + stream.readline() if remaining > 0 else b""
+    return header, stream.read(remaining - 1) + _read_line(stream) if remaining > 0 else b""
 
 
 def _rest_of_record(stream: BinaryIO) -> bytes:
     """Read on from the start of a line inside a quoted field to the end of that record."""
-    lines = []
-    while line := stream.readline():
-        lines.append(line)
+    rest = bytearray()
+    while line := _read_line(stream, len(rest)):
+        rest += line
         if not ends_in_quotes(b'"' + line):
             break
-    return b"".join(lines)
+    return bytes(rest)
 
 
 def _storable_name(dataset: str) -> str:

@@ -9,23 +9,25 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.operators.joins import broadcast_if_small
-from blotter.session import shuffle_partitions
+from blotter.session import local_rows
 from blotter.sinks.files import write_parquet
 from blotter.sources import upload_bytes
 from blotter.sources.csv_columns import parse_block
 from blotter.sources.csv_records import INCIDENT_HEADERS
 from blotter.sources.tables import read_parquet
-from blotter.storage import literal_pattern, materialize, qualified
+from blotter.storage import exists, literal_pattern, materialize, qualified
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +37,34 @@ Step = Callable[[dict], Iterable[dict]]
 # A dataset is parsed in blocks of this size; those of an upload above the second size go to many tasks.
 BLOCK_BYTES = 4 << 20
 LARGE_UPLOAD_BYTES = 8 << 20
+
+# A task reads about this many stored bytes, where opening a file counts like reading the second number.
 TASK_BYTES = 128 << 20
+OPEN_COST_BYTES = 256 << 10
+
+UNUSABLE_ARCHIVES_FOLDER = "unusable_archives"
+
+# Parquet is made for small rows; these settings keep it from buffering hundreds of blocks at a time.
+_FEW_LARGE_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+}
 
 _BLOCK_KEY = ("dataset", "block_number")
 _LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _INSPECTION = "dataset string, outcome string, size_bytes bigint, sha256 string"
+_CUT = (
+    f"{_INSPECTION}, source string, stored_bytes bigint, block_number bigint, "
+    "header binary, packed binary, text_bytes bigint, unclosed_quote boolean"
+)
+_ENTRY = "path string, stored_bytes bigint, folder string"
 _BLOCK = (
     "dataset string, source string, block_number bigint, "
     "header array<string>, ragged_count bigint, columns array<array<string>>"
 )
 _RANGE = (
-    "dataset string, source string, path string, folder string, block_number bigint, "
+    f"dataset string, source string, {_ENTRY}, block_number bigint, "
     "open_from_outside boolean, open_from_inside boolean"
 )
 
@@ -62,13 +81,29 @@ def uploads_from_objects(objects: DataFrame) -> DataFrame:
     return objects.select("path", F.octet_length("content").cast("long").alias("stored_bytes"), "content")
 
 
-def uploads_in_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
-    """Uploads from the files under a folder. They are only listed here, so they can have any size.
+def uploads_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads from all files under a folder. They are only listed here, so they can have any size.
+
+    Spark's own listing leaves out empty files and names that start with ``_`` or ``.``, so tasks do the listing:
+    one that of the folder itself, and many those of its subfolders.
+    """
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"there is no upload folder at {folder}")
+    root, is_file = local_rows(spark, [("", None, qualified(spark, folder))], _ENTRY), F.col("stored_bytes").isNotNull()
+    top = materialize(_in_tasks(root, partial(upload_bytes.list_entries, recursive=False), _ENTRY), "upload-folder")
+    subfolders = top.where(~is_file).repartition(spark.sparkContext.defaultParallelism, "path")
+    below = _in_tasks(subfolders, partial(upload_bytes.list_entries, recursive=True), _ENTRY)
+    files = materialize(top.union(below).where(is_file & F.col("path").rlike(r"\.csv(\.zip)?\z")), "upload-files")
+    return files.repartition(max(1, _tasks_for(files)), "path")
+
+
+def uploads_arriving_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that arrive under a folder, as a stream of uploads.
 
-    Spark's listing leaves out files of no bytes, and names that start with ``_`` or ``.``.
+    This rests on Spark's listing, which leaves out files of no bytes, and names that start with ``_`` or ``.``.
     """
     uri = qualified(spark, folder)
-    reader = (spark.readStream if as_stream else spark.read).format("binaryFile").schema(_LISTED_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_LISTED_FILE)
     files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.zip}").load(literal_pattern(folder))
     # The listing spells a URI without escapes, and without the slashes of an empty authority.
     listed_folder = unquote(uri).replace(":///", ":/", 1).rstrip("/")
@@ -118,18 +153,6 @@ def unusable_archives(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("sha256").isNull()).select("dataset", F.col("outcome").alias("reason"))
 
 
-def list_unusable_archives(datasets: DataFrame, folder: str) -> DataFrame:
-    """Check every archive, and replace ``folder`` with the list of the unusable ones."""
-    log.info("listing unusable archives in %s", folder)
-    return write_parquet(unusable_archives(inspect_datasets(datasets.where(F.col("source") == "archive"))), folder)
-
-
-def without_unusable_archives(datasets: DataFrame, folder: str) -> DataFrame:
-    """List the unusable archives in ``folder``, and mark the other datasets so that they are not checked again."""
-    unusable = list_unusable_archives(datasets, folder)
-    return datasets.join(unusable, "dataset", "left_anti").withColumn("checked", F.lit(True))
-
-
 def extract_archives(datasets: DataFrame, target: str) -> DataFrame:
     """Store each archive's CSV in ``target`` under its dataset name, and report as ``inspect_datasets``.
 
@@ -140,43 +163,83 @@ def extract_archives(datasets: DataFrame, target: str) -> DataFrame:
     return materialize(_in_tasks(datasets, step, _INSPECTION), "extraction")
 
 
-def csv_blocks(
+@dataclass(frozen=True)
+class Scan:
+    """The ``blocks`` of the usable datasets, what ``inspect_datasets`` says of all, and the ``unusable`` archives.
+
+    A block has its file's ``header`` names, and in ``columns`` one array of values for each header asked for.
+    ``ragged_count`` of its records had too few or too many fields.
+    """
+
+    blocks: DataFrame
+    inspected: DataFrame
+    unusable: DataFrame
+
+    def list_unusable_archives(self, folder: str) -> DataFrame:
+        """Replace ``folder`` with the list of the unusable archives."""
+        log.info("listing unusable archives in %s", folder)
+        return write_parquet(self.unusable, folder)
+
+
+def scan_datasets(
     datasets: DataFrame,
     headers: Sequence[str] | None = (*INCIDENT_HEADERS,),
     block_bytes: int = BLOCK_BYTES,
     large_upload_bytes: int = LARGE_UPLOAD_BYTES,
-) -> DataFrame:
-    """Read every usable dataset as one or more rows, each a block of whole records.
+) -> Scan:
+    """Read datasets as blocks of whole records, with the columns of ``headers``, or all if that is None.
 
-    A block has its file's ``header`` names, and in ``columns`` one array of values for each of ``headers``,
-    or for every column if that is None. ``ragged_count`` of its records had too few or too many fields.
+    An upload is opened and inflated once. Its task only cuts it into blocks, which go to the scratch folder
+    compressed, followed by its outcome; the blocks of a large upload are then parsed by many tasks. A large plain
+    file in a folder is not copied, but read by byte ranges. Neither size changes any result.
 
-    Small uploads stay in the task that read them. A large plain file in a folder is read by byte
-    ranges. Any other large upload can only be read from its start, so one task streams it, and a
-    shuffle spreads the wanted columns for all further work.
+    A quote that is never closed makes one field of the rest of its file. That is logged, and if the field outgrows
+    ``MAX_RECORD_BYTES``, the job fails with the dataset's name.
     """
-    cut = _parsing(partial(upload_bytes.cut_into_blocks, block_bytes=block_bytes), headers)
     large = F.col("stored_bytes") > large_upload_bytes
-    seekable = F.col("source") == "plain" if "folder" in datasets.columns else F.lit(False)
-    spread = _in_tasks(datasets.where(large & ~seekable), cut, _BLOCK).hint("rebalance", *_BLOCK_KEY)
-    blocks = _in_tasks(datasets.where(~large), cut, _BLOCK).union(spread)
-    files = datasets.where(large & seekable)
+    by_ranges = large & (F.col("source") == "plain") if "folder" in datasets.columns else F.lit(False)
+    into_blocks = partial(upload_bytes.cut_into_blocks, block_bytes=block_bytes)
+
+    def cut(upload: dict) -> Iterator[dict]:
+        for row in into_blocks(upload):
+            text = row.get("text", b"")
+            yield row | {"packed": pa.compress(text, "zstd", asbytes=True), "text_bytes": len(text)}
+
+    def unpack(block: dict) -> list[dict]:
+        return [block | {"text": pa.decompress(block["packed"], block["text_bytes"], "zstd", asbytes=True)}]
+
+    stored = materialize(_in_tasks(datasets.where(~by_ranges), cut, _CUT), "upload-blocks", **_FEW_LARGE_ROWS)
+    _warn_of_unclosed_quotes(stored.where("unclosed_quote"))
+    inspected = stored.where(F.col("outcome").isNotNull()).select(*StructType.fromDDL(_INSPECTION).names)
+    unusable = unusable_archives(inspected)
+    texts = stored.where(F.col("outcome").isNull()).join(broadcast_if_small(unusable), "dataset", "left_anti")
+    spread = texts.where(~large).union(texts.where(large).hint("rebalance", *_BLOCK_KEY))
+    blocks = _in_tasks(spread, _parsing(unpack, headers), _BLOCK)
+
+    files = datasets.where(by_ranges)
     if "folder" in datasets.columns and (tasks := _tasks_for(files)):
         read = _parsing(partial(upload_bytes.read_range_as_block, block_bytes=block_bytes), headers)
         blocks = blocks.union(_in_tasks(_located_ranges(files, block_bytes, tasks), read, _BLOCK))
-    return blocks
+        inspected = inspected.union(inspect_datasets(files))
+    return Scan(blocks, inspected, unusable)
 
 
 def _tasks_for(files: DataFrame) -> int:
     """How many tasks should read these files: whole waves that fill the cluster, and none for no file."""
-    spark, size = files.sparkSession, files.agg(F.sum("stored_bytes")).first()[0] or 0
-    cores = spark.sparkContext.defaultParallelism
-    return cores * math.ceil(min(size / TASK_BYTES, shuffle_partitions(spark)) / cores)
+    size = files.agg(F.sum(F.col("stored_bytes") + OPEN_COST_BYTES)).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(size / TASK_BYTES / cores)
+
+
+def _parsing(read: Step, headers: Sequence[str] | None) -> Step:
+    """A step that parses the blocks that ``read`` gives, which costs less than passing their text to Spark."""
+    return lambda row: (block | part for block in read(row) for part in parse_block(block, headers))
 
 
-def _parsing(cut: Step, headers: Sequence[str] | None) -> Step:
-    """A step that parses the blocks that ``cut`` gives, which costs less than passing their text to Spark."""
-    return lambda upload: (block | part for block in cut(upload) for part in parse_block(block, headers))
+def _warn_of_unclosed_quotes(datasets: DataFrame) -> None:
+    count, example = datasets.agg(F.count("*"), F.min("dataset")).first()
+    if count:
+        log.warning("%d datasets, such as %s, end in a quote that is not closed; it may hide records", count, example)
 
 
 def _located_ranges(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
@@ -196,7 +259,10 @@ def _located_ranges(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame
     settled = F.when(from_outside == from_inside, from_outside.cast("long") + F.col("flips"))
     state = F.coalesce(F.last(settled, ignorenulls=True).over(before), F.lit(0)) + F.col("flips")
     located = probed.withColumn("flips", F.count_if(from_outside & ~from_inside).over(before))
-    return located.withColumn("begins_in_quotes", state % 2 == 1).repartition(tasks, *_BLOCK_KEY)
+    located = materialize(located.withColumn("begins_in_quotes", state % 2 == 1), "upload-ranges")
+    ends_open = F.when(F.col("begins_in_quotes"), from_inside).otherwise(from_outside)
+    _warn_of_unclosed_quotes(located.where((F.col("block_number") == last_range) & ends_open))
+    return located.repartition(tasks, *_BLOCK_KEY)
 
 
 def _in_tasks(rows: DataFrame, step: Step, schema: str) -> DataFrame:

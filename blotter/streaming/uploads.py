@@ -26,11 +26,12 @@ class UploadIngest(StreamJob):
     def take_in(self, batch: DataFrame, version: int) -> None:
         plain = F.col("outcome") == "plain"
         arrived = uploads.choose_datasets(batch, self.datasets.read(version - 1).where(plain) if version else None)
-        inspected = self.datasets.patch(uploads.inspect_datasets(arrived), version)
+        scan = uploads.scan_datasets(arrived)
+        inspected = self.datasets.patch(scan.inspected, version)
 
         # Even a plain file without records has to displace those of its archive.
         displacing = inspected.where(plain).select("dataset")
-        records = incident_records(uploads.csv_blocks(arrived)).unionByName(displacing, allowMissingColumns=True)
+        records = incident_records(scan.blocks).unionByName(displacing, allowMissingColumns=True)
         self.records.patch(records, version, removed=F.col("source").isNull())
 
     def unusable_archives(self) -> DataFrame:

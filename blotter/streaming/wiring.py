@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.reports.standard import standard_reports
 from blotter.sinks.warehouse import Warehouse
 from blotter.sources.tables import stream_table, table_location
-from blotter.sources.uploads import uploads_from_objects, uploads_in_folder
+from blotter.sources.uploads import uploads_arriving_in, uploads_from_objects
 from blotter.streaming.changes import CorrectedCounts, CurrentRecords
 from blotter.streaming.incidents import BlockBursts, LiveReports, SlidingDistrictCounts
 from blotter.streaming.job import StreamJob
@@ -61,7 +61,7 @@ def corrected_counts(spark: SparkSession, settings: StreamSettings) -> Wired:
 def uploads(spark: SparkSession, settings: StreamSettings) -> Wired:
     """Take in uploads from the table of landing files, or from an upload folder if one is given."""
     if settings.upload_folder:
-        stream = uploads_in_folder(spark, settings.upload_folder, as_stream=True)
+        stream = uploads_arriving_in(spark, settings.upload_folder)
     else:
         stream = uploads_from_objects(stream_table(spark, settings.data_dir, "landing_files"))
     return UploadIngest(spark, settings.state), stream
