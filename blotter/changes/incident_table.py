@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.changes.versions import as_versions, effective_changes, winning_changes
-from blotter.operators.joins import join_on_labels
+from blotter.operators.joins import join_small_or_salted
 from blotter.sinks.keyed_table import KeyedTable
 from blotter.storage import materialize
 
@@ -14,7 +14,7 @@ from blotter.storage import materialize
 class IncidentTable:
     """Incident rows by id, each with the ``change_id`` that supplied it, null for rows of the export.
 
-    A merge reads three columns of the table and writes only the changed ids. Withdrawals are
+    A merge reads only the parts of the table that hold its ids, and writes only the changed ones. Withdrawals are
     remembered, so an older change that arrives later cannot bring a record back.
     """
 
@@ -34,7 +34,7 @@ class IncidentTable:
 
         Order and repeats of changes make no difference, and a stopped merge can simply be run again.
         Returns what the merge did: the rows it took out with ``weight`` -1, those it put in with 1.
-        Reading those scans the table a second time, unless ``for_counting`` has the first scan keep them.
+        Reading those looks them up a second time, unless ``for_counting`` has the first lookup keep them.
         """
         version = self._next_version() if version is None else version
         if version == 0:
@@ -45,8 +45,7 @@ class IncidentTable:
         if for_counting:
             before = materialize(before, "touched-rows")
         added = self.versions.patch(effective_changes(winners, before), version)
-        key, hot = self.versions.key, self.versions.hot_keys(version - 1)
-        removed = join_on_labels(before, added.select(*key), key, "left_semi", hot)
+        removed = join_small_or_salted(before, added.select(*self.versions.key), self.versions.key, "left_semi")
         return _standing(added.withColumn("weight", F.lit(1)).unionByName(removed.withColumn("weight", F.lit(-1))))
 
     def read(self) -> DataFrame:

@@ -8,12 +8,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from blotter.operators.joins import hot_keys, join_on_labels
+from blotter.operators.joins import hot_keys, is_broadcast_size, join_on_labels, join_small_or_salted
 from blotter.storage import child, folder_bytes, is_committed, list_names, literal_pattern, materialize
 
 MAX_PATCHES = 16
 
+# Keys are hashed into this many buckets. Runs of this many whole numbers share one, so that recent ids lie together.
+BUCKETS = 1 << 16
+NEIGHBOURS = 256
+
+_MARKS = ("_version", "_removed", "_bucket")
+
 
 class _Folder(NamedTuple):
     """Holds what the versions ``first`` through ``last`` did. One that starts at 0 is a whole table."""
@@ -28,17 +35,25 @@ class KeyedTable:
     Of each key, the rows in the newest folder count. A version exists once its folder has the
     ``_SUCCESS`` marker, so a stopped write is never seen, and writing the same version again is safe.
     After ``max_patches`` patches the newest folders are merged into one, which keeps reads cheap.
+
+    Rows are looked up by the first ``lookup_columns`` of the key. Files are clustered by a bucket of those,
+    so Parquet skips every row group that holds none of the wanted buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, key: Sequence[str], max_patches: int = MAX_PATCHES
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        max_patches: int = MAX_PATCHES,
+        lookup_columns: int = 1,
     ) -> None:
         self.spark = spark
         self.location = location
         self.key = list(key)
         self.max_patches = max_patches
+        self._clustered_by = self.key[:lookup_columns]
         self._schema = None
-        self._hot: dict[_Folder, Column | None] = {}
 
     def latest_version(self) -> int | None:
         """The number of the newest version, or None if nothing was written yet."""
@@ -47,33 +62,28 @@ class KeyedTable:
 
     def columns(self) -> list[str]:
         """The names of the table's columns."""
-        return self._scan(self._stored_folders(None)[-1:]).drop("_version", "_removed").columns
-
-    def hot_keys(self, version: int | None = None) -> Column | None:
-        """The keys with very many rows in a version's oldest folder, which holds most of the table."""
-        oldest = self._stored_folders(version)[-1]
-        if oldest not in self._hot:
-            self._hot[oldest] = hot_keys(self._scan([oldest]), self.key)
-        return self._hot[oldest]
+        return self._scan(self._stored_folders(None)[-1:]).drop(*_MARKS).columns
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
         return _standing(self._newest_rows(self._stored_folders(version)))
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of just the given keys, which should be a stored copy since they are read several times.
+        """The rows that match ``keys`` in those columns of the key that it has, the lookup columns among them.
 
-        The range of the first key column skips files and row groups, and versions are only told apart
-        among the matches. With keys of broadcast size, the table is not shuffled.
+        ``keys`` should be a stored copy, since it is read several times. Only its buckets are read, versions are
+        only told apart among the matches, and with keys of broadcast size the table is not shuffled.
         """
-        first = F.col(self.key[0])
-        in_range = first.between(*keys.agg(F.min(first), F.max(first)).first()) | first.isNull()
-        wanted, hot = keys.select(*self.key), self.hot_keys(version)
+        folders, columns = self._stored_folders(version), [name for name in self.key if name in keys.columns]
+        buckets, is_small = keys.agg(F.collect_set(self._bucket_of(keys)), is_broadcast_size(columns)).first()
+        in_buckets = F.expr(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        wanted = F.broadcast(keys.select(*columns)) if is_small else keys.select(*columns).distinct()
+        hot = None if is_small else hot_keys(self._scan(folders).where(in_buckets), columns)
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return join_on_labels(rows.where(in_range), wanted, self.key, "left_semi", hot)
+            return join_on_labels(rows.where(in_buckets), wanted, columns, "left_semi", hot)
 
-        return _standing(self._newest_rows(self._stored_folders(version), narrow))
+        return _standing(self._newest_rows(folders, narrow, few_keys=is_small and columns == self.key))
 
     def unseen(self, rows: DataFrame, version: int) -> DataFrame:
         """The distinct ``rows`` whose key is in no version before ``version``.
@@ -125,7 +135,10 @@ class KeyedTable:
         self._write(rows if merged.first else rows.where(~F.col("_removed")), merged, F.col("_removed"))
 
     def _newest_rows(
-        self, folders: Sequence[_Folder], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        folders: Sequence[_Folder],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        few_keys: bool = False,
     ) -> DataFrame:
         """Of the folders' rows that ``narrow`` keeps, those that no later patch replaced."""
         rows = narrow(self._scan(folders))
@@ -133,14 +146,23 @@ class KeyedTable:
             return rows
         # Only the patches' keys are aggregated; the large, oldest folder is merely filtered by them.
         patched = narrow(self._scan(folders[:-1])).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        compared = join_on_labels(rows, patched, self.key, "left", self.hot_keys(folders[0].last))
+        if few_keys:
+            compared = join_on_labels(rows, F.broadcast(patched), self.key, "left")
+        else:
+            compared = join_small_or_salted(rows, patched, self.key, "left")
         return compared.where(F.col("_version") == F.coalesce("_newest", "_version")).drop("_newest")
 
     def _write(self, rows: DataFrame, folder: _Folder, removed: Column) -> DataFrame:
-        marked = rows.withColumns({"_version": F.lit(folder.last).cast("long"), "_removed": removed})
-        marked.write.mode("overwrite").parquet(self._path(folder))
+        marked = rows.withColumns(dict(zip(_MARKS, (F.lit(folder.last).cast("long"), removed, self._bucket_of(rows)))))
+        clustered = marked.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.key)
+        clustered.write.mode("overwrite").parquet(self._path(folder))
         self._schema = marked.schema
-        return self._scan([folder]).drop("_version", "_removed")
+        return self._scan([folder]).drop(*_MARKS)
+
+    def _bucket_of(self, rows: DataFrame) -> Column:
+        *leading, last = self._clustered_by
+        run = F.floor(F.col(last) / NEIGHBOURS) if isinstance(rows.schema[last].dataType, IntegralType) else last
+        return F.pmod(F.hash(*(F.col(name).cast("string") for name in leading), run), F.lit(BUCKETS))
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
@@ -172,4 +194,4 @@ class KeyedTable:
 
 
 def _standing(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_removed")).drop("_version", "_removed")
+    return rows.where(~F.col("_removed")).drop(*_MARKS)

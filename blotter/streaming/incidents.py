@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import SECONDS_PER_HOUR, period_number, seconds_between, start_of_day
@@ -16,6 +16,9 @@ from blotter.sinks.warehouse import Warehouse
 from blotter.storage import materialize
 from blotter.streaming.job import StreamJob
 
+# A stretch of incidents is filed under every span of this many gaps that it overlaps.
+GAPS_PER_SPAN = 32
+
 
 class LiveReports(StreamJob):
     """Keeps one running tally for all ``reports``, and replaces their tables after every micro-batch."""
@@ -49,7 +52,7 @@ class SlidingDistrictCounts(StreamJob):
         super().__init__(spark, location, days=days)
         self.days = days
         self.events = self.table("events", ["incident_id", "district_id", "occurred_at"])
-        self.windows = self.table("windows", ["district_id", "window_start", "window_end"])
+        self.windows = self.table("windows", ["district_id", "window_start", "window_end"], lookup_columns=2)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated(enrich(stream, shift_days=0)).select(*self.events.key)
@@ -70,14 +73,14 @@ class BlockBursts(StreamJob):
 
     Spark's session windows need a watermark and sort a block's rows in one task. Here a batch is first
     reduced to one stretch per block and period of ``gap_hours``, whose rows surely belong together.
-    These are merged with the stored stretches, so the calendar bounds the work on even the busiest block.
+    These are merged with just the stored stretches near them in time, and only those that change are written.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap_hours: int = 24, min_rows: int = 3) -> None:
         super().__init__(spark, location, gap_hours=gap_hours)
         self.gap_seconds = gap_hours * SECONDS_PER_HOUR
         self.min_rows = min_rows
-        self.stretches = self.table("stretches", ["block", "first_at"])
+        self.stretches = self.table("stretches", ["block", "span", "first_at"], lookup_columns=2)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return enrich(stream, shift_days=0).select("block", "occurred_at").dropna()
@@ -88,12 +91,20 @@ class BlockBursts(StreamJob):
         pieces = periods.agg(*bounds, F.count("*").alias(COUNT), F.lit(True).alias("is_new")).drop("period")
         if version:
             pieces = materialize(pieces, "new-stretches")
-            stored = self.stretches.read(version - 1).join(pieces, "block", "left_semi")
+            near = pieces.select("block", self._spans(self.gap_seconds))
+            stored = self.stretches.lookup(near, version - 1).drop("span").distinct()
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
-        self.stretches.patch(self._merge(pieces), version, removed=F.col(COUNT).isNull())
+        self.stretches.patch(self._merge(pieces).select("*", self._spans()), version, removed=F.col(COUNT).isNull())
 
     def result(self) -> DataFrame:
-        return self.stretches.read().where(F.col(COUNT) >= self.min_rows)
+        is_first_span = F.col("span") == self._span("first_at", 0)
+        return self.stretches.read().where(is_first_span & (F.col(COUNT) >= self.min_rows)).drop("span")
+
+    def _span(self, time: str, seconds_later: int) -> Column:
+        return F.floor((F.unix_seconds(time) + seconds_later) / (GAPS_PER_SPAN * self.gap_seconds))
+
+    def _spans(self, margin: int = 0) -> Column:
+        return F.explode(F.sequence(self._span("first_at", -margin), self._span("last_at", margin))).alias("span")
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """The stretches that new pieces are part of and, without a count, the stored ones they swallowed."""

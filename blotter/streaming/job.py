@@ -62,9 +62,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result, read from its stored tables."""
 
-    def table(self, name: str, key: Sequence[str]) -> KeyedTable:
+    def table(self, name: str, key: Sequence[str], lookup_columns: int = 1) -> KeyedTable:
         """One of the job's tables."""
-        return KeyedTable(self.spark, child(self.location, name), key)
+        return KeyedTable(self.spark, child(self.location, name), key, lookup_columns=lookup_columns)
 
     def _run_batch(self, batch: DataFrame, version: int) -> None:
         with short_lived_copies(self.spark):

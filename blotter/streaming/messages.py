@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import period_number, shift_by
 from blotter.monitoring.folders import plan_loads
-from blotter.operators.joins import join_on_labels
+from blotter.operators.joins import hot_keys, join_on_labels
 from blotter.sources.messages import COMPLETION_TOPIC, START_TOPIC, unreadable, with_manifest
 from blotter.sources.tables import read_parquet
+from blotter.storage import materialize
 from blotter.streaming.job import StreamJob
 
 
 class PublishState(StreamJob):
     """Tracks which run each deployment's warehouse tables should show, and how often each was loaded.
 
-    The bucket listings at ``listings_location`` are read anew for every micro-batch, so they may grow.
+    Each message is judged once, when it arrives. Its bucket listing must be at ``listings_location`` by then.
     """
 
     def __init__(self, spark: SparkSession, location: str, listings_location: str) -> None:
@@ -59,22 +60,29 @@ class SilentRuns(StreamJob):
     Time is cut into periods of that length. A start is answered if the last completion of its own
     period is not before it, or the first of the next is not after its deadline. So two times per
     deployment and period are all that is kept, and no start is ever paired with many completions.
+    A micro-batch reads and writes only the periods that it touches, and their neighbours.
     """
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=1)) -> None:
         super().__init__(spark, location, patience_seconds=patience.total_seconds())
         self.patience = patience
-        self.periods = self.table("periods", ["deployment_id", "period"])
-        self.unanswered = self.table("unanswered", ["message_id"])
+        self.periods = self.table("periods", ["deployment_id", "period"], lookup_columns=2)
+        self.unanswered = self.table("unanswered", self.periods.key, lookup_columns=2)
+        self.clock = self.table("clock", ["published_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("data").withColumn("period", period_number("published_at", self.patience.total_seconds()))
 
     def take_in(self, batch: DataFrame, version: int) -> None:
-        completed_at = F.when(F.col("topic") == COMPLETION_TOPIC, F.col("published_at"))
-        times = batch.withColumns({"first_answer": completed_at, "last_answer": completed_at})
-        extremes = {"first_answer": F.min, "last_answer": F.max, "published_at": F.max}
-        self.periods.accumulate(times, version, [extreme(name).alias(name) for name, extreme in extremes.items()])
+        key, batch = self.periods.key, materialize(batch, "messages")
+        times = batch.select("published_at")
+        times = times.union(self.clock.read(version - 1)) if version else times
+        self.clock.overwrite(times.agg(F.max("published_at").alias("published_at")), version)
+
+        answers = batch.where(F.col("topic") == COMPLETION_TOPIC)
+        answers = answers.withColumns(dict.fromkeys(["first_answer", "last_answer"], F.col("published_at")))
+        extremes = [F.min("first_answer").alias("first_answer"), F.max("last_answer").alias("last_answer")]
+        answered = self.periods.accumulate(answers, version, extremes)
 
         starts = batch.where(F.col("topic") == START_TOPIC).select(
             "message_id",
@@ -83,19 +91,30 @@ class SilentRuns(StreamJob):
             shift_by("published_at", self.patience).alias("deadline"),
             "period",
         )
+        waiting = starts.limit(0)
         if version:
-            starts = starts.unionByName(self.unanswered.read(version - 1).drop("overdue"))
-        self.unanswered.overwrite(self._still_unanswered(starts.distinct(), self.periods.read(version)), version)
+            waiting = materialize(self.unanswered.lookup(_with_neighbour(answered, -1), version - 1), "waiting")
+        starts = materialize(starts.unionByName(waiting).distinct(), "starts")
+        unanswered = self._still_unanswered(starts, self.periods.lookup(_with_neighbour(starts, 1), version))
+        # A row without a message clears a period whose starts have all been answered by now.
+        patch = unanswered.unionByName(waiting.select(*key).distinct(), allowMissingColumns=True)
+        self.unanswered.patch(patch, version, removed=F.col("message_id").isNull())
 
     def result(self) -> DataFrame:
         """The standing alerts: unanswered starts whose deadline lies before the newest message."""
-        return self.unanswered.read().where("overdue").drop("period", "overdue")
+        now = self.clock.read().agg(F.max("published_at")).scalar()
+        return self.unanswered.read().where(F.col("deadline") < now).drop("period")
 
     def _still_unanswered(self, starts: DataFrame, periods: DataFrame) -> DataFrame:
         key = self.periods.key
         own = periods.select(*key, "last_answer")
         following = periods.withColumn("period", F.col("period") - 1).select(*key, "first_answer")
         answered = (F.col("last_answer") >= F.col("started_at")) | (F.col("first_answer") <= F.col("deadline"))
-        overdue = F.col("deadline") < periods.agg(F.max("published_at")).scalar()
-        checked = join_on_labels(join_on_labels(starts, own, key, "left"), following, key, "left")
-        return checked.where(~answered.eqNullSafe(True)).select(*starts.columns, overdue.alias("overdue"))
+        hot = hot_keys(starts, key)
+        checked = join_on_labels(join_on_labels(starts, own, key, "left", hot), following, key, "left", hot)
+        return checked.where(~answered.eqNullSafe(True)).select(*starts.columns)
+
+
+def _with_neighbour(rows: DataFrame, step: int) -> DataFrame:
+    """The deployment and period of each row, and the same ``step`` periods on."""
+    return rows.select("deployment_id", F.explode(F.array("period", F.col("period") + step)).alias("period"))

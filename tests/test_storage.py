@@ -1,6 +1,7 @@
 """Result folders, warehouse tables, keyed tables and the scratch folder."""
 
 import logging
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter import storage
 from blotter.inputs import changes, incidents
 from blotter.plans import exports
+from blotter.reports.enrich import enrich
 from blotter.session import local_rows, temporary_settings
 from blotter.sinks.files import write_csv, write_parquet
 from blotter.sinks.keyed_table import KeyedTable
@@ -18,7 +20,7 @@ from blotter.sinks.warehouse import Warehouse
 from blotter.sources.files import UncommittedFolderError, read_committed, read_csv, summarize_incident_folders
 from blotter.sources.tables import table_location
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import AWKWARD_LABELS
+from tests.made_up import AWKWARD_LABELS, frame, incident
 
 
 def test_csv_types_are_inferred_and_quotes_undoubled(spark, tmp_path):
@@ -54,6 +56,21 @@ def test_the_enriched_copy_is_replaced_and_keeps_all_columns(spark, awkward_dir,
     assert exports.summarize_months(stored).agg(F.sum("row_count")).first()[0] == export.count()
 
 
+def test_control_totals_per_month_by_hand(spark):
+    rows = [
+        incident(1, datetime(2015, 3, 1, 23), description="né🙂"),
+        incident(2, datetime(2015, 2, 10, 4), description="ab"),
+        incident(3, datetime(2015, 3, 2), description=None),
+        incident(4, description="undated"),
+    ]
+    expected = [
+        (2018, 2, 2, datetime(2018, 2, 9, 4), datetime(2018, 2, 28, 23), 5),
+        (2018, 3, 1, datetime(2018, 3, 1), datetime(2018, 3, 1), 0),
+        (None, None, 1, None, None, 7),
+    ]
+    assert_same_rows(exports.summarize_months(enrich(frame(spark, "incidents", rows))), expected)
+
+
 def test_a_failed_write_leaves_no_marker(spark, tmp_path):
     folder = str(tmp_path / "report")
     write_parquet(spark.range(5), folder)
@@ -101,7 +118,31 @@ def test_a_table_replaces_files_that_the_catalog_has_forgotten(spark, tmp_path):
     location = tmp_path / "my warehouse"
     Warehouse(spark, "first_session", str(location)).replace("report", spark.range(5))
     assert Warehouse(spark, "second_session", str(location)).replace("report", spark.range(2)) == 2
-    assert spark.read.parquet(str(location / "report")).count() == 2
+    second = Warehouse(spark, "second_session")
+    assert_same_rows(second.table("report"), [(0,), (1,)])
+    assert [spark.read.parquet(folder).count() for folder in second.superseded_folders("report")] == [5]
+
+
+def test_a_load_that_fails_halfway_leaves_the_old_rows_and_schema(spark, warehouse):
+    warehouse.replace("report", spark.range(3))
+    text = F.when(F.col("id") == 700, F.raise_error("on purpose")).otherwise("new").alias("text")
+    with pytest.raises(Exception, match="on purpose"):
+        warehouse.replace("report", spark.range(1_000).select(text))
+    assert spark.table(f"{warehouse.database}.report").columns == ["id"]
+    assert_same_rows(warehouse.table("report"), [(0,), (1,), (2,)])
+
+    reader = warehouse.table("report")
+    assert warehouse.replace("report", spark.range(2).select(text)) == 2
+    assert (warehouse.table("report").columns, reader.count()) == (["text"], 3)
+    assert [table.name for table in spark.catalog.listTables(warehouse.database)] == ["report"]
+
+
+def test_repeated_loads_keep_only_the_one_before_and_can_replace_a_foreign_table(spark, warehouse):
+    spark.range(9).write.saveAsTable(f"{warehouse.database}.report")
+    for size in range(4):
+        warehouse.replace("report", spark.range(size))
+        assert warehouse.table("report").count() == size
+    assert [spark.read.parquet(folder).count() for folder in warehouse.superseded_folders("report")] == [2]
 
 
 @pytest.mark.parametrize("name", ["../escape", "other.table", "a`b", "", "_hidden"])
@@ -141,6 +182,18 @@ def test_small_patches_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert_same_rows(table.lookup(spark.range(8)), [(0,), (6,), (7,)])
 
 
+def test_a_lookup_of_scattered_keys_leaves_most_of_the_table_unread(spark, tmp_path):
+    table, keys = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(7, 2_000_000, 199_999)
+    # Row groups are scaled down with the table.
+    with temporary_settings(spark, {"parquet.block.size": "20000"}):
+        table.overwrite(spark.range(2_000_000), 0)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(keys)
+        assert sorted(found.collect()) == keys.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 200_000
+
+
 def test_a_keyed_table_ignores_a_stopped_write_and_can_repeat_it(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):

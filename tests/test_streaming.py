@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from blotter import cli
 from blotter.reports.enrich import REPORT_COLUMNS
 from blotter.reports.standard import standard_reports
 from blotter.sources.tables import stream_table, table_location
-from blotter.sources.uploads import uploads_from_objects, uploads_in_folder
+from blotter.sources.uploads import uploads_arriving_in, uploads_from_objects
 from blotter.statements import statement
 from blotter.streaming import queries
 from blotter.streaming.changes import CorrectedCounts, CurrentRecords
@@ -139,7 +140,7 @@ def test_a_plain_file_wins_whether_it_comes_before_or_after_its_archive(spark, t
 def test_uploads_can_be_followed_in_a_folder(spark, tmp_path, location):
     bucket, job = tmp_path / "bucket", UploadIngest(spark, location)
     bucket.mkdir()
-    stream = uploads_in_folder(spark, str(bucket), as_stream=True)
+    stream = uploads_arriving_in(spark, str(bucket))
     (bucket / "a b.csv.zip").write_bytes(made_up.archive({"a b.csv": made_up.HEADER + b"1\n2\n"}))
     assert rows_of(job.catch_up(stream)) == [("a b.csv", "archive", 2, 0)]
     (bucket / "a b.csv").write_bytes(made_up.HEADER + b"3,,,,true\n")
@@ -157,6 +158,31 @@ def test_a_late_row_joins_two_bursts(spark, tmp_path, location):
     assert_same_rows(bursts_after([3]), [(start, 7)])
 
 
+def test_a_small_batch_rewrites_only_the_bursts_and_alerts_near_it(spark, tmp_path):
+    def patch_after(job, table, first, second):
+        for version, rows in enumerate([first, second]):
+            job.take_in(job.prepare(made_up.frame(spark, table, rows)), version)
+        return job.result()
+
+    def rows_in_last_patch(table):
+        return spark.read.parquet(str(max(Path(table.location).iterdir()))).count()
+
+    days = [made_up.NEW_YEAR + timedelta(day) for day in range(1_000)]
+    bursts = BlockBursts(spark, str(tmp_path / "bursts"))
+    rows = [made_up.incident(1, day, block="A") for number, day in enumerate(days) if number % 50]
+    joined = patch_after(bursts, "incidents", rows, [made_up.incident(1, days[500], block="A")])
+    assert Counter(rows_of(joined.select("incident_count"))) == {(49,): 18, (99,): 1}
+    assert rows_in_last_patch(bursts.stretches) < 10
+
+    alerts = SilentRuns(spark, str(tmp_path / "alerts"))
+    starts = [
+        {"message_id": number, "deployment_id": 1, "topic": "extract_transform", "published_at": day}
+        for number, day in enumerate(days)
+    ]
+    standing = patch_after(alerts, "run_messages", starts, [starts[500] | {"message_id": -1, "topic": "load"}])
+    assert standing.count() == 998 and rows_in_last_patch(alerts.unanswered) == 1
+
+
 def test_an_alert_rises_after_the_deadline_and_a_late_answer_withdraws_it(spark, tmp_path, location):
     feed, job = Feed(spark, tmp_path, "run_messages"), SilentRuns(spark, location)
 
