@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.changes.versions import current_versions
-from blotter.operators.joins import broadcast_if_small, join_on_labels
+from blotter.operators.joins import join_small_or_salted
 from blotter.quality.labels import proper_labels
 from blotter.reports.enrich import enrich
 from blotter.spatial.beats import assign_beats
@@ -23,8 +23,8 @@ def curate(incidents: DataFrame, changes: DataFrame, offense_codes: DataFrame, b
     current = materialize(current_versions(incidents, changes), "current-versions")
     listed = offense_codes.select("offense_code", F.col("primary_type").alias("listed_type"))
     spellings = materialize(proper_labels(current), "spellings")
-    rows = assign_beats(current, beats).join(broadcast_if_small(listed), "offense_code", "left")
-    rows = join_on_labels(rows, broadcast_if_small(spellings), ["location_description"], "left")
+    rows = join_small_or_salted(assign_beats(current, beats), listed, ["offense_code"], "left")
+    rows = join_small_or_salted(rows, spellings, ["location_description"], "left")
 
     repaired = {
         "primary_type": F.coalesce("listed_type", "primary_type"),

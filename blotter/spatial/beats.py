@@ -9,11 +9,12 @@ from blotter.functions.plane import is_placed
 from blotter.operators.columns import with_columns_once
 from blotter.operators.counting import COUNT, count_by
 from blotter.operators.grid import CELL, spread_over_cells, with_cell
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import join_small_or_salted
 from blotter.reports.enrich import dated
 from blotter.storage import materialize
 
-# The lookup grid has this many cells across the widest beat, which bounds the cells of every beat.
+# A lookup grid has this many cells across its widest beat, which bounds the cells of every beat. Beats that are
+# narrower than one such cell get a finer grid of their own, which bounds the beats in every cell.
 CELLS_ACROSS_BEAT = 16
 
 
@@ -21,18 +22,12 @@ def assign_beats(incidents: DataFrame, beats: DataFrame) -> DataFrame:
     """Add the ``located_beat_id`` whose boundary holds each row's position, and the ``outcome``.
 
     A boundary holds the points on its edges and those inside by the even-odd rule; the smallest id
-    wins. Each row looks up its grid cell, and only near a boundary tests the few edges listed there.
-    With a grid of broadcast size the incidents are not shuffled.
+    wins. Each row looks up its cell in every grid, and only near a boundary tests the few edges listed
+    there. With grids of broadcast size the incidents are not shuffled; else crowded cells are salted.
     """
-    outlines = _outlines(beats)
-    width = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    widest = outlines.agg(F.max(width)).first()[0] or 0
-    cell_feet = widest // CELLS_ACROSS_BEAT + 1
-    exact_type = "bigint" if widest < 2**30 else "decimal(12,0)"
-
-    spread_out = outlines.repartition(beats.sparkSession.sparkContext.defaultParallelism, "beat_id")
-    grid = materialize(_lookup_grid(spread_out, cell_feet, exact_type), "beat-grid")
-    holding = F.filter("candidates", lambda beat: beat["edges"].isNull() | _holds_position(beat["edges"], exact_type))
+    rows = incidents.withColumn("located_beat_id", F.lit(None).cast(beats.schema["beat_id"].dataType))
+    for cell_feet, grid in lookup_grids(beats).items():
+        rows = _locate(rows, grid, cell_feet)
     located, recorded = F.col("located_beat_id"), F.col("beat_id")
     outcome = (
         F.when(~is_placed(), "unplaced")
@@ -41,12 +36,19 @@ def assign_beats(incidents: DataFrame, beats: DataFrame) -> DataFrame:
         .when(recorded == located, "confirmed")
         .otherwise("corrected")
     )
-    return (
-        with_cell(incidents, cell_feet)
-        .join(broadcast_if_small(grid), [*CELL], "left")
-        .select(*incidents.columns, F.when(is_placed(), F.array_min(holding["beat_id"])).alias("located_beat_id"))
-        .withColumn("outcome", outcome)
-    )
+    return rows.withColumn("outcome", outcome)
+
+
+def lookup_grids(beats: DataFrame) -> dict[int, DataFrame]:
+    """One stored grid per size class of beats, by the feet of its cells. Beats of similar size need just one."""
+    width = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")) + 1
+    outlines, grids, cores = _outlines(beats), {}, beats.sparkSession.sparkContext.defaultParallelism
+    while widest := outlines.agg(F.max(width)).first()[0]:
+        cell_feet = -(-widest // CELLS_ACROSS_BEAT)
+        own = outlines.where(width >= cell_feet).repartition(cores, "beat_id")
+        grids[cell_feet] = materialize(_lookup_grid(own, cell_feet), "beat-grid")
+        outlines = outlines.where(width < cell_feet)
+    return grids
 
 
 def beat_rates(enriched: DataFrame, beats: DataFrame, offense_codes: DataFrame) -> DataFrame:
@@ -74,6 +76,14 @@ def beat_rates(enriched: DataFrame, beats: DataFrame, offense_codes: DataFrame)
     )
 
 
+def _locate(rows: DataFrame, grid: DataFrame, cell_feet: int) -> DataFrame:
+    """Lower each row's ``located_beat_id`` to the smallest beat of one grid that holds its position."""
+    holding = F.filter("candidates", lambda beat: beat["edges"].isNull() | _holds_position(beat["edges"], cell_feet))
+    smallest = F.least("located_beat_id", F.when(is_placed(), F.array_min(holding["beat_id"])))
+    in_cells = join_small_or_salted(with_cell(rows, cell_feet), grid, CELL, "left")
+    return in_cells.withColumn("located_beat_id", smallest).select(*rows.columns)
+
+
 def _outlines(beats: DataFrame) -> DataFrame:
     """The beats with a usable boundary: their bounding box, and their edges from lower to upper end."""
     ring = F.col("boundary")
@@ -95,7 +105,7 @@ def _outlines(beats: DataFrame) -> DataFrame:
     )
 
 
-def _lookup_grid(outlines: DataFrame, cell_feet: int, exact_type: str) -> DataFrame:
+def _lookup_grid(outlines: DataFrame, cell_feet: int) -> DataFrame:
     """Per cell, the beats that may hold its points, with the edges that a ray to the right can meet.
 
     A cell that no edge of a beat comes near lies wholly inside or outside it, as its corner does. Such
@@ -114,12 +124,13 @@ def _lookup_grid(outlines: DataFrame, cell_feet: int, exact_type: str) -> DataFr
     )
     on_boundary = F.exists("edges", lambda edge: F.least(edge["low_x"], edge["high_x"]) < left + cell_feet)
     candidate = F.struct("beat_id", F.when(on_boundary, F.col("edges")).alias("edges"))
-    possible = cells.where(on_boundary | _holds_position(F.col("edges"), exact_type))
+    possible = cells.where(on_boundary | _holds_position(F.col("edges"), cell_feet))
     return possible.groupBy(*CELL).agg(F.collect_list(candidate).alias("candidates"))
 
 
-def _holds_position(edges: Column, exact_type: str) -> Column:
+def _holds_position(edges: Column, cell_feet: int) -> Column:
     x, y = F.col("x"), F.col("y")
+    exact_type = "bigint" if cell_feet * CELLS_ACROSS_BEAT < 2**30 else "decimal(12,0)"
 
     def side(edge: Column) -> Column:
         """Positive left of the edge, 0 on its line."""

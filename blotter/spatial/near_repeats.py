@@ -13,6 +13,7 @@ from blotter.functions.calendar import SECONDS_PER_DAY, period_number
 from blotter.functions.plane import is_placed, within_distance
 from blotter.operators.counting import count_by, sum_where
 from blotter.operators.grid import CELL, spread_over_cells, with_cell
+from blotter.operators.joins import hot_keys, join_on_labels, join_small_or_salted
 from blotter.reports.enrich import dated
 from blotter.session import ship_with_tasks
 from blotter.storage import materialize
@@ -42,7 +43,7 @@ def near_repeats(
     day = period_number("occurred_at", SECONDS_PER_DAY).cast("int").alias("day")
     events = materialize(used.select("incident_id", day, "x", "y").distinct(), "events")
     counts = _count_earlier(count_by(events, *_SITE, name="events"), feet, days, crowded_sites)
-    return events.join(counts, [*_SITE], "left").select(
+    return join_on_labels(events, counts, _SITE, "left", hot_keys(events, _SITE)).select(
         "incident_id",
         F.date_from_unix_date("day").alias("day"),
         "x",
@@ -59,13 +60,14 @@ def _count_earlier(sites: DataFrame, feet: int, days: int, crowded_sites: int) -
     earlier = spread_over_cells(sites, ("x", "x"), ("y", "y"), 2 * feet, margin=feet).withColumn(
         "period", F.explode(F.sequence(F.floor((day + 1) / days), F.floor((day + days) / days)))
     )
-    crowded = count_by(later, *_TILE, name="sites").where(F.col("sites") > crowded_sites)
+    either_side = count_by(later, *_TILE, name="sites").union(count_by(earlier, *_TILE, name="sites"))
+    crowded = either_side.where(F.col("sites") > crowded_sites).select(*_TILE)
     if crowded.isEmpty():
         return _count_by_join(later, earlier, feet, days)
 
     crowded = materialize(crowded, "crowded-tiles")
-    sparse_sides = (side.join(crowded, [*_TILE], "left_anti") for side in (later, earlier))
-    crowded_sides = (side.join(crowded, [*_TILE], "left_semi") for side in (later, earlier))
+    sparse_sides = (join_small_or_salted(side, crowded, _TILE, "left_anti") for side in (later, earlier))
+    crowded_sides = (join_small_or_salted(side, crowded, _TILE, "left_semi") for side in (later, earlier))
     return _count_by_join(*sparse_sides, feet, days).unionByName(_count_by_running_sums(*crowded_sides, feet, days))
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +14,23 @@ from blotter.functions.calendar import SECONDS_PER_HOUR, period_number
 from blotter.functions.plane import cell_index, is_placed, within_distance
 from blotter.operators.components import connected_components
 from blotter.operators.grid import CELL, spread_over_cells, with_cell
-from blotter.operators.joins import hot_keys, join_on_labels
+from blotter.operators.joins import hot_keys, join_on_labels, join_small_or_salted
 from blotter.reports.enrich import dated
 from blotter.storage import materialize
 
+# Two parts with at most this many pairs of points between them are compared point by point.
+FEW_POINT_PAIRS = 1_024
+
 _BOX = ("period", "box_x", "box_y")
+_SIDES = ("earlier", "later")
 
 
 def incident_series(enriched: DataFrame, category: str = "ROBBERY", feet: int = 800, hours: int = 72) -> DataFrame:
     """The series of two or more ids of a category, where rows within ``feet`` and ``hours`` link their ids.
 
     Close pairs are never listed, since a busy spot has quadratically many. Space and time are cut into
-    boxes so small that all rows of a box are linked. Each row is tied to its box, and to a box nearby
-    as soon as one partner is found there.
+    boxes so small that all rows of a box are linked. Each row is tied to its box, and a box to one nearby
+    as soon as one pair of partners is certain.
     """
     box_feet, seconds = math.isqrt(feet * feet // 2) + 1, hours * SECONDS_PER_HOUR
     used = dated(enriched).where((F.col("primary_type") == category) & is_placed())
@@ -37,15 +44,10 @@ def incident_series(enriched: DataFrame, category: str = "ROBBERY", feet: int =
         ).distinct(),
         "series-rows",
     )
-    boxes = rows.groupBy(*_BOX).agg(
-        F.min("incident_id").alias("target"),
-        F.min("second").alias("min_second"),
-        *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
-        *(F.max(axis).alias(f"max_{axis}") for axis in "xy"),
-    )
-    in_boxes = join_on_labels(rows, boxes, _BOX, hot=hot_keys(rows, _BOX))
+    boxes = materialize(rows.groupBy(*_BOX).agg(F.min("incident_id").alias("target"), *_bounds()), "series-boxes")
+    in_boxes = join_on_labels(rows, boxes.select(*_BOX, "target"), _BOX, hot=hot_keys(boxes, _BOX, "size"))
     within_boxes = in_boxes.select(F.col("incident_id").alias("source"), "target")
-    edges = within_boxes.union(_link_to_nearby_boxes(rows, boxes, feet, seconds))
+    edges = reduce(DataFrame.union, _links_between_boxes(rows, boxes, box_feet, feet, seconds), within_boxes)
     series = connected_components(edges).toDF("incident_id", "series_id")
     return (
         join_on_labels(rows, series, ["incident_id"], hot=hot_keys(rows, ["incident_id"]))
@@ -58,33 +60,70 @@ def incident_series(enriched: DataFrame, category: str = "ROBBERY", feet: int =
     )
 
 
-def _link_to_nearby_boxes(rows: DataFrame, boxes: DataFrame, feet: int, seconds: int) -> DataFrame:
-    """One edge from a site, all rows at one point in one period, to each later box that holds a partner."""
-    sites = (
-        rows.groupBy(*_BOX, "x", "y")
-        .agg(F.min("incident_id").alias("source"), F.min("second").alias("first"), F.max("second").alias("last"))
-        .withColumn("own_box", F.struct(*_BOX))
-    )
-    offers = (
-        spread_over_cells(boxes, ("min_x", "max_x"), ("min_y", "max_y"), 2 * feet, margin=feet)
-        .withColumn("box", F.struct(*_BOX))
-        .withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
-        .drop("box_x", "box_y")
-    )
+def _links_between_boxes(
+    rows: DataFrame, boxes: DataFrame, box_feet: int, feet: int, seconds: int
+) -> Iterator[DataFrame]:
+    """The edges between boxes that hold a pair of partners.
 
-    def gap_to_box(axis: str) -> Column:
-        return F.greatest(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}"), F.lit(0))
+    Two parts of boxes are judged by their bounds in space and time alone: they are out of reach, or surely linked,
+    or else both are cut into sixteen smaller parts. So work goes only to where two boxes just about reach each
+    other, and a dense box is spread over the tasks by its parts.
+    """
 
-    candidates = (
-        with_cell(sites, 2 * feet)
-        .join(offers, [*CELL, "period"])
-        .where((F.col("box") > F.col("own_box")) & (F.col("min_second") - F.col("last") <= seconds))
-        .where(within_distance(gap_to_box("x"), gap_to_box("y"), feet))
-    )
-    partners = sites.select(*(F.col(name).alias(f"partner_{name}") for name in ("own_box", "x", "y", "first")))
-    is_partner = [
-        F.col("box") == F.col("partner_own_box"),
-        F.col("partner_first") - F.col("last") <= seconds,
-        within_distance(F.col("x") - F.col("partner_x"), F.col("y") - F.col("partner_y"), feet),
-    ]
-    return candidates.join(partners, is_partner, "left_semi").select("source", "target")
+    def offsets(farthest: bool) -> Iterator[Column]:
+        for axis in "xy":
+            ours, theirs = (f"{end}_{axis}" for end in (("max", "min") if farthest else ("min", "max")))
+            ways = (F.col(f"{one}.{ours}") - F.col(f"{other}.{theirs}") for one, other in permutations(_SIDES))
+            yield F.greatest(*ways, F.lit(0))
+
+    in_time = F.col("later.first") - F.col("earlier.last") <= seconds
+    in_reach = in_time & within_distance(*offsets(farthest=False), feet)
+    is_sure = within_distance(*offsets(farthest=True), feet)
+    pairs, shift = _nearby_boxes(boxes, box_feet, feet), box_feet.bit_length()
+    while True:
+        pairs = materialize(pairs.where(in_reach).withColumn("sure", is_sure), "box-pairs")
+        yield (linked := pairs.where("sure").select("source", "target"))
+        undecided = pairs.where("NOT sure").join(linked.distinct(), ["source", "target"], "left_anti")
+        largest = undecided.agg(F.max(F.col("earlier.size").cast("double") * F.col("later.size"))).first()[0]
+        if largest is None:
+            return
+        wanted = undecided.select(F.inline(F.array(*(f"{side}.box" for side in _SIDES)))).distinct()
+        rows = join_small_or_salted(rows, materialize(wanted, "undecided-boxes"), _BOX, "left_semi")
+        finer = 0 if largest <= FEW_POINT_PAIRS else max(0, shift - 2)
+        rows = materialize(rows, "undecided-rows") if finer else rows
+        pairs, shift = _cut_pairs(undecided, rows, box_feet, shift, finer), finer
+
+
+def _nearby_boxes(boxes: DataFrame, box_feet: int, feet: int) -> DataFrame:
+    """Each box with those after it that may be in reach. A cell holds a few dozen boxes of a period at most."""
+    whole = _part(F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y")))
+    corners = with_cell(boxes.withColumns({axis: F.col(f"min_{axis}") for axis in "xy"}), 4 * feet)
+    earlier = corners.select(*CELL, "period", F.col("target").alias("source"), whole.alias("earlier"))
+    later = spread_over_cells(boxes, ("min_x", "max_x"), ("min_y", "max_y"), 4 * feet, margin=feet + box_feet)
+    periods = F.explode(F.array(F.col("period") - 1, "period")).alias("period")
+    pairs = earlier.join(later.select(*CELL, "target", whole.alias("later"), periods), [*CELL, "period"])
+    return pairs.where(F.col("earlier.box") < F.col("later.box")).select("source", "target", *_SIDES)
+
+
+def _cut_pairs(pairs: DataFrame, rows: DataFrame, box_feet: int, shift: int, finer: int) -> DataFrame:
+    """Replace both sides, which are squares of ``2 ** shift`` feet, by their filled squares of ``2 ** finer``."""
+
+    def square(bits: int) -> Column:
+        return F.struct(*(F.shiftright(F.pmod(axis, F.lit(box_feet)), bits).alias(axis) for axis in "xy"))
+
+    parts = rows.groupBy(*_BOX, square(shift).alias("parent"), square(finer).alias("square")).agg(*_bounds())
+    for side in _SIDES:
+        smaller = parts.select("parent", _part(F.col("square")).alias("part"))
+        is_within = (F.col(f"{side}.box") == F.col("part.box")) & (F.col(f"{side}.square") == F.col("parent"))
+        pairs = pairs.join(smaller, is_within).withColumn(side, F.col("part")).select("source", "target", *_SIDES)
+    return pairs
+
+
+def _bounds() -> list[Column]:
+    extents = (pick(axis).alias(f"{end}_{axis}") for axis in "xy" for end, pick in (("min", F.min), ("max", F.max)))
+    return [*extents, F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("size")]
+
+
+def _part(square: Column) -> Column:
+    bounds = "min_x", "max_x", "min_y", "max_y", "first", "last", "size"
+    return F.struct(F.struct(*_BOX).alias("box"), square.alias("square"), *bounds)

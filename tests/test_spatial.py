@@ -7,10 +7,15 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.inputs import incidents, unshifted_incidents
-from blotter.spatial import blocks, near_repeats, queries
+from blotter.session import local_rows
+from blotter.sources.tables import read_table
+from blotter.spatial import blocks, near_repeats, queries, series
+from blotter.spatial.beats import lookup_grids
 from blotter.statements import statement
+from blotter.storage import materialize
 from tests import brute_force, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import incident
@@ -28,9 +33,9 @@ def chained_robberies(data_dir):
         if abs(first["time"] - second["time"]) <= timedelta(hours=72)
         and (first["x"] - second["x"]) ** 2 + (first["y"] - second["y"]) ** 2 <= 800**2
     ]
-    series = brute_force.components((row["incident_id"] for row in used), links)
-    for series_id, size in Counter(series.values()).items():
-        times = [row["time"] for row in used if series[row["incident_id"]] == series_id]
+    series_of = brute_force.components((row["incident_id"] for row in used), links)
+    for series_id, size in Counter(series_of.values()).items():
+        times = [row["time"] for row in used if series_of[row["incident_id"]] == series_id]
         if size > 1:
             yield series_id, size, min(times), max(times)
 
@@ -52,6 +57,37 @@ def test_links_hold_up_to_the_exact_distance_and_time(spark, tmp_path):
     assert_same_rows(queries.robbery_series(spark, data_dir), chained_robberies(data_dir))
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_dense_boxes_that_barely_miss_each_other_take_little_work(spark, monkeypatch, bridged):
+    # Two filled triangles, whose long sides face each other 800.4 feet apart, while their bounds are far nearer.
+    points = spark.range(500 * 500).selectExpr("id", "id % 500 + 1 AS x", "id DIV 500 + 1 AS y").where("x + y <= 500")
+    points = points.union(points.selectExpr("id + 1000000", "1066 - x", "1066 - y"))
+    points = points.union(local_rows(spark, [(-1, 250, 251)] * bridged, "id long, x long, y long"))
+    rows = points.withColumnRenamed("id", "incident_id").withColumns(
+        {"primary_type": F.lit("ROBBERY"), "occurred_at": F.lit(START), "year": F.lit(START.year)}
+    )
+    pairs = []
+
+    def count_pairs(table, label):
+        stored = materialize(table, label)
+        pairs.append(stored.count() if label == "box-pairs" else 0)
+        return stored
+
+    monkeypatch.setattr(series, "materialize", count_pairs)
+    sizes = sorted(size for (size,) in rows_of(series.incident_series(rows).select("incident_count")))
+    assert sizes == ([249_501] if bridged else [124_750, 124_750])
+    assert 0 < sum(pairs) < 50_000
+
+
+def test_one_giant_beat_leaves_the_candidates_per_cell_few(spark, sample_dir, tmp_path):
+    corners = [{"x": x, "y": y} for x, y in [(-10**6, -10**6), (10**6, -10**6), (10**6, 10**6)]]
+    outlines = [*made_up.read_rows(sample_dir, "beats"), {"beat_id": 1_000, "district_id": 1, "boundary": corners}]
+    data_dir = made_up.write_tables(tmp_path, beats=outlines, incidents=made_up.read_rows(sample_dir, "incidents")[::9])
+    grids = lookup_grids(read_table(spark, data_dir, "beats")).values()
+    assert [grid.agg(F.max(F.size("candidates"))).first()[0] <= 4 for grid in grids] == [True, True]
+    assert_matches_sql(queries.beat_assignment(spark, data_dir), data_dir, statement("spatial", "beat_assignment"))
+
+
 def test_dense_cells_merge_into_regions(spark, data_dir):
     placed = filter(brute_force.is_placed, made_up.read_rows(data_dir, "incidents"))
     cells = Counter((row["x"] // 500, row["y"] // 500) for row in placed)
