@@ -9,12 +9,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.catalog import QUERIES
+from blotter.changes.export_diff import write_change_feed
 from blotter.changes.incident_table import IncidentTable
 from blotter.changes.refresh import ReportRefresher
 from blotter.plans.archive_run import run_archives_to_warehouse
 from blotter.plans.manifest import Manifest, stored_message
 from blotter.plans.publish import publish
 from blotter.plans.report_batch import run_report_batch
+from blotter.plans.upload_table import EXPORT_HEADERS, store_incident_table
 from blotter.plans.verify import report_differences
 from blotter.reports.enrich import enrich
 from blotter.reports.standard import standard_reports
@@ -28,6 +30,8 @@ from blotter.streaming.wiring import STREAMS, StreamSettings
 
 _OPTIONS = {
     "incidents": "Parquet location of the raw export",
+    "older": "Parquet location of the export before it",
+    "header": "one more header and the column it becomes, such as 'Case No=case_number'; may be repeated",
     "changes": "Parquet location of the changes",
     "uploads": "folder of zipped or plain CSV files, or a .parquet table of their paths and contents",
     "data-dir": "folder that holds the input tables",
@@ -41,7 +45,11 @@ _OPTIONS = {
     "classic": "use the classic table and column names, and dates without a time of day",
     "interval": "keep running, with a micro-batch this often, such as '1 minute' (default: stop when caught up)",
 }
-_OPTION_KINDS = {"as-of-year": {"type": int}, "classic": {"action": "store_true"}}
+_OPTION_KINDS = {
+    "as-of-year": {"type": int},
+    "classic": {"action": "store_true"},
+    "header": {"action": "append", "type": lambda pair: pair.rsplit("=", 1)},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -68,6 +76,17 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     uploads.extract_archives(datasets, options.output).groupBy("outcome").count().show()
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn the uploads into the full, typed incident table."""
+    store_incident_table(spark, options.uploads, options.output, EXPORT_HEADERS | dict(options.header or ()))
+
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the feed of changes between two full exports."""
+    older, newer = read_parquet(spark, options.older), read_parquet(spark, options.incidents)
+    write_change_feed(older, newer, options.output).groupBy("change").count().show()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write the five reports and their manifest."""
     incidents, per = read_parquet(spark, options.incidents), [options.per] if options.per else []
@@ -148,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, ["uploads", "output", "database"], ["as-of-year", "dataset", "classic"])
     add("extract", _extract, ["uploads", "output"])
+    add("ingest", _ingest, ["uploads", "output"], ["header"])
+    add("diff", _diff, ["older", "incidents", "output"])
     add("report", _report, ["incidents", "output"], ["as-of-year", "per", "classic"])
     add("publish", _publish, ["output", "database"], ["message"])
     add("verify", _verify, ["incidents", "database"], ["as-of-year", "output"])

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.changes.versions import current_versions
+from blotter.functions.text import empty_to_null
 from blotter.inputs import AS_OF_YEAR, changes, incidents
 from blotter.operators.counting import COUNT
 from blotter.plans.archive_run import run_archives_to_warehouse
 from blotter.plans.publish import publish
 from blotter.plans.report_batch import read_reports, run_report_batch
+from blotter.plans.upload_table import store_incident_table
 from blotter.plans.verify import report_differences
 from blotter.reports.classic import CLASSIC_COLUMNS
 from blotter.reports.enrich import REPORT_COLUMNS, enrich
@@ -40,6 +43,13 @@ def archive_to_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_reports(warehouse.tables(manifest.table_names))
 
 
+def uploads_to_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all uploaded records as the typed incident table, and return it with their other fields as text."""
+    stored = store_incident_table(spark, table_location(data_dir, "landing_files"), scratch_folder(spark, "tables"))
+    pairs = F.transform("other_fields", lambda field: F.concat_ws("=", field["header"], field["value"]))
+    return stored.withColumn("other_fields", empty_to_null(F.array_join(pairs, "|")))
+
+
 def classic_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five reports with their classic names and date-only figures, and return them."""
     warehouse, output = Warehouse.scratch(spark), scratch_folder(spark, "reports")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from blotter import cli
 from blotter.changes import versions
+from blotter.changes.export_diff import write_change_feed
 from blotter.changes.incident_table import IncidentTable
 from blotter.changes.refresh import ReportRefresher
 from blotter.inputs import changes, incidents
 from blotter.reports.enrich import REPORT_COLUMNS
 from blotter.reports.standard import standard_reports
 from blotter.reports.tally import stack_reports
-from blotter.session import temporary_settings
+from blotter.session import local_rows, temporary_settings
 from blotter.sources.tables import table_location
 from blotter.statements import statement
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -92,3 +93,26 @@ def test_stored_counts_are_not_continued_for_another_as_of_year(tmp_path, wareho
     ReportRefresher(warehouse, str(tmp_path), standard_reports(2020))
     with pytest.raises(ValueError, match="other settings"):
         ReportRefresher(warehouse, str(tmp_path), standard_reports(2021))
+
+
+def test_two_exports_give_their_changes_and_a_rerun_replaces_the_feed(spark, tmp_path):
+    same = [(1, "a", None), (1, "b", "c")]
+    older = [*same, (2, "a", None), (3, "a", "b"), (4, "a", "x"), (4, "b", "y"), (5, None, "a")] + [(6, "a", "b")] * 2
+    newer = [(2, None, "a"), (3, "a", "b"), (3, "a", "b"), (4, "a", "y"), (4, "b", "x"), (5, "", "a"), (7, None, None)]
+    schema = "incident_id bigint, block string, beat string"
+    exports = [local_rows(spark, rows, schema) for rows in (older, newer + same[::-1])]
+    expected = [
+        (2, "changed", 1, 1, "block,beat"),
+        (3, "changed", 1, 2, ""),
+        (4, "changed", 2, 2, ""),
+        (5, "changed", 1, 1, "block"),
+        (6, "removed", 2, 0, None),
+        (7, "added", 0, 1, None),
+    ]
+    feed, export = str(tmp_path / "feed"), str(tmp_path / "export")
+    assert_same_rows(write_change_feed(*exports, feed), expected)
+    assert_same_rows(spark.read.parquet(feed), [*((False, *row) for row in newer), (True, 6, None, None)])
+
+    exports[0].write.parquet(export)
+    assert cli.main(["diff", f"--older={export}", f"--incidents={export}", f"--output={feed}"]) == 0
+    assert spark.read.parquet(feed).isEmpty()

@@ -12,14 +12,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from blotter import cli
+from blotter.inputs import incidents, landing_files
+from blotter.plans.queries import archive_to_warehouse_run, report_batch, uploads_to_incident_table
+from blotter.plans.upload_table import EXPORT_HEADERS, other_field, store_incident_table
+from blotter.quality.audits import audit_uploads
 from blotter.quality.queries import landing_file_audit, upload_overlap_audit
 from blotter.session import temporary_settings
 from blotter.sources import upload_bytes, uploads
 from blotter.sources.csv_columns import parse_block
 from blotter.sources.csv_records import REPORT_HEADERS, incident_records
 from blotter.sources.queries import archive_extract, csv_scan, zip_csv_scan
+from blotter.sources.tables import table_location
 from tests import brute_force, made_up
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import HEADER, archive, upload
 
 
@@ -108,7 +114,7 @@ def test_overlaps_account_for_every_record(spark, data_dir):
 def test_unusable_archives_are_listed_with_the_reason(spark, tmp_path):
     datasets = uploads.choose_datasets(from_rows(spark, made_up.awkward_uploads()))
     expected = [("cut.csv", "damaged"), ("flipped.csv", "damaged"), ("misnamed.csv", "no_member")]
-    assert_same_rows(uploads.list_unusable_archives(datasets, str(tmp_path)), expected)
+    assert_same_rows(uploads.scan_datasets(datasets).list_unusable_archives(str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize(
@@ -122,7 +128,8 @@ def test_a_dataset_asked_for_by_name_must_be_usable(spark, name, reason):
 
 def test_a_dataset_asked_for_by_name_prefers_its_plain_file(spark):
     dataset = uploads.require_dataset(from_rows(spark, made_up.awkward_uploads()), "both.csv")
-    assert_same_rows(incident_records(uploads.csv_blocks(dataset)).select("source", "incident_id"), [("plain", 3)])
+    records = incident_records(uploads.scan_datasets(dataset).blocks)
+    assert_same_rows(records.select("source", "incident_id"), [("plain", 3)])
 
 
 def test_extraction_beside_the_archives_adds_only_what_is_missing(spark, tmp_path):
@@ -156,15 +163,111 @@ def test_large_uploads_are_split_without_losing_or_breaking_a_record(spark, tmp_
     # Deliberately damaged in its last record, which only the checksum at the very end reveals.
     late_damage = archive({"late.csv": text}, zipfile.ZIP_STORED).replace(b"399,,THEFT", b"399,,THIEF")
     rows = [upload("a.csv", text), upload("b.csv.zip", archive({"b.csv": text})), upload("late.csv.zip", late_damage)]
-    rows += [row for row in made_up.awkward_uploads() if not row["path"].startswith("empty")]
+    rows += made_up.awkward_uploads()
 
     found = in_folder(spark, tmp_path, rows) if as_files else from_rows(spark, rows)
-    blocks = uploads.csv_blocks(uploads.choose_datasets(found), block_bytes=64, large_upload_bytes=100)
+    blocks = uploads.scan_datasets(uploads.choose_datasets(found), block_bytes=64, large_upload_bytes=100).blocks
     assert_same_rows(incident_records(blocks), [tuple(row.values()) for row in brute_force.upload_records(rows)])
     tasks = blocks.where("dataset IN ('a.csv', 'b.csv')").selectExpr("dataset", "spark_partition_id()").distinct()
     # The least size of a task is scaled down like that of the blocks.
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64b"}):
-        assert tasks.count() > 2
+        tasks_per_dataset = Counter(dataset for dataset, _ in rows_of(tasks))
+    assert tasks_per_dataset["a.csv"] > 1 and tasks_per_dataset["b.csv"] > 1
+
+
+def test_a_folder_gives_the_same_datasets_as_a_table(spark, tmp_path):
+    names = ["_x.csv", ".y.csv", "_part/.deeper/z.csv", "folder.csv/inner.csv"]
+    rows = [*made_up.awkward_uploads(), upload("nothing.csv", b""), *(upload(name, HEADER + b"1\n") for name in names)]
+    from_table, from_folder = (
+        uploads.scan_datasets(uploads.choose_datasets(found))
+        for found in (from_rows(spark, rows), in_folder(spark, tmp_path, rows))
+    )
+    assert_same_rows(from_folder.inspected, rows_of(from_table.inspected))
+    assert ("empty.csv", "plain", 0) in rows_of(from_folder.inspected.drop("sha256"))
+    assert {row[0] for row in rows_of(incident_records(from_folder.blocks))} >= set(names)
+
+
+def test_an_archive_is_read_and_inflated_once(spark, monkeypatch):
+    content, openings = archive({"a.csv": HEADER + b"1,,THEFT,STREET,true\n" * 1_000}), []
+    open_member = zipfile.ZipFile.open
+    with monkeypatch.context() as patch:
+        patch.setattr(zipfile.ZipFile, "open", lambda self, name: openings.append(name) or open_member(self, name))
+        *blocks, last = upload_bytes.cut_into_blocks({"dataset": "a.csv", "source": "archive", "content": content}, 64)
+    assert (openings, last["outcome"]) == (["a.csv"], "extracted") and len(blocks) > 100
+
+    datasets = uploads.name_datasets(from_rows(spark, [upload("a.csv.zip", content)]))
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    audit = audit_uploads(datasets.mapInArrow(count_reads, datasets.schema))
+    assert (rows_of(audit.select("record_count")), reads.value) == ([(1_000,)], 1)
+
+
+@pytest.mark.parametrize("large_upload_bytes", [0, 1 << 30])
+def test_an_unclosed_quote_is_reported(spark, tmp_path, caplog, large_upload_bytes):
+    # Deliberately corrupted for the test: a quote opens, and the rest of the file has no other.
+    def scan(name, lines):
+        rows = [upload(f"{name}.csv", HEADER + b'1,"oops\n' + (b"2" * 999 + b"\n") * lines)]
+        datasets = uploads.choose_datasets(in_folder(spark, tmp_path / name, rows))
+        return incident_records(uploads.scan_datasets(datasets, large_upload_bytes=large_upload_bytes).blocks).count()
+
+    assert scan("short", 5) == 1 and "short.csv, end in a quote" in caplog.text
+    with pytest.raises(Exception, match="long.csv has a record without an end"):
+        scan("long", 25_000)
+
+
+def test_stray_characters_lose_no_record_at_any_block_size(spark, tmp_path):
+    # Made up for the test: null characters in quotes, and U+FEFF at the start of every record, and so of every block.
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    places = ["p" * (40 + number % 17) + ("\0\1\2" if number % 100 == 0 else "") + "," for number in range(50_000)]
+    lines = (f'{mark}THEFT,"{place}",{number}\n' for number, place in enumerate(places))
+    text = ("Primary Type,Location Description,ID\n" + "".join(lines)).encode()
+    data_dir = made_up.write_tables(tmp_path, landing_files=[upload("a.csv", text)])
+
+    columns = "incident_id", "primary_type", "location_description"
+    expected = [(number, f"{mark}THEFT", place) for number, place in enumerate(places)]
+    assert_same_rows(zip_csv_scan(spark, data_dir).select(*columns), expected)
+    assert rows_of(csv_scan(spark, data_dir).select("filled_count")) == [(50_000,)] * 3
+    assert rows_of(landing_file_audit(spark, data_dir).select("record_count", "ragged_count")) == [(50_000, 0)]
+    small_blocks = uploads.scan_datasets(uploads.name_datasets(landing_files(spark, data_dir)), block_bytes=9_000)
+    assert_same_rows(incident_records(small_blocks.blocks).select(*columns), expected)
+
+
+def test_uploads_become_the_full_typed_table(spark, data_dir):
+    parsers = {"Domestic": brute_force.flag, "Updated At": brute_force.strict_time}
+    parsers |= dict.fromkeys(["ID", "Beat", "District"], brute_force.whole_number)
+    parsers |= dict.fromkeys(["X", "Y", "Year"], lambda value: brute_force.whole_number(value, 32))
+    expected = []
+    for name, (_, content) in brute_force.datasets(made_up.read_rows(data_dir, "landing_files")).items():
+        header, records = brute_force.parse_csv(content or b"")
+        for record in records:
+            known, others = {}, []
+            for title, value in zip(header, record):
+                if title in EXPORT_HEADERS and title not in known:
+                    known[title] = parsers.get(title, str)(value) if value else None
+                elif value:
+                    others.append(f"{title}={value}")
+            expected.append((name, *map(known.get, EXPORT_HEADERS), "|".join(others) or None))
+    assert_same_rows(uploads_to_incident_table(spark, data_dir), expected)
+
+
+def test_further_headers_can_be_mapped_and_the_rest_read_by_name(spark, tmp_path):
+    text = b"Ward,Case No,ID,ID,X,Case Number,Offense Code\n7,A1,+5,6,2147483648,B2,0810\n,,x\n"
+    in_folder(spark, tmp_path / "in", [upload("a.csv", text)])
+    command = ["ingest", f"--uploads={tmp_path}/in", f"--output={tmp_path}/out", "--header=Case No=case_number"]
+    assert cli.main(command) == 0
+    stored = incidents(spark, str(tmp_path / "out"))
+    shown = stored.select("incident_id", "case_number", "x", "offense_code", *map(other_field, ["Ward", "ID", "X"]))
+    assert_same_rows(shown, [(5, "A1", None, "0810", "7", "6", None), (None,) * 7])
+
+
+def test_reports_on_the_stored_table_equal_those_of_the_whole_chain(spark, sample_dir, tmp_path):
+    store_incident_table(spark, table_location(sample_dir, "landing_files"), str(tmp_path))
+    assert_same_rows(report_batch(spark, str(tmp_path)), rows_of(archive_to_warehouse_run(spark, sample_dir)))
 
 
 @settings(deadline=None, database=None)
@@ -173,18 +276,20 @@ def test_blocks_end_between_records_whatever_the_quoting(text, block_bytes):
     def records(content):
         return [record for record in csv.reader(io.StringIO(content.decode(), newline="")) if record]
 
-    blocks = list(upload_bytes.cut_into_blocks({"source": "plain", "content": text.encode()}, block_bytes))
+    *blocks, _ = upload_bytes.cut_into_blocks({"source": "plain", "content": text.encode()}, block_bytes)
     pieces = [blocks[0]["header"], *(block["text"] for block in blocks)]
     assert [record for piece in pieces for record in records(piece)] == records(text.encode())
 
 
-@pytest.mark.parametrize("arrow_from", [0, 1 << 20])
+FRAGMENTS = [*',"\n é\\\0\1\2\3\N{ZERO WIDTH NO-BREAK SPACE}', "\r\n", "a field of some length " * 9]
+
+
 @settings(deadline=None, database=None, max_examples=1_000)
-@given(st.lists(st.sampled_from([*',"\n é\\\0', "\r\n", "a field of some length " * 9]), max_size=40).map("".join))
-def test_a_block_reads_as_the_standard_library_reads_it(arrow_from, text):
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
+def test_a_block_reads_as_the_standard_library_reads_it(text):
     records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
     expected = [((*record, None)[1], None, record[0]) for record in records]
-    parts = list(parse_block({"header": b"a,b\n", "text": text.encode()}, ["b", "absent", "a"], arrow_from))
+    parts = list(parse_block({"header": b"a,b\n", "text": text.encode()}, ["b", "absent", "a"]))
     assert Counter(fields for part in parts for fields in zip(*part["columns"][0].as_py())) == Counter(expected)
     assert sum(part["ragged_count"] for part in parts) == sum(len(record) != 2 for record in records)
 
