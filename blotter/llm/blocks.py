@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import run_offsets
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import join_small_or_salted
 from blotter.storage import materialize
 
 
@@ -43,7 +43,7 @@ def tiles(rows: DataFrame, key: str, identity: str, weight: Column, block_weight
     seeking, sought = F.coalesce("seeking_blocks", F.lit(1)), F.coalesce("sought_blocks", F.lit(1))
     own_blocks, other_blocks = F.when(seeks, seeking).otherwise(sought), F.when(seeks, sought).otherwise(seeking)
 
-    spread = rows.join(broadcast_if_small(crowded), key, "left").where(other_blocks > 0)
+    spread = join_small_or_salted(rows, crowded, [key], "left").where(other_blocks > 0)
     spread = spread.withColumn("other_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
     own, other = F.pmod(F.xxhash64(key, identity), own_blocks), F.col("other_block")
     tile = F.when(seeks, F.xxhash64(key, own, other)).otherwise(F.xxhash64(key, other, own))

@@ -45,8 +45,9 @@ def encode(
     encoder = Encoder(read_definition(tokenizer_file))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > leaf_bytes
+    short = texts.where(~is_long)
     short = with_computed(
-        texts.where(~is_long), whole_text("text"), lambda part: [encoder.encode(part)], "ids binary", ENCODING_SLICE_BYTES
+        short, whole_text("text"), lambda part: [encoder.encode(part)], "ids binary", ENCODING_SLICE_BYTES
     )
     long = _encode_in_halves(texts.where(is_long), encoder, leaf_bytes)
     return short.select("id", "ids").union(long).toDF(doc_id, "ids")

@@ -23,7 +23,7 @@ from blotter.llm.arrays import run_offsets
 from blotter.llm.blocks import map_groups
 from blotter.llm.shingles import MINWISE_TOKENS, SKETCH_WORDS
 from blotter.operators.components import smallest_linked
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import join_small_or_salted
 from blotter.storage import materialize
 
 # The chance that the sketches of two documents at the threshold differ so much that their sets are not compared.
@@ -73,16 +73,16 @@ def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:
     leaves, crowds = [], []
     for level in range(1, forest.depth + 1):
         sizes = members.groupBy("node").count()
-        large = materialize(sizes.where(F.col("count") > forest.leaf_size).select("node"), "large-nodes")
+        large = materialize(sizes.where(F.col("count") > forest.leaf_size), "large-nodes")
         if large.isEmpty():
             leaves.append(members)
             break
-        large = broadcast_if_small(large)
-        leaves.append(members.join(large, "node", "anti"))
-        members = materialize(members.join(large, "node", "semi"), "large-members")
+        marked = join_small_or_salted(members, large, ["node"], "left")
+        leaves.append(marked.where(F.col("count").isNull()).drop("count"))
+        members = materialize(marked.where(F.col("count").isNotNull()).drop("count"), "large-members")
 
         is_crowd = (F.col("unlike") <= forest.leaf_size) | F.lit(level == forest.depth)
-        members = members.join(_likeness(members, forest), "node")
+        members = join_small_or_salted(members, _likeness(members, forest), ["node"])
         crowds.append(members.where(is_crowd).select("anchor", "id", "n_shingles"))
         branching = members.where(~is_crowd).select("node", "id", "sketch").join(summaries, ["id", "sketch"])
         members = materialize(_children(branching, forest), "members")
@@ -109,7 +109,7 @@ def _likeness(members: DataFrame, forest: Forest) -> DataFrame:
     """Per node, its smallest id as ``anchor``, and how many documents are ``unlike`` one picked by lot."""
     pivots = members.groupBy("node").agg(F.min_by("sketch", F.xxhash64("node", "sketch")).alias("pivot"))
     is_unlike = _distance(F.col("sketch"), F.col("pivot")) > MINWISE_TOKENS * (1 - ALIKE_SHARE * forest.threshold)
-    nodes = members.join(materialize(pivots, "pivots"), "node").groupBy("node")
+    nodes = join_small_or_salted(members, materialize(pivots, "pivots"), ["node"]).groupBy("node")
     return materialize(nodes.agg(F.min("id").alias("anchor"), F.count_if(is_unlike).alias("unlike")), "node-likeness")
 
 

@@ -31,6 +31,8 @@ GENERIC_RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 
+_KEY_TITLE = "[A-Z ]*PRIVATE KEY-----"
+
 # The published shapes of widely used tokens and keys.
 FORMAT_RULES = (
     Rule("github", "(gh[pousr]|github_pat)_[A-Za-z0-9_]+", 40),
@@ -41,7 +43,7 @@ FORMAT_RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
     Rule("bearer", "[A-Za-z0-9+/_.=-]+", 20, lead="Bearer +"),
     Rule("url_password", r"[^\s/@]+@", 4, lead=r"://[^\s/@:]+:"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\\\s]+(-----END [A-Z ]*PRIVATE KEY-----)?", 64),
+    Rule("private_key", rf"-----BEGIN {_KEY_TITLE}[A-Za-z0-9+/=\\\s]+(-----END {_KEY_TITLE})?", 64),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES

@@ -6,8 +6,8 @@ import math
 
 import numpy as np
 
-# Three rounds of random signs and a Hadamard transform act like a random rotation.
-ROUNDS = 3
+# Random signs and a Hadamard transform, three times over, act like a random rotation.
+SPINS = 3
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -33,7 +33,7 @@ class CrossPolytopes:
         while self.buckets < buckets:
             self._axes.append(min(self._width, math.ceil(buckets / self.buckets / 2)))
             self.buckets *= 2 * self._axes[-1]
-        shape = tables, len(self._axes), ROUNDS, self._width, 1
+        shape = tables, len(self._axes), SPINS, self._width, 1
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     def nearest_buckets(self, units: np.ndarray, probes: int = 1) -> np.ndarray:
@@ -46,9 +46,9 @@ class CrossPolytopes:
         """A bucket's nearness is the sum over its axes, so the best buckets extend the best of the polytopes before."""
         count = columns.shape[1]
         buckets, nearness = np.full((count, 1), table), np.zeros((count, 1), np.float32)
-        for axes, rounds in zip(self._axes, self._signs[table]):
+        for axes, spins in zip(self._axes, self._signs[table]):
             rotated = columns
-            for signs in rounds:
+            for signs in spins:
                 rotated = hadamard(rotated * signs)
             along, corners = _largest(np.vstack([rotated[:axes], -rotated[:axes]]).T, probes)
             # A pair of the i-th and the j-th best has i * j pairs that are at least as good.

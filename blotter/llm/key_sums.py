@@ -101,4 +101,5 @@ def _sum_common(keys: pa.Array, counts: np.ndarray, common: pa.Table) -> pa.Arra
     rest = pa.StructArray.from_arrays([distinct.take(pairs & 0xFFFFFFFF), uses], ["key", "uses"])
     rest = lists_of(rest, (pairs >> 32).searchsorted(np.arange(len(offsets))))
     found = counts - np.diff(missed.searchsorted(offsets))
-    return pa.StructArray.from_arrays([counts.astype(np.int64), found, totals, rest], ["keys", "found", "total", "rest"])
+    sums = {"keys": counts.astype(np.int64), "found": found, "total": totals, "rest": rest}
+    return pa.record_batch(sums).to_struct_array()

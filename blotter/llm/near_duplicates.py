@@ -15,7 +15,7 @@ from blotter.llm.chosen_path import Forest, candidate_groups
 from blotter.llm.shingles import SUMMARY, overlaps, shingle_sets, summarize
 from blotter.llm.texts import whole_text, with_computed
 from blotter.operators.components import connected_components, link_within_groups, smallest_linked
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import broadcast_if_small, join_small_or_salted
 from blotter.storage import materialize, short_lived_copies
 
 SHINGLE_WORDS = 5
@@ -119,16 +119,16 @@ def _confirmed_links(groups: DataFrame, sets: DataFrame, min_percent: int, block
         return compare(groups.withColumnRenamed("anchor", "tile"))
 
     anchors = split.select("anchor", F.col("anchor").alias("id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    split = broadcast_if_small(split)
+    groups = join_small_or_salted(groups, split, ["anchor"], "left")
     block = F.pmod(F.xxhash64("anchor", "id"), F.coalesce("blocks", F.lit(1))).alias("block")
-    blocked = groups.join(split, "anchor", "left").select("anchor", "id", block).union(anchors)
+    blocked = groups.select("anchor", "id", block).union(anchors)
     first_links = materialize(compare(blocked.withColumn("tile", F.xxhash64("anchor", "block"))), "links")
 
-    members = _with_component(groups.join(split, "anchor", "semi"), connected_components(first_links))
+    members = _with_component(groups.where(F.col("blocks") > 1), connected_components(first_links))
     members = materialize(members, "split-members")
     sizes = members.groupBy("anchor", "component").count()
     largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    outsiders = members.join(materialize(largest, "largest-components"), ["anchor", "component"], "anti")
+    outsiders = join_small_or_salted(members, materialize(largest, "largest-components"), largest.columns, "anti")
     sides = outsiders.withColumn("seeks", F.lit(True)).unionByName(members.withColumn("seeks", F.lit(False)))
     return first_links.union(compare(tiles(sides, "anchor", "id", _weight(), block_size)))
 
@@ -138,7 +138,7 @@ def _weight() -> Column:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components.withColumnRenamed("node", "id"), "id", "left")
+    labelled = join_small_or_salted(rows, components.withColumnRenamed("node", "id"), ["id"], "left")
     return labelled.withColumn("component", F.coalesce("component", "id"))
 
 

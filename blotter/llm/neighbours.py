@@ -112,7 +112,9 @@ def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
 
 
 def _search_all(rows: DataFrame, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
-    return best_in_buckets(rows.withColumn("bucket", F.lit(0)), queries.withColumn("bucket", F.lit(0)), k, block_rows)
+    # One bucket for all. Spark would fold a literal away, and so be left without a key to join the tile counts on.
+    bucket = F.col("id") % 1
+    return best_in_buckets(rows.withColumn("bucket", bucket), queries.withColumn("bucket", bucket), k, block_rows)
 
 
 def _true_pairs(rows: DataFrame, sample: DataFrame, k: int, block_rows: int) -> pa.Table:

@@ -75,9 +75,9 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     plan = local_rows(spark, list(best_fit_decreasing(per_length, window)), schema)
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
-    in_bucket = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("piece.doc_id", "piece.start", "tie"))
+    in_order = Window.partitionBy("length", "bucket").orderBy("piece.doc_id", "piece.start", F.xxhash64("piece"))
     ranked = stored.join(counts.select("length", "bucket", earlier.alias("earlier")), ["length", "bucket"])
-    ranked = ranked.withColumn("tie", F.xxhash64("piece")).withColumn("rank", F.col("earlier") + in_bucket - 1)
+    ranked = ranked.withColumn("rank", F.col("earlier") + F.row_number().over(in_order) - 1)
 
     place = F.col("rank") - F.col("first_rank")
     placed = ranked.join(F.broadcast(plan), "length").where((place >= 0) & (place < F.col("sequences") * F.col("each")))

@@ -112,4 +112,5 @@ def _span_report(counted: Column, kinds: Iterable[str]) -> list[Column]:
     def count(kind: str) -> Column:
         return F.size(F.filter(counted, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return [*map(count, kinds), F.sha2(listed(counted), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")]
+    digest = F.sha2(listed(counted), 256).alias("base_sha256")
+    return [*map(count, kinds), digest, listed(F.col("spans")).alias("spans")]

@@ -63,9 +63,8 @@ class _Lattice(dict):
         ids = list(range(len(model)))
         is_byte = model.is_byte(ids)
         reserved = map(any, zip(is_byte, model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)))
-        scores = {
-            piece: score for piece, score, skip in zip(model.id_to_piece(ids), model.get_score(ids), reserved) if not skip
-        }
+        pieces = zip(model.id_to_piece(ids), model.get_score(ids), reserved)
+        scores = {piece: score for piece, score, is_reserved in pieces if not is_reserved}
         self._matcher = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._matcher.add_word(piece, (len(piece), score))

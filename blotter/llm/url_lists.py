@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.columns import require_columns, with_columns_once
-from blotter.operators.joins import broadcast_if_small, hot_keys, join_on_labels
+from blotter.operators.joins import hot_keys, join_on_labels, join_small_or_salted
 from blotter.storage import materialize
 
 # Of the entries for one pattern at one instant, the action that stands later here wins.
@@ -81,7 +81,7 @@ def judge_captures(
     verdicts = materialize(active.groupBy(*keys).agg(deciding.alias("entry")), "list-verdicts")
 
     rows = captures.select(*visit, F.struct("*").alias("capture"))
-    judged = join_on_labels(rows, verdicts, keys, "left", hot_keys(rows.select(*keys), keys))
+    judged = join_small_or_salted(rows, verdicts, keys, "left")
     capture = F.col("capture")
     for name in intervals.columns:
         capture = capture.withField(name, F.col("entry")[name])
@@ -102,8 +102,8 @@ def _listed_rules(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     rules = rules.withColumn("labels", up_to(labels, 1, deepest[0]))
     rules = rules.withColumn("segments", up_to(segments, 0, deepest[1]))
     rule = _rule(F.slice(labels, -F.col("labels"), F.col("labels")), F.slice(segments, 1, F.col("segments")))
-    known = broadcast_if_small(intervals.select("rule").distinct())
-    return rules.withColumn("rule", rule).drop("address").join(known, "rule", "semi")
+    known = intervals.select("rule").distinct()
+    return join_small_or_salted(rules.withColumn("rule", rule).drop("address"), known, ["rule"], "semi")
 
 
 def _intervals_by_period(intervals: DataFrame, probes: DataFrame, period_seconds: int) -> DataFrame:

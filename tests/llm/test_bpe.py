@@ -101,7 +101,8 @@ def test_any_ids_are_decoded_as_by_the_library(spark, name):
     rng = random.Random(2)
     lists = [[], *(rng.choices([*range(300), 49_407, 50_256, 70_000, 2**32 - 1] * 2, k=60) for _ in range(40))]
     rows = [*enumerate(np.array(ids, "<u4").tobytes() for ids in lists), (99, None)]
-    decoded = bpe.decode(with_clashes(local_rows(spark, rows, "doc_id long, ids binary"), "decoded"), tokenizer_file(name))
+    encoded = with_clashes(local_rows(spark, rows, "doc_id long, ids binary"), "decoded")
+    decoded = bpe.decode(encoded, tokenizer_file(name))
     assert by_id(decoded, "decoded") == [*library(name).decode_batch(lists, skip_special_tokens=False), ""]
 
 

@@ -22,7 +22,8 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir):
     clean = {doc_id: text for doc_id, text in rows_of(good.select("doc_id", "text")) if not fails(text)}
     first, second, *_ = (text for text in clean.values() if len(text) > 2_000)
     planted = [first, f"{first} one more", f"{first[:900]} {KEY} {second[:900]}", None, ""]
-    docs = docs.union(local_rows(spark, [(n, text, None, None, None) for n, text in enumerate(planted, 5_000)], DOCUMENTS))
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(planted, 5_000)]
+    docs = docs.union(local_rows(spark, rows, DOCUMENTS))
 
     tables = [docs]
     for name, stage in corpus_pipeline.STAGES:
@@ -39,7 +40,8 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir):
     assert masked[5_002] == planted[2].replace(KEY, "[ACCESS]")
     assert tables[3].where("n_chars is distinct from length(text)").isEmpty()
 
-    assert_same_rows(tables[4].select("doc_id", "start", "length", "doc_tokens", "ids"), pieces_of(masked.items(), 2048))
+    pieces = tables[4].select("doc_id", "start", "length", "doc_tokens", "ids")
+    assert_same_rows(pieces, pieces_of(masked.items(), 2048))
     assert_best_fit(rows_of(tables[4].select("sequence_id", "offset", "length")), 2048)
 
 

@@ -60,7 +60,8 @@ def test_the_query_equals_plain_regular_expressions(spark, sample_dir):
     assert_same_rows(secret_spans(spark, sample_dir), expected)
 
 
-FRAGMENTS = [*"=: '\"é🙂\nſ", "token", "TOKEN=", "passw", "ord", "d", "apikey:", "AKIA", "ABCDEFGH", "0123abcd", " " * 499]
+FRAGMENTS = [*"=: '\"é🙂\nſ", "token", "TOKEN=", "passw", "ord", "d", "apikey:"]
+FRAGMENTS += ["AKIA", "ABCDEFGH", "0123abcd", " " * (LANE_BYTES - 1)]
 
 
 @settings(max_examples=300, deadline=None)

@@ -41,7 +41,8 @@ def weighted_probability(events, level, depth):
         seen[bit] += 1
     if level == depth or not events:
         return estimate
-    children = ([event for event in events if event[0][level] == byte] for byte in {event[0][level] for event in events})
+    older = {context[level] for context, _ in events}
+    children = ([event for event in events if event[0][level] == byte] for byte in older)
     return (estimate + math.prod(weighted_probability(child, level + 1, depth) for child in children)) / 2
 
 
@@ -71,7 +72,7 @@ def test_scores_follow_the_definition_however_keys_are_looked_up(spark, depth, c
     assert by_id(result, "score") == pytest.approx(expected, rel=1e-7)
     bits = [-score * math.log2(10) / (len(lower(text).encode()) + 1) for score, text in zip(expected, texts)]
     assert by_id(result, "bits_per_byte") == pytest.approx(bits, rel=1e-7)
-    assert_same_rows(result.select(result.columns[:6]), unigram_rows(list(enumerate(texts)), lambda number: number >= 5))
+    assert_same_rows(result.select(result.columns[:6]), unigram_rows([*enumerate(texts)], lambda number: number >= 5))
 
 
 def test_scrambled_text_costs_more_than_unseen_prose(spark, sample_dir):

@@ -70,7 +70,8 @@ def test_crowds_chains_and_shared_passages_pass_through_deep_trees_and_small_blo
 def test_odd_rows_have_defined_groups(spark):
     long = prose(random.Random(7), 150_000)
     rows = [*enumerate(ODD_TEXTS), (20, None), (21, "ONE\n"), (21, "ONE\n"), (22, "one two"), (None, "one")]
-    rows += [(30, "first text"), (30, "second text"), (31, "second text"), (40, " ".join(long)), (41, " ".join(long[9:]))]
+    rows += [(30, "first text"), (30, "second text"), (31, "second text")]
+    rows += [(40, " ".join(long)), (41, " ".join(long[9:]))]
     docs = with_clashes(numbered_documents(spark, rows), "id", "kept", "n_shingles", "node", "component", "row")
     assert_same_rows(near_duplicate_groups(docs), groups_by_all_pairs(rows))
 
@@ -105,7 +106,8 @@ def test_minwise_tokens_agree_like_independent_draws():
 
 
 def test_more_recall_and_more_documents_take_more_trees():
-    usual, surer, larger = (Forest.for_recall(n, 0.75, recall, 250) for n, recall in [(1e5, 0.9), (1e5, 0.99), (1e10, 0.9)])
+    demands = (1e5, 0.9), (1e5, 0.99), (1e10, 0.9)
+    usual, surer, larger = (Forest.for_recall(count, 0.75, recall, 250) for count, recall in demands)
     assert usual.trees < min(surer.trees, larger.trees) and usual.depth < larger.depth
     with pytest.raises(ValueError):
         Forest.for_recall(1_000, 0.75, 1.0, 250)

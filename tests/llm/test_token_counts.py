@@ -63,7 +63,8 @@ def test_names_of_reserved_pieces_are_plain_text():
 )
 def test_ties_and_unknown_characters_go_as_in_sentencepiece(scores, text):
     model = model_of(scores)
-    assert PieceCounter(model).count_all(pa.array([text])) == [len(SentencePieceProcessor(model_proto=model).encode(text))]
+    pieces = SentencePieceProcessor(model_proto=model).encode(text)
+    assert PieceCounter(model).count_all(pa.array([text])) == [len(pieces)]
 
 
 def test_forgetting_words_changes_no_count(monkeypatch, library_count):

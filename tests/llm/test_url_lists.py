@@ -41,11 +41,12 @@ def test_verdicts_equal_a_replay_for_any_period_and_with_hot_hosts(spark, monkey
     rng = random.Random(period_seconds)
     hosts = ["a.example", "m.a.example", "x.m.a.example", "ba.example", "b.example"]
     paths = ["", "/p", "/p/q", "/pq"]
+    places = [host + path for host in hosts for path in paths]
     entries = [
-        (rng.choice(hosts) + rng.choice(paths), rng.choice(ACTIONS), at(start), at(rng.choice([None, start, start + 90])))
+        (rng.choice(places), rng.choice(ACTIONS), at(start), at(rng.choice([None, start, start + 90])))
         for start in rng.choices(range(0, 900, 30), k=120)
     ]
-    captures = [(f"https://{rng.choice(hosts)}{rng.choice(paths)}", at(rng.randrange(-30, 1200, 10))) for _ in range(600)]
+    captures = [(f"https://{rng.choice(places)}", at(rng.randrange(-30, 1200, 10))) for _ in range(600)]
     captures += [captures[0]] * 300
     verdicts = [replayed(*capture, entries) for capture in captures]
     expected = [(*capture, rule, action, action != "block") for capture, (rule, action) in zip(captures, verdicts)]
@@ -82,7 +83,8 @@ def test_entries_become_half_open_intervals(spark):
 def test_odd_captures_keep_their_rows(spark):
     blocked = [" HTTP://kim:pw@WWW.A.Example.:8080/x?y#z", "a.example", "//a.example?q", "a.example" + "/p" * 200_000]
     blocked += ["http://[2001:db8::1]:80/"]
-    passed = [None, "", "not a url", "http://a.example@b.example/", "http://b.example/a.example", "http://a.example.org"]
+    passed = [None, "", "not a url", "http://a.example@b.example/", "http://b.example/a.example"]
+    passed += ["http://a.example.org"]
     captures = [*((url, at(1)) for url in blocked + passed), ("a.example", None), ("a.example", at(-1))]
     listed = [(host, "block", at(0), None) for host in ("a.example", "[2001:db8::1]")]
     entries = local_rows(spark, listed, ENTRIES).drop("expires_at")
