@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import in_hour_window
+from blotter.models import convergence
 from blotter.operators.counting import COUNT, count_by
 from blotter.operators.joins import hot_keys, join_on_labels
 from blotter.storage import materialize
@@ -22,8 +23,8 @@ HASHED_FEATURES = 1 << 15
 # The prior variance of a trait's effect on the log odds, which keeps rare labels close to no effect.
 EFFECT_VARIANCE = 0.25
 
-# Further passes of the optimizer change the error on held-out years by less than 0.1%.
-MAX_PASSES = 30
+# The fit stops once a pass improves it by less than this share.
+TOLERANCE = 1e-4
 
 
 def fit_arrest_model(enriched: DataFrame) -> PipelineModel | None:
@@ -45,10 +46,13 @@ def fit_arrest_model(enriched: DataFrame) -> PipelineModel | None:
         weightCol=COUNT,
         regParam=1 / (EFFECT_VARIANCE * row_count),
         standardization=False,
-        maxIter=MAX_PASSES,
-        tol=1e-4,
+        maxIter=convergence.MAX_STEPS,
+        tol=TOLERANCE,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
+    fitted = regression.fit(hasher.transform(examples))
+    if fitted.summary.totalIterations >= convergence.MAX_STEPS:
+        raise convergence.NotConvergedError(f"the arrest model did not converge in {convergence.MAX_STEPS} steps")
+    return PipelineModel([hasher, fitted])
 
 
 def predict_arrests(enriched: DataFrame, first_scored_year: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.models.coverage import covered_periods
+from blotter.models.convergence import steps_of
 from blotter.operators.counting import COUNT, count_by
 from blotter.reports.enrich import dated
 from blotter.reports.trends import month_number, month_start
@@ -18,9 +20,22 @@ from blotter.storage import materialize
 
 ship_with_tasks(__name__)
 
+# Where the whole export stays below this share of a typical month, nothing was recorded but stray dates.
+STRAY_SHARE = 0.01
+
+# A slight ridge keeps a fit finite when a stretch has no incidents at all.
+_RIDGE = 0.01
+
 _SHIFT = "primary_type string, month_number int, level_before double, level_after double, z_score double"
 
 
+class _Series(NamedTuple):
+    """A category's monthly ``counts``, and the share of its incidents that each month can be expected to show."""
+
+    counts: np.ndarray
+    coverage: np.ndarray
+
+
 def level_shifts(
     enriched: DataFrame, min_months: int = 12, min_z_score: float = 4.0, min_change: float = 0.1
 ) -> DataFrame:
@@ -30,6 +45,9 @@ def level_shifts(
     is taken for a shift. Steps are added while one stands out from the series' own scatter; each must
     hold for ``min_months`` and move the level by the share ``min_change``. The levels are free of
     seasons. Spark counts the rows and fits the categories in parallel, each from one number per month.
+
+    Every month from the first dated row to the last is fitted. Stretches in which the whole export holds only
+    stray dates get a coverage of their own, so the start and end of recording are no shift of any category.
     """
     counts = count_by(dated(enriched), "primary_type", month_number().alias("month_number"))
     return shifts_in_counts(materialize(counts, "months"), min_months, min_z_score, min_change)
@@ -37,19 +55,20 @@ def level_shifts(
 
 def shifts_in_counts(counts: DataFrame, min_months: int, min_z_score: float, min_change: float) -> DataFrame:
     """``level_shifts`` of rows that are already counted per ``primary_type`` and ``month_number``."""
-    months = covered_periods(counts, "month_number")
+    totals = dict(counts.groupBy("month_number").agg(F.sum(COUNT)).collect())
+    months = range(min(totals, default=0), max(totals, default=0) + 1)
+    coverage = _coverage(np.array([totals.get(month, 0) for month in months]), min_months)
     schema = to_arrow_schema(StructType.fromDDL(_SHIFT))
 
     def fit_category(rows: pa.Table) -> pa.Table:
-        series = np.bincount(rows["month_number"].to_numpy() - months.start, rows[COUNT].to_numpy(), len(months))
+        monthly = np.bincount(rows["month_number"].to_numpy() - months.start, rows[COUNT].to_numpy(), len(months))
         category = rows["primary_type"][0].as_py()
-        steps = _find_steps(series, min_months, min_z_score, min_change)
+        steps = _find_steps(_Series(monthly, coverage), min_months, min_z_score, min_change)
         shifts = [(category, months[at], *figures) for at, *figures in steps]
         return pa.Table.from_pylist([dict(zip(schema.names, shift)) for shift in shifts], schema)
 
-    covered = counts.where(F.col("month_number").between(months.start, months.stop - 1))
     return (
-        covered.groupBy("primary_type")
+        counts.groupBy("primary_type")
         .applyInArrow(fit_category, _SHIFT)
         .select(
             "primary_type",
@@ -62,21 +81,30 @@ def shifts_in_counts(counts: DataFrame, min_months: int, min_z_score: float, min
     )
 
 
+def _coverage(totals: np.ndarray, min_months: int) -> np.ndarray:
+    """1 for the recorded months; for the others, their count as a share of that of the median incident's month."""
+    in_order = np.sort(totals)
+    typical = in_order[in_order.cumsum().searchsorted(in_order.sum() / 2)]
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(totals, min_months // 2, "reflect"), min_months | 1)
+    is_stray = np.median(windows, axis=1) < STRAY_SHARE * typical
+    return np.where(is_stray, (totals + STRAY_SHARE) / max(typical, 1), 1.0)
+
+
 def _find_steps(
-    series: np.ndarray, min_months: int, min_z_score: float, min_change: float
+    series: _Series, min_months: int, min_z_score: float, min_change: float
 ) -> list[tuple[int, float, float, float]]:
     """Each step's place, the level before and after it, and its z-score.
 
     Of the proposed steps, the weakest is dropped until all that remain are significant and large enough.
     """
-    if len(series) < 2 * min_months or series.mean() < 1:
-        return []
     steps = _propose_steps(series, min_months, min_z_score)
     while steps:
-        design = _design(len(series), steps)
+        design = _design(series, steps)
         weights, expected, _ = _fit_poisson(design, series)
-        alone = [_step_scores(series, [other for other in steps if other != step], [step]) for step in steps]
-        scores = np.concatenate(alone) / np.sqrt(_long_run_dispersion((series - expected) / np.sqrt(expected)))
+        # Likelihood ratios also hold for thin series, in which a score test takes one incident for a step.
+        gains = [_gain(series, expected, np.delete(design, column, axis=1)) for column in range(len(steps))]
+        dispersion = _long_run_dispersion(series.counts, expected)
+        scores = np.sign(weights[: len(steps)]) * np.sqrt(np.divide(gains, dispersion))
         factors = np.exp(weights[: len(steps)])
         is_weak = (np.abs(scores) < min_z_score) | (np.abs(factors - 1) < min_change)
         if not is_weak.any():
@@ -87,51 +115,69 @@ def _find_steps(
     return []
 
 
-def _propose_steps(series: np.ndarray, min_months: int, min_z_score: float) -> list[int]:
+def _propose_steps(series: _Series, min_months: int, min_z_score: float) -> list[int]:
     """Add the best step while it stands out from the month-to-month scatter, which other steps hardly widen."""
-    length, steps = len(series), []
-    while places := [at for at in range(length) if all(abs(at - end) >= min_months for end in (0, length, *steps))]:
-        _, expected, _ = _fit_poisson(_design(length, steps), series)
-        dispersion = max(1.0, np.mean(np.diff((series - expected) / np.sqrt(expected)) ** 2) / 2)
+    steps, places = [], np.arange(min_months, len(series.counts) - min_months + 1)
+    while len(places):
+        _, expected, _ = _fit_poisson(_design(series, steps), series)
+        dispersion = max(1.0, np.sum(np.diff(series.counts - expected) ** 2) / (2 * expected.sum()))
         scores = np.abs(_step_scores(series, steps, places)) / np.sqrt(dispersion)
         if scores.max() < min_z_score:
             break
-        steps.append(places[scores.argmax()])
+        steps.append(int(places[scores.argmax()]))
+        places = places[np.abs(places - steps[-1]) >= min_months]
     return steps
 
 
-def _design(length: int, steps: list[int]) -> np.ndarray:
-    """The regression's columns: the steps, a constant, a trend, and yearly and half-yearly waves."""
-    time = np.arange(length)
+def _design(series: _Series, steps: list[int]) -> np.ndarray:
+    """The regression's columns: the steps, a constant, a trend over covered time, and yearly and half-yearly waves."""
+    time, covered = np.arange(len(series.counts)), np.minimum(series.coverage, 1).cumsum()
     seasons = [wave(time * cycles * np.pi / 6) for cycles in (1, 2) for wave in (np.sin, np.cos)]
-    return np.column_stack([*(time >= step for step in steps), np.ones(length), time / length, *seasons])
+    return np.column_stack([*(time >= step for step in steps), np.ones(len(time)), covered / covered[-1], *seasons])
 
 
-def _step_scores(series: np.ndarray, steps: list[int], places: list[int]) -> np.ndarray:
+def _step_scores(series: _Series, steps: list[int], places: np.ndarray) -> np.ndarray:
     """The score test, under Poisson noise, for one more step at each of ``places``."""
-    design, after = _design(len(series), steps), np.arange(len(series))[:, None] >= places
-    _, expected, covariance = _fit_poisson(design, series)
-    overlap = design.T @ (after * expected[:, None])
-    variance = expected @ after - (overlap * (covariance @ overlap)).sum(axis=0)
-    return (series - expected) @ after / np.sqrt(np.maximum(variance, 1e-9))
+
+    def sums_after(values: np.ndarray) -> np.ndarray:
+        return values[::-1].cumsum(axis=0)[::-1][places]
+
+    design = _design(series, steps)
+    _, expected, curvature = _fit_poisson(design, series)
+    overlap = sums_after(design * expected[:, None])
+    variance = sums_after(expected) - (overlap.T * np.linalg.solve(curvature, overlap.T)).sum(axis=0)
+    # Where less than one incident is expected, a single stray one must not look like a step.
+    return sums_after(series.counts - expected) / np.sqrt(np.maximum(variance, 1))
+
+
+def _fit_poisson(design: np.ndarray, series: _Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Newton's method, with steps that raise no month's log level by over 1, until next to nothing is left to gain."""
+    weights = np.linalg.lstsq(design, np.full(len(design), np.log(series.counts.sum() / series.coverage.sum())))[0]
+    for _ in steps_of("the regression of monthly counts"):
+        expected = series.coverage * np.exp(design @ weights)
+        curvature = design.T @ (design * expected[:, None]) + _RIDGE * np.eye(len(weights))
+        slope = design.T @ (series.counts - expected) - _RIDGE * weights
+        step = np.linalg.solve(curvature, slope)
+        if step @ slope < 1e-6:
+            break
+        weights = weights + step / max(1, (design @ step).max())
+    return weights, expected, curvature
 
 
-def _fit_poisson(design: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Reweighted least squares. A slight ridge keeps the fit finite when a stretch has no incidents at all."""
-    expected = (series + series.mean()) / 2
-    for _ in range(15):
-        covariance = np.linalg.inv(design.T @ (design * expected[:, None]) + 0.01 * np.eye(design.shape[1]))
-        weights = covariance @ design.T @ (expected * np.log(expected) + series - expected)
-        expected = np.exp(design @ weights)
-    return weights, expected, covariance
+def _gain(series: _Series, expected: np.ndarray, simpler_design: np.ndarray) -> float:
+    """Twice the log-likelihood that a fit has over the best one with fewer columns."""
+    _, simpler, _ = _fit_poisson(simpler_design, series)
+    seen = series.counts > 0
+    return max(0, 2 * (series.counts[seen] @ np.log(expected[seen] / simpler[seen]) - (expected - simpler).sum()))
 
 
-def _long_run_dispersion(residuals: np.ndarray) -> float:
-    """How much wider than Poisson long sums of the standardized residuals scatter.
+def _long_run_dispersion(counts: np.ndarray, expected: np.ndarray) -> float:
+    """How much wider than Poisson long sums of the residuals scatter. Near-empty months weigh next to nothing.
 
     A level that wanders makes neighbouring months err alike. In a large series this dwarfs the Poisson
     noise, so without allowing for it every slow swing would pass for a step.
     """
-    spread = max(residuals @ residuals, len(residuals))
+    residuals = counts - expected
+    spread = max(residuals @ residuals, expected.sum())
     persistence = max(residuals[1:] @ residuals[:-1] / spread, 0)
-    return spread / len(residuals) * (1 + persistence) / (1 - persistence)
+    return spread / expected.sum() * (1 + persistence) / (1 - persistence)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.models.coverage import covered_periods
+from blotter.operators.columns import with_columns_once
 from blotter.operators.counting import COUNT, count_by, sum_where
 from blotter.operators.joins import join_on_labels
 from blotter.reports.enrich import dated
 from blotter.storage import materialize
 
-HISTORY_YEARS = 10
+# A year in which the whole export has less than this share of its latest year's rows was only partly recorded. It
+# still counts, as that much less time observed.
+FULL_YEAR_SHARE = 0.5
 
 # How much the underlying rate typically wanders from one year to the next.
 CATEGORY_DRIFT = 0.04
@@ -74,35 +76,71 @@ def _forecast_totals(counts: DataFrame, series: str, year: int, drift: float) ->
 
     The smoothing is that of a steady Kalman filter whose noise is Poisson: a small series averages over
     many years, while a large one trusts its last. The trend is the median yearly growth, so that one
-    change in recording practice is not projected forward.
+    change in recording practice is not projected forward. Every earlier year takes part in both.
     """
-    covered = covered_periods(counts.where(F.col("year") < year), "year")
-    ages = range(1, min(year - covered.start, HISTORY_YEARS) + 1)
-    history = [F.col(f"ago_{age}") for age in ages]
-    yearly = counts.groupBy(series).agg(
-        F.min("year").alias("first_year"),
-        *(sum_where(F.col("year") == year - age, COUNT).alias(f"ago_{age}") for age in (0, *ages)),
+    totals = dict(counts.where(F.col("year") < year).groupBy("year").agg(F.sum(COUNT)).collect()) or {year - 1: 1}
+    years = sorted(totals)
+    exposures = [min(1.0, totals[known] / (FULL_YEAR_SHARE * totals[years[-1]])) for known in years]
+    step_weight = sum(map(min, itertools.pairwise(exposures)))
+    # The trend runs over observed time only, or it would be carried back through centuries to one mistyped year.
+    trend_ages = [year - years[-1] + sum(exposures[place + 1 :], 0.0) for place in range(len(years))]
+
+    def count_in(known: Column | int) -> Column:
+        return F.coalesce(F.col("by_year")[known], F.lit(0))
+
+    def observed(known: Column, place: Column) -> Column:
+        shared = F.get(F.lit(exposures), place).alias("exposure"), F.get(F.lit(trend_ages), place).alias("trend_age")
+        return F.struct((year - known).alias("age"), count_in(known).alias("rows"), *shared)
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("history", F.lit(0.0), lambda so_far, past: so_far + term(past))
+
+    def step(earlier: Column, later: Column) -> Column:
+        growth = F.log((later.rows / later.exposure + 0.5) / (earlier.rows / earlier.exposure + 0.5))
+        weight = F.least(earlier.exposure, later.exposure)
+        return F.struct((growth / (earlier.age - later.age)).alias("value"), weight.alias("weight"))
+
+    yearly = counts.groupBy(series, "year").agg(F.sum(COUNT).alias(COUNT)).groupBy(series)
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", COUNT))).alias("by_year")
+    histories = with_columns_once(
+        yearly.agg(by_year, F.min("year").alias("first_year")).where(F.col("first_year") < year),
+        history=F.transform(F.lit(years), observed),
+        steps=F.sort_array(F.zip_with(*(F.slice("history", first, len(years) - 1) for first in (1, 2)), step)),
+        size=total(lambda past: past.rows) / sum(exposures),
     )
 
-    size = sum(history) / len(history)
+    size = F.col("size")
     signal_to_noise = size * drift**2
-    steps = [F.log((later + 0.5) / (earlier + 0.5)) for later, earlier in itertools.pairwise(history)] or [F.lit(0.0)]
-    in_order = F.sort_array(F.array(*steps))
-    median_step = (in_order[(len(steps) - 1) // 2] + in_order[len(steps) // 2]) / 2
-    fitted = yearly.where(F.col("first_year") < year).withColumns(
-        {
-            "decay": 2 / (2 + signal_to_noise + F.sqrt(signal_to_noise * (signal_to_noise + 4))),
-            "growth": F.exp(median_step * size / (size + TREND_HALF_WEIGHT)),
-        }
+    trend = _weighted_median(F.col("steps"), step_weight) * min(1.0, step_weight)
+    fitted = with_columns_once(
+        histories,
+        decay=2 / (2 + signal_to_noise + F.sqrt(signal_to_noise * (signal_to_noise + 4))),
+        growth=F.exp(trend * size / (size + TREND_HALF_WEIGHT)),
     )
 
-    def smoothed(values: list[Column]) -> Column:
-        return functools.reduce(lambda older, newer: older * F.col("decay") + newer, reversed(values))
+    def log_weight(past: Column) -> Column:
+        return (past.age - (year - years[-1])) * F.log("decay")
 
-    forecast = smoothed(history) / smoothed([F.pow("growth", -age) for age in ages])
+    seen = total(lambda past: past.rows * F.exp(log_weight(past)))
+    time_observed = total(lambda past: past.exposure * F.exp(log_weight(past) - past.trend_age * F.log("growth")))
     return fitted.select(
         series,
-        forecast.alias("forecast_count"),
-        F.col("ago_0").alias("actual_count"),
-        F.col("ago_1").alias("last_year_count"),
+        (seen / time_observed).alias("forecast_count"),
+        count_in(year).alias("actual_count"),
+        count_in(year - 1).alias("last_year_count"),
     )
+
+
+def _weighted_median(in_order: Column, total_weight: float) -> Column:
+    """The mean of sorted ``(value, weight)`` over the middle unit of their weight; 0 without any.
+
+    For weights of 1 that is the plain median, and a slight weight moves it only slightly.
+    """
+    width = min(1.0, total_weight) or 1.0
+    low, high = F.lit((total_weight - width) / 2), F.lit((total_weight + width) / 2)
+
+    def add(so_far: Column, item: Column) -> Column:
+        inside = F.greatest(F.least(so_far[0] + item.weight, high) - F.greatest(so_far[0], low), F.lit(0.0))
+        return F.array(so_far[0] + item.weight, so_far[1] + inside * item.value)
+
+    return F.aggregate(in_order, F.lit([0.0, 0.0]), add)[1] / width

@@ -26,22 +26,28 @@ def first_reports(incidents: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def nowcast(reports: DataFrame, today: date, days: int = 28) -> DataFrame:
-    """Each category's count on the ``days`` up to ``today``, as it will stand when a day is that many days old.
+    """Each category's count on the ``days`` up to ``today``, as it will stand once all its records have arrived.
 
     Recent days always look quiet, because their records are incomplete. ``nowcast_count`` adds the
     missing share of the category's recent daily level to ``reported_count`` (the Cape Cod method of
-    claims reserving). It uses only what was reported by ``today``; ``actual_count`` includes the rest.
+    claims reserving). It learns from all that was reported by ``today``, however late; ``actual_count``
+    includes all that came after. A report from before its own day counts as one of that day.
     """
     age, delay = F.col("age"), F.col("delay")
-    spans = F.datediff(F.lit(today), "day").alias("age"), F.datediff("reported_on", "day").alias("delay")
-    timely = reports.select("primary_type", *spans).where((age >= 0) & delay.between(0, days))
-    counts = materialize(count_by(timely, "primary_type", "age", "delay"), "report-delays")
-    shares = _completeness(counts.where(delay <= age), days)
+    spans = reports.dropna(subset="reported_on").select(
+        "primary_type",
+        F.datediff(F.lit(today), "day").alias("age"),
+        F.greatest(F.datediff("reported_on", "day"), F.lit(0)).alias("delay"),
+    )
+    counts = materialize(count_by(spans.where(age >= 0), "primary_type", "age", "delay"), "report-delays")
+    known = counts.where(delay <= age)
+    within_days = _share_within(known, days)
+    shares = [share * within_days for share in _completeness(known, days)]
 
     figures = sum_where(delay <= age, COUNT).alias("reported_count"), F.sum(COUNT).alias("actual_count")
     daily = counts.where(age < days).groupBy("primary_type", "age").agg(*figures)
     levels = daily.groupBy("primary_type").agg(F.try_divide(F.sum("reported_count"), F.lit(sum(shares))).alias("level"))
-    every_day = levels.where(F.col("level") > 0).select("*", F.posexplode(F.lit(shares)).alias("age", "completeness"))
+    every_day = levels.select("*", F.posexplode(F.lit(shares)).alias("age", "completeness"))
     filled = join_on_labels(every_day, daily, ["primary_type", "age"], "left").fillna(0)
     return filled.select(
         "primary_type",
@@ -53,14 +59,28 @@ def nowcast(reports: DataFrame, today: date, days: int = 28) -> DataFrame:
     )
 
 
+def _share_within(known: DataFrame, days: int) -> float:
+    """The share of all records that take at most ``days`` days; the rest is the tail, however long.
+
+    Each delay is counted per day on which a report with it could have come, so a short log does not hide long delays.
+    """
+    logged_days, oldest = known.agg(F.max(F.col("age") - F.col("delay")), F.max("age")).first()
+    per_day = F.col(COUNT) / (F.least(F.lit(logged_days), F.lit(oldest) - F.col("delay")) + 1)
+    share = F.try_divide(F.sum(F.when(F.col("delay") <= days, per_day)), F.sum(per_day))
+    return known.agg(share).first()[0] or 1.0
+
+
 def _completeness(known: DataFrame, days: int) -> list[float]:
-    """The share of a day's records that has arrived at each age below ``days``.
+    """Of a day's records that take at most ``days`` days, the share that has arrived at each age below that.
 
     Each step from one age to the next is measured on just the days old enough to have taken it (the
-    chain ladder), so young days do not make delays look short. It needs (``days`` + 1)² totals.
+    chain ladder), so young days do not make delays look short. Nor do the days before the first report,
+    whose early records are unknown, make them look long. It needs (``days`` + 1)² totals.
     """
     arrived = np.zeros((days + 1, days + 1))
-    for age, delay, count in known.groupBy(F.least("age", F.lit(days)), "delay").agg(F.sum(COUNT)).collect():
+    logged_days = known.agg(F.max(F.col("age") - F.col("delay"))).scalar()
+    whole_days = known.where((F.col("delay") <= days) & (F.col("age") <= logged_days))
+    for age, delay, count in whole_days.groupBy(F.least("age", F.lit(days)), "delay").agg(F.sum(COUNT)).collect():
         arrived[age, delay:] += count
     shares = [1.0]
     for age in range(days, 0, -1):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from blotter.models import arrests, change_points, forecasts, locations, nowcast
 
 LAST_YEAR = LAST_EXPORTED_DAY.year
 
-# A month before the changes end, so that what was still to come on that day is known by now.
+# A month before the changes end, so that most of what was still to come on that day is known by now.
 NOWCAST_DAY = date(2019, 5, 31)
 
 
@@ -52,4 +52,4 @@ def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_exciting_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map cell's incident rate, split into a steady background and risk triggered by recent incidents."""
-    return risk_map.risk_map(unshifted_incidents(spark, data_dir))
+    return risk_map.risk_map(unshifted_incidents(spark, data_dir), on=LAST_EXPORTED_DAY + timedelta(days=1))

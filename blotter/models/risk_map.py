@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import SECONDS_PER_DAY, period_number
-from blotter.models.coverage import covered_periods
+from blotter.models.convergence import steps_of
 from blotter.operators.counting import COUNT
 from blotter.operators.grid import CELL, spread_to_neighbours
 from blotter.reports.enrich import dated
@@ -38,23 +39,24 @@ TRIGGERS = (
 
 # A weak prior, in incidents, that keeps every cell's background above zero.
 PRIOR_INCIDENTS = 0.1
-MAX_NEWTON_STEPS = 25
 
 _REACH = np.array([cells * len(days) for _, cells, days in TRIGGERS])
 _HISTORY = "cell_x int, cell_y int, own array<bigint>, pace array<double>, exposed array<bigint>"
 _SPLIT = "cell_x int, cell_y int, incident_count bigint, background_count double, triggered_per_day double"
 
 
-def risk_map(enriched: DataFrame, cell_feet: int = CELL_FEET) -> DataFrame:
-    """Split every cell's incidents into background and triggered ones, and give both rates per day.
+def risk_map(enriched: DataFrame, cell_feet: int = CELL_FEET, on: date | None = None) -> DataFrame:
+    """Split all of every cell's dated incidents into background and triggered ones, and give both rates per day.
 
-    ``background_per_day`` is the cell's steady rate. ``triggered_per_day`` is the extra risk on the day
-    after the export ends. Stray dates outside the covered period are left out.
+    ``background_per_day`` is the cell's steady rate in a typical month: one as busy as that of the median incident,
+    which neither stray dates nor a heap on one date move far. ``triggered_per_day`` is the extra risk ``on`` a day,
+    by default the one after the latest incident.
     """
     day = period_number("occurred_at", SECONDS_PER_DAY).cast("int").alias("day")
     counts = materialize(cell_counts(dated(enriched), cell_feet, per=[day]), "cell-days")
-    days = covered_periods(counts, "day")
-    histories = materialize(_cell_histories(counts, days), "cell-histories")
+    totals = dict(counts.groupBy("day").agg(F.sum(COUNT)).collect()) or {0: 1}
+    paces, map_day = _Paces(totals), max(totals) + 1 if on is None else (on - date(1970, 1, 1)).days
+    histories = materialize(_cell_histories(counts, paces, map_day), "cell-histories")
 
     split = histories.mapInArrow(partial(_split_cells, _fit_strengths(histories)), _SPLIT)
     triggered = F.col(COUNT) - F.col("background_count")
@@ -64,20 +66,36 @@ def risk_map(enriched: DataFrame, cell_feet: int = CELL_FEET) -> DataFrame:
         "background_count",
         triggered.alias("triggered_count"),
         (triggered / F.col(COUNT)).alias("triggered_share"),
-        (F.col("background_count") / max(len(days), 1)).alias("background_per_day"),
+        (F.col("background_count") * paces.typical).alias("background_per_day"),
         "triggered_per_day",
     )
 
 
-def _cell_histories(counts: DataFrame, days: range) -> DataFrame:
-    """One row per cell, with arrays over its days that have incidents and the day after the end.
+class _Paces:
+    """A day's share of all incidents, averaged over its month. A month with few rows simply has a slow pace."""
+
+    def __init__(self, daily_totals: dict[int, int]) -> None:
+        self._months, month = np.unique(self._month_of(np.array([*daily_totals])), return_inverse=True)
+        shares = np.bincount(month, [*daily_totals.values()]) / sum(daily_totals.values())
+        self._paces = shares / ((self._months + 1).astype("datetime64[D]") - self._months).astype(int)
+        in_order = self._paces.argsort()
+        self.typical = float(self._paces[in_order[shares[in_order].cumsum().searchsorted(0.5)]])
+
+    def of(self, days: np.ndarray) -> np.ndarray:
+        return self._paces[self._months.searchsorted(self._month_of(days))]
+
+    @staticmethod
+    def _month_of(days: np.ndarray) -> np.ndarray:
+        return days.astype("datetime64[D]").astype("datetime64[M]")
+
+
+def _cell_histories(counts: DataFrame, paces: _Paces, map_day: int) -> DataFrame:
+    """One row per cell, with arrays over its days that have incidents and, last, the day of the map.
 
     Each day has its ``own`` count, its ``pace`` and, per trigger, the number of earlier incidents that it
     is ``exposed`` to. A cell's series, which the calendar bounds, travels to its neighbours as one row.
     """
-    covered = counts.where(F.col("day").between(days.start, days.stop - 1))
-    point = F.struct((F.col("day") - days.start).alias("day"), COUNT)
-    points = covered.groupBy(*CELL).agg(F.collect_list(point).alias("points"))
+    points = counts.groupBy(*CELL).agg(F.collect_list(F.struct("day", COUNT)).alias("points"))
     series = points.select(*CELL, "points.day", f"points.{COUNT}")
     places = {"own": F.col("is_own"), "beside": ~F.col("is_own")}
     gathered = (
@@ -86,37 +104,30 @@ def _cell_histories(counts: DataFrame, days: range) -> DataFrame:
         for part in ("day", COUNT)
     )
     nearby = spread_to_neighbours(series).groupBy(*CELL).agg(*gathered).where(F.size("own_day") > 0)
-    return nearby.mapInArrow(partial(_expose, _paces(covered, days)), _HISTORY)
-
+    return nearby.mapInArrow(partial(_expose, paces, map_day), _HISTORY)
 
-def _paces(covered: DataFrame, days: range) -> np.ndarray:
-    """Each covered day's share of all incidents, averaged over its month; the day after the end gets 1."""
-    totals = dict(covered.groupBy("day").agg(F.sum(COUNT)).collect())
-    daily = np.array([totals.get(day, 0) for day in days])
-    _, month = np.unique(np.array(days, "datetime64[D]").astype("datetime64[M]"), return_inverse=True)
-    per_day = np.bincount(month, daily) / np.bincount(month)
-    return np.append(per_day[month] / daily.sum(), 1.0)
 
-
-def _expose(paces: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expose(paces: _Paces, map_day: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the series in and beside each cell into its history, by differences of running sums."""
 
-    def running_sum(batch: pa.RecordBatch, row: int, place: str) -> np.ndarray:
+    def in_order(batch: pa.RecordBatch, row: int, place: str) -> tuple[np.ndarray, np.ndarray]:
         days, counts = (batch[f"{place}_{part}"][row].values.to_numpy() for part in ("day", COUNT))
-        return np.bincount(days + 1, counts, len(paces) + 1).cumsum().astype(np.int64)
+        order = days.argsort()
+        return days[order], np.append(0, counts[order].cumsum())
+
+    def between(days: np.ndarray, running: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return running[days.searchsorted(last, "right")] - running[days.searchsorted(first)]
 
     for batch in batches:
         histories = {"own": [], "pace": [], "exposed": []}
         for row in range(len(batch)):
-            before = {place: running_sum(batch, row, place) for place in ("own", "beside")}
-            own = np.diff(before["own"])
-            days = np.append(own.nonzero()[0], len(paces) - 1)
-            exposed = [
-                before[place].take(days - lags[0] + 1, mode="clip") - before[place].take(days - lags[-1], mode="clip")
-                for place, _, lags in TRIGGERS
-            ]
-            for values, history in zip((own[days], paces[days], np.ravel(exposed, "F")), histories.values()):
-                history.append(values)
+            series = {place: in_order(batch, row, place) for place in ("own", "beside")}
+            own_days, own_running = series["own"]
+            days = np.append(own_days, map_day)
+            exposed = [between(*series[place], days - lags[-1], days - lags[0]) for place, _, lags in TRIGGERS]
+            histories["own"].append(np.append(np.diff(own_running), 0))
+            histories["pace"].append(np.append(paces.of(own_days), 1.0))
+            histories["exposed"].append(np.ravel(exposed, "F"))
         yield pa.record_batch({**{axis: batch[axis] for axis in CELL}, **histories})
 
 
@@ -124,7 +135,7 @@ def _fit_strengths(histories: DataFrame) -> np.ndarray:
     """Maximize the likelihood by Newton's method. Each step is one pass that returns a few sums per batch."""
     size = len(TRIGGERS)
     strengths = np.zeros(size)
-    for _ in range(MAX_NEWTON_STEPS):
+    for _ in steps_of("the fit of trigger strengths"):
         parts = histories.mapInArrow(partial(_slope_and_curvature, strengths), "sums array<double>")
         sums = np.array(parts.agg(*(F.sum(F.col("sums")[at]) for at in range(size + size**2))).fillna(0).first())
         slope, curvature = sums[:size], sums[size:].reshape(size, size)
@@ -146,12 +157,17 @@ class _CellBatch:
         self.counts, self.pace, exposed = (batch[name].flatten().to_numpy() for name in ("own", "pace", "exposed"))
         self.exposed = exposed.reshape(-1, len(strengths)).astype(float)
         self.triggered = self.exposed @ strengths
-        self.background_counts = self.per_cell(self.counts)
-        for _ in range(30):
-            self.background = self.background_counts + PRIOR_INCIDENTS
+        self.background = self.per_cell(self.counts) + PRIOR_INCIDENTS
+        # The best background equals the incidents ascribed to it; Newton's method falls to that point from above.
+        for _ in steps_of("the fit of background rates"):
             steady = self.background[self.cell] * self.pace
             self.rate = steady + self.triggered
-            self.background_counts = self.per_cell(self.counts * (steady / self.rate))
+            share = steady / self.rate
+            self.background_counts = self.per_cell(self.counts * share)
+            excess = self.background - self.background_counts - PRIOR_INCIDENTS
+            if (np.abs(excess) <= 1e-9 * self.background).all():
+                break
+            self.background -= excess / (1 - self.per_cell(self.counts * share * (1 - share)) / self.background)
 
     def per_cell(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.cell, values)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.inputs import changes, incidents, unshifted_incidents
-from blotter.models import arrests, change_points, forecasts, locations, nowcast, queries, risk_map
+from blotter.models import arrests, change_points, convergence, forecasts, locations, nowcast, queries, risk_map
 from blotter.reports.enrich import enrich
 from blotter.session import local_rows
 from tests import brute_force, made_up
@@ -100,9 +100,26 @@ def test_forecasts_do_not_see_the_future(spark, sample_dir, forecast):
     assert_same_rows(forecast(rows, 2018).drop("actual_count"), rows_of(blind))
 
 
-def test_a_single_year_of_history_is_carried_forward(spark):
+def test_a_single_year_is_carried_forward_and_a_stray_one_still_counts(spark):
     rows = [incident(1, datetime(2017, 5, 1), block="A")] * 40 + [incident(2, datetime(2001, 5, 1), block="B")]
-    assert_same_rows(forecasts.forecast_blocks(enriched(spark, rows), 2018), [("A", 40.0, 0, 40), ("B", 0.0, 0, 0)])
+    rows.append(incident(3, datetime(1017, 5, 1), block="A"))
+    forecast = {block: count for block, count, *_ in rows_of(forecasts.forecast_blocks(enriched(spark, rows), 2018))}
+    assert forecast["A"] == pytest.approx(40, rel=0.001) and 0 < forecast["B"] < 0.5
+
+
+def test_forecasts_weigh_years_of_any_age(spark):
+    rows = [incident(1, datetime(year, 5, 1), block="CITY") for year in range(1990, 2018) for _ in range(20)]
+    rows += [incident(2, datetime(2017, 5, 1), block=block) for block in "AB"]
+    rows += [incident(3, datetime(1995, 5, 1), block="B")]
+    forecast = {block: count for block, count, *_ in rows_of(forecasts.forecast_blocks(enriched(spark, rows), 2018))}
+    assert forecast["CITY"] == pytest.approx(20) and forecast["B"] > 1.2 * forecast["A"]
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(convergence, "MAX_STEPS", 1)
+    for query in (queries.arrest_prediction, queries.self_exciting_risk_map, queries.trend_change_points):
+        with pytest.raises(Exception, match="did not converge"):
+            query(spark, sample_dir).collect()
 
 
 def test_only_the_first_report_of_a_new_record_counts(spark, awkward_dir):
@@ -121,12 +138,26 @@ def test_a_nowcast_restores_a_steady_level_from_steady_delays(spark, sees_the_fu
     sent = [(today - timedelta(age), today + timedelta(delay - age)) for age in range(-2, 20) for delay in delays]
     rows = [(category, *days) for category in ("A", "A", None) for days in sent if sees_the_future or days[1] <= today]
     reports = local_rows(spark, rows, "primary_type string, day date, reported_on date")
+    final = len(delays) if sees_the_future else 0
     expected = [
-        (category, today - timedelta(age), size * arrived, arrived / 4, size * 4.0)
+        (category, today - timedelta(age), size * arrived, arrived / 5, size * 5.0, size * max(arrived, final))
         for category, size in {"A": 2, None: 1}.items()
         for age, arrived in enumerate([1, 3, 3, 4])
     ]
-    assert_same_rows(nowcast.nowcast(reports, today, days=4).drop("actual_count"), expected)
+    assert_same_rows(nowcast.nowcast(reports, today, days=4), expected)
+
+
+def test_a_nowcast_recovers_a_tail_that_is_longer_than_the_log(spark):
+    today, delays = date(2019, 3, 1), [0, 0, 2, 45, 400]
+    rows = [("A", today - timedelta(ago + delay), today - timedelta(ago)) for ago in range(60) for delay in delays]
+    result = nowcast.nowcast(local_rows(spark, rows, "primary_type string, day date, reported_on date"), today)
+    assert rows_of(result.select("nowcast_count")) == [(pytest.approx(5),)] * 28
+
+
+def test_the_nowcast_accounts_for_every_record_of_its_days(spark, largest_dir):
+    reports = nowcast.first_reports(incidents(spark, largest_dir), changes(spark, largest_dir))
+    in_window = reports.where(F.col("day").between(queries.NOWCAST_DAY - timedelta(27), queries.NOWCAST_DAY))
+    assert queries.late_report_nowcast(spark, largest_dir).agg(F.sum("actual_count")).first()[0] == in_window.count()
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "largest_dir"])
@@ -208,6 +239,17 @@ def test_a_lasting_step_is_found_but_not_a_trend_a_season_or_a_spike(spark):
     ]
 
 
+@pytest.mark.parametrize(("before", "after", "others"), [(200, 30, 0), (400, 8, 0), (0.9, 0, 50)])
+def test_a_deep_fall_is_found_in_the_only_category_and_in_a_thin_one(spark, before, after, others):
+    falling = np.random.default_rng(4).poisson(np.repeat([before, after], 120)).tolist()
+    series = {"FALLING": falling, "OTHER": [others] * 240}
+    rows = [(name, 2000 * 12 + at, count) for name in series for at, count in enumerate(series[name]) if count]
+    counts = local_rows(spark, rows, "primary_type string, month_number int, incident_count bigint")
+    shifts = change_points.shifts_in_counts(counts, min_months=12, min_z_score=4, min_change=0.1)
+    ((month, change),) = rows_of(shifts.select("month_start", "relative_change"))
+    assert abs(month - date(2010, 1, 1)) < timedelta(70) and change == pytest.approx(after / before - 1, abs=0.05)
+
+
 def test_huge_series_show_all_their_steps_but_none_for_a_wandering_level(spark):
     rng, month = np.random.default_rng(3), np.arange(120)
     shapes = {"STAIRS": 1.35 ** (month // 40), **{f"WANDERING {number}": 1 for number in range(10)}}
@@ -232,8 +274,8 @@ def test_the_risk_map_recovers_a_planted_share_of_triggered_incidents(spark, off
     rows = [incident(1, datetime(2012, 1, 1) + timedelta(int(day)), x=x * 500, y=y * 500) for x, y, day in events]
     rows.append(incident(2, datetime(2028, 1, 1), x=5_000, y=5_000))
 
-    cells = risk_map.risk_map(enriched(spark, rows)).toPandas()
-    assert cells.incident_count.sum() == len(events)
+    cells = risk_map.risk_map(enriched(spark, rows), on=date(2012, 1, 1) + timedelta(days)).toPandas()
+    assert cells.incident_count.sum() == len(rows)
     assert cells.triggered_count.sum() / len(events) == pytest.approx(offspring, abs=0.04)
     assert cells[cells.cell_x == 10].background_per_day.mean() == pytest.approx(0.3, rel=0.1)
     assert cells[cells.cell_x > 10].background_per_day.mean() == pytest.approx(0.1, rel=0.1)
@@ -243,11 +285,23 @@ def test_the_risk_map_recovers_a_planted_share_of_triggered_incidents(spark, off
 
 def test_the_risk_map_accounts_for_every_cells_incidents(spark, data_dir):
     cells = queries.self_exciting_risk_map(spark, data_dir).toPandas()
-    assert not cells.empty and not cells.duplicated(["cell_x", "cell_y"]).any()
+    placed = Counter((row["x"] // 500, row["y"] // 500) for row in dated_rows(data_dir) if brute_force.is_placed(row))
+    assert sorted(zip(zip(cells.cell_x, cells.cell_y), cells.incident_count)) == sorted(placed.items())
     assert np.allclose(cells.background_count + cells.triggered_count, cells.incident_count)
     assert (cells.drop(columns=["cell_x", "cell_y"]) >= 0).all(axis=None)
 
 
-def test_change_points_are_significant_and_finite(spark, data_dir):
-    for _, _, before, after, change, z_score in rows_of(queries.trend_change_points(spark, data_dir)):
+def test_a_placeholder_date_costs_the_risk_map_no_incident(spark, sample_dir):
+    rows = unshifted_incidents(spark, sample_dir).where("occurred_at IS NOT NULL")
+    placeholder = F.when(F.col("incident_id") % 12 == 0, F.lit(datetime(2013, 1, 1))).otherwise(F.col("occurred_at"))
+    plain = risk_map.risk_map(rows).toPandas()
+    heaped = risk_map.risk_map(rows.withColumn("occurred_at", placeholder)).toPandas()
+    assert (len(heaped), heaped.incident_count.sum()) == (len(plain), plain.incident_count.sum())
+    assert heaped.background_per_day.sum() == pytest.approx(plain.background_per_day.sum(), rel=0.2)
+
+
+def test_change_points_are_significant_and_finite(spark, largest_dir):
+    shifts = rows_of(queries.trend_change_points(spark, largest_dir))
+    assert shifts
+    for _, _, before, after, change, z_score in shifts:
         assert abs(z_score) >= 4 and 0 < before < math.inf and after == pytest.approx(before * (1 + change))
