@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -25,13 +26,15 @@ def first_reports(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def nowcast(reports: DataFrame, today: date, days: int = 28) -> DataFrame:
+def nowcast(reports: DataFrame, today: date, days: int = 28, until: date = date.max) -> DataFrame:
     """Each category's count on the ``days`` up to ``today``, as it will stand once all its records have arrived.
 
     Recent days always look quiet, because their records are incomplete. ``nowcast_count`` adds the
     missing share of the category's recent daily level to ``reported_count`` (the Cape Cod method of
     claims reserving). It learns from all that was reported by ``today``, however late; ``actual_count``
     includes all that came after. A report from before its own day counts as one of that day.
+
+    With ``until``, only the records that arrive by that day are made up for, as a test against a log needs.
     """
     age, delay = F.col("age"), F.col("delay")
     spans = reports.dropna(subset="reported_on").select(
@@ -40,9 +43,9 @@ def nowcast(reports: DataFrame, today: date, days: int = 28) -> DataFrame:
         F.greatest(F.datediff("reported_on", "day"), F.lit(0)).alias("delay"),
     )
     counts = materialize(count_by(spans.where(age >= 0), "primary_type", "age", "delay"), "report-delays")
-    known = counts.where(delay <= age)
-    within_days = _share_within(known, days)
-    shares = [share * within_days for share in _completeness(known, days)]
+    arrived = _arrived_share(counts.where(delay <= age), days)
+    shares = [arrived(days_old) for days_old in range(days)]
+    to_come = [arrived(days_old + (until - today).days) - share for days_old, share in enumerate(shares)]
 
     figures = sum_where(delay <= age, COUNT).alias("reported_count"), F.sum(COUNT).alias("actual_count")
     daily = counts.where(age < days).groupBy("primary_type", "age").agg(*figures)
@@ -54,33 +57,37 @@ def nowcast(reports: DataFrame, today: date, days: int = 28) -> DataFrame:
         F.date_sub(F.lit(today), age).alias("day"),
         "reported_count",
         "completeness",
-        (F.col("reported_count") + (1 - F.col("completeness")) * F.col("level")).alias("nowcast_count"),
+        (F.col("reported_count") + F.get(F.lit(to_come), age) * F.col("level")).alias("nowcast_count"),
         "actual_count",
     )
 
 
-def _share_within(known: DataFrame, days: int) -> float:
-    """The share of all records that take at most ``days`` days; the rest is the tail, however long.
+def _arrived_share(known: DataFrame, days: int) -> Callable[[int], float]:
+    """The share of a day's records that has arrived at any age, from one total per delay.
 
-    Each delay is counted per day on which a report with it could have come, so a short log does not hide long delays.
+    Beyond ``days``, each delay is counted per day on which a report with it could have come. So the tail is learnt
+    in full, also where it is longer than the log.
     """
     logged_days, oldest = known.agg(F.max(F.col("age") - F.col("delay")), F.max("age")).first()
-    per_day = F.col(COUNT) / (F.least(F.lit(logged_days), F.lit(oldest) - F.col("delay")) + 1)
-    share = F.try_divide(F.sum(F.when(F.col("delay") <= days, per_day)), F.sum(per_day))
-    return known.agg(share).first()[0] or 1.0
+    totals = known.groupBy("delay").agg(F.sum(COUNT)).collect()
+    per_day = {delay: count / (min(logged_days, oldest - delay) + 1) for delay, count in totals} or {0: 1.0}
+    early = [*_completeness(known.where((F.col("delay") <= days) & (F.col("age") <= logged_days)), days), 1.0]
+
+    def share(age: int) -> float:
+        within = sum(rate for delay, rate in per_day.items() if delay <= max(age, days))
+        return early[min(age, days)] * within / sum(per_day.values())
+
+    return share
 
 
 def _completeness(known: DataFrame, days: int) -> list[float]:
     """Of a day's records that take at most ``days`` days, the share that has arrived at each age below that.
 
     Each step from one age to the next is measured on just the days old enough to have taken it (the
-    chain ladder), so young days do not make delays look short. Nor do the days before the first report,
-    whose early records are unknown, make them look long. It needs (``days`` + 1)² totals.
+    chain ladder), so young days do not make delays look short. It needs (``days`` + 1)² totals.
     """
     arrived = np.zeros((days + 1, days + 1))
-    logged_days = known.agg(F.max(F.col("age") - F.col("delay"))).scalar()
-    whole_days = known.where((F.col("delay") <= days) & (F.col("age") <= logged_days))
-    for age, delay, count in whole_days.groupBy(F.least("age", F.lit(days)), "delay").agg(F.sum(COUNT)).collect():
+    for age, delay, count in known.groupBy(F.least("age", F.lit(days)), "delay").agg(F.sum(COUNT)).collect():
         arrived[age, delay:] += count
     shares = [1.0]
     for age in range(days, 0, -1):

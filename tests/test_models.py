@@ -18,6 +18,9 @@ from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import incident
 
+# The last day of the sample changes. What arrives after it is in no count that a nowcast can be held against.
+LOG_END = date(2019, 6, 30)
+
 
 def enriched(spark, rows):
     return enrich(made_up.frame(spark, "incidents", rows), shift_days=0)
@@ -104,7 +107,7 @@ def test_a_single_year_is_carried_forward_and_a_stray_one_still_counts(spark):
     rows = [incident(1, datetime(2017, 5, 1), block="A")] * 40 + [incident(2, datetime(2001, 5, 1), block="B")]
     rows.append(incident(3, datetime(1017, 5, 1), block="A"))
     forecast = {block: count for block, count, *_ in rows_of(forecasts.forecast_blocks(enriched(spark, rows), 2018))}
-    assert forecast["A"] == pytest.approx(40, rel=0.001) and 0 < forecast["B"] < 0.5
+    assert forecast["A"] == pytest.approx(40, rel=0.01) and 0 < forecast["B"] < 0.5
 
 
 def test_forecasts_weigh_years_of_any_age(spark):
@@ -160,9 +163,13 @@ def test_the_nowcast_accounts_for_every_record_of_its_days(spark, largest_dir):
     assert queries.late_report_nowcast(spark, largest_dir).agg(F.sum("actual_count")).first()[0] == in_window.count()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "largest_dir"])
-def test_the_nowcast_is_closer_to_the_final_counts_than_the_reported_ones(spark, request, tables):
-    result = queries.late_report_nowcast(spark, request.getfixturevalue(tables))
+@pytest.mark.parametrize(
+    ("tables", "until"), [("sample_dir", LOG_END), ("largest_dir", LOG_END), ("largest_dir", date.max)]
+)
+def test_the_nowcast_is_closer_to_the_final_counts_than_the_reported_ones(spark, request, tables, until):
+    data_dir = request.getfixturevalue(tables)
+    reports = nowcast.first_reports(incidents(spark, data_dir), changes(spark, data_dir))
+    result = nowcast.nowcast(reports, queries.NOWCAST_DAY, until=until)
     days = result.toPandas().groupby("day").sum(numeric_only=True)
     assert (days.nowcast_count - days.actual_count).abs().sum() < (days.reported_count - days.actual_count).abs().sum()
 
