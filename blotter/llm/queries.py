@@ -104,6 +104,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        personal_data_spans,
+        secret_spans,
+        quality_verdicts,
+        language_model_scores,
+        near_duplicate_documents,
+        nearest_embeddings,
+        unigram_token_counts,
+        encoded_documents,
+        packed_pieces,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
