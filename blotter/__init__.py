@@ -1,3 +1,3 @@
 """Blotter: Spark jobs that turn police incident exports into reports and warehouse tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
