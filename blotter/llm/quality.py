@@ -42,12 +42,15 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """Per bucket of n-grams, the log of its share in the trusted documents over its share in all ``docs``.
 
-    The corpus side counts every row. The trusted side counts the rows of the ``max_trusted`` ids with the lowest
-    hashes, a bound that lets the ids be broadcast; so one pass counts both, and no text is shuffled. Null and
+    The corpus side counts every row. The trusted side counts the rows of at most ``max_trusted`` ids picked by
+    hash, a bound that lets the ids be broadcast; so one pass counts both, and no text is shuffled. Null and
     repeated ids in ``trusted_ids`` change nothing. Without any trusted text, all ratios are zero.
     """
     ids = trusted_ids.select(F.col(doc_id).alias("id")).dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("id"), "id").limit(max_trusted).withColumn("trusted", F.lit(True))
+    # About one id draws each lot, so only a small multiple of the bound has to meet in the task that picks.
+    lot = F.pmod(F.xxhash64("id"), F.lit(max(1, ids.count())))
+    sample = ids.where(lot < 2 * max_trusted + 100).orderBy(lot, "id").limit(max_trusted)
+    sample = sample.withColumn("trusted", F.lit(True))
     texts = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
     marked = texts.join(F.broadcast(sample), "id", "left").select("text", F.col("trusted").isNotNull().alias("trusted"))
 
