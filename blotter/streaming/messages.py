@@ -93,7 +93,8 @@ class SilentRuns(StreamJob):
         )
         waiting = starts.limit(0)
         if version:
-            waiting = materialize(self.unanswered.lookup(_with_neighbour(answered, -1), version - 1), "waiting")
+            touched = _with_neighbour(answered, -1).union(starts.select(*key))
+            waiting = materialize(self.unanswered.lookup(touched, version - 1), "waiting")
         starts = materialize(starts.unionByName(waiting).distinct(), "starts")
         unanswered = self._still_unanswered(starts, self.periods.lookup(_with_neighbour(starts, 1), version))
         # A row without a message clears a period whose starts have all been answered by now.
