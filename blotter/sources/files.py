@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.session import local_rows
-from blotter.storage import SUCCESS_MARKER, child, is_committed, literal_pattern
+from blotter.storage import SUCCESS_MARKER, child, is_committed, literal_pattern, qualified
 
 # Headered CSV as in RFC 4180. Spark's own defaults escape with a backslash and trim on writing.
 CSV_DIALECT = {
@@ -49,22 +49,26 @@ def read_committed(spark: SparkSession, *folders: str, schema: StructType | str
 
 
 def summarize_incident_folders(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
-    """Say of each named folder under ``root`` whether it can be read, and which incidents it holds.
+    """Say of each named folder directly under ``root`` whether it can be read, and which incidents it holds.
 
     One row per name: ``state`` is ``committed`` or ``refused``; committed folders, read in one job,
     also get their row count and their lowest and highest ``incident_id``.
     """
     states = {name: "committed" if is_committed(spark, child(root, name)) else "refused" for name in names}
-    numbered = [(number, *folder) for number, folder in enumerate(states.items())]
-    scans = (
-        read_committed(spark, child(root, name), schema="incident_id bigint").withColumn("number", F.lit(number))
-        for number, name, state in numbered
-        if state == "committed"
-    )
-    ids = functools.reduce(DataFrame.union, scans, local_rows(spark, [], "incident_id bigint, number int"))
-    contents = ids.groupBy("number").agg(
+    committed = [literal_pattern(child(root, name)) for name, state in states.items() if state == "committed"]
+    ids = local_rows(spark, [], "incident_id bigint, file string")
+    if committed:
+        files = spark.read.schema("incident_id bigint").parquet(*committed, recursiveFileLookup=True)
+        ids = files.withColumn("file", F.col("_metadata.file_path"))
+    # A file's folder is the part of its address that follows the root. Only in a form does a plus stand for a space.
+    depth = urlsplit(qualified(spark, root)).path.rstrip("/").count("/")
+    folder = F.url_decode(F.regexp_replace(F.split(F.parse_url("file", F.lit("PATH")), "/")[depth + 1], "[+]", "%2B"))
+    per_file = ids.groupBy("file").agg(
         F.count("*").alias("rows"), F.min("incident_id").alias("min_id"), F.max("incident_id").alias("max_id")
     )
-    folders = local_rows(spark, numbered, "number int, folder string, state string")
+    contents = per_file.groupBy(folder.alias("folder")).agg(
+        F.sum("rows").alias("rows"), F.min("min_id").alias("min_id"), F.max("max_id").alias("max_id")
+    )
+    folders = local_rows(spark, [*states.items()], "folder string, state string")
     row_count = F.when(F.col("state") == "committed", F.coalesce("rows", F.lit(0))).alias("row_count")
-    return folders.join(contents, "number", "left").select("folder", "state", row_count, "min_id", "max_id")
+    return folders.join(contents, "folder", "left").select("folder", "state", row_count, "min_id", "max_id")
