@@ -1,25 +1,29 @@
 """Finding the groups of documents that may be similar, with chosen-path trees.
 
 The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A node
-selects ``1 / threshold`` minwise tokens on average, and passes each document on to one child per selected token, by
-the document's value of it. So two documents at the threshold expect to share one child of any node they share,
-while unlike ones soon part. All trees grow together, one level per pass, and no task ever holds a large node.
+selects a little over ``1 / threshold`` minwise tokens on average, and passes each document on to one child per
+selected token, by the document's value of it. So two documents at the threshold expect to share a child of any node
+they share, while unlike ones soon part.
+
+All trees grow together. Spark branches the nodes that are too large for a task, one level per pass, and tasks grow
+the subtrees below those to their ends.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import count
 from operator import add
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import run_offsets
+from blotter.llm.arrays import mix, ranges, run_offsets
 from blotter.llm.blocks import map_groups
 from blotter.llm.shingles import MINWISE_TOKENS, SKETCH_WORDS
 from blotter.operators.components import smallest_linked
@@ -29,9 +33,14 @@ from blotter.storage import materialize
 # The chance that the sketches of two documents at the threshold differ so much that their sets are not compared.
 SKETCH_MISS = 1e-6
 
-# A document belongs with a node's pivot if their sketches show this share of the threshold.
+# By chance, the tokens of two documents at the threshold may show only this share of it. They still count as alike.
 ALIKE_SHARE = 0.9
 
+# A task takes nodes of up to this many documents, at about 60 bytes each.
+TASK_NODE_SIZE = 20_000
+
+Sizes = TypeVar("Sizes", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -42,23 +51,45 @@ class Forest:
     depth: int
     trees: int
 
+    @cached_property
+    def partner_distance(self) -> int:
+        """The most bits in which the sketches of two documents may differ, if their sets are to be compared."""
+        apart = 1 - self.threshold
+        # Where two tokens differ, each of their two bits does so by even chances.
+        chances = _sum_over_tokens([self.threshold + apart / 4, apart / 2, apart / 4])
+        return int(chances.cumsum().searchsorted(1 - SKETCH_MISS))
+
+    @property
+    def branches(self) -> float:
+        """How many tokens a node selects on average."""
+        return 1 / (ALIKE_SHARE * self.threshold)
+
+    @property
+    def alike_distance(self) -> float:
+        """The most bits in which a sketch differs from that of a pivot that it belongs with."""
+        return MINWISE_TOKENS * (1 - ALIKE_SHARE * self.threshold)
+
+    def is_crowd(self, size: Sizes, unlike: Sizes) -> Sizes:
+        """Whether so few of a node's documents are unlike its pivot that branching would not shrink it."""
+        return (unlike <= self.leaf_size) & (2 * unlike <= size)
+
     @classmethod
     def for_recall(cls, documents: int, threshold: float, recall: float, leaf_size: int) -> Forest:
         """The fewest trees that find a pair at the threshold with chance ``recall``, even at the greatest depth.
 
         Most pairs meet in a leaf on the first level, where a miss is all but impossible.
         """
-        depth = 1 + math.ceil(math.log2(max(1, documents / leaf_size)))
+        one_tree = cls(threshold, leaf_size, 1 + math.ceil(math.log2(max(1, documents / leaf_size))), trees=1)
         agreement = np.arange(MINWISE_TOKENS + 1) / MINWISE_TOKENS
-        whole, part = divmod(1 / threshold, 1)
+        whole, part = divmod(one_tree.branches, 1)
         together = np.ones_like(agreement)
-        for _ in range(depth):
+        for _ in range(one_tree.depth):
             together = 1 - (1 - agreement * together) ** whole * (1 - part * agreement * together)
         chances = _sum_over_tokens([1 - threshold, threshold])
         if not 0 < recall < 1 - SKETCH_MISS - chances[0]:
             raise ValueError(f"a recall of {recall} is out of reach")
         trees = next(trees for trees in count(1) if chances @ (1 - together) ** trees + SKETCH_MISS <= 1 - recall)
-        return cls(threshold, leaf_size, depth, trees)
+        return replace(one_tree, trees=trees)
 
 
 def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:
@@ -69,29 +100,30 @@ def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:
     group as it stands. A group is named after its smallest id, so what several trees find is mostly compared once.
     """
     roots = summaries.withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))))
-    members = _children(roots, forest)
-    leaves, crowds = [], []
+    members, subtrees, crowds = _children(roots, forest), [], []
+    is_large = F.col("size") > TASK_NODE_SIZE
     for level in range(1, forest.depth + 1):
-        sizes = members.groupBy("node").count()
-        large = materialize(sizes.where(F.col("count") > forest.leaf_size), "large-nodes")
-        if large.isEmpty():
-            leaves.append(members)
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"))
+        shared = materialize(sizes.where(F.col("size") > 1), "shared-nodes")
+        members = join_small_or_salted(members, shared, ["node"])
+        subtrees.append(members.where(~is_large).withColumn("level", F.lit(level)))
+        if shared.where(is_large).isEmpty():
             break
-        marked = join_small_or_salted(members, large, ["node"], "left")
-        leaves.append(marked.where(F.col("count").isNull()).drop("count"))
-        members = materialize(marked.where(F.col("count").isNotNull()).drop("count"), "large-members")
 
-        is_crowd = (F.col("unlike") <= forest.leaf_size) | F.lit(level == forest.depth)
+        members = materialize(members.where(is_large), "large-members")
         members = join_small_or_salted(members, _likeness(members, forest), ["node"])
-        crowds.append(members.where(is_crowd).select("anchor", "id", "n_shingles"))
-        branching = members.where(~is_crowd).select("node", "id", "sketch").join(summaries, ["id", "sketch"])
-        members = materialize(_children(branching, forest), "members")
+        ends_here = forest.is_crowd(F.col("size"), F.col("unlike")) | F.lit(level == forest.depth)
+        crowds.append(members.where(ends_here).select("anchor", "id", "n_shingles"))
+        branching = members.where(~ends_here).select("node", "id", "sketch")
+        # Only the documents that are still in a large node need their tokens again.
+        summaries = join_small_or_salted(summaries, branching.select("id").distinct(), ["id"], "semi")
+        summaries = materialize(summaries, "branching-summaries")
+        members = materialize(_children(branching.join(summaries, ["id", "sketch"]), forest), "members")
 
-    limit = int(np.searchsorted(np.cumsum(_distance_chances(forest.threshold)), 1 - SKETCH_MISS))
     linked = map_groups(
-        reduce(DataFrame.unionByName, leaves),
+        reduce(DataFrame.unionByName, subtrees).drop("size"),
         "node",
-        lambda nodes: _compare_sketches(nodes, forest.threshold, limit),
+        lambda nodes: _grow_subtrees(nodes, forest),
         "anchor long, id long, n_shingles long",
     )
     return reduce(DataFrame.unionByName, crowds, linked).distinct()
@@ -100,7 +132,7 @@ def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:
 def _children(members: DataFrame, forest: Forest) -> DataFrame:
     """Each document's nodes on the next level. A node's hash selects its tokens, so every task selects the same."""
     lot = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
-    branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(1 / forest.threshold + lot))))
+    branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(forest.branches + lot))))
     token = F.get("tokens", F.pmod(F.xxhash64("node", "branch"), F.lit(MINWISE_TOKENS)).cast("int"))
     return branches.select(F.xxhash64("node", "branch", token).alias("node"), "id", "n_shingles", "sketch")
 
@@ -108,7 +140,7 @@ def _children(members: DataFrame, forest: Forest) -> DataFrame:
 def _likeness(members: DataFrame, forest: Forest) -> DataFrame:
     """Per node, its smallest id as ``anchor``, and how many documents are ``unlike`` one picked by lot."""
     pivots = members.groupBy("node").agg(F.min_by("sketch", F.xxhash64("node", "sketch")).alias("pivot"))
-    is_unlike = _distance(F.col("sketch"), F.col("pivot")) > MINWISE_TOKENS * (1 - ALIKE_SHARE * forest.threshold)
+    is_unlike = _distance(F.col("sketch"), F.col("pivot")) > forest.alike_distance
     nodes = join_small_or_salted(members, materialize(pivots, "pivots"), ["node"]).groupBy("node")
     return materialize(nodes.agg(F.min("id").alias("anchor"), F.count_if(is_unlike).alias("unlike")), "node-likeness")
 
@@ -117,32 +149,62 @@ def _distance(sketch: Column, other: Column) -> Column:
     return reduce(add, (F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(SKETCH_WORDS)))
 
 
-def _distance_chances(similarity: float) -> np.ndarray:
-    """The chance of each number of differing bits: where two tokens differ, either of their two bits may."""
-    apart = 1 - similarity
-    return _sum_over_tokens([similarity + apart / 4, apart / 2, apart / 4])
-
-
 def _sum_over_tokens(chances: list[float]) -> np.ndarray:
     return reduce(np.convolve, [chances] * MINWISE_TOKENS)
 
 
-def _compare_sketches(nodes: pa.RecordBatch, threshold: float, max_distance: int) -> pa.RecordBatch:
-    """Compare all pairs of each node, and name every document that has a partner after the smallest it leads to."""
-    ids, sizes = nodes["id"].to_numpy(), nodes["n_shingles"].to_numpy()
-    words = nodes["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS).T.copy()
-    edges = run_offsets(nodes["node"].to_numpy())
-    ends, first = np.repeat(edges[1:], np.diff(edges)), np.arange(len(ids))
-
-    pairs = [np.empty((2, 0), np.int64)]
-    for step in range(1, np.diff(edges).max()):
+def _grow_subtrees(nodes: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
+    """Branch many nodes at once, level by level, and give the groups of all the nodes in which branching ends."""
+    ids, n_shingles, levels = (nodes[name].to_numpy() for name in ("id", "n_shingles", "level"))
+    sketches = nodes["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS).T
+    rows, node, anchors, grouped = np.arange(len(ids)), nodes["node"].to_numpy().view(np.uint64), [], []
+    while len(rows):
+        # Documents stand in the order of a lot, so the first of each node is a fair pivot, the same on any retry.
+        order = np.lexsort((mix(node ^ sketches[0, rows]), node))
+        rows, node = rows[order], node[order]
+        own, edges = sketches[:, rows].copy(), run_offsets(node)
+        sizes = np.diff(edges)
+        pivot, size = np.repeat(edges[:-1], sizes), np.repeat(sizes, sizes)
+        unlike = np.add.reduceat(_differing_bits(own, own[:, pivot]) > forest.alike_distance, edges[:-1], dtype=int)
+
+        in_crowd = (size > forest.leaf_size) & forest.is_crowd(size, np.repeat(unlike, sizes))
+        in_leaf = ~in_crowd & ((size <= forest.leaf_size) | (levels[rows] >= forest.depth))
+        group = np.where(in_crowd, pivot, _link_in_leaves(own, n_shingles[rows], (pivot + size) * in_leaf, forest))
+        smallest, has_partner = ids[rows], np.bincount(group)[group] > 1
+        np.minimum.at(smallest, group, ids[rows])
+        anchors.append(smallest[group[has_partner]])
+        grouped.append(rows[has_partner])
+
+        goes_on = ~in_crowd & ~in_leaf
+        parents, node = _branch(node[goes_on], own[:, goes_on], forest)
+        rows, levels = rows[goes_on][parents], levels + 1
+    members = np.concatenate(grouped)
+    return pa.record_batch({"anchor": np.concatenate(anchors), "id": ids[members], "n_shingles": n_shingles[members]})
+
+
+def _branch(node: np.ndarray, sketches: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_children``, by the two bits of each token that sketches hold. Equal tokens still stay together."""
+    branches = (forest.branches + (mix(node) >> 44) / (1 << 20)).astype(int)
+    parents = np.repeat(np.arange(len(node)), branches)
+    path = mix(node[parents] + ranges(1, branches).view(np.uint64))
+    word, bit = np.divmod(path % MINWISE_TOKENS, 64)
+    low, high = (sketches[word + plane, parents] >> bit & 1 for plane in (0, SKETCH_WORDS // 2))
+    return parents, mix(path + 2 * high + low)
+
+
+def _link_in_leaves(sketches: np.ndarray, n_shingles: np.ndarray, ends: np.ndarray, forest: Forest) -> np.ndarray:
+    """Compare each row with all that follow it before its place in ``ends``; gives the first row it is connected to."""
+    root = first = np.arange(len(ends))
+    for step in range(1, (ends - first).max()):
         first = first[first + step < ends[first]]
-        distance = sum(np.bitwise_count(word[first] ^ word[step:][first]).astype(np.int16) for word in words)
-        near = first[distance <= max_distance]
-        pairs.append(np.stack([near, near + step]))
-    pairs = np.hstack(pairs)
-    pairs = pairs[:, sizes[pairs].min(axis=0) >= np.floor(threshold * sizes[pairs].max(axis=0))]
-
-    root, anchors, linked = smallest_linked(len(ids), *pairs), ids.copy(), np.unique(pairs)
-    np.minimum.at(anchors, root, ids)
-    return pa.record_batch({"anchor": anchors[root[linked]], "id": ids[linked], "n_shingles": sizes[linked]})
+        apart = first[root[first] != root[first + step]]
+        distance = _differing_bits(sketches.take(apart, axis=1), sketches.take(apart + step, axis=1))
+        near = apart[distance <= forest.partner_distance]
+        smaller, larger = np.sort([n_shingles[near], n_shingles[near + step]], axis=0)
+        if len(near := near[smaller >= np.floor(forest.threshold * larger)]):
+            root = smallest_linked(len(root), root[near], root[near + step])[root]
+    return root
+
+
+def _differing_bits(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sketches ^ others).sum(axis=0, dtype=np.int16)

@@ -94,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
 
 def _full_sets(texts: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
     """The sets of the candidates alone. Making them again is cheaper than storing those of all documents."""
-    wanted = texts.join(broadcast_if_small(groups.select("id").distinct()), "id", "semi").distinct()
+    wanted = join_small_or_salted(texts, groups.select("id").distinct(), ["id"], "semi").distinct()
     sets = with_computed(
         wanted, F.col("text"), lambda part: [binary_of(*shingle_sets(part, shingle_words))], "shingles binary"
     )
@@ -110,7 +110,7 @@ def _confirmed_links(groups: DataFrame, sets: DataFrame, min_percent: int, block
     """
 
     def compare(tiled: DataFrame) -> DataFrame:
-        rows = tiled.select("tile", "id").join(sets, "id")
+        rows = join_small_or_salted(sets, tiled.select("tile", "id"), ["id"])
         return map_groups(rows, "tile", lambda batch: _link_tiles(batch, min_percent), "source long, target long")
 
     blocks = groups.groupBy("anchor").agg(F.ceil(F.sum(_weight()) / block_size).alias("blocks"))
