@@ -38,7 +38,7 @@ def encode(
     shuffled.
 
     A null or empty text has no ids. Rows with a null or repeated id are encoded like any other, and other columns
-    are left out. Raises ``ValueError`` for a tokenizer of another kind.
+    are left out. An empty table gives no rows. Raises ``ValueError`` for a tokenizer of another kind.
     """
     if leaf_bytes < MIN_LEAF_BYTES:
         raise ValueError(f"leaf_bytes must be at least {MIN_LEAF_BYTES}")

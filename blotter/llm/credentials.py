@@ -55,8 +55,9 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RU
     Each rule gives its leftmost matches that do not overlap, each as long as it can be. A match whose value is too
     short is dropped and not tried again. Positions count code points, and ends are exclusive.
 
-    A null or empty text has no spans, and repeated rows get the same ones. Nothing is shuffled, and the time per
-    byte does not grow with the number of rules or the length of a text.
+    A null or empty text has no spans, and repeated rows get the same ones. An empty table gives no rows, and an
+    input column called ``spans`` is replaced. Nothing is shuffled, and the time per byte does not grow with the
+    number of rules or the length of a text.
     """
     scanner = _scanner(tuple(rules))
     schema = "spans array<struct<kind: string, start: long, end: long, value_start: long>>"

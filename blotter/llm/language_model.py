@@ -34,7 +34,8 @@ def score_texts(
 
     Both models are tables that keep every context and word, however many there are. A null or empty text is only its
     end. Repeated rows are each learnt from and scored, and a null ``held_out`` counts as true. With nothing to learn
-    from, every byte costs eight bits. Of the input's columns, only the id is kept.
+    from, every byte costs eight bits. Texts of any length are scored whole, and an empty table gives no rows. Of the
+    input's columns only the id is kept, null or not, so no other can clash.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")

@@ -45,8 +45,8 @@ def near_duplicate_groups(
     and every link is confirmed on the full sets, as 64-bit hashes.
 
     A null text or one without words has no shingles and no links. Rows that share an id are one document, with the
-    links of all its texts. A row with a null id has no links and a null component, and is kept. Other columns are
-    left out.
+    links of all its texts. A row with a null id has no links and a null component, and is kept. Texts of any length
+    are compared whole. Other columns are left out, and an empty table gives no rows.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be between 1 and 100")

@@ -38,7 +38,8 @@ def cut_into_pieces(
     """Encode each document, end it with ``end_id``, and cut it into full windows and a rest, without a shuffle.
 
     Gives ``(doc_id, start, length, doc_tokens, ids)`` per piece, with ``ids`` as in ``bpe``; other columns are left
-    out. A null or empty text is one piece of one id. Rows with a null or repeated id are cut like any other.
+    out. A null or empty text is one piece of one id. Rows with a null or repeated id are cut like any other, and
+    so is a text of any length. An empty table gives no rows.
     """
     encoder = Encoder(read_definition(tokenizer_file))
 

@@ -31,8 +31,8 @@ def find_personal_data(
     spelled digits and spelled ``at`` and ``dot``. What only the second search finds is ``disguised``. Positions
     always count code points of the source text, and ends are exclusive.
 
-    A null or empty text has no spans, and repeated rows get the same ones. Nothing is shuffled, and the time is
-    linear in the length of a text.
+    A null or empty text has no spans, and repeated rows get the same ones. An empty table gives no rows, and an
+    input column called ``spans`` is replaced. Nothing is shuffled, and the time is linear in the length of a text.
     """
     schema = "spans array<struct<kind: string, start: long, end: long, disguised: boolean>>"
     return with_computed(docs, whole_text(text), lambda texts: [spans_in(texts, transducers)], schema)

@@ -77,7 +77,8 @@ def judge_quality(
 
     ``log_ratio`` is the mean of ``log_ratios`` over all n-grams of a text, and zero if it has none. ``base_failed``
     marks texts of under 50 words, null and empty ones among them, and those that repeat over half their words.
-    The others are ``kept`` if they reach ``min_log_ratio``; a tie is kept. Equal texts get equal verdicts.
+    The others are ``kept`` if they reach ``min_log_ratio``; a tie is kept. Equal texts get equal verdicts, and
+    texts of any length are read whole. An empty table gives no rows; input columns of these names are replaced.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

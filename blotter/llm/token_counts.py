@@ -34,8 +34,9 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
     count by their bytes if the model has byte pieces, and else as one token per run. For a model that was not
     trained as a unigram model, this is the count of the unigram algorithm on its vocabulary.
 
-    A null or empty text has no tokens, and repeated rows get the same count. Nothing is shuffled, and the search
-    keeps only as many positions as the longest piece has characters, however long the text.
+    A null or empty text has no tokens, and repeated rows get the same count. An empty table gives no rows, and an
+    input column called ``n_tokens`` is replaced. Nothing is shuffled, and the search keeps only as many positions as
+    the longest piece has characters, however long the text.
     """
     counter = PieceCounter(Path(model_file).read_bytes())
     return with_computed(docs, whole_text(text), lambda texts: [counter.count_all(texts)], "n_tokens long")

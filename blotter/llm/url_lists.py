@@ -65,7 +65,7 @@ def judge_captures(
     Of the entries that cover a capture's address and hold at its time, the one with the longest host decides, and
     then the one with the longest path. A capture is ``kept`` unless that entry blocks it. If there is none, as for
     a null or unreadable address, a null time or an empty list, the entry's columns are null. Repeated captures each
-    keep their row.
+    keep their row, addresses may have any length, and no captures give no rows.
     """
     intervals = materialize(validity_intervals(entries, period_seconds), "list-intervals")
     keys = ["url", "fetched_at"]
