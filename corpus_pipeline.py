@@ -1,7 +1,10 @@
 """From raw documents to packed training tokens: drop poor texts, drop near duplicates, mask secrets, pack.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. It works on all that the
-stage before it kept, and all but the last return the columns they were given. Empty input gives empty output.
+stage before it kept, and all but the last return the columns they were given, whatever those are called.
+
+Every stage reads texts whole, takes a null text for an empty one, lets nulls in other columns pass, and gives no rows
+for an empty table.
 """
 
 from __future__ import annotations
@@ -19,12 +22,12 @@ from blotter.storage import materialize
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike the documents labelled as good."""
+    """Drop texts that are null, short, repetitive or unlike the documents labelled as good; repeats fare alike."""
     return drop_poor_texts(docs, fit_log_ratios(docs, trusted_ids(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id."""
+    """Keep one row of each group of near duplicates: that with the smallest id, and of its repeats only one."""
     return drop_near_duplicates(docs)
 
 
