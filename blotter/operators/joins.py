@@ -66,15 +66,15 @@ def hot_keys(
     return F.expr(f"(xxhash64({columns}) & {mask}) IN ({values})") if listed else None
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast if they fit; if not, the join shuffles as usual.
 
     Adaptive execution also finds small sides, but only after the large side has been shuffled.
     """
-    return F.broadcast(rows) if rows.agg(is_broadcast_size(["*"], max_bytes)).first()[0] else rows
+    return F.broadcast(rows) if rows.agg(is_broadcast_size(rows, max_bytes)).first()[0] else rows
 
 
-def is_broadcast_size(columns: Sequence[str], max_bytes: int | None = None) -> Column:
-    """An aggregate that tells whether the columns are small enough for every executor to hold a copy."""
-    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
-    return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+def is_broadcast_size(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Column:
+    """An aggregate that tells whether every executor can hold a copy of ``rows``; never, if broadcasts are off."""
+    are_on = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)) <= (max_bytes if are_on else -1)

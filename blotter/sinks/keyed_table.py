@@ -75,9 +75,11 @@ class KeyedTable:
         only told apart among the matches, and with keys of broadcast size the table is not shuffled.
         """
         folders, columns = self._stored_folders(version), [name for name in self.key if name in keys.columns]
-        buckets, is_small = keys.agg(F.collect_set(self._bucket_of(keys)), is_broadcast_size(columns)).first()
-        in_buckets = F.expr(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
-        wanted = F.broadcast(keys.select(*columns)) if is_small else keys.select(*columns).distinct()
+        keys = keys.select(*columns)
+        buckets, is_small = keys.agg(F.collect_set(self._bucket_of(keys)), is_broadcast_size(keys)).first()
+        listed = ", ".join(map(str, buckets)) or "NULL"
+        in_buckets = F.expr(f"_bucket IN ({listed})") if 2 * len(buckets) < BUCKETS else F.lit(True)
+        wanted = F.broadcast(keys) if is_small else keys.distinct()
         hot = None if is_small else hot_keys(self._scan(folders).where(in_buckets), columns)
 
         def narrow(rows: DataFrame) -> DataFrame:
