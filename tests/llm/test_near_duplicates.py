@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import chosen_path
 from blotter.llm.blocks import tiles
 from blotter.llm.chosen_path import Forest
 from blotter.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -56,9 +55,7 @@ def test_pairs_at_the_threshold_link_and_those_below_do_not(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, texts)), expected)
 
 
-@pytest.mark.parametrize("task_node_size", [100, chosen_path.TASK_NODE_SIZE])
-def test_crowds_chains_and_shared_passages_pass_through_deep_trees_and_small_blocks(spark, monkeypatch, task_node_size):
-    monkeypatch.setattr(chosen_path, "TASK_NODE_SIZE", task_node_size)
+def test_crowds_chains_and_shared_passages_pass_through_deep_trees_and_small_blocks(spark, either_scale):
     rng = random.Random(6)
     original, passage, chain = prose(rng, 120), prose(rng, 40), prose(rng, 700)
     texts = [edited(rng, original, rng.choice([1, 1, 1, 2, 3, 4])) for _ in range(300)]

@@ -7,7 +7,6 @@ from urllib.parse import urlsplit
 import pytest
 
 from blotter.llm.url_lists import ACTIONS, judge_captures, validity_intervals
-from blotter.operators import joins
 from blotter.session import local_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashes
@@ -35,9 +34,12 @@ def replayed(url, time, entries):
     return active[-1] if active else (None, None)
 
 
-@pytest.mark.parametrize("period_seconds", [60, 3_600, 10**9])
-def test_verdicts_equal_a_replay_for_any_period_and_with_hot_hosts(spark, monkeypatch, period_seconds):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+@pytest.mark.parametrize(
+    ("period_seconds", "either_scale"),
+    [(60, "small"), (3_600, "as_if_huge"), (10**9, "as_if_huge")],
+    indirect=["either_scale"],
+)
+def test_verdicts_equal_a_replay_for_any_period_and_with_hot_hosts(spark, period_seconds, either_scale):
     rng = random.Random(period_seconds)
     hosts = ["a.example", "m.a.example", "x.m.a.example", "ba.example", "b.example"]
     paths = ["", "/p", "/p/q", "/pq"]
