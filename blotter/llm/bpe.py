@@ -32,7 +32,7 @@ def encode(
 ) -> DataFrame:
     """One row of ``(doc_id, ids)`` per input row, by the byte-level tokenizer defined in a JSON file.
 
-    A long text is halved again and again, wherever the middle falls. The parts are encoded in parallel, and then
+    A long text is halved again and again, even within a word. The parts are encoded in parallel, and then
     joined pairwise: around each join, a growing window is encoded anew until it agrees with both sides. A long word
     is treated in the same way within its task. So ``leaf_bytes`` never changes a result, and only long texts are
     shuffled.

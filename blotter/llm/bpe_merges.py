@@ -51,11 +51,15 @@ class Merges:
         return concatenated(self._encode_words(words), picks, edges.searchsorted(offsets))
 
     def join_all(self, leaves: Sequence[bytes]) -> np.ndarray:
-        """The encoding of a whole from those of its consecutive parts, joined pairwise up a tree."""
-        if len(leaves) == 1:
-            return np.frombuffer(leaves[0], ID)
-        middle = len(leaves) // 2
-        return self._join(self.join_all(leaves[:middle]), self.join_all(leaves[middle:]))
+        """The encoding of a whole from those of its consecutive parts, joined pairwise up a tree.
+
+        Windows only grow far in repetitive text, and there most pairs of a level are equal and are joined once.
+        """
+        while len(leaves) > 1:
+            pairs = list(zip(leaves[::2], leaves[1::2]))
+            joined = {pair: self._join(*(np.frombuffer(side, ID) for side in pair)).tobytes() for pair in set(pairs)}
+            leaves = [*map(joined.get, pairs), *leaves[2 * len(pairs) :]]
+        return np.frombuffer(leaves[0], ID)
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Encode a growing window around the join anew, until it begins and ends with the tokens it did before.

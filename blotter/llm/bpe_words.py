@@ -7,6 +7,7 @@ A *marked* text is bytes: every word is followed by ``WORD_END``, and an added t
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterator, Mapping
 
@@ -50,7 +51,8 @@ def halves(marked: bytes, leaf_bytes: int) -> list[bytes]:
     """Halve a marked text until no part is longer than ``leaf_bytes``. Cuts take no notice of words."""
     if len(marked) <= leaf_bytes:
         return [marked]
-    cut = len(marked) // 2
+    # A run of one character merges into powers of two, so a cut there seldom falls within a token.
+    cut = 1 << round(math.log2(len(marked) / 2))
     if (added := marked.rfind(ADDED_TOKEN, cut - _ADDED_TOKEN_BYTES, cut)) >= 0:
         cut = added
     elif marked.startswith(WORD_END, cut):
