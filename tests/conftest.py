@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         # A task may fail once, as on a cluster.
         "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         # The tests run thousands of tiny jobs, on which thorough compiling costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "500",
