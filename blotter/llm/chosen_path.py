@@ -69,10 +69,6 @@ class Forest:
         """The most bits in which a sketch differs from that of a pivot that it belongs with."""
         return MINWISE_TOKENS * (1 - ALIKE_SHARE * self.threshold)
 
-    def is_crowd(self, size: Sizes, unlike: Sizes) -> Sizes:
-        """Whether so few of a node's documents are unlike its pivot that branching would not shrink it."""
-        return (unlike <= self.leaf_size) & (2 * unlike <= size)
-
     @classmethod
     def for_recall(cls, documents: int, threshold: float, recall: float, leaf_size: int) -> Forest:
         """The fewest trees that find a pair at the threshold with chance ``recall``, even at the greatest depth.
@@ -96,7 +92,7 @@ def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:
     """Turn stored summaries into rows of ``(anchor, id, n_shingles)``: the groups whose sets are to be compared.
 
     In a small node, all sketches are compared, and the documents that they connect form a group. A large node
-    branches on, unless nearly all its documents are like one pivot; then branching would not part them, and it is a
+    branches on, unless most of its documents are like one pivot; then branching would not part them, and it is a
     group as it stands. A group is named after its smallest id, so what several trees find is mostly compared once.
     """
     roots = summaries.withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))))
@@ -112,7 +108,7 @@ def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:
 
         members = materialize(members.where(is_large), "large-members")
         members = join_small_or_salted(members, _likeness(members, forest), ["node"])
-        ends_here = forest.is_crowd(F.col("size"), F.col("unlike")) | F.lit(level == forest.depth)
+        ends_here = _is_crowd(F.col("size"), F.col("unlike")) | F.lit(level == forest.depth)
         crowds.append(members.where(ends_here).select("anchor", "id", "n_shingles"))
         branching = members.where(~ends_here).select("node", "id", "sketch")
         # Only the documents that are still in a large node need their tokens again.
@@ -129,6 +125,11 @@ def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:
     return reduce(DataFrame.unionByName, crowds, linked).distinct()
 
 
+def _is_crowd(size: Sizes, unlike: Sizes) -> Sizes:
+    """Whether so many of a node's documents are like its pivot that branching would multiply them, not part them."""
+    return 2 * unlike <= size
+
+
 def _children(members: DataFrame, forest: Forest) -> DataFrame:
     """Each document's nodes on the next level. A node's hash selects its tokens, so every task selects the same."""
     lot = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
@@ -167,7 +168,7 @@ def _grow_subtrees(nodes: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         pivot, size = np.repeat(edges[:-1], sizes), np.repeat(sizes, sizes)
         unlike = np.add.reduceat(_differing_bits(own, own[:, pivot]) > forest.alike_distance, edges[:-1], dtype=int)
 
-        in_crowd = (size > forest.leaf_size) & forest.is_crowd(size, np.repeat(unlike, sizes))
+        in_crowd = (size > forest.leaf_size) & _is_crowd(size, np.repeat(unlike, sizes))
         in_leaf = ~in_crowd & ((size <= forest.leaf_size) | (levels[rows] >= forest.depth))
         group = np.where(in_crowd, pivot, _link_in_leaves(own, n_shingles[rows], (pivot + size) * in_leaf, forest))
         smallest, has_partner = ids[rows], np.bincount(group)[group] > 1

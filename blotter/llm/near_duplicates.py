@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter.llm.arrays import binary_of, bytes_of, run_offsets
 from blotter.llm.blocks import map_groups, tiles
 from blotter.llm.chosen_path import Forest, candidate_groups
+from blotter.llm.partners import possible_partners
 from blotter.llm.shingles import SUMMARY, overlaps, shingle_sets, summarize
 from blotter.llm.texts import whole_text, with_computed
 from blotter.operators.components import connected_components, link_within_groups, smallest_linked
@@ -106,7 +107,7 @@ def _confirmed_links(groups: DataFrame, sets: DataFrame, min_percent: int, block
 
     First each block of a group is compared within itself and with the anchor. That settles small groups, and
     connects a crowd of near copies in linear time. Pairs within a group's largest component can add nothing after
-    that, so only the documents outside it are still compared with all blocks.
+    that, so only the documents outside it go on, and meet all members that an exact bound does not rule out.
     """
 
     def compare(tiled: DataFrame) -> DataFrame:
@@ -129,8 +130,11 @@ def _confirmed_links(groups: DataFrame, sets: DataFrame, min_percent: int, block
     sizes = members.groupBy("anchor", "component").count()
     largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     outsiders = join_small_or_salted(members, materialize(largest, "largest-components"), largest.columns, "anti")
-    sides = outsiders.withColumn("seeks", F.lit(True)).unionByName(members.withColumn("seeks", F.lit(False)))
-    return first_links.union(compare(tiles(sides, "anchor", "id", _weight(), block_size)))
+    outsiders = materialize(outsiders, "outsiders")
+    if outsiders.isEmpty():
+        return first_links
+    partners = possible_partners(outsiders, members, sets, min_percent)
+    return first_links.union(compare(tiles(partners, "key", "id", _weight(), block_size)))
 
 
 def _weight() -> Column:

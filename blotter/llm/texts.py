@@ -60,10 +60,12 @@ def with_computed(
     return rows.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold one ``text`` or at most ``slice_bytes`` of them."""
+def sliced(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold one value of ``column`` or at most ``slice_bytes`` of them."""
     for batch in batches:
-        for part in _slices(batch["text"], slice_bytes):
+        for part in _slices(batch[column], slice_bytes):
             yield batch[part]
 
 

@@ -42,6 +42,18 @@ def prose(rng: random.Random, words: int) -> list[str]:
     return [f"w{rng.randrange(1_000_000)}" for _ in range(words)]
 
 
+def shingles(text: str | None) -> set[tuple[str, ...]]:
+    words = words_of(lower(text))
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1)))}
+
+
+def edited(rng: random.Random, words: list[str], edits: int) -> str:
+    words = list(words)
+    for at, word in zip(rng.sample(range(len(words)), edits), prose(rng, edits)):
+        words[at] = word
+    return " ".join(words)
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts, numbered from 0."""
     return numbered_documents(spark, list(enumerate(texts)))

@@ -14,12 +14,7 @@ from blotter.llm.near_duplicates import drop_near_duplicates, near_duplicate_gro
 from blotter.llm.queries import near_duplicate_documents
 from blotter.llm.shingles import overlaps, shingle_sets, summarize
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, lower, numbered_documents, prose, read_rows, with_clashes, words_of
-
-
-def shingles(text):
-    words = words_of(lower(text))
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1)))}
+from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered_documents, prose, read_rows, shingles, with_clashes
 
 
 def groups_by_all_pairs(rows):
@@ -33,13 +28,6 @@ def groups_by_all_pairs(rows):
     return [(doc_id, len(own), component[doc_id], component[doc_id] == doc_id) for doc_id, own in sets]
 
 
-def edited(rng, words, edits):
-    words = list(words)
-    for at, word in zip(rng.sample(range(len(words)), edits), prose(rng, edits)):
-        words[at] = word
-    return " ".join(words)
-
-
 def test_the_query_equals_all_pairs(spark, sample_dir):
     expected = groups_by_all_pairs(read_rows(sample_dir, "documents", "doc_id", "text"))
     assert_same_rows(near_duplicate_documents(spark, sample_dir), expected)
