@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -9,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +30,9 @@ DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 
+# How a repeated digit is read out.
+REPEATS = {"double": 2, "triple": 3}
+
 # The bare word "at" is common in prose, so it only counts before a disguised name in one of these domains.
 COMMON_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|me|eu|us|uk|ca|au|de|ch|fr|es|nl|ru|cn|jp|br"
 
@@ -85,6 +90,10 @@ class _AsciiForms(dict):
 _ASCII_FORMS = _AsciiForms()
 
 TRANSDUCERS = (
+    # HTML character references come first, since they can spell any of the other disguises.
+    Transducer("(&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp|shy);)", html.unescape),
+    # The at sign, plus sign and dot as a URL escapes them.
+    Transducer("(%(?:40|2[BbEe]))", unquote),
     # Soft hyphens, zero-width and direction marks, keycaps, variation selectors and the byte order mark.
     Transducer("([\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\u20e3\ufe00-\ufe0f\ufeff]+)", lambda _: ""),
     # Homoglyphs: anything but ASCII and accented Latin letters may be one.
@@ -97,6 +106,7 @@ TRANSDUCERS = (
         rf"(?i)\b({_DIGIT}(?:[ ,-]{{1,2}}{_DIGIT})*)\b",
         lambda run: "".join(_DIGITS[name] for name in re.findall(_DIGIT, run.lower())),
     ),
+    Transducer(rf"(?i)\b((?:{'|'.join(REPEATS)})[ -][0-9])", lambda run: run[-1] * REPEATS[run[:-2].lower()]),
     Transducer(r"(?i)(\bplus ?)[0-9]", lambda _: "+"),
     Transducer(
         rf"(?i)({_OPEN}(?:at|arroba|arobase|@){_CLOSE})"

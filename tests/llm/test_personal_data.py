@@ -53,6 +53,7 @@ def test_the_query_equals_plain_regular_expressions(spark, sample_dir):
 
 
 FRAGMENTS = [*"a@._-+ ()\n01é🙂＠", "b.c", "255", "256", "1.2.", "4111 1111 ", "1111 1111", " dot ", "[at]", " six "]
+FRAGMENTS += ["&#64;", "&#1;", "%2e", "double "]
 
 
 @settings(max_examples=400, deadline=None)
@@ -73,11 +74,16 @@ def test_plain_spans_stay_whatever_surrounds_them(texts):
         ("email", "ｋｉｍ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "kim@\N{CYRILLIC SMALL LETTER IE}xample.c\N{GREEK SMALL LETTER OMICRON}m"),
         ("email", "kim\N{ZERO WIDTH SPACE}@\N{SOFT HYPHEN}example{dot}com"),
+        ("email", "&#107;im&#x40;example&period;co&#109;"),
+        ("email", "kim&#8203;&#65312;example.com"),
+        ("email", "kim%40example%2Ecom"),
         ("ip", "one nine two dot zero dot two dot four-two"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "١٩٢.٠.٢.١"),
         ("card", "four one one one 1111 ll11 𝟏𝟏𝟏 one"),
         ("phone", "plus four nine, drei null 555 O1OO"),
+        ("phone", "%2B49&nbsp;30&nbsp;5550100"),
+        ("phone", "plus Double four two zero triple-five zero one double zero"),
         ("phone", "+33 un deux trois quatre cinq six sept"),
     ],
 )
@@ -89,6 +95,7 @@ def test_a_disguise_is_traced_to_its_source_characters(kind, disguise):
 
 def test_ordinary_prose_is_left_alone():
     texts = ["Find us at example.com.", "Meet me at the dot of one.", "Six plus 2 is eight.", "Привет, как дела?"]
+    texts += ["A double 6 and a triple one.", "R&D&nbsp;rose 5%40 &#0; &#55296; &#9999999; &#1;"]
     assert not any(spans_in(pa.array(texts)))
 
 
