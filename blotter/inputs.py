@@ -29,6 +29,11 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_changes")
 
 
+def entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of when the export's records were entered."""
+    return read_table(spark, data_dir, "incident_entries")
+
+
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects of the upload bucket, as uploads."""
     return uploads_from_objects(read_table(spark, data_dir, "landing_files"))

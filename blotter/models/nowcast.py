@@ -9,9 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.changes.versions import latest_versions
 from blotter.functions.calendar import extract_date, parse_timestamp
 from blotter.operators.counting import COUNT, count_by, sum_where
 from blotter.operators.joins import join_on_labels
+from blotter.reports.enrich import REPORT_COLUMNS
 from blotter.storage import materialize
 
 
@@ -26,6 +28,21 @@ def first_reports(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def first_entries(incidents: DataFrame, entries: DataFrame) -> DataFrame:
+    """The category and ``day`` of each exported record as last edited, and the day it was first entered.
+
+    That day is ``reported_on``, and null if the log has no time for the record. Drafts that never reached the export
+    are left out. Both tables shrink to one row per id before they are joined, so no id is hot.
+    """
+    records = latest_versions(incidents.select("incident_id", "updated_at", *REPORT_COLUMNS))
+    entered = entries.groupBy("incident_id").agg(F.min("entered_at").alias("entered_at"))
+    return records.join(entered, "incident_id", "left").select(
+        "primary_type",
+        extract_date(parse_timestamp("date_text")).alias("day"),
+        extract_date("entered_at").alias("reported_on"),
+    )
+
+
 def nowcast(reports: DataFrame, today: date, days: int = 28, until: date = date.max) -> DataFrame:
     """Each category's count on the ``days`` up to ``today``, as it will stand once all its records have arrived.
 

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.inputs import LAST_EXPORTED_DAY, changes, incidents, unshifted_incidents
+from blotter.inputs import LAST_EXPORTED_DAY, changes, entries, incidents, unshifted_incidents
 from blotter.models import arrests, change_points, forecasts, locations, nowcast, risk_map
 
 LAST_YEAR = LAST_EXPORTED_DAY.year
@@ -14,6 +14,9 @@ LAST_YEAR = LAST_EXPORTED_DAY.year
 # A month before the changes end, so that most of what was still to come on that day is known by now.
 NOWCAST_DAY = date(2019, 5, 31)
 
+# A year before the entry log ends, so that the counts of its days are all but final by now.
+BACKLOG_DAY = date(LAST_YEAR - 1, 12, 31)
+
 
 def arrest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of an arrest for every incident from 2017 on, learnt from the earlier ones."""
@@ -35,6 +38,11 @@ def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return nowcast.nowcast(nowcast.first_reports(incidents(spark, data_dir), changes(spark, data_dir)), NOWCAST_DAY)
 
 
+def entry_backlog_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily counts in the last four weeks of 2017, made up for records not entered by New Year."""
+    return nowcast.nowcast(nowcast.first_entries(incidents(spark, data_dir), entries(spark, data_dir)), BACKLOG_DAY)
+
+
 def location_time_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kinds of place in four clusters, by the hours at which their incidents happen."""
     return locations.cluster_by_hours(unshifted_incidents(spark, data_dir))

@@ -27,6 +27,7 @@ _RING = pa.list_(pa.struct({"x": _INT, "y": _INT}))
 COLUMNS = {
     "incidents": _INCIDENT,
     "incident_changes": {"change_id": _LONG, "published_at": _TIME, "deleted": pa.bool_(), **_INCIDENT},
+    "incident_entries": {"incident_id": _LONG, "entered_at": _TIME},
     "landing_files": {"path": _TEXT, "uploaded_at": _TIME, "content": pa.binary()},
     "run_messages": {"message_id": _LONG, "deployment_id": _LONG, "topic": _TEXT, "published_at": _TIME, "data": _TEXT},
     "bucket_listings": {"message_id": _LONG, "object_name": _TEXT, "size_bytes": _LONG, "written_at": _TIME},

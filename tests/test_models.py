@@ -16,7 +16,7 @@ from blotter.reports.enrich import enrich
 from blotter.session import local_rows
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import incident
+from tests.made_up import NEW_YEAR, incident
 
 # The last day of the sample changes. What arrives after it is in no count that a nowcast can be held against.
 LOG_END = date(2019, 6, 30)
@@ -135,6 +135,37 @@ def test_only_the_first_report_of_a_new_record_counts(spark, awkward_dir):
     assert_same_rows(nowcast.first_reports(incidents(spark, awkward_dir), changes(spark, awkward_dir)), first.values())
 
 
+def test_a_record_counts_once_as_last_edited_and_first_entered(spark):
+    eve, later = datetime(2018, 12, 31, 23), NEW_YEAR + timedelta(9)
+    records = [
+        incident(1, eve - timedelta(1), primary_type="THEFT", updated_at=NEW_YEAR),
+        *[incident(1, eve, primary_type="ROBBERY", updated_at=later)] * 2,
+        incident(2, None),
+        incident(3, eve, primary_type="UNTIMED"),
+        incident(4, eve, primary_type="UNLOGGED"),
+    ]
+    log = [(1, later), (1, None), (1, NEW_YEAR), (1, NEW_YEAR), (2, later), (3, None), (5, NEW_YEAR)]
+    entries = local_rows(spark, log, "incident_id long, entered_at timestamp")
+    expected = [
+        ("ROBBERY", eve.date(), NEW_YEAR.date()),
+        (None, None, later.date()),
+        ("UNTIMED", eve.date(), None),
+        ("UNLOGGED", eve.date(), None),
+    ]
+    assert_same_rows(nowcast.first_entries(made_up.frame(spark, "incidents", records), entries), expected)
+
+
+def test_the_backlog_nowcast_closes_most_of_the_gap_to_the_final_count(spark, largest_dir):
+    days = queries.entry_backlog_nowcast(spark, largest_dir).toPandas().groupby("day").sum(numeric_only=True)
+    missing, error = days.actual_count - days.reported_count, days.actual_count - days.nowcast_count
+    assert len(days) == 28 and error.abs().sum() < missing.sum()
+    assert abs(error.sum()) < missing.sum() / 2
+
+
+def test_without_an_entry_log_there_is_no_backlog_nowcast(spark, awkward_dir):
+    assert rows_of(queries.entry_backlog_nowcast(spark, awkward_dir)) == []
+
+
 @pytest.mark.parametrize("sees_the_future", [False, True])
 def test_a_nowcast_restores_a_steady_level_from_steady_delays(spark, sees_the_future):
     today, delays = date(2019, 3, 1), [0, 1, 1, 3, 9]
