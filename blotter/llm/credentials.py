@@ -31,7 +31,10 @@ GENERIC_RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 
-_KEY_TITLE = "[A-Z ]*PRIVATE KEY-----"
+_KEY_TITLE = "[A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----"
+
+# Encrypted PEM keys and OpenPGP keys have such lines between their title and their body.
+_KEY_HEADERS = r"(\s+(Proc-Type|DEK-Info|Version|Comment): [ -~]*)*"
 
 # The published shapes of widely used tokens and keys.
 FORMAT_RULES = (
@@ -43,7 +46,7 @@ FORMAT_RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
     Rule("bearer", "[A-Za-z0-9+/_.=-]+", 20, lead="Bearer +"),
     Rule("url_password", r"[^\s/@]+@", 4, lead=r"://[^\s/@:]+:"),
-    Rule("private_key", rf"-----BEGIN {_KEY_TITLE}[A-Za-z0-9+/=\\\s]+(-----END {_KEY_TITLE})?", 64),
+    Rule("private_key", rf"-----BEGIN {_KEY_TITLE}{_KEY_HEADERS}[A-Za-z0-9+/=\\\s]+(-----END {_KEY_TITLE})?", 64),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES

@@ -81,6 +81,20 @@ def test_every_rule_finds_its_shape(kind):
     assert [span[:3] for span in spans] == [(kind, 3, 3 + len(SAMPLES[kind]))]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    ("title", "headers"),
+    [
+        ("RSA PRIVATE KEY", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00"]),
+        ("PGP PRIVATE KEY BLOCK", ["Version: 1.0 (made up)"]),
+        ("PGP PRIVATE KEY BLOCK", []),
+    ],
+)
+def test_a_private_key_is_found_whole_with_its_headers(title, headers, line_end):
+    key = line_end.join([f"-----BEGIN {title}-----", *headers, "", "x" * 64, f"-----END {title}-----"])
+    assert SCANNER.spans_in(pa.array([f"{key} and so on"])) == [[("private_key", 0, len(key), 0)]]
+
+
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "[ab]", "[^a]", ".", "(?i:A)", r"\x63"]),
     lambda inner: st.one_of(
