@@ -7,18 +7,20 @@ maps them into memory. No special tokens are added, and nothing is truncated or
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.llm.arrays import bytes_of, concatenated, lists_of
 from blotter.llm.bpe_merges import ID, Merges, without_flags
 from blotter.llm.bpe_words import MIN_LEAF_BYTES, WordMarker, halves, token_bytes
-from blotter.llm.texts import whole_text, with_computed
+from blotter.llm.texts import sliced, whole_text, with_computed
 
 # A text longer than this is halved until its parts are not, and the parts go to different tasks.
 LEAF_BYTES = 32 << 10
@@ -40,17 +42,8 @@ def encode(
     A null or empty text has no ids. Rows with a null or repeated id are encoded like any other, and other columns
     are left out. An empty table gives no rows. Raises ``ValueError`` for a tokenizer of another kind.
     """
-    if leaf_bytes < MIN_LEAF_BYTES:
-        raise ValueError(f"leaf_bytes must be at least {MIN_LEAF_BYTES}")
     encoder = Encoder(read_definition(tokenizer_file))
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
-    is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > leaf_bytes
-    short = texts.where(~is_long)
-    short = with_computed(
-        short, whole_text("text"), lambda part: [encoder.encode(part)], "ids binary", ENCODING_SLICE_BYTES
-    )
-    long = _encode_in_halves(texts.where(is_long), encoder, leaf_bytes)
-    return short.select("id", "ids").union(long).toDF(doc_id, "ids")
+    return _encode_all(docs, text, doc_id, encoder, leaf_bytes, _Output("ids binary", lambda ids: [ids]))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:
@@ -63,6 +56,19 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFra
     return with_computed(encoded, F.coalesce(ids, F.lit(b"")), lambda part: [decoder.decode(part)], "decoded string")
 
 
+def round_trip(
+    docs: DataFrame, tokenizer_file: str, text: str = "text", doc_id: str = "doc_id", leaf_bytes: int = LEAF_BYTES
+) -> DataFrame:
+    """``(doc_id, ids, decoded)``, just as from ``encode`` and then ``decode``, odd rows included.
+
+    A task needs one Python worker for this, and two for those in a row.
+    """
+    definition = read_definition(tokenizer_file)
+    encoder, decoder = Encoder(definition), Decoder(definition)
+    output = _Output("ids binary, decoded string", lambda ids: [ids, decoder.decode(ids)])
+    return _encode_all(docs, text, doc_id, encoder, leaf_bytes, output)
+
+
 def read_definition(tokenizer_file: str) -> dict:
     """The contents of a tokenizer's JSON file. Tasks get what they need of it, and need no access to the file."""
     return json.loads(Path(tokenizer_file).read_bytes())
@@ -103,7 +109,11 @@ class Decoder:
         self._spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 2)], pa.large_binary())
 
     def decode(self, encoded: pa.Array) -> pa.Array:
-        """The text of each row of ids."""
+        """The text of each row of ids. Spelled tokens take several times the room of ids, so they go in slices."""
+        parts = sliced([pa.record_batch({"ids": encoded})], column="ids")
+        return pa.chunked_array([self._spell(part["ids"]) for part in parts], pa.string()).combine_chunks()
+
+    def _spell(self, encoded: pa.Array) -> pa.Array:
         data, offsets = bytes_of(encoded)
         tokens = self._spellings.take(data.view(ID).clip(max=len(self._spellings) - 1))
         offsets //= ID.itemsize
@@ -114,7 +124,30 @@ class Decoder:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-def _encode_in_halves(texts: DataFrame, encoder: Encoder, leaf_bytes: int) -> DataFrame:
+class _Output(NamedTuple):
+    """The columns that the ids of whole texts are turned into."""
+
+    schema: str
+    of: Callable[[pa.Array], list[pa.Array]]
+
+
+def _encode_all(
+    docs: DataFrame, text: str, doc_id: str, encoder: Encoder, leaf_bytes: int, output: _Output
+) -> DataFrame:
+    if leaf_bytes < MIN_LEAF_BYTES:
+        raise ValueError(f"leaf_bytes must be at least {MIN_LEAF_BYTES}")
+
+    def encode_whole(part: pa.Array) -> list[pa.Array]:
+        return output.of(encoder.encode(part))
+
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
+    is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > leaf_bytes
+    short = with_computed(texts.where(~is_long), whole_text("text"), encode_whole, output.schema, ENCODING_SLICE_BYTES)
+    long = _encode_in_halves(texts.where(is_long), encoder, leaf_bytes, output)
+    return short.drop("text").unionByName(long).withColumnRenamed("id", doc_id)
+
+
+def _encode_in_halves(texts: DataFrame, encoder: Encoder, leaf_bytes: int, output: _Output) -> DataFrame:
     halved = with_computed(
         texts.withColumn("digest", F.sha2("text", 256)),
         whole_text("text"),
@@ -128,12 +161,15 @@ def _encode_in_halves(texts: DataFrame, encoder: Encoder, leaf_bytes: int) -> Da
     encoded = with_computed(
         leaves, F.col("leaf"), lambda part: [encoder.merges.encode(part)], "ids binary", ENCODING_SLICE_BYTES
     )
+    fields = StructType.fromDDL(output.schema)
 
-    @F.arrow_udf("binary")
-    def join(parts: pa.Array) -> pa.Array:
-        return encoder.join(parts)
+    @F.arrow_udf(fields)
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for parts in batches:
+            for row in range(len(parts)):
+                yield pa.StructArray.from_arrays(output.of(encoder.join(parts.slice(row, 1))), fields.names)
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
     wholes = encoded.groupBy("id", "digest", "copies").agg(in_order.alias("parts"))
-    wholes = wholes.select("id", "copies", join("parts").alias("ids"))
-    return wholes.select("id", "ids", F.explode(F.sequence(F.lit(1), "copies"))).select("id", "ids")
+    wholes = wholes.select("id", "copies", join("parts").alias("whole"))
+    return wholes.select("id", "whole", F.explode(F.sequence(F.lit(1), "copies"))).select("id", "whole.*")

@@ -89,8 +89,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its ids, and the digest of the text that they decode to."""
-    definition = tokenizer_file(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), definition), definition).select(
+    return bpe.round_trip(_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         (F.octet_length("ids") / bpe.ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -89,6 +89,16 @@ def test_odd_rows_are_encoded_alike_at_any_leaf_size(spark, name, leaf_bytes):
     assert_same_rows(bpe.encode(docs, tokenizer_file(name), leaf_bytes=leaf_bytes), expected)
 
 
+@both_tokenizers
+def test_a_round_trip_of_odd_rows_equals_that_of_the_library(spark, name):
+    rows = [*enumerate(ODD_TEXTS), *[(None, ODD_TEXTS[-1])] * 2, (50, "é 1 " * 150_000)]
+    docs = with_clashes(numbered_documents(spark, rows), "ids", "decoded", "whole")
+    encoded = [(doc_id, library_ids(name, text)) for doc_id, text in rows]
+    expected = [(doc_id, ids.tobytes(), library(name).decode(ids.tolist(), False)) for doc_id, ids in encoded]
+    assert_same_rows(bpe.round_trip(docs, tokenizer_file(name)), expected)
+    assert rows_of(bpe.round_trip(documents(spark, []), tokenizer_file(name))) == []
+
+
 def test_a_lossless_tokenizer_gives_the_text_back(spark):
     file = tokenizer_file(BYTE_TOKENIZER)
     decoded = bpe.decode(bpe.encode(documents(spark, ODD_TEXTS), file), file)
