@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_small_or_salted
+from blotter.operators.joins import hot_keys, join_small_or_salted
+from blotter.session import shuffle_partitions
 from blotter.sinks.files import write_parquet
 from blotter.storage import materialize
 
+# One task compares about this many values of the changed rows, and holds them all in memory.
+VALUES_PER_TASK = 500_000
+
 _ID = "incident_id"
 
 
@@ -46,12 +51,25 @@ def write_change_feed(older: DataFrame, newer: DataFrame, output: str) -> DataFr
 def _differing_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``id``, the ``names`` of the columns with a value that only one of the exports has."""
     values = F.posexplode(F.array(*(F.struct(*_fingerprint([name])) for name in columns))).alias("place", "value")
-    sides = rows.select(F.col(_ID).alias("id"), "_side", values).groupBy("id", "place", "value")
+    portions = _in_portions(rows, math.ceil(VALUES_PER_TASK / len(columns)))
+    sides = portions.select(F.col(_ID).alias("id"), "_side", values).groupBy("id", "place", "value")
     one_sided = sides.agg((F.min("_side") == F.max("_side")).alias("is_one_sided")).where("is_one_sided")
     names = F.transform(F.sort_array(F.collect_set("place")), lambda place: F.get(F.lit([*columns]), place))
     return one_sided.groupBy("id").agg(F.array_join(names, ",").alias("names"))
 
 
+def _in_portions(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal stored ``rows`` out to enough tasks that each gets about ``rows_per_task`` at most, however large the files.
+
+    An id's rows stay together, so its values need no shuffle of their own. Those of an id that would overfill
+    a task are spread by their place in the files, which is the same for a retried task.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / rows_per_task))
+    hot = hot_keys(rows, [_ID], more_than=rows_per_task)
+    salt = [] if hot is None else [F.when(hot, F.monotonically_increasing_id())]
+    return rows.repartition(tasks, _ID, *salt)
+
+
 def _fingerprint(columns: Sequence[str]) -> list[Column]:
     """Spark's hash skips nulls, so it is also told which of the columns are null."""
     parts = [part for name in columns for part in (F.isnull(name), F.col(name))]

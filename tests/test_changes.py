@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import cli
-from blotter.changes import versions
+from blotter.changes import export_diff, versions
 from blotter.changes.export_diff import write_change_feed
 from blotter.changes.incident_table import IncidentTable
 from blotter.changes.refresh import ReportRefresher
@@ -116,3 +116,26 @@ def test_two_exports_give_their_changes_and_a_rerun_replaces_the_feed(spark, tmp
     exports[0].write.parquet(export)
     assert cli.main(["diff", f"--older={export}", f"--incidents={export}", f"--output={feed}"]) == 0
     assert spark.read.parquet(feed).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("incident_id", "value", "sizes"),
+    [("id", "id", dict.fromkeys(range(3_000), 1)), ("NULL", "id", {None: 3_000}), ("7", "0", {7: 3_000})],
+    ids=["many ids", "versions of one id", "copies of one row"],
+)
+def test_changed_values_are_compared_in_bounded_portions(spark, tmp_path, monkeypatch, incident_id, value, sizes):
+    columns = [f"bigint({incident_id}) AS incident_id", *(f"{value} AS column_{number}" for number in range(15))]
+    older = spark.range(3_000, numPartitions=1).selectExpr(*columns)
+    newer = older.withColumns({name: F.col(name) + 1 for name in ("column_2", "column_11")})
+    grouped, group_by = [], type(older).groupBy
+
+    def note_and_group(rows, *keys):
+        grouped.append(rows)
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(export_diff, "VALUES_PER_TASK", 4_000)
+    monkeypatch.setattr(type(older), "groupBy", note_and_group)
+    expected = [(key, "changed", size, size, "column_2,column_11") for key, size in sizes.items()]
+    assert_same_rows(write_change_feed(older, newer, str(tmp_path)), expected)
+    loads = [load for rows in grouped for _, load in rows_of(group_by(rows, F.spark_partition_id()).count())]
+    assert max(loads) <= 6_000
