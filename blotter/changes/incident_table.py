incremental_report_refresh: fetch a backlog's records in one scan

Symptom: Catching up on several months of changes read the whole stored export again for every month.
Evidence: A month's ids are scattered over all row groups, so each of six lookups read over 2.0 million rows; the run read 19,044,219 rows for 2,024,000 incidents and 204,000 changes.
Fix: Copy the due changes and the stored rows of their ids once, and let each month look up in that copy and the later patches. Months are still merged, published and receipted one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 654 s, shuffle 1.16 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.67 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1876 -> 1951 s, shuffle 6.92 -> 13.55 GB, spill 0.00 -> 0.00 GB, read 21.47 -> 10.18 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 701 -> 670 s, shuffle 1.16 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.68 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.changes.versions import as_versions, effective_changes, winning_changes
 from blotter.operators.joins import join_small_or_salted
-from blotter.sinks.keyed_table import KeyedTable
+from blotter.sinks.keyed_table import Excerpt, KeyedTable
 from blotter.storage import materialize
 
 
@@ -29,19 +29,22 @@ class IncidentTable:
         """Make the export the table's whole content, repeated rows included."""
         self.versions.overwrite(as_versions(incidents), self._next_version() if version is None else version)
 
-    def merge(self, changes: DataFrame, version: int | None = None, for_counting: bool = False) -> DataFrame:
+    def merge(
+        self, changes: DataFrame, version: int | None = None, for_counting: bool = False, excerpt: Excerpt | None = None
+    ) -> DataFrame:
         """Insert, replace and withdraw records, as the next version or in place of the given one.
 
         Order and repeats of changes make no difference, and a stopped merge can simply be run again.
         Returns what the merge did: the rows it took out with ``weight`` -1, those it put in with 1.
         Reading those looks them up a second time, unless ``for_counting`` has the first lookup keep them.
+        An ``excerpt`` of ``versions`` that was made for all of the changed ids spares the lookup the snapshot.
         """
         version = self._next_version() if version is None else version
         if version == 0:
             added = self.versions.patch(winning_changes(changes.drop("published_at")), version)
             return _standing(added).withColumn("weight", F.lit(1))
         winners = materialize(winning_changes(changes.select(*self.versions.columns())), "winning-changes")
-        before = self.versions.lookup(winners, version - 1)
+        before = self.versions.lookup(winners, version - 1, excerpt)
         if for_counting:
             before = materialize(before, "touched-rows")
         added = self.versions.patch(effective_changes(winners, before), version)

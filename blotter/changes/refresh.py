@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from blotter.functions.calendar import extract_month, extract_year
 from blotter.reports.enrich import REPORT_COLUMNS, enrich
 from blotter.reports.standard import Report
 from blotter.reports.tally import add_tallies, finish_reports, tally, tally_key
-from blotter.sinks.keyed_table import KeyedTable
+from blotter.sinks.keyed_table import Excerpt, KeyedTable
 from blotter.sinks.warehouse import Warehouse
 
 
@@ -42,27 +43,54 @@ class ReportRefresher:
             self.counts.overwrite(tally(enrich(self.records.read()), self.reports), version=0)
         self._publish(self.counts.read())
 
-    def take_in(self, changes: DataFrame) -> None:
+    def take_in(self, changes: DataFrame, excerpt: Excerpt | None = None) -> None:
         """Apply one batch of changes and replace the report tables. Taking it in twice changes nothing."""
-        latest = self.counts.latest_version()
-        if latest is None:
-            raise RuntimeError(f"no export has been taken in at {self.location}")
+        latest = self._latest_version()
         with storage.short_lived_copies(self.spark):
-            moved = enrich(self.records.merge(changes, latest + 1, for_counting=True))
+            moved = enrich(self.records.merge(changes, latest + 1, for_counting=True, excerpt=excerpt))
             counts = add_tallies(self.counts.read(latest), tally(moved, self.reports, weight=F.col("weight")))
             self._publish(self.counts.overwrite(counts, latest + 1))
 
     def take_in_by_month(self, changes: DataFrame) -> None:
-        """Take in one calendar month of ``published_at`` at a time, skipping months that have not grown."""
-        published = F.col("published_at")
-        months = changes.groupBy(extract_year(published), extract_month(published)).count().collect()
-        for year, month, row_count in sorted(months):
-            receipt = storage.child(self.location, "months", f"{year:04d}-{month:02d}-with-{row_count}-rows")
-            if not storage.exists(self.spark, receipt):
-                start = datetime(year, month, 1, tzinfo=UTC)
-                end = datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
-                self.take_in(changes.where((published >= start) & (published < end)))
+        """Take in one calendar month of ``published_at`` at a time, skipping months that have not grown.
+
+        When several months are due, the stored records of all their ids are fetched together, in one scan.
+        """
+        published, stored = F.col("published_at"), self.records.versions
+        changes = changes.withColumn("_month", 12 * extract_year(published) + extract_month(published) - 1)
+        due = self._missing_receipts(changes)
+        if not due:
+            return
+        latest, excerpt = self._latest_version(), None
+        in_span = (published >= _start_of(min(due))) & (published < _start_of(max(due) + 1))
+        backlog = changes.where(in_span & F.col("_month").isin(*due)).select("_month", *stored.columns())
+        with storage.short_lived_copies(self.spark), ExitStack() as stack:
+            if len(due) > 1:
+                # Unlike a table that is being appended to, a copy cannot gain ids that the excerpt lacks.
+                backlog = storage.materialize(backlog, "backlog")
+                excerpt = stack.enter_context(stored.excerpt(backlog, latest))
+            for month, receipt in due.items():
+                self.take_in(backlog.where(F.col("_month") == month), excerpt)
                 storage.write_text(self.spark, receipt, "")
 
+    def _missing_receipts(self, changes: DataFrame) -> dict[int, str]:
+        """The receipt of each ``_month`` that is new or has grown, oldest first."""
+        receipts = {}
+        for month, row_count in sorted(changes.groupBy("_month").count().collect()):
+            start = _start_of(month)
+            name = f"{start.year:04d}-{start.month:02d}-with-{row_count}-rows"
+            receipts[month] = storage.child(self.location, "months", name)
+        return {month: receipt for month, receipt in receipts.items() if not storage.exists(self.spark, receipt)}
+
+    def _latest_version(self) -> int:
+        latest = self.counts.latest_version()
+        if latest is None:
+            raise RuntimeError(f"no export has been taken in at {self.location}")
+        return latest
+
     def _publish(self, counts: DataFrame) -> None:
         self.warehouse.replace_all(finish_reports(counts, self.reports))
+
+
+def _start_of(month: int) -> datetime:
+    return datetime(month // 12, month % 12 + 1, 1, tzinfo=UTC)

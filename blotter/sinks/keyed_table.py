@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from blotter.operators.joins import hot_keys, is_broadcast_size, join_on_labels, join_small_or_salted
-from blotter.storage import child, folder_bytes, is_committed, list_names, literal_pattern, materialize
+from blotter.storage import (
+    child,
+    folder_bytes,
+    is_committed,
+    list_names,
+    literal_pattern,
+    materialize,
+    remove_own_folder,
+    scratch_folder,
+)
 
 MAX_PATCHES = 16
 
@@ -29,6 +39,13 @@ class _Folder(NamedTuple):
     last: int
 
 
+class Excerpt(NamedTuple):
+    """A copy, at ``path``, of all rows that some keys have in ``folder``."""
+
+    folder: _Folder
+    path: str
+
+
 class KeyedTable:
     """Numbered versions under ``location``: a full snapshot, followed by patches that hold changed keys.
 
@@ -68,17 +85,19 @@ class KeyedTable:
         """The table as of ``version``, by default the newest."""
         return _standing(self._newest_rows(self._stored_folders(version)))
 
-    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+    def lookup(self, keys: DataFrame, version: int | None = None, excerpt: Excerpt | None = None) -> DataFrame:
         """The rows that match ``keys`` in those columns of the key that it has, the lookup columns among them.
 
         ``keys`` should be a stored copy, since it is read several times. Only its buckets are read, versions are
         only told apart among the matches, and with keys of broadcast size the table is not shuffled.
+        An ``excerpt`` that was made for all of the keys is read in place of the folder that it was taken from.
         """
         folders, columns = self._stored_folders(version), [name for name in self.key if name in keys.columns]
+        if excerpt is not None and excerpt.folder == folders[-1]:
+            folders = [*folders[:-1], excerpt]
         keys = keys.select(*columns)
         buckets, is_small = keys.agg(F.collect_set(self._bucket_of(keys)), is_broadcast_size(keys)).first()
-        listed = ", ".join(map(str, buckets)) or "NULL"
-        in_buckets = F.expr(f"_bucket IN ({listed})") if 2 * len(buckets) < BUCKETS else F.lit(True)
+        in_buckets = _in_buckets(buckets)
         wanted = F.broadcast(keys) if is_small else keys.distinct()
         hot = None if is_small else hot_keys(self._scan(folders).where(in_buckets), columns)
 
@@ -87,6 +106,31 @@ class KeyedTable:
 
         return _standing(self._newest_rows(folders, narrow, few_keys=is_small and columns == self.key))
 
+    @contextmanager
+    def excerpt(self, keys: DataFrame, version: int | None = None) -> Iterator[Excerpt]:
+        """Copy the snapshot's rows of ``keys`` for the length of a block, so that several lookups scan it only once.
+
+        The keys of all those lookups are broadcast as one list of hashes per bucket, which takes a small part of the
+        memory of a row per key. A row that merely shares a hash is copied too, and no lookup returns it.
+        """
+        snapshot = self._stored_folders(version)[-1]
+        key_hash = F.hash(*(F.col(name).cast("string") for name in self.key))
+        by_bucket = keys.groupBy(self._bucket_of(keys).alias("_bucket"))
+        wanted = materialize(by_bucket.agg(F.collect_set(key_hash).alias("_hashes")), "wanted-keys")
+        buckets, is_small = wanted.agg(F.collect_set("_bucket"), is_broadcast_size(wanted)).first()
+        rows = self._scan([snapshot]).where(_in_buckets(buckets))
+        if is_small:
+            rows = rows.join(F.broadcast(wanted), "_bucket").where(F.array_contains("_hashes", key_hash))
+        else:
+            distinct = keys.select(*self.key).distinct()
+            rows = join_on_labels(rows, distinct, self.key, "left_semi", hot_keys(rows, self.key))
+        path = scratch_folder(self.spark, "excerpt")
+        try:
+            rows.drop("_hashes").write.parquet(path)
+            yield Excerpt(snapshot, path)
+        finally:
+            remove_own_folder(self.spark, path)
+
     def unseen(self, rows: DataFrame, version: int) -> DataFrame:
         """The distinct ``rows`` whose key is in no version before ``version``.
 
@@ -138,7 +182,7 @@ class KeyedTable:
 
     def _newest_rows(
         self,
-        folders: Sequence[_Folder],
+        folders: Sequence[_Folder | Excerpt],
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         few_keys: bool = False,
     ) -> DataFrame:
@@ -166,9 +210,10 @@ class KeyedTable:
         run = F.floor(F.col(last) / NEIGHBOURS) if isinstance(rows.schema[last].dataType, IntegralType) else last
         return F.pmod(F.hash(*(F.col(name).cast("string") for name in leading), run), F.lit(BUCKETS))
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder | Excerpt]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*(literal_pattern(self._path(folder)) for folder in folders))
+        paths = (folder.path if isinstance(folder, Excerpt) else self._path(folder) for folder in folders)
+        return reader.parquet(*map(literal_pattern, paths))
 
     def _path(self, folder: _Folder) -> str:
         return child(self.location, f"{folder.first:09d}-{folder.last:09d}")
@@ -195,5 +240,10 @@ class KeyedTable:
         return folders
 
 
+def _in_buckets(buckets: Sequence[int]) -> Column:
+    listed = ", ".join(map(str, buckets)) or "NULL"
+    return F.expr(f"_bucket IN ({listed})") if 2 * len(buckets) < BUCKETS else F.lit(True)
+
+
 def _standing(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_removed")).drop(*_MARKS)

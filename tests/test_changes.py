@@ -1,10 +1,12 @@
 """Merging changes and refreshing reports, in any order and across stops."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from blotter import cli
-from blotter.changes import export_diff, versions
+from blotter.changes import export_diff, queries, versions
 from blotter.changes.export_diff import write_change_feed
 from blotter.changes.incident_table import IncidentTable
 from blotter.changes.refresh import ReportRefresher
@@ -15,7 +17,9 @@ from blotter.reports.tally import stack_reports
 from blotter.session import local_rows, temporary_settings
 from blotter.sources.tables import table_location
 from blotter.statements import statement
+from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.measuring import work_done
 
 
 def assert_merged(table, data_dir):
@@ -30,6 +34,16 @@ def input_options(data_dir):
     ]
 
 
+def record(incident_id, year, edited_on=None):
+    """A made-up record of the given year, last edited on that day of January 2019."""
+    updated_at = edited_on and datetime(2019, 1, edited_on, tzinfo=UTC)
+    return {"incident_id": incident_id, "date_text": year and f"06/01/{year} 11:00:00 PM", "updated_at": updated_at}
+
+
+def change(change_id, month, row, deleted=False):
+    return {"change_id": change_id, "published_at": datetime(2019, month, 1, tzinfo=UTC), "deleted": deleted, **row}
+
+
 def test_latest_versions_are_whole_input_rows_whatever_the_order(spark, awkward_dir):
     export = incidents(spark, awkward_dir)
     latest = versions.latest_versions(export)
@@ -89,6 +103,35 @@ def test_a_refresh_resumes_after_a_stop(spark, awkward_dir, tmp_path, warehouse,
     assert_matches_sql(published(), awkward_dir, statement("changes", "incremental_report_refresh"))
 
 
+def test_several_months_of_changes_scan_the_stored_records_once(spark, tmp_path, warehouse):
+    size, refresher = 20_000, ReportRefresher(warehouse, str(tmp_path), standard_reports(2020))
+    refresher.start_from(made_up.frame(spark, "incidents", [record(number, 2015) for number in range(size)]))
+    scattered = [change(number, 1 + number % 3, record(number, 2016)) for number in range(0, size, 100)]
+    with work_done(spark) as work:
+        refresher.take_in_by_month(made_up.frame(spark, "incident_changes", scattered))
+    assert size <= work["rows_read"] < 1.5 * size
+    assert_same_rows(warehouse.table("yearly_incident_counts"), [(2018, 19_800), (2019, 200)])
+
+
+def test_each_month_builds_on_the_earlier_ones_with_nulls_and_repeats(spark, tmp_path):
+    export = [record(None, 2001), record(1, 2001, 5), record(2, 2001, 5), record(3, None), record(4, 2002, 9)] * 2
+    log = [
+        change(1, 1, record(None, 2003)),
+        change(2, 3, record(None, 2004)),
+        change(3, 1, record(1, 2005, 7)),
+        change(4, 2, record(1, 2006, 6)),
+        change(5, 1, record(2, 2001, 8), deleted=True),
+        change(6, 3, record(2, 2007, 6)),
+        change(7, 2, record(4, 2008, 8)),
+        change(8, 2, record(5, 2009, 1)),
+        change(9, 3, record(5, 2010, 2)),
+    ]
+    data_dir = made_up.write_tables(tmp_path, incidents=export, incident_changes=log * 2)
+    yearly = queries.incremental_report_refresh(spark, data_dir).where("table_name = 'yearly_incident_counts'")
+    expected = [(None, 2), ("2005", 2), ("2007", 1), ("2008", 1), ("2013", 1)]
+    assert_same_rows(yearly.select("label", "incident_count"), expected)
+
+
 def test_stored_counts_are_not_continued_for_another_as_of_year(tmp_path, warehouse):
     ReportRefresher(warehouse, str(tmp_path), standard_reports(2020))
     with pytest.raises(ValueError, match="other settings"):

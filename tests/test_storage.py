@@ -194,6 +194,24 @@ def test_a_lookup_of_scattered_keys_leaves_most_of_the_table_unread(spark, tmp_p
     assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 200_000
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_lookup_in_an_excerpt_sees_later_patches_and_snapshots(spark, tmp_path, broadcast_limit):
+    schema, table = "id bigint, value int", KeyedTable(spark, str(tmp_path), ["id"])
+    table.overwrite(local_rows(spark, [(None, 0), (1, 1), (1, 1), (2, 2), (3, 3), (4, 4)], schema), 0)
+    keys = local_rows(spark, [(None,), (1,), (1,), (2,), (3,), (5,)], "id bigint")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with temporary_settings(spark, settings), table.excerpt(keys) as excerpt:
+        assert spark.read.parquet(excerpt.path).count() == 5
+        table.patch(local_rows(spark, [(2, 6), (3, None), (5, 7)], schema), 1, removed=F.col("value").isNull())
+        table.overwrite(local_rows(spark, [(2, 8)], schema), 2)
+
+        reopened = KeyedTable(spark, str(tmp_path), ["id"])
+        assert_same_rows(reopened.lookup(keys, 0, excerpt), [(None, 0), (1, 1), (1, 1), (2, 2), (3, 3)])
+        assert_same_rows(reopened.lookup(keys, 1, excerpt), [(None, 0), (1, 1), (1, 1), (2, 6), (5, 7)])
+        assert_same_rows(reopened.lookup(keys, 2, excerpt), [(2, 8)])
+    assert not storage.exists(spark, excerpt.path)
+
+
 def test_a_keyed_table_ignores_a_stopped_write_and_can_repeat_it(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
