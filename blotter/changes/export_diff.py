@@ -37,25 +37,29 @@ def write_change_feed(older: DataFrame, newer: DataFrame, output: str) -> DataFr
     rows = materialize(join_small_or_salted(both, ids, [_ID], "left_semi"), "changed-rows")
 
     is_new = F.col("_side") > 0
-    counts = rows.groupBy(_ID).agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))
-    withdrawals = counts.where(F.col("new_rows") == 0).select(_ID, F.lit(True).alias("deleted"))
+    withdrawals = rows.groupBy(_ID).agg(F.bool_and(~is_new).alias("deleted")).where("deleted")
     standing = rows.where(is_new).select(F.lit(False).alias("deleted"), *columns)
     write_parquet(standing.unionByName(withdrawals, allowMissingColumns=True), output)
 
     change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
-    named = F.when(change == "changed", F.coalesce("names", F.lit(""))).alias("changed_columns")
-    described = counts.join(_differing_columns(rows, columns), F.col(_ID).eqNullSafe(F.col("id")), "left")
-    return described.select(_ID, change.alias("change"), "old_rows", "new_rows", named)
+    named = F.when(change == "changed", F.col("names")).alias("changed_columns")
+    return _differing_columns(rows, columns).select(_ID, change.alias("change"), "old_rows", "new_rows", named)
 
 
 def _differing_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``id``, the ``names`` of the columns with a value that only one of the exports has."""
+    """Per id, the ``names`` of the columns with a value that only one export has, and its rows in each export."""
     values = F.posexplode(F.array(*(F.struct(*_fingerprint([name])) for name in columns))).alias("place", "value")
     portions = _in_portions(rows, math.ceil(VALUES_PER_TASK / len(columns)))
-    sides = portions.select(F.col(_ID).alias("id"), "_side", values).groupBy("id", "place", "value")
-    one_sided = sides.agg((F.min("_side") == F.max("_side")).alias("is_one_sided")).where("is_one_sided")
-    names = F.transform(F.sort_array(F.collect_set("place")), lambda place: F.get(F.lit([*columns]), place))
-    return one_sided.groupBy("id").agg(F.array_join(names, ",").alias("names"))
+    sides = portions.select(_ID, (F.col("_side") > 0).alias("is_new"), values).groupBy(_ID, "place", "value")
+    counts = sides.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+
+    # All rows of an id have the same value in the id column, so that value's counts are the largest and the id's own.
+    is_id = F.col("place") == [name.lower() for name in columns].index(_ID)
+    is_one_sided = F.least("old", "new") == 0
+    places = F.sort_array(F.collect_set(F.when(is_one_sided, F.col("place"))))
+    names = F.array_join(F.transform(places, lambda place: F.get(F.lit([*columns]), place)), ",")
+    per_id = counts.where(is_id | is_one_sided).groupBy(_ID)
+    return per_id.agg(names.alias("names"), F.max("old").alias("old_rows"), F.max("new").alias("new_rows"))
 
 
 def _in_portions(rows: DataFrame, rows_per_task: int) -> DataFrame:

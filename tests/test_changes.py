@@ -161,6 +161,25 @@ def test_two_exports_give_their_changes_and_a_rerun_replaces_the_feed(spark, tmp
     assert spark.read.parquet(feed).isEmpty()
 
 
+def test_one_scan_of_the_changed_rows_describes_null_and_repeated_ids(spark, tmp_path):
+    older = [(None, None), (None, None), ("a", 1), ("a", 1), ("b", 1), ("a", 2), ("b", 2), ("a", 4), ("a", 4)]
+    newer = [("a", 1), ("", 1), (None, 3), ("c", 3), ("a", 4)]
+    exports = [local_rows(spark, rows, "block string, incident_id bigint") for rows in (older, newer)]
+    expected = [
+        (None, "removed", 2, 0, None),
+        (1, "changed", 3, 2, "block"),
+        (2, "removed", 2, 0, None),
+        (3, "added", 0, 2, None),
+        (4, "changed", 2, 1, ""),
+    ]
+    described = write_change_feed(*exports, str(tmp_path))
+    with work_done(spark) as work:
+        assert_same_rows(described, expected)
+    feed = [*((False, *row) for row in newer), (True, None, None), (True, None, 2)]
+    assert_same_rows(spark.read.parquet(str(tmp_path)), feed)
+    assert work["rows_read"] == len(older) + len(newer)
+
+
 @pytest.mark.parametrize(
     ("incident_id", "value", "sizes"),
     [("id", "id", dict.fromkeys(range(3_000), 1)), ("NULL", "id", {None: 3_000}), ("7", "0", {7: 3_000})],
