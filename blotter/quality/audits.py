yearly_overcount_audit: compare whole rows only where an id repeats

Symptom: The audit shuffled about four times its input to return one row per year.
Evidence: Grouping every row by all 16 columns wrote 217 of the 249 MB shuffled, and merged only 0.5% of the 2,024,000 rows.
Fix: Count ids and cases per year from three columns. Only a row with a repeated id can be a copy, so a list of at most 2^22 hash slots picks the rows that are compared by value. All counts stay exact.
Effect: at 1 GB of input CPU 411 -> 336 s, shuffle 2.71 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.79 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 1787 -> 1244 s, shuffle 16.38 -> 5.46 GB, spill 11.11 -> 0.00 GB, read 3.84 -> 4.76 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 398 -> 328 s, shuffle 2.68 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.78 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -17,6 +17,9 @@ from blotter.sources.csv_records import REPORT_HEADERS
 from blotter.sources.uploads import scan_datasets
 from blotter.storage import materialize
 
+# Repeated ids are listed by a slot, this many bits of their hash, so the list fits a broadcast for any export.
+SLOT_BITS = 22
+
 
 def audit_uploads(datasets: DataFrame) -> DataFrame:
     """Each usable dataset's missing headers, ragged and undated records, and the dataset it is a copy of."""
@@ -106,15 +109,34 @@ def check_offense_codes(incidents: DataFrame, offense_codes: DataFrame) -> DataF
 
 
 def yearly_overcount(incidents: DataFrame) -> DataFrame:
-    """Each year's rows beside its exact numbers of distinct rows, ids and cases."""
-    distinct_rows = enrich(count_by(incidents, *incidents.columns, name="copies"))
-    return distinct_rows.groupBy("year").agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        F.count_distinct("incident_id").alias("distinct_ids"),
-        F.count_distinct(empty_to_null("case_number")).alias("distinct_cases"),
+    """Each year's rows beside its exact numbers of distinct rows, ids and cases.
+
+    Only a row whose id repeats within its year can be a copy, so of most rows just the id and case are shuffled.
+    """
+    keys = enrich(incidents).select("year", "incident_id", empty_to_null("case_number").alias("case_number"))
+    by_id_or_case = keys.groupingSets([["year", "incident_id"], ["year", "case_number"]], *keys.columns)
+    counts = by_id_or_case.agg(F.when(F.grouping("incident_id") == 0, F.count("*")).alias("id_rows"))
+    totals = counts.groupBy("year").agg(
+        F.sum("id_rows").alias("row_count"),
+        F.count("incident_id").alias("distinct_ids"),
+        F.count("case_number").alias("distinct_cases"),
     )
 
+    suspects = _in_slots_of(incidents, counts.where(F.col("id_rows") > 1))
+    copied = enrich(count_by(suspects, *incidents.columns, name="copies").where(F.col("copies") > 1))
+    surplus = copied.groupBy("year").agg(F.sum(F.col("copies") - 1).alias("surplus"))
+    distinct_rows = (F.col("row_count") - F.coalesce("surplus", F.lit(0))).alias("distinct_rows")
+    return join_on_labels(totals, surplus, ["year"], "left").select(
+        "year", "row_count", distinct_rows, "distinct_ids", "distinct_cases"
+    )
+
+
+def _in_slots_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All ``rows`` of the given ids, and those of any other id that shares a slot with one of them."""
+    slot = F.xxhash64("incident_id").bitwiseAND((1 << SLOT_BITS) - 1)
+    slots = ids.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+
 
 def audit_calendar_shift(incidents: DataFrame, days: int = REPORT_SHIFT_DAYS, years: int = 3) -> DataFrame:
     """Per true year, the rows that a shift by ``days`` puts elsewhere than one by ``years`` would.

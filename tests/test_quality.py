@@ -8,12 +8,14 @@ from datetime import datetime
 
 import pytest
 
-from blotter.quality import labels, queries, validation
+from blotter.inputs import incidents
+from blotter.quality import audits, labels, queries, validation
 from blotter.reports.enrich import REPORT_COLUMNS
 from blotter.statements import statement
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import incident
+from tests.measuring import work_done
 
 
 def clean(label):
@@ -128,3 +130,36 @@ def test_ingest_refuses_an_export_without_a_report_column(spark, tmp_path):
     with pytest.raises(ValueError, match="arrest_text"):
         validation.ingest(made_up.frame(spark, "incidents", [incident(1)]).drop("arrest_text"), str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_the_overcount_audit_shuffles_a_fraction_of_the_rows_it_compares(spark, sample_dir):
+    export = incidents(spark, sample_dir)
+    with work_done(spark) as whole_rows:
+        export.distinct().count()
+    with work_done(spark) as audit:
+        audits.yearly_overcount(export).collect()
+    assert 0 < audit["bytes_shuffled"] < whole_rows["bytes_shuffled"] / 3
+    assert audit["rows_read"] <= 2 * whole_rows["rows_read"]
+
+
+@pytest.mark.parametrize("share_a_slot", [False, True], ids=["own slots", "one shared slot"])
+def test_overcounts_with_nulls_copies_and_versions_by_hand(spark, monkeypatch, share_a_slot):
+    # Made-up records. The first two differ only in which column is null.
+    first, second = "06/01/2010 01:00:00 AM", "06/01/2011 01:00:00 AM"
+    records = [
+        (1, "A", first, "x", None),
+        (1, "A", first, None, "x"),
+        *[(1, "a", first, None, "x")] * 3,
+        (1, "A", second, None, None),
+        (2, "A", first, None, None),
+        (3, "", second, None, None),
+        (3, None, second, None, None),
+        *[(None, None, None, None, None)] * 2,
+        (None, "B", "NOT KNOWN", None, None),
+    ]
+    names = ("incident_id", "case_number", "date_text", "block", "description")
+    export = made_up.frame(spark, "incidents", [dict(zip(names, record)) for record in records])
+    if share_a_slot:
+        monkeypatch.setattr(audits, "SLOT_BITS", 0)
+    assert_same_rows(audits.yearly_overcount(export), [(2013, 6, 4, 2, 2), (2014, 3, 3, 2, 1), (None, 3, 2, 0, 1)])
+    assert_same_rows(audits.yearly_overcount(export.where("incident_id = 2")), [(2013, 1, 1, 1, 1)])
