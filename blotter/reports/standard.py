incremental_report_refresh: sort calendar reports without sampling

Symptom: Every publication read the tally twice for the monthly report and twice for the yearly one.
Evidence: Their global sort first samples its input to choose ranges, so 12 monthly rows took 3 stages and 10,554 rows from a tally of 5,277.
Fix: The calendar bounds the rows of these two reports, so one task sorts them after they are counted in parallel. Reports per district keep the global sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 654 s, shuffle 1.16 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.67 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1876 -> 1951 s, shuffle 6.92 -> 13.55 GB, spill 0.00 -> 0.00 GB, read 21.47 -> 10.18 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 701 -> 670 s, shuffle 1.16 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.68 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -53,7 +53,7 @@ def monthly_incident_counts(as_of_year: int | None = None, years_back: int = MON
         name="monthly_incident_counts",
         label="month",
         condition=calendar.in_trailing_years(F.col("year"), years_back, as_of_year),
-        finish=lambda counts, per: counts.orderBy(*per, "month"),
+        finish=lambda counts, per: _in_calendar_order(counts, "month", per),
         scope={"as_of_year": as_of_year, "years_back": years_back},
     )
 
@@ -82,7 +82,7 @@ def yearly_incident_counts() -> Report:
         name="yearly_incident_counts",
         label="year",
         condition=F.lit(True),
-        finish=lambda counts, per: counts.orderBy(*per, "year"),
+        finish=lambda counts, per: _in_calendar_order(counts, "year", per),
     )
 
 
@@ -122,3 +122,8 @@ def standard_reports(as_of_year: int | None = None) -> tuple[Report, ...]:
         quiet_night_locations(),
         top_arrest_categories(),
     )
+
+
+def _in_calendar_order(counts: DataFrame, label: str, per: Sequence[str]) -> DataFrame:
+    """One task sorts a single report, whose rows the calendar bounds. A sort over many would first sample them."""
+    return counts.orderBy(*per, label) if per else counts.repartition(1).sortWithinPartitions(label)

@@ -10,12 +10,16 @@ from blotter.catalog import QUERIES
 from blotter.inputs import incidents, landing_files
 from blotter.operators import components, joins
 from blotter.plans.report_batch import read_reports, run_report_batch
-from blotter.reports.tally import stack_reports
+from blotter.reports.enrich import enrich
+from blotter.reports.standard import standard_reports
+from blotter.reports.tally import finish_reports, stack_reports, tally
 from blotter.session import local_rows, temporary_settings
 from blotter.sources import uploads
 from blotter.statements import statement
+from blotter.storage import materialize
 from tests import brute_force, made_up
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.measuring import work_done
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,6 +80,16 @@ def test_the_report_job_reads_its_input_once(spark, awkward_dir, tmp_path):
     assert rows_read.value == export.count()
 
 
+@pytest.mark.parametrize("name", ["monthly_incident_counts", "yearly_incident_counts"])
+def test_a_sorted_report_reads_its_tally_once(spark, awkward_dir, name):
+    reports = standard_reports(2020)
+    counts = materialize(tally(enrich(incidents(spark, awkward_dir)), reports), "tally")
+    with work_done(spark) as work:
+        rows = rows_of(finish_reports(counts, reports)[name])
+    assert rows == rows_of(run_sql(awkward_dir, statement("reports", name)))
+    assert work["rows_read"] == counts.count()
+
+
 @pytest.mark.parametrize(
     ("package", "name"),
     [
